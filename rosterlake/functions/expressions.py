@@ -1,0 +1,42 @@
+"""Turning SQL text into columns, and Python values into SQL text."""
+
+import re
+from datetime import date, datetime
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SAFE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
+
+def safe_name(name: str | None) -> str:
+    """Return a schema, table or column name unchanged, or refuse it if it could smuggle in SQL or a path."""
+    if not isinstance(name, str) or not SAFE_NAME.fullmatch(name):
+        raise ValueError(f"Unsafe name {name!r}: use ASCII letters, digits and underscores, and no leading digit.")
+    return name
+
+
+def quoted(name: str) -> str:
+    """Any column name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for ``select`` and ``agg``: ``named(total="sum(salary)")``."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
+def literal(value: str | int | float | Decimal | date | datetime) -> str:
+    """A Python value as an SQL literal. Times carry no zone, so the session's zone never matters."""
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    if isinstance(value, Decimal):
+        return format(value, "f")
+    if isinstance(value, int | float):
+        return repr(value)
+    raise TypeError(f"No SQL literal for {value!r}.")

@@ -1,0 +1,50 @@
+"""Reading typed values from the text that regional systems send.
+
+Spark's casts accept far more than these formats (bare years, exponents, zones), so a pattern guards each cast.
+Outer spaces are ignored. Whatever can't be read becomes null.
+"""
+
+from rosterlake.functions.expressions import literal
+from rosterlake.functions.text import normalized
+
+# The accepted spellings: yyyy-M-d, yyyy-M-d H:mm:ss, plain decimal numbers, and the words for true and false.
+DATE_PATTERN = r"(?!0000)\d{4}-\d{1,2}-\d{1,2}"
+TIME_PATTERN = DATE_PATTERN + r" \d{1,2}:\d{2}:\d{2}"
+AMOUNT_PATTERN = r"[+-]?\d+(?:\.\d+)?"
+TRUE_WORDS = ("true", "t", "yes", "y", "1")
+FALSE_WORDS = ("false", "f", "no", "n", "0")
+
+
+def _guarded_cast(text: str, pattern: str, data_type: str) -> str:
+    whole_text = literal(rf"\A *{pattern} *\z")
+    return f"CASE WHEN {text} RLIKE {whole_text} THEN try_cast(trim({text}) AS {data_type}) END"
+
+
+def read_date(text: str) -> str:
+    """A real calendar date."""
+    return _guarded_cast(text, DATE_PATTERN, "date")
+
+
+def read_time(text: str) -> str:
+    """A real date and time of day. A bare date is not a time."""
+    return _guarded_cast(text, TIME_PATTERN, "timestamp_ntz")
+
+
+def read_amount(text: str) -> str:
+    """A sum of money, to six decimals (half up). Separators, currency signs and overflow give null."""
+    return _guarded_cast(text, AMOUNT_PATTERN, "decimal(28,6)")
+
+
+def read_flag(text: str) -> str:
+    """A boolean, in any letter case."""
+    word = normalized(text)
+    true_words, false_words = (", ".join(map(literal, words)) for words in (TRUE_WORDS, FALSE_WORDS))
+    return f"CASE WHEN {word} IN ({true_words}) THEN true WHEN {word} IN ({false_words}) THEN false END"
+
+
+FIELD_READERS = {"hire_date": read_date, "updated_at": read_time, "is_active": read_flag, "salary": read_amount}
+
+
+def unreadable(field: str) -> str:
+    """True where a typed field of the employee record holds text that its reader rejects."""
+    return f"({field} IS NOT NULL AND {FIELD_READERS[field](field)} IS NULL)"
