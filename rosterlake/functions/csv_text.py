@@ -17,26 +17,27 @@ NULL_TOKENS = (
 # Possessive quantifiers keep matching linear, however long the field.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = literal(rf',((?:"{_QUOTED_TEXT})?[^,]*+)')
-_UNCLOSED_FIELD = literal(rf'\A"{_QUOTED_TEXT}\z')
 _INSIDE_AND_AFTER_QUOTES = literal(rf'(?s)\A"({_QUOTED_TEXT})"?(.*)')
+_ENDS_INSIDE_QUOTES = literal(rf'\A(?:(?:"{_QUOTED_TEXT})?+[^,]*+,)*+"{_QUOTED_TEXT}\z')
 
 
 def split_fields(line: str) -> str:
-    """The fields of a line, still in their quotes. An unclosed quote takes the rest of the line."""
-    return f"""if(contains({line}, '"'), regexp_extract_all(',' || {line}, {_FIELD}), split({line}, ','))"""
+    """The texts of a line's fields.
 
+    Whatever follows a closing quote is kept as it stands, and an unclosed quote takes the rest of the line. Most
+    lines have no quote, and are split without a pattern.
+    """
+    inside, after = (f"regexp_extract(field, {_INSIDE_AND_AFTER_QUOTES}, {group})" for group in (1, 2))
+    unquoted = f"""if(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
+    with_quotes = f"transform(regexp_extract_all(',' || {line}, {_FIELD}), field -> {unquoted})"
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
-def has_unclosed_quote(fields: str) -> str:
-    """True if the result of :func:`split_fields` ends inside quotes."""
-    return f"(element_at({fields}, -1) RLIKE {_UNCLOSED_FIELD})"
 
-
-def unquote(field: str) -> str:
-    """The text of one field. Whatever follows the closing quote is kept as it stands."""
-    inside, after = (f"regexp_extract({field}, {_INSIDE_AND_AFTER_QUOTES}, {group})" for group in (1, 2))
-    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"') || {after}, {field})"""
+def has_unclosed_quote(line: str) -> str:
+    """True if the line ends inside a quoted field."""
+    return f"""(contains({line}, '"') AND {line} RLIKE {_ENDS_INSIDE_QUOTES})"""
 
 
 def null_if_token(text: str) -> str:
-    """An unquoted field, or null if it is a null token."""
+    """The text of a field, or null if it is a null token."""
     return f"if({text} IN ({', '.join(map(literal, NULL_TOKENS))}), NULL, {text})"

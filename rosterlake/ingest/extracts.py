@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from rosterlake.functions.csv_text import has_unclosed_quote, null_if_token, split_fields, unquote
+from rosterlake.functions.csv_text import has_unclosed_quote, null_if_token, split_fields
 from rosterlake.functions.expressions import literal, named
 from rosterlake.functions.text import sorted_list
 from rosterlake.operators.skew import lookup_join
@@ -27,7 +27,7 @@ def find_extracts(files: DataFrame) -> DataFrame:
             "*",
             *named(
                 source_region=f"substr(file_name, {len(EXTRACT_PREFIX) + 1}, {region_length})",
-                header=f"coalesce(transform({split_fields('header_line')}, name -> {unquote('name')}), array())",
+                header=f"coalesce({split_fields('header_line')}, array())",
             ),
         )
         .select("*", *named(missing_columns=sorted_list(f"array_except({REQUIRED_NAMES}, header)")))
@@ -59,17 +59,17 @@ def read_records(delivery: Delivery) -> DataFrame:
     lines = lookup_join(delivery.lines.where("record_text != ''"), layouts, ["file_id"], "inner")
     # Exploding a one-element array keeps Catalyst from repeating the split in every filter on a field.
     split = lines.select("*", *named(_fields=f"explode(array({split_fields('record_text')}))"))
-    texts = {name: unquote(f"get(_fields, _places[{index}])") for index, name in enumerate(RECORD_FIELDS)}
-    extra_texts = f"transform(_extra_places, place -> {unquote('get(_fields, place)')})"
-    return split.select("*", *named(**texts)).select(
+    values = {name: null_if_token(f"get(_fields, _places[{index}])") for index, name in enumerate(RECORD_FIELDS)}
+    extra_values = f"transform(_extra_places, place -> {null_if_token('get(_fields, place)')})"
+    return split.select(
         "line_id",
         "file_id",
         "run_date",
-        *named(**{name: null_if_token(name) for name in RECORD_FIELDS}),
+        *named(**values),
         *LINEAGE_COLUMNS,
         *named(
-            extra_columns=f"map_from_arrays(_extra_names, transform({extra_texts}, text -> {null_if_token('text')}))",
-            malformed=f"size(_fields) > _width OR {has_unclosed_quote('_fields')}",
+            extra_columns=f"map_from_arrays(_extra_names, {extra_values})",
+            malformed=f"size(_fields) > _width OR {has_unclosed_quote('record_text')}",
         ),
         "record_text",
         "missing_columns",
