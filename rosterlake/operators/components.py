@@ -6,50 +6,67 @@ logarithmic number of passes, and finished components cost nothing further. See
 "In-database connected component analysis" (ICDE 2020).
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from rosterlake.functions.expressions import named
-from rosterlake.operators.skew import KeyLoad
-from rosterlake.session import materialize
+from rosterlake.operators.skew import KeyLoad, salted_join
+from rosterlake.session import materialize, write_scratch
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """The ``root`` that each ``node`` picked. There are no more nodes than edges."""
+
+    picks: DataFrame
+    edge_count: int
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` in the two columns of ``links``: the least node of its ``component``, and that one's ``size``.
+    """For each ``node`` in the two columns of ``links``: the least node of its ``component``, and its ``size``.
 
     Nodes that are only linked to themselves are left out.
     """
-    edges = _both_ways(links.toDF("node", "neighbour"))
+    # The edges go to Parquet, whose size Spark measures. A checkpoint would keep the planner's estimate instead,
+    # which the joins of each pass multiply until planning takes longer than the work.
+    edges, edge_count = write_scratch(_both_ways(links.toDF("node", "neighbour")))
     passes = []
-    while edge_count := edges.count():
-        rank = f"struct(xxhash64(candidate, {len(passes)}), candidate)"
-        picks = materialize(
-            edges.select("node", *named(candidate="explode(array(node, neighbour))"))
-            .groupBy("node")
-            .agg(*named(root=f"min_by(candidate, {rank})"))
-        )
-        passes.append((picks, edge_count))
-        edges = _contract(edges, picks, KeyLoad.measure(edges, ["node"], at_most=edge_count))
+    while edge_count:
+        passes.append(_Pass(_pick_roots(edges, seed=len(passes)), edge_count))
+        edges, edge_count = write_scratch(_contract(edges, passes[-1]))
     if not passes:
         return edges.select("node", *named(component="node", size="0L"))
 
-    roots, _ = passes[-1]
-    for picks, edge_count in reversed(passes[:-1]):
-        later = roots.select(*named(root="node", final_root="root"))
-        joined = KeyLoad.measure(picks, ["root"], at_most=edge_count).join(picks, later, "left")
-        roots = joined.select("node", *named(root="coalesce(final_root, root)"))
-    roots = materialize(roots)
+    roots = materialize(_final_roots(passes))
     components = roots.groupBy("root").agg(*named(component="min(node)", size="count(*)"))
-    return KeyLoad.measure(roots, ["root"], at_most=passes[0][1]).join(roots, components, "inner").drop("root")
+    return salted_join(roots, components, ["root"], "inner", at_most=passes[0].edge_count).drop("root")
 
 
-def _contract(edges: DataFrame, picks: DataFrame, load: KeyLoad) -> DataFrame:
+def _pick_roots(edges: DataFrame, seed: int) -> DataFrame:
+    own, best_neighbour = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS id)" for end in ("node", "neighbour"))
+    return edges.groupBy("node").agg(*named(root=f"least({own}, min({best_neighbour})).id"))
+
+
+def _contract(edges: DataFrame, current: _Pass) -> DataFrame:
     """Move both ends of each edge to their picks. The edges are symmetric, so one load describes either end."""
+    load = KeyLoad.measure(edges, ["node"], at_most=current.edge_count)
     moved = edges.where("node < neighbour")
     for _ in ("one end", "the other"):
-        moved = load.join(moved, picks, "inner").select(*named(node="neighbour", neighbour="root"))
+        moved = load.join(moved, current.picks, "inner").select(*named(node="neighbour", neighbour="root"))
     return _both_ways(moved)
 
 
+def _final_roots(passes: list[_Pass]) -> DataFrame:
+    """Follow each node's picks through all passes, starting from the last and smallest."""
+    roots = passes[-1].picks
+    for earlier in reversed(passes[:-1]):
+        later = roots.select(*named(root="node", final_root="root"))
+        joined = salted_join(earlier.picks, later, ["root"], "left", at_most=earlier.edge_count)
+        roots = joined.select("node", *named(root="coalesce(final_root, root)"))
+    return roots
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     mirrored = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    return materialize(edges.where("node != neighbour").selectExpr(mirrored).distinct())
+    return edges.where("node != neighbour").selectExpr(mirrored).distinct()

@@ -105,9 +105,11 @@ class KeyLoad:
         return marked.drop("_key").withColumn("_slices", F.expr("coalesce(_slices, 1)"))
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join ``left``, in which any key may be hot, with ``right``, which has few rows per key."""
-    return KeyLoad.measure(left, keys).join(left, right, how)
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, at_most: float = math.inf
+) -> DataFrame:
+    """Join ``left``, which has ``at_most`` rows and may have hot keys, with ``right``, which has few rows per key."""
+    return KeyLoad.measure(left, keys, at_most).join(left, right, how)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

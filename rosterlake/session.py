@@ -8,7 +8,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The daily chain runs the same few hundred plans for every run; by default Spark remembers only a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -61,6 +65,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_scratch(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``rows`` once, into Parquet in the shared scratch space. Returns them and their number.
+
+    This costs a little more than :func:`materialize`, but readers can skip columns and Spark knows the true size.
+    """
+    spark, written = rows.sparkSession, Observation()
+    path = scratch_folder(spark, "rows")
+    rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), written.get["row_count"]
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few values held in this process, such as check outcomes or file names."""
     struct = StructType.fromDDL(schema)
