@@ -1,5 +1 @@
-"""Row-level expressions.
-
-Each function takes SQL text and returns SQL text, so one definition serves DataFrame code and catalog views
-alike. Everything runs inside the JVM; the package has no Python UDF.
-"""
+"""Row-level expressions. All of them are built from Spark's own functions; the package has no Python UDF."""

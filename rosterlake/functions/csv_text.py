@@ -6,38 +6,60 @@ read as text and split here. A quote opens only at the start of a field, inner q
 backslash is an ordinary character.
 """
 
-from rosterlake.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Field values that mean "no value", quoted or not.
 NULL_TOKENS = (
-    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
-    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
 # Possessive quantifiers keep matching linear, however long the field.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = literal(rf',((?:"{_QUOTED_TEXT})?[^,]*+)')
-_INSIDE_AND_AFTER_QUOTES = literal(rf'(?s)\A"({_QUOTED_TEXT})"?(.*)')
-_ENDS_INSIDE_QUOTES = literal(rf'\A(?:(?:"{_QUOTED_TEXT})?+[^,]*+,)*+"{_QUOTED_TEXT}\z')
+_FIELD = rf',((?:"{_QUOTED_TEXT})?[^,]*+)'
+_INSIDE_AND_AFTER_QUOTES = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT})?+[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: Column) -> Column:
     """The texts of a line's fields.
 
     Whatever follows a closing quote is kept as it stands, and an unclosed quote takes the rest of the line. Most
     lines have no quote, and are split without a pattern.
     """
-    inside, after = (f"regexp_extract(field, {_INSIDE_AND_AFTER_QUOTES}, {group})" for group in (1, 2))
-    unquoted = f"""if(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
-    with_quotes = f"transform(regexp_extract_all(',' || {line}, {_FIELD}), field -> {unquoted})"
-    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(line, ","))
 
 
-def has_unclosed_quote(line: str) -> str:
+def has_unclosed_quote(line: Column) -> Column:
     """True if the line ends inside a quoted field."""
-    return f"""(contains({line}, '"') AND {line} RLIKE {_ENDS_INSIDE_QUOTES})"""
+    return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
 
 
-def null_if_token(text: str) -> str:
-    """The text of a field, or null if it is a null token."""
-    return f"if({text} IN ({', '.join(map(literal, NULL_TOKENS))}), NULL, {text})"
+def null_if_token(field: Column) -> Column:
+    """The text of a field, or null if it is a null token. Most fields are too long to be one, which is quick to see."""
+    return F.when((F.octet_length(field) > max(map(len, NULL_TOKENS))) | ~field.isin(*NULL_TOKENS), field)
+
+
+def _unquoted(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, _INSIDE_AND_AFTER_QUOTES, group) for group in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), text).otherwise(field)

@@ -1,39 +1,23 @@
-"""Cleaning, hashing and listing of text."""
+"""Normalizing and listing names."""
 
 from collections.abc import Mapping
 
-from rosterlake.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-UNKNOWN_DEPARTMENT = "unknown"
+from rosterlake.functions.columns import ColumnOrName
 
-# What stands between the fields of a surrogate key, and what stands in for a null field. Published keys
-# depend on both.
-KEY_SEPARATOR = "-"
-KEY_NULL_MARKER = "_dbt_null_"
 
-
-def normalized(text: str) -> str:
+def normalized(text: ColumnOrName) -> Column:
     """Lower case without outer spaces. Tabs and other white space stay."""
-    return f"lower(trim({text}))"
-
-
-def department_name(text: str) -> str:
-    """A normalized department, with null and blank ones gathered under ``unknown``."""
-    return f"coalesce(nullif({normalized(text)}, ''), {literal(UNKNOWN_DEPARTMENT)})"
-
-
-def surrogate_key(*fields: str) -> str:
-    """The hex MD5 of the fields as text. It is never null."""
-    texts = ", ".join(f"coalesce(CAST({field} AS string), {literal(KEY_NULL_MARKER)})" for field in fields)
-    return f"md5(concat_ws({literal(KEY_SEPARATOR)}, {texts}))"
+    return F.lower(F.trim(text))
 
 
-def sorted_list(names: str) -> str:
+def sorted_list(names: ColumnOrName) -> Column:
     """An array of names, sorted by code point and joined with commas."""
-    return f"array_join(sort_array({names}), ',')"
+    return F.array_join(F.sort_array(names), ",")
 
 
-def names_where(conditions: Mapping[str, str]) -> str:
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in the order given and joined with commas; empty if there is none."""
-    names = ", ".join(f"if({condition}, {literal(name)}, NULL)" for name, condition in conditions.items())
-    return f"concat_ws(',', {names})"
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

@@ -1,7 +1,12 @@
-"""Calendar arithmetic. All times are zone-less and mean UTC."""
+"""Calendar arithmetic. All times are zone-less and mean UTC, so the session's time zone never matters."""
 
 from datetime import UTC, date, datetime, time, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rosterlake.functions.columns import ColumnOrName, as_column
+
 
 def utc_now() -> datetime:
     """The present time, for runs that aren't given one."""
@@ -13,31 +18,31 @@ def end_of_day(day: date) -> datetime:
     return datetime.combine(day + timedelta(days=1), time.min)
 
 
-def day_of(moment: str) -> str:
-    """The date of a time."""
-    return f"CAST({moment} AS date)"
+def run_date_at(run_time: datetime) -> date:
+    """The day to which a run time belongs. Midnight belongs to the day that it ends."""
+    return (run_time - timedelta(microseconds=1)).date()
 
 
-def month_of(moment: str) -> str:
-    """The first day of the month of a date or time."""
-    return f"trunc({day_of(moment)}, 'MONTH')"
+def time_literal(moment: datetime) -> Column:
+    """A constant zone-less time. ``lit`` would read it in this machine's zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def months_apart(first_month: str, last_month: str) -> str:
-    """The number of months from one month start to another."""
-    return f"((year({last_month}) - year({first_month})) * 12 + month({last_month}) - month({first_month}))"
+def month_of(moment: ColumnOrName) -> Column:
+    """The first day of the month of a date or time."""
+    return F.trunc(moment, "month")
 
 
-def month_range(first_month: str, end_month: str) -> str:
-    """The month starts from ``first_month`` up to but without the later ``end_month``."""
-    return f"sequence({first_month}, add_months({end_month}, -1), INTERVAL 1 MONTH)"
+def months_apart(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The number of month boundaries from one date to another."""
+    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
 
 
-def seconds_apart(start: str, end: str) -> str:
+def seconds_apart(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact seconds, with their fraction, from one time to another."""
-    return f"CAST({end} - {start} AS decimal(20,6))"
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def years_of_service(hire_date: str, as_of: str) -> str:
+def years_of_service(hire_date: ColumnOrName, as_of: ColumnOrName) -> Column:
     """Tenure as the number of New Years passed: someone hired on 31 December has one year the next day."""
-    return f"(year({as_of}) - year({hire_date}))"
+    return F.year(as_of) - F.year(hire_date)

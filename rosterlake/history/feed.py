@@ -4,14 +4,15 @@ A change without ``updated_at`` has no place in time and is ignored. Of an emplo
 ``updated_at``, the greatest ``change_id`` is the correction; what remains are the employee's versions.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import literal, named
+from rosterlake.functions.columns import stacked
 from rosterlake.operators.as_of import as_of_join
 from rosterlake.operators.latest import latest_per_key
-from rosterlake.operators.sequences import Measure, in_sequence, previous
+from rosterlake.operators.sequences import Step, in_sequence, previous
 from rosterlake.operators.snapshot import HistorySpec, history_from_log
 
 CHANGE_ORDER = ("updated_at", "change_id")
@@ -31,37 +32,31 @@ def current_records(changes: DataFrame) -> DataFrame:
     return latest_per_key(dated(changes), ["employee_id"], CHANGE_ORDER)
 
 
-def versions(changes: DataFrame, columns: Sequence[str], *steps: Mapping[str, Measure], keep: str = "true") -> DataFrame:
-    """Each employee's versions with the given ``columns``, and the measures of ``steps`` over them in time order.
-
-    Versions that fail the condition ``keep`` are skipped, as if they had never been.
-    """
-
-    def corrected(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["employee_id", "updated_at"], ["change_id"]).where(keep)
-
+def versions(changes: DataFrame, columns: Sequence[str], *steps: Step) -> DataFrame:
+    """Each employee's versions with the given ``columns``, and the measures of ``steps`` over them in time order."""
     rows = dated(changes).select("employee_id", *CHANGE_ORDER, *columns)
-    return in_sequence(rows, ["employee_id"], ["updated_at"], *steps, collapse=corrected)
+    return in_sequence(rows, ["employee_id"], ["updated_at"], *steps, tiebreaks=["change_id"])
 
 
 def full_history(changes: DataFrame) -> DataFrame:
     """One row per version, valid until the employee's next one."""
     history = history_from_log(changes.select(*FEED_HISTORY.columns), FEED_HISTORY, ["change_id"])
-    return history.select("*", *named(is_current="valid_to IS NULL"))
+    return history.withColumn("is_current", F.isnull("valid_to"))
 
 
 def field_changes(changes: DataFrame, fields: Sequence[str] = AUDITED_FIELDS) -> DataFrame:
     """One row per version and field that differs from the version before, with both values as text."""
-    cells = ", ".join(f"{literal(field)}, string(old.{field}), string({field})" for field in fields)
+    cells = []
+    for field in fields:
+        old, new = F.col("old")[field], F.col(field)
+        # Few fields change at a time, and only those are turned into text.
+        cells.append([F.when(~old.eqNullSafe(new), cell.cast("string")) for cell in (F.lit(field), old, new)])
     return (
-        versions(changes, fields, {"old": previous(f"struct({', '.join(fields)})")})
+        versions(changes, fields, {"old": previous(F.struct(*fields))})
         .where("old IS NOT NULL")
-        .selectExpr(
-            "employee_id",
-            "updated_at AS changed_at",
-            f"stack({len(fields)}, {cells}) AS (field_name, old_value, new_value)",
-        )
-        .where("old_value IS DISTINCT FROM new_value")
+        .withColumnRenamed("updated_at", "changed_at")
+        .select("employee_id", "changed_at", stacked(["field_name", "old_value", "new_value"], *cells))
+        .where("field_name IS NOT NULL")
     )
 
 
@@ -75,4 +70,4 @@ def answer_requests(requests: DataFrame, changes: DataFrame) -> DataFrame:
         left_order=("as_of_time", "request_id"),
         right_order=CHANGE_ORDER,
     )
-    return matched.select(*requests.columns, *named(found="change_id IS NOT NULL"), *answers)
+    return matched.select(*requests.columns, F.isnotnull("change_id").alias("found"), *answers)

@@ -1,45 +1,49 @@
 """History jobs, each run on the source tables of a data folder."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterlake.functions.times import day_of, end_of_day
+from rosterlake.functions.times import end_of_day
 from rosterlake.history import feed, upkeep
 from rosterlake.history.feed import EMPLOYEE_HISTORY
 from rosterlake.history.snapshots import snapshot_employees
-from rosterlake.ingest.runs import one_run, run_dates
+from rosterlake.ingest.runs import each_run
 from rosterlake.marts.staging import stage_every_run
 from rosterlake.operators.snapshot import HistorySpec, HistoryTable, history_from_log, valid_at
-from rosterlake.session import materialize
+from rosterlake.session import run_together
 from rosterlake.sources.tables import REPORTING_TIME, read_table
-from rosterlake.storage.warehouse import Layout, Warehouse, publish, scratch_table
+from rosterlake.storage.scratch import materialize
+from rosterlake.storage.warehouse import publish, scratch_table
 
 EVENT_HISTORY = HistorySpec(keys=("user_id",), changed_at="ts", tracked=("event_type",))
 
+VERSION_COLUMNS = (*EMPLOYEE_HISTORY.tracked, "updated_at", "valid_from", "valid_to")
+
 
 def snapshot_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landed runs into a stored type-2 history, closing the versions of people who vanish."""
-    warehouse = Warehouse.scratch(spark, "history")
-    staged, table = warehouse.table("staging", "staged_runs"), warehouse.table("snapshots", "snp_employees")
-    sources = stage_every_run(read_table(spark, data_dir, "landed_employees"))
-    staged.replace(sources.select("run_date", *EMPLOYEE_HISTORY.columns), Layout(partition_by=("run_date",)))
-    sources = staged.read()
+    landed, table = read_table(spark, data_dir, "landed_employees"), scratch_table(spark, "snapshots", "snp_employees")
     # Without any run, one snapshot of nothing still creates the table.
-    for run_date in run_dates(sources) or [date.min]:
-        snapshot_employees(table, one_run(sources, run_date), run_date, end_of_day(run_date))
-    values = (*EMPLOYEE_HISTORY.tracked, "updated_at", "valid_from", "valid_to")
-    return table.read().select("employee_id", "opened_run", "scd_id", *values)
+    runs = dict(each_run(landed)) or {date.min: landed}
+    # Only the snapshots depend on each other, so the runs are staged side by side.
+    staged = [stage_every_run(records).select(*EMPLOYEE_HISTORY.columns) for records in runs.values()]
+    sources = run_together(spark, [partial(materialize, rows) for rows in staged])
+    for run_date, source in zip(runs, sources, strict=True):
+        snapshot_employees(table, source, run_date, end_of_day(run_date))
+    return table.read().select("employee_id", "opened_run", "scd_id", *VERSION_COLUMNS)
 
 
 def snapshot_merge_into_stored(spark: SparkSession, data_dir: str, run_time: datetime = REPORTING_TIME) -> DataFrame:
     """Snapshot the feed's current records into a copy of the stored history, showing what became of each version."""
     history = HistoryTable(scratch_table(spark, "snapshots", "snp_employees"), EMPLOYEE_HISTORY)
-    history.start_from(read_table(spark, data_dir, "stored_versions"))
-    current = feed.current_records(read_table(spark, data_dir, "employee_changes"))
-    history.snapshot(materialize(current.select(*EMPLOYEE_HISTORY.columns)), run_time)
-    values = (*EMPLOYEE_HISTORY.tracked, "updated_at", "valid_from", "valid_to")
-    return history.read().select("employee_id", "version_id", *values, "merge_action")
+    stored = read_table(spark, data_dir, "stored_versions")
+    current = feed.current_records(read_table(spark, data_dir, "employee_changes")).select(*EMPLOYEE_HISTORY.columns)
+    _, source = run_together(spark, [partial(history.start_from, stored), partial(materialize, current)])
+    history.snapshot(source, run_time)
+    return history.read().select("employee_id", "version_id", *VERSION_COLUMNS, "merge_action")
 
 
 def history_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +82,6 @@ def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generic_history_on_events(spark: SparkSession, data_dir: str, spec: HistorySpec = EVENT_HISTORY) -> DataFrame:
     """Keep the same kind of history of another table: what daily snapshots of each user's latest event give."""
-    events = read_table(spark, data_dir, "events")
-    history = history_from_log(events, spec, tiebreaks=["event_id", *spec.tracked], run=day_of(spec.changed_at))
+    events = read_table(spark, data_dir, "events").select("event_id", *spec.columns)
+    history = history_from_log(events, spec, tiebreaks=["event_id", *spec.tracked], run=F.to_date(spec.changed_at))
     return history.select(*spec.keys, "valid_from", "valid_to", *spec.tracked)

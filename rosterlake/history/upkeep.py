@@ -1,18 +1,10 @@
 """Auditing and shrinking a stored history. Versions are taken by ``valid_from``, then ``version_id``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
-from rosterlake.operators.sequences import (
-    earlier_max,
-    following,
-    in_sequence,
-    last_known,
-    later_max,
-    position,
-    previous,
-)
-from rosterlake.operators.skew import packed
+from rosterlake.operators import sequences
+from rosterlake.operators.sequences import in_sequence
 from rosterlake.operators.snapshot import HistorySpec
 
 VERSION_ORDER = ("valid_from", "version_id")
@@ -24,18 +16,21 @@ def integrity_findings(history: DataFrame, spec: HistorySpec) -> DataFrame:
     Empty intervals cover no time, so they take no part in the other tests. A sound history gives no rows.
     """
     intervals = history.select("version_id", *spec.keys, "valid_from", "valid_to")
-    empty = intervals.where("valid_to <= valid_from").select("*", *named(finding="'empty_interval'"))
+    empty = intervals.where("valid_to <= valid_from").withColumn("finding", F.lit("empty_interval"))
+
+    start, is_open, covered_until = F.col("valid_from"), F.isnull("valid_to"), F.col("covered_until")
     surroundings = {
-        "covered_until": earlier_max("valid_to"),
-        "open_before": earlier_max("valid_to IS NULL"),
-        "open_after": later_max("valid_to IS NULL"),
+        "covered_until": sequences.earlier_max("valid_to"),
+        "open_before": sequences.earlier_max(is_open),
+        "open_after": sequences.later_max(is_open),
     }
-    faults = """explode(array(
-        CASE WHEN open_before OR valid_from < covered_until THEN 'overlap' WHEN valid_from > covered_until THEN 'gap' END,
-        CASE WHEN valid_to IS NULL AND open_after THEN 'extra_open' END))"""
+    faults = F.array(
+        F.when(F.col("open_before") | (start < covered_until), "overlap").when(start > covered_until, "gap"),
+        F.when(is_open & F.col("open_after"), "extra_open"),
+    )
     misplaced = (
-        in_sequence(intervals.where("valid_to IS NULL OR valid_to > valid_from"), spec.keys, VERSION_ORDER, surroundings)
-        .select(*intervals.columns, *named(finding=faults))
+        in_sequence(intervals.where(is_open | (start < F.col("valid_to"))), spec.keys, VERSION_ORDER, surroundings)
+        .select(*intervals.columns, F.explode(faults).alias("finding"))
         .where("finding IS NOT NULL")
     )
     return empty.unionByName(misplaced).select("version_id", "finding", *spec.keys, "valid_from", "valid_to")
@@ -43,19 +38,21 @@ def integrity_findings(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def compact(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Join each chain of versions that follow on exactly and have equal tracked values into its first version."""
-    start, end = (f"named_struct('at', {edge}, 'state', {packed(spec.tracked)})" for edge in ("valid_from", "valid_to"))
+    start, end = (F.struct(F.col(edge).alias("edge"), *spec.tracked) for edge in ("valid_from", "valid_to"))
+    continues = start.eqNullSafe(F.col("previous_end"))
+    head = F.when(~continues, F.struct("version_id", "valid_from", "place"))
     chained = in_sequence(
         history.select("version_id", *spec.keys, *spec.tracked, "valid_from", "valid_to"),
         spec.keys,
         VERSION_ORDER,
-        {"place": position(), "previous_end": previous(end), "next_start": following(start)},
-        {"head": last_known(f"if(previous_end <=> {start}, NULL, struct(version_id, valid_from, place))")},
+        {"place": sequences.position(), "previous_end": sequences.previous(end)},
+        {"head": sequences.last_known(head), "is_continued": sequences.following(continues)},
     )
-    return chained.where(f"next_start IS DISTINCT FROM {end}").select(
+    return chained.where("is_continued IS NOT TRUE").select(
         "head.version_id",
         *spec.keys,
         *spec.tracked,
         "head.valid_from",
         "valid_to",
-        *named(versions_merged="place - head.place + 1"),
+        (F.col("place") - F.col("head.place") + 1).alias("versions_merged"),
     )

@@ -2,23 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from rosterlake.errors import IngestionError
-from rosterlake.functions.expressions import named
-from rosterlake.functions.parsing import read_time, unreadable
-from rosterlake.functions.text import department_name, normalized, sorted_list
+from rosterlake.functions.cleaning import cleaned, unreadable
+from rosterlake.functions.text import sorted_list
+from rosterlake.operators.joins import lookup_join
 from rosterlake.operators.latest import latest_per_key, write_order
-from rosterlake.operators.skew import KeyLoad
 
 RUN_KEYS = ("run_date", "employee_id")
 
 
-def latest_run(landed: DataFrame) -> DataFrame:
-    """The records of the greatest ``run_date``. The date is pushed into the scan, which skips older runs."""
-    return landed.where(landed["run_date"] == landed.selectExpr("max(run_date)").scalar())
-
-
 def set_aside(landed: DataFrame) -> DataFrame:
     """The records that can't take part, because their ``updated_at`` is there but unreadable."""
     return landed.where(unreadable("updated_at"))
@@ -26,9 +21,7 @@ def set_aside(landed: DataFrame) -> DataFrame:
 
 def with_parsed_time(landed: DataFrame) -> DataFrame:
     """The records that aren't set aside, with ``updated_at`` as a time."""
-    parsed = landed.select("*", *named(_parsed=read_time("updated_at")))
-    readable = parsed.where("updated_at IS NULL OR _parsed IS NOT NULL")
-    return readable.withColumn("updated_at", parsed["_parsed"]).drop("_parsed")
+    return landed.where(~unreadable("updated_at")).withColumn("updated_at", cleaned("updated_at"))
 
 
 def consolidate(
@@ -43,61 +36,62 @@ def consolidate(
     return latest_per_key(with_parsed_time(landed), keys, write_order("updated_at", *tiebreaks))
 
 
+def contenders_after(landed: DataFrame, mark: Column | None) -> DataFrame:
+    """The records that decide which winners are newer than ``mark``: the newer ones, and the undated that beat them."""
+    return landed if mark is None else landed.where(F.isnull("updated_at") | (cleaned("updated_at") > mark))
+
+
 def summarize_runs(landed: DataFrame) -> DataFrame:
     """Per run: the rows read, rejected, loaded and collapsed, its regions, and those lost since the run before."""
     counts = (
-        landed.select(*RUN_KEYS, *named(rejected=unreadable("updated_at")))
-        .groupBy(*RUN_KEYS)
-        .agg(*named(records="count(*)", rejected="count_if(rejected)"))
+        landed.select("run_date", F.when(~unreadable("updated_at"), F.col("employee_id")).alias("usable_id"))
         .groupBy("run_date")
-        .agg(*named(rows_read="sum(records)", rows_rejected="sum(rejected)", rows_loaded="count_if(records > rejected)"))
+        .agg(
+            F.count("*").alias("rows_read"),
+            F.count_if(F.isnull("usable_id")).alias("rows_rejected"),
+            F.count_distinct("usable_id").alias("rows_loaded"),
+            (F.count("usable_id") - F.count_distinct("usable_id")).alias("rows_deduplicated"),
+        )
     )
     regions = (
         landed.select("run_date", "source_region")
         .distinct()
         .groupBy("run_date")
-        .agg(*named(present="collect_set(source_region)"))
+        .agg(F.collect_set("source_region").alias("present"))
     )
     # The window without a partition sees one row per run.
-    lost = "array_except(coalesce(lag(present) OVER (ORDER BY run_date), array()), present)"
+    before = F.coalesce(F.lag("present").over(Window.orderBy("run_date")), F.array())
     return counts.join(regions, "run_date").select(
         *counts.columns,
-        *named(
-            rows_deduplicated="rows_read - rows_rejected - rows_loaded",
-            regions=sorted_list("present"),
-            missing_regions=sorted_list(lost),
-        ),
+        sorted_list("present").alias("regions"),
+        sorted_list(F.array_except(before, "present")).alias("missing_regions"),
     )
 
 
 def region_conflicts(landed: DataFrame) -> DataFrame:
     """Per run, the employees whom several regions report: who won, whether by a tie, and how the copies differ."""
-    # Few ids are in two regions. A narrow first pass finds them, and only their rows get the costly aggregates.
-    contested = (
-        landed.groupBy(*RUN_KEYS)
-        .agg(*named(contested="min(source_region) != max(source_region)"))
-        .where("contested")
-        .select(*RUN_KEYS)
+    # Few ids are ever in two regions. A narrow first pass finds them, and only their rows are looked at closely.
+    contested = landed.select("employee_id", "source_region").distinct().groupBy("employee_id").count()
+    copies = lookup_join(landed, contested.where("count > 1"), ["employee_id"], "left_semi")
+    # Equal copies are merged first, which spares the costly aggregates below most rows of a placeholder id.
+    variants = (
+        with_parsed_time(copies)
+        .groupBy(*RUN_KEYS, "source_region", "updated_at", "department", "email")
+        .agg(F.count("*").alias("copies"), F.max("record_id").alias("record_id"))
     )
-    copies = landed.select(*RUN_KEYS, "record_id", "source_region", "updated_at", "department", "email")
-    copies = KeyLoad.measure(landed, RUN_KEYS).join(with_parsed_time(copies), contested, "left_semi")
-    recency = ", ".join(write_order("updated_at"))
-    age = "updated_at IS NOT NULL, TIMESTAMP_NTZ'1970-01-01' - updated_at"
-    last_tied_region = f"max_by(source_region, struct({recency}, source_region))"
-    first_tied_region = f"min_by(source_region, struct({age}, source_region))"
+    region, recency = F.col("source_region"), write_order("updated_at")
+    age = [F.isnotnull("updated_at"), F.col("run_date").cast("timestamp_ntz") - F.col("updated_at")]
+    first_newest, last_newest = F.min_by(region, F.struct(*age, region)), F.max_by(region, F.struct(*recency, region))
     return (
-        copies.groupBy(*RUN_KEYS)
+        variants.groupBy(*RUN_KEYS)
         .agg(
-            *named(
-                row_count="count(*)",
-                regions=sorted_list("collect_set(source_region)"),
-                winning_region=f"max_by(source_region, struct({recency}, record_id))",
-                decided_by_tie=f"{first_tied_region} != {last_tied_region}",
-                department_count=f"count(DISTINCT {department_name('department')})",
-                email_count=f"count(DISTINCT {normalized('email')})",
-                region_count="size(collect_set(source_region))",
-            )
+            F.sum("copies").alias("row_count"),
+            F.collect_set(region).alias("regions"),
+            F.max_by(region, F.struct(*recency, "record_id")).alias("winning_region"),
+            (first_newest != last_newest).alias("decided_by_tie"),
+            F.count_distinct(cleaned("department")).alias("department_count"),
+            F.count_distinct(cleaned("email")).alias("email_count"),
         )
-        .where("region_count > 1")
-        .drop("region_count")
+        .where(F.size("regions") > 1)
+        .withColumn("regions", sorted_list("regions"))
     )

@@ -3,34 +3,28 @@
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rosterlake.functions.csv_text import has_unclosed_quote, null_if_token, split_fields
-from rosterlake.functions.expressions import literal, named
 from rosterlake.functions.text import sorted_list
-from rosterlake.operators.skew import lookup_join
+from rosterlake.operators.joins import lookup_join
 from rosterlake.sources.deliveries import EXTRACT_PREFIX, EXTRACT_SUFFIX, Delivery
 from rosterlake.sources.tables import RECORD_FIELDS
 
 LINEAGE_COLUMNS = ("source_region", "source_file", "ingested_at")
 RECORD_COLUMNS = ("line_id", "file_id", "run_date", *RECORD_FIELDS, *LINEAGE_COLUMNS, "extra_columns")
 
-REQUIRED_NAMES = f"array({', '.join(map(literal, RECORD_FIELDS))})"
+_EXTRACT_NAME = rf"(?s)\A{re.escape(EXTRACT_PREFIX)}(.*){re.escape(EXTRACT_SUFFIX)}\z"
 
 
 def find_extracts(files: DataFrame) -> DataFrame:
     """The files named like extracts, with their ``source_region``, ``header`` names and ``missing_columns``."""
-    region_length = f"length(file_name) - {len(EXTRACT_PREFIX) + len(EXTRACT_SUFFIX)}"
     return (
-        files.where(f"startswith(file_name, '{EXTRACT_PREFIX}') AND endswith(file_name, '{EXTRACT_SUFFIX}')")
-        .select(
-            "*",
-            *named(
-                source_region=f"substr(file_name, {len(EXTRACT_PREFIX) + 1}, {region_length})",
-                header=f"coalesce({split_fields('header_line')}, array())",
-            ),
-        )
-        .select("*", *named(missing_columns=sorted_list(f"array_except({REQUIRED_NAMES}, header)")))
+        files.where(F.col("file_name").rlike(_EXTRACT_NAME))
+        .withColumn("source_region", F.regexp_extract("file_name", _EXTRACT_NAME, 1))
+        .withColumn("header", F.coalesce(split_fields(F.col("header_line")), F.array()))
+        .withColumn("missing_columns", sorted_list(F.array_except(F.lit(list(RECORD_FIELDS)), "header")))
     )
 
 
@@ -41,50 +35,34 @@ def read_records(delivery: Delivery) -> DataFrame:
     unclosed quote) and the file's ``missing_columns``. Short records are padded with nulls. Columns beyond the
     required ones go into the map ``extra_columns``, so files of every layout share one schema and one scan.
     """
-    extra_names = f"array_except(header, {REQUIRED_NAMES})"
-    layouts = find_extracts(delivery.files).select(
-        "file_id",
-        "run_date",
-        "source_region",
-        "missing_columns",
-        *named(
-            source_file="file_name",
-            ingested_at="arrived_at",
-            _width="size(header)",
-            _places=f"transform({REQUIRED_NAMES}, name -> int(array_position(header, name)) - 1)",
-            _extra_names=extra_names,
-            _extra_places=f"transform({extra_names}, name -> int(array_position(header, name)) - 1)",
-        ),
-    )
-    lines = lookup_join(delivery.lines.where("record_text != ''"), layouts, ["file_id"], "inner")
-    # Exploding a one-element array keeps Catalyst from repeating the split in every filter on a field.
-    split = lines.select("*", *named(_fields=f"explode(array({split_fields('record_text')}))"))
-    values = {name: null_if_token(f"get(_fields, _places[{index}])") for index, name in enumerate(RECORD_FIELDS)}
-    extra_values = f"transform(_extra_places, place -> {null_if_token('get(_fields, place)')})"
-    return split.select(
+    line, places = F.col("record_text"), F.col("required_places")
+    lines = lookup_join(delivery.lines.where(line != ""), _layouts(delivery.files), ["file_id"], "inner")
+
+    def value_at(place: Column) -> Column:
+        return null_if_token(F.get("fields", place))
+
+    return lines.withColumn("fields", split_fields(line)).select(
         "line_id",
         "file_id",
         "run_date",
-        *named(**values),
+        *(value_at(places[index]).alias(name) for index, name in enumerate(RECORD_FIELDS)),
         *LINEAGE_COLUMNS,
-        *named(
-            extra_columns=f"map_from_arrays(_extra_names, {extra_values})",
-            malformed=f"size(_fields) > _width OR {has_unclosed_quote('record_text')}",
-        ),
+        F.transform_values("extra_places", lambda _, place: value_at(place)).alias("extra_columns"),
+        ((F.size("fields") > F.col("width")) | has_unclosed_quote(line)).alias("malformed"),
         "record_text",
         "missing_columns",
     )
 
 
-def extra_column_names(headers: Iterable[Iterable[str]]) -> dict[str, str]:
+def extra_column_names(header_names: Iterable[str]) -> dict[str, str]:
     """A column name for each header name beyond the required ones.
 
     Spark ignores case in column names, so a name that would clash, as ``Email`` does with ``email``, gets trailing
     underscores. Characters other than letters and digits become underscores.
     """
     columns, taken = {}, set(RECORD_COLUMNS)
-    for name in sorted({name for header in headers for name in header} - set(RECORD_FIELDS)):
-        column = re.sub(r"\W", "_", name) or "unnamed"
+    for name in sorted(set(header_names) - set(RECORD_FIELDS)):
+        column = re.sub(r"\W", "_", name).lstrip("_") or "unnamed"
         while column.lower() in taken:
             column += "_"
         taken.add(column.lower())
@@ -94,5 +72,26 @@ def extra_column_names(headers: Iterable[Iterable[str]]) -> dict[str, str]:
 
 def with_extra_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Turn ``extra_columns`` into real columns, which are null in the records of files that lack them."""
-    values = {column: f"extra_columns[{literal(name)}]" for name, column in columns.items()}
-    return records.select("*", *named(**values)).drop("extra_columns")
+    values = {column: F.col("extra_columns")[name] for name, column in columns.items()}
+    return records.withColumns(values).drop("extra_columns")
+
+
+def _layouts(files: DataFrame) -> DataFrame:
+    """Per extract, its lineage and the place of each column in its lines. A repeated name counts at its first."""
+
+    def places(names: Column) -> Column:
+        return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+
+    required = F.lit(list(RECORD_FIELDS))
+    extra = F.array_except("header", required)
+    return find_extracts(files).select(
+        "file_id",
+        "run_date",
+        "source_region",
+        F.col("file_name").alias("source_file"),
+        F.col("arrived_at").alias("ingested_at"),
+        "missing_columns",
+        F.size("header").alias("width"),
+        places(required).alias("required_places"),
+        F.map_from_arrays(extra, places(extra)).alias("extra_places"),
+    )

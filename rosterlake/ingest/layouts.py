@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import literal, named, quoted
+from rosterlake.functions.columns import stacked
 from rosterlake.functions.text import sorted_list
-from rosterlake.ingest.extracts import REQUIRED_NAMES, find_extracts
+from rosterlake.ingest.extracts import find_extracts
 from rosterlake.sources.deliveries import Delivery
 from rosterlake.sources.tables import RECORD_FIELDS
 
@@ -18,29 +19,29 @@ def column_coverage(united: DataFrame, files: DataFrame, extra_columns: Mapping[
     names to the columns of ``united``.
     """
     columns = {name: name for name in RECORD_FIELDS} | dict(extra_columns)
-    cells = ", ".join(f"{literal(name)}, {quoted(column)}" for name, column in columns.items())
+    cells = stacked(["column_name", "value"], *((F.lit(name), column) for name, column in columns.items()))
     filled = (
-        united.selectExpr("run_date", f"stack({len(columns)}, {cells}) AS (column_name, value)")
+        united.select("run_date", cells)
         .where("value IS NOT NULL")
         .groupBy("run_date", "column_name")
-        .agg(*named(filled_rows="count(*)", distinct_values="count(DISTINCT value)"))
+        .agg(F.count("*").alias("filled_rows"), F.count_distinct("value").alias("distinct_values"))
     )
     offered = (
-        files.select("run_date", "header", *named(run_rows="sum(row_count) OVER (PARTITION BY run_date)"))
-        .select("run_date", "run_rows", *named(column_name="explode(array_distinct(header))"))
+        files.withColumn("run_rows", F.sum("row_count").over(Window.partitionBy("run_date")))
+        .withColumn("column_name", F.explode(F.array_distinct("header")))
         .groupBy("run_date", "run_rows", "column_name")
-        .agg(*named(files_with_column="count(*)"))
+        .agg(F.count("*").alias("files_with_column"))
     )
     return (
         offered.join(filled, ["run_date", "column_name"], "left")
-        .fillna(0, ["filled_rows", "distinct_values"])
-        .selectExpr(
+        .fillna(0)
+        .select(
             "run_date",
             "column_name",
-            f"array_contains({REQUIRED_NAMES}, column_name) AS is_required",
+            F.col("column_name").isin(*RECORD_FIELDS).alias("is_required"),
             "files_with_column",
             "filled_rows",
-            "run_rows - filled_rows AS null_rows",
+            (F.col("run_rows") - F.col("filled_rows")).alias("null_rows"),
             "distinct_values",
         )
     )
@@ -48,24 +49,23 @@ def column_coverage(united: DataFrame, files: DataFrame, extra_columns: Mapping[
 
 def header_drift(delivery: Delivery) -> DataFrame:
     """The extracts whose columns differ from those of the previous delivery of the same file name."""
-    earlier = "OVER (PARTITION BY file_name ORDER BY run_date, file_id)"
-    line_counts = delivery.lines.where("record_text != ''").groupBy("file_id").agg(*named(lines="count(*)"))
+    deliveries = Window.partitionBy("file_name").orderBy("run_date", "file_id")
+    names, old_names = F.array_distinct("header"), F.col("old_names")
+    line_counts = delivery.lines.where("record_text != ''").groupBy("file_id").count()
     return (
         find_extracts(delivery.files)
-        .select("*", *named(names="array_distinct(header)"))
-        .select("*", *named(previous_file_id=f"lag(file_id) {earlier}", old_names=f"lag(names) {earlier}"))
-        .where("names != old_names")
+        .withColumn("previous_file_id", F.lag("file_id").over(deliveries))
+        .withColumn("old_names", F.lag(names).over(deliveries))
+        .where(names != old_names)
         .join(line_counts, "file_id", "left")
         .select(
             "file_id",
             "file_name",
             "run_date",
             "previous_file_id",
-            *named(
-                added_columns=sorted_list("array_except(names, old_names)"),
-                dropped_columns=sorted_list("array_except(old_names, names)"),
-                reordered="array_intersect(names, old_names) != array_intersect(old_names, names)",
-                affected_lines="coalesce(lines, 0)",
-            ),
+            sorted_list(F.array_except(names, old_names)).alias("added_columns"),
+            sorted_list(F.array_except(old_names, names)).alias("dropped_columns"),
+            (F.array_intersect(names, old_names) != F.array_intersect(old_names, names)).alias("reordered"),
+            F.zeroifnull("count").alias("affected_lines"),
         )
     )

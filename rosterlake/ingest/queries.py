@@ -1,33 +1,35 @@
 """Ingest steps and reports, each run on the source tables of a data folder."""
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import literal, named
-from rosterlake.ingest import consolidation, layouts, validation
-from rosterlake.ingest.extracts import (
-    LINEAGE_COLUMNS,
-    RECORD_COLUMNS,
-    extra_column_names,
-    read_records,
-    with_extra_columns,
-)
+from rosterlake.ingest import consolidation, extracts, layouts, validation
+from rosterlake.ingest.extracts import LINEAGE_COLUMNS, RECORD_COLUMNS
 from rosterlake.ingest.landing import Landing
 from rosterlake.ingest.runs import each_run
-from rosterlake.session import local_frame, materialize, run_together
+from rosterlake.session import local_frame, run_together
 from rosterlake.sources.deliveries import Delivery
-from rosterlake.sources.tables import RECORD_FIELDS, read_table
+from rosterlake.sources.tables import RECORD_FIELDS, VALUE_FIELDS, read_table
+from rosterlake.storage.scratch import materialize
 from rosterlake.storage.warehouse import Table, Warehouse, publish, scratch_table
 
 log = logging.getLogger(__name__)
 
+LOAD_REPORT_SCHEMA = """
+    run_date date, load_mode string, existed_before boolean, rows_written bigint, rows_after bigint,
+    employees_after bigint"""
+
 
 def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the structure of every delivered extract; log each failure and each run without an extract."""
     delivery = Delivery.from_tables(spark, data_dir)
-    verdicts = materialize(validation.check_extracts(delivery).drop("unreadable_times"))
+    checked = validation.check_extracts(delivery.files, extracts.read_records(delivery))
+    verdicts = materialize(checked.drop("unreadable_times"))
     validation.report_failures(delivery.files, verdicts)
     counts = ("row_count", "malformed_rows", "missing_columns", "null_ids")
     return verdicts.select("file_id", "run_date", "source_region", *counts, "verdict", "run_ok")
@@ -35,24 +37,22 @@ def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every valid extract as text with its lineage, and return what the landing folder holds."""
-    delivery = Delivery.from_tables(spark, data_dir)
     landing = Landing(scratch_table(spark, "landing", "extracts"))
-    parts = landing.land(delivery.only(validation.valid_file_ids(validation.fetch_verdicts(delivery))))
-    for file in landing.contents(parts).collect():
-        log.info("Landed %s record(s) of region %s in %s.", file.row_count, file.source_region, file.location)
+    landing.land(Delivery.from_tables(spark, data_dir))
     return landing.read().select("line_id", "run_date", *RECORD_FIELDS, *LINEAGE_COLUMNS)
 
 
 def union_extracts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the valid extracts by column name into one table, and show per run how each column is filled."""
     delivery = Delivery.from_tables(spark, data_dir)
-    valid = [file for file in validation.fetch_verdicts(delivery) if file.verdict == "ok"]
-    extra_columns = extra_column_names(file.header for file in valid)
-    records = read_records(delivery.only([file.file_id for file in valid])).select(*RECORD_COLUMNS)
-    united = publish(with_extra_columns(records, extra_columns), scratch_table(spark, "landing", "united_extracts"))
-    files = [(file.run_date, file.header, file.row_count) for file in valid]
-    headers = local_frame(spark, files, "run_date date, header array<string>, row_count bigint")
-    return layouts.column_coverage(united, headers, extra_columns)
+    records = extracts.read_records(delivery)
+    valid = [file for file in validation.fetch_verdicts(delivery.files, records) if file.verdict == validation.OK]
+    extra_columns = extracts.extra_column_names(name for file in valid for name in file.header)
+    records = validation.valid_records(records, valid).select(*RECORD_COLUMNS)
+    united = publish(extracts.with_extra_columns(records, extra_columns), scratch_table(spark, "landing", "united"))
+    headers = [(file.run_date, file.header, file.row_count) for file in valid]
+    files = local_frame(spark, headers, "run_date date, header array<string>, row_count bigint")
+    return layouts.column_coverage(united, files, extra_columns)
 
 
 def extract_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +72,10 @@ def consolidate_last_write_wins(spark: SparkSession, data_dir: str, strict: bool
     """Collapse each landed run to its latest record per employee; records with unreadable times are set aside."""
     landed = read_table(spark, data_dir, "landed_employees")
     quarantine = scratch_table(spark, "quarantine", "unreadable_times")
-    if count := quarantine.replace(consolidation.set_aside(landed)):
-        log.warning("%s record(s) with an unreadable updated_at are set aside in %s.", count, quarantine.folder.path)
-    values = (field for field in RECORD_FIELDS if field != "employee_id")
+    if count := quarantine.replace(consolidation.set_aside(landed).select("run_date", "record_id", "updated_at")):
+        log.warning("%s record(s) with an unreadable updated_at are listed in %s.", count, quarantine.folder.path)
     winners = consolidation.consolidate(landed, strict=strict)
-    return winners.select("run_date", "employee_id", "record_id", *values, *LINEAGE_COLUMNS)
+    return winners.select("run_date", "employee_id", "record_id", *VALUE_FIELDS, *LINEAGE_COLUMNS)
 
 
 def consolidation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,25 +92,17 @@ def table_replace_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each landed run into a table that it replaces and one that it extends, and count both after each load."""
     runs = list(each_run(read_table(spark, data_dir, "landed_employees")))
     warehouse = Warehouse.scratch(spark, "loads")
-
-    def load_runs(table: Table, mode: str) -> list[DataFrame]:
-        reports = []
-        for run_date, rows in runs:
-            existed = table.exists()
-            written = table.replace(rows) if mode == "replace" else table.append(rows, load_id=str(run_date))
-            report = named(
-                run_date=literal(run_date),
-                load_mode=literal(mode),
-                existed_before=literal(existed),
-                rows_written=f"bigint({written})",
-                rows_after="count(*)",
-                employees_after="count(DISTINCT employee_id)",
-            )
-            reports.append(table.read().select(*report))
-        return reports
-
     tables = {"replace": warehouse.table("loads", "latest_run"), "append": warehouse.table("loads", "all_runs")}
-    replaced, appended = run_together(spark, [partial(load_runs, table, mode) for mode, table in tables.items()])
-    schema = """run_date date, load_mode string, existed_before boolean, rows_written bigint, rows_after bigint,
-                employees_after bigint"""
-    return reduce(DataFrame.unionByName, replaced + appended, local_frame(spark, [], schema))
+    replaced, appended = run_together(spark, [partial(_load_runs, runs, table, mode) for mode, table in tables.items()])
+    return reduce(DataFrame.union, replaced + appended, local_frame(spark, [], LOAD_REPORT_SCHEMA))
+
+
+def _load_runs(runs: Sequence[tuple[date, DataFrame]], table: Table, mode: str) -> list[DataFrame]:
+    """Load the runs in turn. Each report counts the version of the table that its load left."""
+    reports = []
+    for run_date, rows in runs:
+        existed = table.exists()
+        written = table.replace(rows) if mode == "replace" else table.append(rows, load_id=str(run_date))
+        load = map(F.lit, (run_date, mode, existed, written))
+        reports.append(table.read().select(*load, F.count("*"), F.count_distinct("employee_id")))
+    return reports

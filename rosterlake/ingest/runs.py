@@ -4,20 +4,15 @@ from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import literal
 
+def latest_run(landed: DataFrame) -> DataFrame:
+    """The records of the greatest ``run_date``. The date is pushed into the scan, which skips older runs."""
+    return landed.where(F.col("run_date") == landed.select(F.max("run_date")).scalar())
 
-def run_dates(rows: DataFrame) -> list[date]:
-    """The distinct values of ``run_date``, oldest first."""
-    return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
 
-
-def one_run(rows: DataFrame, run_date: date) -> DataFrame:
-    """The rows of one run."""
-    return rows.where(f"run_date = {literal(run_date)}")
-
-
-def each_run(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each run's date and rows, oldest first."""
-    return ((run_date, one_run(rows, run_date)) for run_date in run_dates(rows))
+def each_run(landed: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """Each run's date and records, oldest first."""
+    for [run_date] in sorted(landed.select("run_date").distinct().collect()):
+        yield run_date, landed.where(F.col("run_date") == run_date)

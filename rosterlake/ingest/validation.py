@@ -4,55 +4,62 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
-from rosterlake.functions.parsing import unreadable
-from rosterlake.ingest.extracts import find_extracts, read_records
-from rosterlake.sources.deliveries import EXTRACT_PREFIX, EXTRACT_SUFFIX, Delivery
+from rosterlake.functions.cleaning import unreadable
+from rosterlake.ingest.extracts import find_extracts
+from rosterlake.sources.deliveries import EXTRACT_PREFIX, EXTRACT_SUFFIX
 
 log = logging.getLogger(__name__)
 
+OK = "ok"
 NO_EXTRACT = f"no file is named {EXTRACT_PREFIX}*{EXTRACT_SUFFIX}"
 
-_VERDICT = """CASE WHEN malformed_rows > 0 THEN 'malformed' WHEN missing_columns != '' THEN 'missing_columns'
-                   WHEN row_count = 0 THEN 'empty' WHEN null_ids > 0 THEN 'null_id' ELSE 'ok' END"""
-_CAUSE = """file_name || CASE verdict
-    WHEN 'malformed' THEN ' has ' || malformed_rows || ' malformed record(s)'
-    WHEN 'missing_columns' THEN ' lacks the required column(s) ' || missing_columns
-    WHEN 'empty' THEN ' has no records'
-    WHEN 'null_id' THEN ' has ' || null_ids || ' record(s) without an employee_id' END"""
 
-
-def check_extracts(delivery: Delivery) -> DataFrame:
+def check_extracts(files: DataFrame, records: DataFrame) -> DataFrame:
     """One row per extract with its ``verdict``, the counts behind it and, unless it is ``ok``, the ``cause``.
 
-    All files are checked in one pass over the lines, of which only per-file counts are shuffled.
+    All files are checked in one pass over their records, of which only per-file counts are shuffled.
     """
-    counts = {
-        "row_count": "count(*)",
-        "malformed_rows": "count_if(malformed)",
-        "null_ids": "count_if(NOT malformed AND employee_id IS NULL)",
-        "unreadable_times": f"count_if({unreadable('updated_at')})",
+    counts = records.groupBy("file_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if("malformed").alias("malformed_rows"),
+        F.count_if(~F.col("malformed") & F.isnull("employee_id")).alias("null_ids"),
+        F.count_if(unreadable("updated_at")).alias("unreadable_times"),
+    )
+    verdict = (
+        F.when(F.col("malformed_rows") > 0, "malformed")
+        .when(F.col("missing_columns") != "", "missing_columns")
+        .when(F.col("row_count") == 0, "empty")
+        .when(F.col("null_ids") > 0, "null_id")
+        .otherwise(OK)
+    )
+    causes = {
+        "malformed": F.format_string("%s has %s malformed record(s)", "file_name", "malformed_rows"),
+        "missing_columns": F.format_string("%s lacks the required column(s) %s", "file_name", "missing_columns"),
+        "empty": F.format_string("%s has no records", "file_name"),
+        "null_id": F.format_string("%s has %s record(s) without an employee_id", "file_name", "null_ids"),
     }
     return (
-        find_extracts(delivery.files)
-        .join(read_records(delivery).groupBy("file_id").agg(*named(**counts)), "file_id", "left")
-        .fillna(0, list(counts))
-        .select("*", *named(verdict=_VERDICT))
-        .select("*", *named(cause=_CAUSE, run_ok="bool_and(verdict = 'ok') OVER (PARTITION BY run_date)"))
+        find_extracts(files)
+        .join(counts, "file_id", "left")
+        .fillna(0)
+        .withColumn("verdict", verdict)
+        .withColumn("cause", F.coalesce(*(F.when(F.col("verdict") == name, cause) for name, cause in causes.items())))
+        .withColumn("run_ok", F.bool_and(F.col("verdict") == OK).over(Window.partitionBy("run_date")))
     )
 
 
-def fetch_verdicts(delivery: Delivery) -> list[Row]:
+def fetch_verdicts(files: DataFrame, records: DataFrame) -> list[Row]:
     """The verdicts as a list, by run and file name. Like any file listing it has one entry per file."""
-    verdicts = check_extracts(delivery).drop("run_ok").collect()
+    verdicts = check_extracts(files, records).drop("run_ok").collect()
     return sorted(verdicts, key=lambda file: (file.run_date, file.file_name, file.file_id))
 
 
-def valid_file_ids(verdicts: Sequence[Row]) -> list[int]:
-    """The files that may land."""
-    return [file.file_id for file in verdicts if file.verdict == "ok"]
+def valid_records(records: DataFrame, verdicts: Sequence[Row]) -> DataFrame:
+    """The records of the files that may land."""
+    return records.where(F.col("file_id").isin([file.file_id for file in verdicts if file.verdict == OK]))
 
 
 def reasons_to_refuse(verdicts: Sequence[Row]) -> list[str]:
@@ -69,7 +76,7 @@ def reasons_to_refuse(verdicts: Sequence[Row]) -> list[str]:
 def report_failures(files: DataFrame, verdicts: DataFrame) -> list[tuple[date, str]]:
     """Log and return, by run, each extract that failed and each run that has none."""
     runs = files.select("run_date").distinct().join(verdicts, "run_date", "left")
-    failed = runs.where("verdict IS DISTINCT FROM 'ok'").select("run_date", "cause")
+    failed = runs.where(~F.col("verdict").eqNullSafe(OK)).select("run_date", "cause")
     failures = sorted((run_date, cause or NO_EXTRACT) for run_date, cause in failed.collect())
     for run_date, cause in failures:
         log.warning("Run %s: %s.", run_date, cause)
@@ -78,7 +85,11 @@ def report_failures(files: DataFrame, verdicts: DataFrame) -> list[tuple[date, s
 
 def with_rejection_reason(records: DataFrame) -> DataFrame:
     """Add the first ``reason`` for which a single record can't land; null for a good record."""
-    reason = f"""CASE WHEN missing_columns != '' THEN 'missing_columns' WHEN malformed THEN 'malformed'
-                      WHEN employee_id IS NULL THEN 'null_id'
-                      WHEN {unreadable("updated_at")} THEN 'bad_updated_at' END"""
-    return records.select("*", *named(reason=reason))
+    reason = (
+        F.when(F.col("missing_columns") != "", "missing_columns")
+        .when(F.col("malformed"), "malformed")
+        .when(F.isnull("employee_id"), "null_id")
+        .when(unreadable("updated_at"), "bad_updated_at")
+    )
+    # A filter on the reason can't pass the explode. Pushed further down, it would split each line many times over.
+    return records.withColumn("reason", F.explode(F.array(reason)))

@@ -2,40 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
-from rosterlake.functions.times import day_of, seconds_apart
+from rosterlake.functions.times import seconds_apart
 from rosterlake.history.feed import dated
 from rosterlake.marts.models import qualifies
+from rosterlake.operators.joins import lookup_join
 from rosterlake.operators.sequences import earlier_max, in_sequence
-from rosterlake.operators.skew import lookup_join
 
 CANDIDATE_FLOORS = (0, 25_000, 50_000, 75_000, 100_000)
 
 
 def floor_impact(current: DataFrame, floors: Sequence[int] = CANDIDATE_FLOORS) -> DataFrame:
     """Per department and floor, the active employees it would keep, drop as too low, and drop for having no salary."""
-    all_floors = f"array({', '.join(map(str, sorted(set(floors))))})"
-    highest_reached = " ".join(f"WHEN salary >= {floor} THEN {floor}" for floor in sorted(floors, reverse=True))
-    # Employees are counted by the highest floor they reach; only these few counts are then paired with the floors.
-    bands = (
-        current.where("is_active")
-        .groupBy("department", *named(reached=f"CASE {highest_reached} END"))
-        .agg(*named(paid="count(salary)", unpaid="count_if(salary IS NULL)", salaries="sum(salary)"))
-    )
-    return (
-        bands.select("*", *named(salary_floor=f"explode({all_floors})"))
-        .groupBy("department", "salary_floor")
-        .agg(
-            *named(
-                kept="sum(if(reached >= salary_floor, paid, 0))",
-                dropped_low="sum(if(reached >= salary_floor, 0, paid))",
-                dropped_null="sum(unpaid)",
-                kept_salary="sum(if(reached >= salary_floor, salaries, 0))",
-            )
+    salary = F.col("salary")
+    impacts = (
+        F.struct(
+            F.lit(floor).alias("salary_floor"),
+            F.count_if(salary >= floor).alias("kept"),
+            F.count_if(salary < floor).alias("dropped_low"),
+            F.count_if(salary.isNull()).alias("dropped_null"),
+            F.zeroifnull(F.sum(F.when(salary >= floor, salary))).alias("kept_salary"),
         )
+        for floor in sorted(set(floors))
     )
+    departments = current.where("is_active").groupBy("department").agg(F.array(*impacts).alias("impacts"))
+    return departments.select("department", F.inline("impacts"))
 
 
 def changes_below_mark(changes: DataFrame) -> DataFrame:
@@ -43,35 +36,29 @@ def changes_below_mark(changes: DataFrame) -> DataFrame:
 
     A skipped change is ``superseded``, and so no loss, if that employee already had one at least as new.
     """
-    loadable = (
-        dated(changes)
-        .where(qualifies())
-        .select("change_id", "employee_id", "updated_at", *named(day=f"unix_date({day_of('received_at')})"))
-    )
+    day = F.unix_date(F.to_date("received_at")).alias("day")
+    loadable = dated(changes).where(qualifies()).select("change_id", "employee_id", "updated_at", day)
     # The window without a partition sees one row per calendar day.
-    earlier_days = "OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     marks = (
         loadable.groupBy("day")
-        .agg(*named(newest="max(updated_at)"))
-        .select("day", *named(high_water_mark=f"max(newest) {earlier_days}"))
-    )
-    # Within a day the times ascend, so the newest earlier change, at its first arrival, settles "superseded".
-    sequenced = in_sequence(
-        loadable,
-        ["employee_id"],
-        ["day", "updated_at", "change_id"],
-        {"newest": earlier_max("named_struct('updated_at', updated_at, 'earliness', -day)")},
-        collapse=lambda rows: rows.distinct(),
+        .agg(F.max("updated_at").alias("newest"))
+        .select("day", F.max("newest").over(earlier_days).alias("high_water_mark"))
     )
+    # Of equally new changes, the one received first is the greatest. Within a day the times ascend, so a greater
+    # change before this one can only be from an earlier day.
+    precedence = F.struct("updated_at", (-F.col("day")).alias("earliness"))
+    order, best_so_far = ["day", "updated_at", "change_id"], {"best": earlier_max(precedence)}
+    sequenced = in_sequence(loadable, ["employee_id"], order, best_so_far, tiebreaks=["change_id"])
     return (
         lookup_join(sequenced, marks, ["day"], "inner")
         .where("updated_at <= high_water_mark")
-        .selectExpr(
+        .select(
             "change_id",
             "employee_id",
             "updated_at",
             "high_water_mark",
-            f"bigint(floor({seconds_apart('updated_at', 'high_water_mark')})) AS seconds_behind",
-            "coalesce(newest.updated_at >= updated_at AND -newest.earliness < day, false) AS superseded",
+            F.floor(seconds_apart("updated_at", "high_water_mark")).cast("bigint").alias("seconds_behind"),
+            F.coalesce(F.col("best") > precedence, F.lit(False)).alias("superseded"),
         )
     )

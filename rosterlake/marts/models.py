@@ -3,12 +3,12 @@
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import literal, named
-from rosterlake.functions.text import surrogate_key
-from rosterlake.functions.times import month_of, years_of_service
-from rosterlake.marts.targets import SALARY_VS_TARGET, TARGET_COLUMNS, with_targets
+from rosterlake.functions.cleaning import surrogate_key
+from rosterlake.functions.times import month_of, time_literal, years_of_service
+from rosterlake.marts.targets import TARGET_COLUMNS, salary_vs_target, with_targets
 
 # The fields of an employee record that every layout of the fact has.
 FACT_FIELDS = ("employee_id", "email", "hire_date", "updated_at", "department", "salary")
@@ -16,38 +16,46 @@ FACT_FIELDS = ("employee_id", "email", "hire_date", "updated_at", "department",
 HEADCOUNT_SCHEMA = "hired_month date, department string, headcount bigint, loaded_at timestamp_ntz"
 
 
-def qualifies(salary_floor: int | Decimal = 0) -> str:
+def qualifies(salary_floor: int | Decimal = 0) -> Column:
     """Who belongs in the fact: the active who earn at least the floor. A null flag or salary doesn't qualify."""
-    return f"(is_active AND salary >= {literal(salary_floor)})"
+    return F.col("is_active") & (F.col("salary") >= salary_floor)
+
+
+def with_hired_month(rows: DataFrame) -> DataFrame:
+    """Add the first day of the month of the hire date."""
+    return rows.withColumn("hired_month", month_of("hire_date"))
 
 
 def enrich(staged: DataFrame, targets: DataFrame) -> DataFrame:
     """Staged employees, active or not, with their department's targets and their ``salary_vs_target``."""
-    return with_targets(staged, targets).select("*", *named(salary_vs_target=SALARY_VS_TARGET))
+    return with_targets(staged, targets).withColumn("salary_vs_target", salary_vs_target())
 
 
 def department_dimension(staged: DataFrame, targets: DataFrame, run_time: datetime) -> DataFrame:
     """The departments in which anyone is staged, with a surrogate key and their targets."""
     return with_targets(staged.select("department").distinct(), targets).select(
-        *named(department_sk=surrogate_key("department")), "*", *named(loaded_at=literal(run_time))
+        surrogate_key("department").alias("department_sk"), "*", time_literal(run_time).alias("loaded_at")
     )
 
 
 def active_fact(enriched: DataFrame, run_time: datetime, salary_floor: int | Decimal = 0) -> DataFrame:
     """The employees who qualify, with their tenure at ``run_time``."""
+    loaded_at = time_literal(run_time)
     return enriched.where(qualifies(salary_floor)).select(
         "employee_sk",
         *FACT_FIELDS,
         "salary_vs_target",
         *TARGET_COLUMNS,
-        *named(years_of_service=years_of_service("hire_date", literal(run_time)), loaded_at=literal(run_time)),
+        years_of_service("hire_date", loaded_at).alias("years_of_service"),
+        loaded_at.alias("loaded_at"),
     )
 
 
 def monthly_headcount(fact: DataFrame, run_time: datetime) -> DataFrame:
     """The fact's distinct employees by hire month and department. Null is a month and a department too."""
     return (
-        fact.groupBy(*named(hired_month=month_of("hire_date")), "department")
-        .agg(*named(headcount="count(DISTINCT employee_id)"))
-        .select("*", *named(loaded_at=literal(run_time)))
+        with_hired_month(fact)
+        .groupBy("hired_month", "department")
+        .agg(F.count_distinct("employee_id").alias("headcount"))
+        .withColumn("loaded_at", time_literal(run_time))
     )

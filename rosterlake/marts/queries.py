@@ -4,12 +4,13 @@ from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
 from rosterlake.functions.times import end_of_day
 from rosterlake.history.feed import current_records
-from rosterlake.ingest.runs import one_run, run_dates
-from rosterlake.marts import fact, load_policy, models, staging
+from rosterlake.ingest.consolidation import contenders_after
+from rosterlake.ingest.runs import each_run
+from rosterlake.marts import fact, load_policy, models, staging, staging_reports
 from rosterlake.marts.targets import audit_targets
 from rosterlake.sources.tables import REPORTING_TIME, read_table
 from rosterlake.sources.targets import read_targets_csv
@@ -23,17 +24,17 @@ def stage_employees(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def stage_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every landed value that staging can't read, so that the regional system can fix it."""
-    return staging.cast_failures(read_table(spark, data_dir, "landed_employees"))
+    return staging_reports.cast_failures(read_table(spark, data_dir, "landed_employees"))
 
 
 def surrogate_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find employees whose surrogate key is unstable, telling new addresses from new spellings."""
-    return staging.key_drift(read_table(spark, data_dir, "landed_employees"))
+    return staging_reports.key_drift(read_table(spark, data_dir, "landed_employees"))
 
 
 def run_over_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive inserts, updates and deletes from successive full extracts, silent edits included."""
-    return staging.changes_between_runs(read_table(spark, data_dir, "landed_employees"))
+    return staging_reports.changes_between_runs(read_table(spark, data_dir, "landed_employees"))
 
 
 def load_and_audit_targets(spark: SparkSession, data_dir: str, targets_csv: str) -> DataFrame:
@@ -60,7 +61,7 @@ def fact_active_full_refresh(
     """Rebuild the active-employee fact from scratch, with targets, salary class and tenure."""
     table = _fact_table(spark)
     candidates = models.active_fact(enrich_salary_vs_target(spark, data_dir), run_time, salary_floor)
-    fact.update_fact(table, candidates, full_refresh=True)
+    fact.fact_load(table, full_refresh=True).apply(candidates)
     return table.read()
 
 
@@ -75,18 +76,18 @@ def headcount_monthly(
 
 def fact_incremental_runs(spark: SparkSession, data_dir: str, salary_floor: int | Decimal = 0) -> DataFrame:
     """Replay the landed runs into a stored fact, each taking only what is newer than the fact's high-water mark."""
-    landed = read_table(spark, data_dir, "landed_employees")
-    enriched = models.enrich(staging.stage_every_run(landed), read_table(spark, data_dir, "department_targets"))
-    table = _fact_table(spark)
-    for run_date in run_dates(landed):
-        fact.update_fact(table, models.active_fact(one_run(enriched, run_date), end_of_day(run_date), salary_floor))
-    return table.read() if table.exists() else models.active_fact(enriched, REPORTING_TIME)
+    table, targets = _fact_table(spark), read_table(spark, data_dir, "department_targets")
+    for run_date, records in each_run(read_table(spark, data_dir, "landed_employees")):
+        load = fact.fact_load(table)
+        enriched = models.enrich(staging.stage_every_run(contenders_after(records, load.mark)), targets)
+        load.apply(models.active_fact(enriched, end_of_day(run_date), salary_floor))
+    return table.read() if table.exists() else fact_active_full_refresh(spark, data_dir)
 
 
 def fact_merge_schema_sync(spark: SparkSession, data_dir: str, run_time: datetime = REPORTING_TIME) -> DataFrame:
     """Merge the latest run into a copy of a fact of an older layout, adding new columns and dropping retired ones."""
     table = _copy_of_stored_fact(spark, data_dir)
-    fact.update_fact(table, models.active_fact(enrich_salary_vs_target(spark, data_dir), run_time))
+    fact.fact_load(table).apply(models.active_fact(enrich_salary_vs_target(spark, data_dir), run_time))
     return table.read()
 
 
@@ -99,10 +100,12 @@ def fact_merge_with_deletes(spark: SparkSession, data_dir: str, run_time: dateti
 
 def fact_partitioned_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact partitioned by hire month and clustered by department, and describe each partition."""
-    table = _fact_table(spark)
-    table.replace(fact.with_hired_month(read_table(spark, data_dir, "stored_fact")), fact.BY_HIRE_MONTH)
-    totals = named(row_count="count(*)", departments="count(DISTINCT department)", salary_sum="sum(salary)")
-    return table.read().groupBy("hired_month").agg(*totals)
+    stored = publish(read_table(spark, data_dir, "stored_fact"), _fact_table(spark), fact.BY_HIRE_MONTH)
+    return stored.groupBy("hired_month").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("department").alias("departments"),
+        F.sum("salary").alias("salary_sum"),
+    )
 
 
 def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:

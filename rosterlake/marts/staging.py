@@ -1,4 +1,4 @@
-"""Staging: cleaning and typing raw records one for one, and reports on what cleaning meets."""
+"""Staging: cleaning and typing raw records, one for one."""
 
 from collections.abc import Sequence
 
@@ -6,27 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.errors import TransformError
-from rosterlake.functions.expressions import literal, named, quoted
-from rosterlake.functions.parsing import FIELD_READERS, read_amount, read_date, read_flag, unreadable
-from rosterlake.functions.text import department_name, names_where, normalized, surrogate_key
-from rosterlake.ingest.consolidation import consolidate, latest_run
-from rosterlake.ingest.runs import run_dates
-from rosterlake.operators.sequences import following, in_sequence, previous
-from rosterlake.session import local_frame
+from rosterlake.functions.cleaning import CLEANING_SQL, unreadable
+from rosterlake.functions.columns import quoted
+from rosterlake.ingest.consolidation import consolidate
+from rosterlake.ingest.runs import latest_run
 from rosterlake.storage.warehouse import Table
 
-STAGED_COLUMNS = {
-    # The key hashes the email as it was sent, so a change of case or padding gives a new key.
-    "employee_sk": surrogate_key("employee_id", "email"),
-    "employee_id": "employee_id",
-    "email": normalized("email"),
-    "hire_date": read_date("hire_date"),
-    "updated_at": "updated_at",
-    "is_active": read_flag("is_active"),
-    "department": department_name("department"),
-    "salary": read_amount("salary"),
-}
-VALUE_COLUMNS = ("email", "hire_date", "updated_at", "is_active", "department", "salary")
+# Consolidation has read updated_at already.
+STAGED_COLUMNS = [f"{sql} AS {name}" for name, sql in (CLEANING_SQL | {"updated_at": "updated_at"}).items()]
+FIELDS_TO_READ = ("hire_date", "is_active", "salary")
 
 
 def stage(raw: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -35,17 +23,15 @@ def stage(raw: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> Dat
     A value that can't be read becomes null, or fails the run if ``strict``.
     """
     if strict:
-        fields = ("hire_date", "is_active", "salary")
-        counts = raw.select(*named(**{field: f"count_if({unreadable(field)})" for field in fields})).first()
+        counts = raw.select(*(F.count_if(unreadable(field)).alias(field) for field in FIELDS_TO_READ)).first()
         if failures := {field: count for field, count in counts.asDict().items() if count}:
             raise TransformError(f"Staging met unreadable values: {failures}.")
-    return raw.select(*keep, *named(**STAGED_COLUMNS))
+    return raw.selectExpr(*map(quoted, keep), *STAGED_COLUMNS)
 
 
 def staging_query(raw: Table) -> str:
     """The text of the staging view over the catalog view of the raw table."""
-    columns = ", ".join(f"{sql} AS {name}" for name, sql in STAGED_COLUMNS.items())
-    return f"SELECT {columns} FROM {quoted(raw.schema)}.{quoted(raw.name)}"
+    return f"SELECT {', '.join(STAGED_COLUMNS)} FROM {quoted(raw.schema)}.{quoted(raw.name)}"
 
 
 def raw_of_latest_run(landed: DataFrame, strict: bool = False) -> DataFrame:
@@ -61,76 +47,3 @@ def stage_latest_run(landed: DataFrame, strict: bool = False) -> DataFrame:
 def stage_every_run(landed: DataFrame) -> DataFrame:
     """One cleaned record per ``run_date`` and employee. A filter on the run still reaches the scan."""
     return stage(consolidate(landed), keep=["run_date"])
-
-
-def cast_failures(landed: DataFrame) -> DataFrame:
-    """One row per landed value that staging can't read, with the record's lineage."""
-    cells = ", ".join(f"{literal(field)}, if({unreadable(field)}, {field}, NULL)" for field in FIELD_READERS)
-    return landed.selectExpr(
-        "record_id",
-        f"stack({len(FIELD_READERS)}, {cells}) AS (column_name, raw_value)",
-        "run_date",
-        "source_file",
-        "employee_id",
-    ).where("raw_value IS NOT NULL")
-
-
-def key_drift(landed: DataFrame) -> DataFrame:
-    """The surrogate keys of employees who have several, and whether a key differs from another in spelling only."""
-
-    def per_key(rows: DataFrame) -> DataFrame:
-        totals = named(row_count="count(*)", first_run="min(run_date)", last_run="max(run_date)", address="max(address)")
-        return rows.groupBy("employee_id", "employee_sk").agg(*totals)
-
-    keyed = landed.select(
-        "employee_id", "run_date", *named(employee_sk=STAGED_COLUMNS["employee_sk"], address=STAGED_COLUMNS["email"])
-    )
-    # In the order of addresses, two spellings of one address are neighbours.
-    neighbours = {"before": previous("struct(address)"), "after": following("struct(address)")}
-    return (
-        in_sequence(keyed, ["employee_id"], ["address", "employee_sk"], neighbours, collapse=per_key)
-        .where("before IS NOT NULL OR after IS NOT NULL")
-        .selectExpr(
-            "employee_id",
-            "employee_sk",
-            "row_count",
-            "first_run",
-            "last_run",
-            "coalesce(address IN (before.address, after.address), false) AS spelling_only",
-        )
-    )
-
-
-def changes_between_runs(landed: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that turn each staged run into the next.
-
-    ``reverted`` marks a change time that went back, and ``silent`` a difference that the time doesn't show.
-    """
-    runs = [None, *run_dates(landed), None]
-    neighbours = zip(runs, runs[1:], runs[2:], strict=False)
-    calendar = local_frame(landed.sparkSession, neighbours, "previous_run date, run_date date, next_run date")
-    # Staging leaves one row per employee and run, so this window is no longer than the list of runs.
-    by_run = "OVER (PARTITION BY employee_id ORDER BY run_date)"
-    records = (
-        stage_every_run(landed)
-        .select(
-            "*",
-            *named(old=f"lag(struct(run_date, {', '.join(VALUE_COLUMNS)})) {by_run}", seen_next=f"lead(run_date) {by_run}"),
-        )
-        .join(F.broadcast(calendar), "run_date")
-        .select(
-            "*",
-            *named(
-                is_new="old.run_date IS DISTINCT FROM previous_run",
-                differing=names_where({name: f"{name} IS DISTINCT FROM old.{name}" for name in VALUE_COLUMNS}),
-            ),
-        )
-    )
-    kind = """CASE WHEN previous_run IS NULL THEN NULL WHEN is_new THEN 'inserted'
-                   WHEN updated_at > old.updated_at THEN 'updated' WHEN updated_at < old.updated_at THEN 'reverted'
-                   WHEN differing != '' THEN 'silent' END"""
-    in_this_run = f"run_date, employee_id, {kind}, if(is_new, '', differing)"
-    in_next_run = "next_run, employee_id, if(seen_next IS DISTINCT FROM next_run, 'deleted', NULL), ''"
-    return records.selectExpr(
-        f"stack(2, {in_this_run}, {in_next_run}) AS (run_date, employee_id, change_kind, changed_columns)"
-    ).where("change_kind IS NOT NULL")

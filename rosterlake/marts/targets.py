@@ -1,27 +1,29 @@
 """The planning targets, and how salaries stand against them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
 from rosterlake.functions.text import normalized
-from rosterlake.operators.skew import lookup_join
+from rosterlake.operators.joins import lookup_join
 
 TARGET_COLUMNS = ("target_avg_salary", "target_headcount")
-
 SALARY_CLASSES = ("above_target", "below_target", "no_target")
-# A null salary in a department with a target counts as below it.
-SALARY_VS_TARGET = """CASE WHEN target_avg_salary IS NULL THEN 'no_target'
-                           WHEN salary >= target_avg_salary THEN 'above_target' ELSE 'below_target' END"""
+
+
+def salary_vs_target() -> Column:
+    """Which of the ``SALARY_CLASSES`` a row is in. A null salary in a department with a target counts as below it."""
+    salary, target = F.col("salary"), F.col("target_avg_salary")
+    return F.when(target.isNull(), "no_target").when(salary >= target, "above_target").otherwise("below_target")
 
 
 def named_targets(targets: DataFrame) -> DataFrame:
     """The target rows under normalized department names. Two spellings of one name stay two rows."""
-    return targets.where("department IS NOT NULL").select(*named(department=normalized("department")), *TARGET_COLUMNS)
+    return targets.select(normalized("department").alias("department"), *TARGET_COLUMNS).dropna(subset="department")
 
 
 def single_targets(targets: DataFrame) -> DataFrame:
     """One row per department, with the greatest of each target."""
-    return named_targets(targets).groupBy("department").agg(*named(**{name: f"max({name})" for name in TARGET_COLUMNS}))
+    return named_targets(targets).groupBy("department").agg(*(F.max(name).alias(name) for name in TARGET_COLUMNS))
 
 
 def with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
@@ -31,18 +33,20 @@ def with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
 def audit_targets(targets: DataFrame, staged: DataFrame) -> DataFrame:
     """Per department with staff or a target, whether its target is missing, unused, doubled or bad."""
-    usable = "target_avg_salary >= 0 AND target_headcount >= 0"
-    planned = named_targets(targets).groupBy("department").agg(*named(target_rows="count(*)", usable=f"count_if({usable})"))
-    staffed = staged.groupBy("department").agg(*named(employees="count(*)"))
-    finding = """CASE WHEN target_rows = 0 THEN 'no_target' WHEN employees = 0 THEN 'unused'
-                      WHEN target_rows > 1 THEN 'fan_out' WHEN usable = 0 THEN 'bad_value' ELSE 'ok' END"""
+    target_rows, employees = F.col("target_rows"), F.col("employees")
+    usable = F.count_if((F.col("target_avg_salary") >= 0) & (F.col("target_headcount") >= 0)).alias("usable")
+    planned = named_targets(targets).groupBy("department").agg(F.count("*").alias("target_rows"), usable)
+    staffed = staged.groupBy("department").agg(F.count("*").alias("employees"))
+    finding = (
+        F.when(target_rows == 0, "no_target")
+        .when(employees == 0, "unused")
+        .when(target_rows > 1, "fan_out")
+        .when(F.col("usable") == 0, "bad_value")
+        .otherwise("ok")
+    )
     return (
         planned.join(staffed, "department", "full")
         .fillna(0)
-        .select(
-            "department",
-            "target_rows",
-            "employees",
-            *named(joined_rows="employees * greatest(1, target_rows)", finding=finding),
-        )
+        .withColumns({"joined_rows": employees * F.greatest(target_rows, F.lit(1)), "finding": finding})
+        .drop("usable")
     )

@@ -3,11 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named, quoted
-from rosterlake.operators.latest import latest_per_key
 from rosterlake.operators.sequences import in_sequence, last_known
-from rosterlake.operators.skew import packed
 
 
 def as_of_join(
@@ -15,28 +13,26 @@ def as_of_join(
 ) -> DataFrame:
     """Each left row once, with the columns of the key's last right row at or before its time, or with nulls.
 
-    Each order names a time column and an id column. Left ids are unique; right rows with the same id are copies,
-    and the greatest id wins a tie in time. Null keys and times match nothing.
+    Each order names a time column and an id column. Left ids are unique and never null. Among right rows the
+    greatest id wins a tie in time. Null keys and times match nothing.
 
     Both sides are merged into one sequence per key, in which right rows are carried forward. The work is linear,
     where a join on the key and a range of time would pair every left row of a hot key with every right row.
     """
-
-    def timeline(rows: DataFrame, order: tuple[str, str], side: str) -> DataFrame:
-        values = packed([column for column in rows.columns if column not in keys])
-        time, row_id = map(quoted, order)
-        return rows.select(*keys, *named(_time=time, _asks=str(side == "_left"), _id=row_id, **{side: values}))
-
-    order = ["_time", "_asks", "_id"]
-    matchable = right.dropna(subset=[*keys, right_order[0]])
-    merged = timeline(left, left_order, "_left").unionByName(
-        timeline(matchable, right_order, "_right"), allowMissingColumns=True
-    )
+    questions = _timeline(left, keys, left_order, "_left")
+    answers = _timeline(right.dropna(subset=[*keys, right_order[0]]), keys, right_order, "_right")
     carried = in_sequence(
-        merged,
+        questions.unionByName(answers, allowMissingColumns=True),
         keys,
-        order,
+        # A right row has no left id, and so comes before the left rows of the same time.
+        ["_time", "_left_id"],
         {"_match": last_known("_right")},
-        collapse=lambda rows: latest_per_key(rows, [*keys, *order], ["_id"]),
+        tiebreaks=["_right_id"],
     )
-    return carried.where("_asks").select(*keys, "_left.*", "_match.*")
+    return carried.where("_left_id IS NOT NULL").select(*keys, "_left.*", "_match.*")
+
+
+def _timeline(rows: DataFrame, keys: Sequence[str], order: tuple[str, str], side: str) -> DataFrame:
+    time, row_id = order
+    values = F.struct(*(column for column in rows.columns if column not in keys))
+    return rows.select(*keys, F.col(time).alias("_time"), F.col(row_id).alias(f"{side}_id"), values.alias(side))

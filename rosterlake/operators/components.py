@@ -6,21 +6,14 @@ logarithmic number of passes, and finished components cost nothing further. See
 "In-database connected component analysis" (ICDE 2020).
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
-from rosterlake.operators.skew import KeyLoad, salted_join
-from rosterlake.session import materialize, write_scratch
-
-
-@dataclass(frozen=True)
-class _Pass:
-    """The ``root`` that each ``node`` picked. There are no more nodes than edges."""
+from rosterlake.functions.columns import stacked
+from rosterlake.operators.joins import Lookup, lookup_join
+from rosterlake.storage.scratch import materialize, write_scratch
 
-    picks: DataFrame
-    edge_count: int
+ENDS = ("node", "neighbour")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,43 +23,41 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     # The edges go to Parquet, whose size Spark measures. A checkpoint would keep the planner's estimate instead,
     # which the joins of each pass multiply until planning takes longer than the work.
-    edges, edge_count = write_scratch(_both_ways(links.toDF("node", "neighbour")))
+    edges, edge_count = write_scratch(_both_ways(links.toDF(*ENDS)))
     passes = []
     while edge_count:
-        passes.append(_Pass(_pick_roots(edges, seed=len(passes)), edge_count))
-        edges, edge_count = write_scratch(_contract(edges, passes[-1]))
+        picks = Lookup.measure(_pick_roots(edges, seed=len(passes)))
+        passes.append(picks.rows)
+        edges, edge_count = write_scratch(_contract(edges, picks))
     if not passes:
-        return edges.select("node", *named(component="node", size="0L"))
+        return edges.select("node", F.col("node").alias("component"), F.lit(0).cast("bigint").alias("size"))
 
     roots = materialize(_final_roots(passes))
-    components = roots.groupBy("root").agg(*named(component="min(node)", size="count(*)"))
-    return salted_join(roots, components, ["root"], "inner", at_most=passes[0].edge_count).drop("root")
+    components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(roots, components, ["root"], "inner").drop("root")
 
 
 def _pick_roots(edges: DataFrame, seed: int) -> DataFrame:
-    own, best_neighbour = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS id)" for end in ("node", "neighbour"))
-    return edges.groupBy("node").agg(*named(root=f"least({own}, min({best_neighbour})).id"))
+    own, neighbour = (F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in ENDS)
+    return edges.groupBy("node").agg(F.least(own, F.min(neighbour))["id"].alias("root"))
 
 
-def _contract(edges: DataFrame, current: _Pass) -> DataFrame:
-    """Move both ends of each edge to their picks. The edges are symmetric, so one load describes either end."""
-    load = KeyLoad.measure(edges, ["node"], at_most=current.edge_count)
+def _contract(edges: DataFrame, picks: Lookup) -> DataFrame:
+    """Move both ends of each edge to their picks, by moving one end and turning the edge round, twice."""
     moved = edges.where("node < neighbour")
-    for _ in ("one end", "the other"):
-        moved = load.join(moved, current.picks, "inner").select(*named(node="neighbour", neighbour="root"))
+    for _ in ENDS:
+        moved = picks.join(moved, ["node"], "inner").select("neighbour", "root").toDF(*ENDS)
     return _both_ways(moved)
 
 
-def _final_roots(passes: list[_Pass]) -> DataFrame:
+def _final_roots(passes: list[DataFrame]) -> DataFrame:
     """Follow each node's picks through all passes, starting from the last and smallest."""
-    roots = passes[-1].picks
-    for earlier in reversed(passes[:-1]):
-        later = roots.select(*named(root="node", final_root="root"))
-        joined = salted_join(earlier.picks, later, ["root"], "left", at_most=earlier.edge_count)
-        roots = joined.select("node", *named(root="coalesce(final_root, root)"))
+    roots = passes[-1]
+    for picks in reversed(passes[:-1]):
+        followed = lookup_join(picks, roots.toDF("root", "final_root"), ["root"], "left")
+        roots = followed.select("node", F.coalesce("final_root", "root").alias("root"))
     return roots
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    mirrored = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    return edges.where("node != neighbour").selectExpr(mirrored).distinct()
+    return edges.where("node != neighbour").select(stacked(ENDS, ENDS, ENDS[::-1])).distinct()

@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
-
 BUCKETS = 4096
 
 
@@ -16,21 +14,20 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     A first pass counts rows per hash bucket. A frequent value makes its bucket frequent, so the second pass need
     only count the values of those few buckets. The result is exact, yet the mass of rare values is never shuffled.
     """
-    cells = rows.unpivot([], list(columns), "column_name", "key_value").select(
-        "*", *named(bucket=f"pmod(xxhash64(key_value), {BUCKETS})")
-    )
+    cells = rows.unpivot([], list(columns), "column_name", "key_value")
+    cells = cells.withColumn("bucket", F.pmod(F.xxhash64("key_value"), F.lit(BUCKETS)))
     # There are BUCKETS rows per column at most, whatever the size of the table.
     heavy_buckets = (
         cells.groupBy("column_name", "bucket")
-        .agg(*named(bucket_rows="count(*)"))
-        .select("*", *named(min_rows=f"sum(bucket_rows) OVER (PARTITION BY column_name) * {min_share}"))
+        .agg(F.count("*").alias("bucket_rows"))
+        .withColumn("min_rows", F.sum("bucket_rows").over(Window.partitionBy("column_name")) * min_share)
         .where("bucket_rows >= min_rows")
     )
     return (
         cells.where("key_value IS NOT NULL")
         .join(F.broadcast(heavy_buckets), ["column_name", "bucket"])
         .groupBy("column_name", "key_value", "min_rows")
-        .agg(*named(row_count="count(*)"))
+        .agg(F.count("*").alias("row_count"))
         .where("row_count >= min_rows")
         .drop("min_rows")
     )

@@ -2,23 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import quoted
+from rosterlake.functions.columns import ColumnOrName
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest by the ``order`` expressions. Null is the least value.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Per key, the row that is greatest by ``order``. Null is the least value.
 
     Spark plans this as a ``WindowGroupLimit`` on both sides of the shuffle: each input task sends on only its own
     winner per key. A key with a third of all rows therefore reaches its reducer as one row per input task.
     """
-    partition = ", ".join(map(quoted, keys))
-    descending = ", ".join(f"{expression} DESC" for expression in order)
-    rank = f"row_number() OVER (PARTITION BY {partition} ORDER BY {descending})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    # Spark sorts quickly by the first eight bytes of the first column. Ids mostly share those; their hashes don't.
+    ranking = Window.partitionBy(F.hash(*keys), *keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
 
 
-def write_order(changed_at: str, *tiebreaks: str) -> list[str]:
+def write_order(changed_at: str, *tiebreaks: str) -> list[ColumnOrName]:
     """The order of last-write-wins: the latest change wins, and a write without a time beats any that has one."""
-    return [f"{changed_at} IS NULL", changed_at, *tiebreaks]
+    return [F.isnull(changed_at), changed_at, *tiebreaks]

@@ -6,34 +6,32 @@ running total of the counts, sliced for hot groups, finds the middle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named, quoted
 from rosterlake.operators.sequences import in_sequence, overall_sum, running_sum
-from rosterlake.operators.skew import KeyLoad
+from rosterlake.operators.skew import HotKeys
 
 
-def with_ranks(rows: DataFrame, keys: Sequence[str], value: str, load: KeyLoad | None = None) -> DataFrame:
+def with_ranks(rows: DataFrame, keys: Sequence[str], value: str, hot: HotKeys | None = None) -> DataFrame:
     """Per group and non-null value: its ``frequency``, the ``last_rank`` that it holds and the ``group_size``."""
     return in_sequence(
-        rows.select(*keys, value).where(f"{quoted(value)} IS NOT NULL"),
+        rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("frequency")),
         keys,
         [value],
         {"last_rank": running_sum("frequency"), "group_size": overall_sum("frequency")},
-        collapse=lambda values: values.groupBy(*keys, value).agg(*named(frequency="count(*)")),
-        load=load,
+        hot=hot or HotKeys.find(rows, keys),
     )
 
 
-def median_of_ranked(value: str) -> str:
+def median_of_ranked(value: str) -> Column:
     """The aggregate that gives the median from :func:`with_ranks`: the mean of the one or two middle values."""
-    lower = f"min({quoted(value)}) FILTER (WHERE 2 * last_rank >= group_size)"
-    upper = f"min({quoted(value)}) FILTER (WHERE 2 * last_rank > group_size)"
-    return f"(({lower} + {upper}) * 0.5)"
+    past_middle = 2 * F.col("last_rank") - F.col("group_size")
+    lower, upper = F.min(F.when(past_middle >= 0, F.col(value))), F.min(F.when(past_middle > 0, F.col(value)))
+    return (lower + upper) / 2
 
 
-def exact_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, load: KeyLoad | None = None
-) -> DataFrame:
-    """One row per group with a non-null value, with its median as ``name``."""
-    return with_ranks(rows, keys, value, load).groupBy(*keys).agg(*named(**{name: median_of_ranked(value)}))
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, hot: HotKeys | None = None) -> DataFrame:
+    """One row per group with a non-null value, with its ``median`` and the ``group_size``."""
+    ranked = with_ranks(rows, keys, value, hot)
+    return ranked.groupBy(*keys).agg(median_of_ranked(value).alias("median"), F.sum("frequency").alias("group_size"))

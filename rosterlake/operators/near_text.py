@@ -7,15 +7,18 @@ one-character deletions yields the matches and nothing else, however large a blo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named, quoted
-from rosterlake.operators.skew import KeyLoad, packed
-from rosterlake.session import materialize, task_count
+from rosterlake.operators.joins import lookup_join
+from rosterlake.session import task_count
+from rosterlake.storage.scratch import materialize
 
 # The rows that share one text are paired up in tiles of about this many, so that no task gets all their pairs.
 TILE_ROWS = 256
 
+WHOLE_TEXT = 0
+
 
 def pairs_within_one_edit(rows: DataFrame, row_id: str, block: Sequence[str], text: str) -> DataFrame:
     """Each pair of rows of one block whose texts are equal or one character apart, once.
@@ -23,26 +26,27 @@ def pairs_within_one_edit(rows: DataFrame, row_id: str, block: Sequence[str], te
     The result has ``id_a`` (the lesser), ``id_b``, the ``block`` columns and ``edit_distance``. Rows with a null
     text or block match nothing.
     """
-    members = rows.dropna(subset=[*block, text]).select(*named(id=quoted(row_id), block=packed(block), text=quoted(text)))
-    members = materialize(members.select("*", *named(text_id="xxhash64(block, text)")))
+    members = materialize(
+        rows.dropna(subset=[*block, text])
+        .select(F.col(row_id).alias("id"), F.struct(*block).alias("block"), F.col(text).alias("text"))
+        .withColumn("text_id", F.xxhash64("block", "text"))
+    )
     links = materialize(_linked_texts(members))
-    load = KeyLoad.measure(members, ["text_id"])
 
-    def side(end: str, tile: str) -> DataFrame:
-        linked = load.join(members, links.select("*", *named(text_id=end)), "inner")
-        return linked.select("one", "other", *named(tile=tile, **{f"{end}_row": "struct(id, block, text)"}))
+    def holders(end: str, tile: Column) -> DataFrame:
+        linked = lookup_join(members, links.withColumn("text_id", F.col(end)), ["text_id"], "inner")
+        return linked.select("one", "other", tile.alias("tile"), F.struct("id", "block", "text").alias(f"{end}_row"))
 
-    pairs = side("one", "int(pmod(xxhash64(id), tiles))").join(
-        side("other", "explode(sequence(0, tiles - 1))"), ["one", "other", "tile"]
-    )
+    own_tile, every_tile = F.pmod(F.xxhash64("id"), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    pairs = holders("one", own_tile).join(holders("other", every_tile), ["one", "other", "tile"])
     # Only hashes were compared so far, so each pair is confirmed on the values themselves.
     return (
         pairs.where("one_row.block = other_row.block AND (one != other OR one_row.id < other_row.id)")
-        .selectExpr(
-            "least(one_row.id, other_row.id) AS id_a",
-            "greatest(one_row.id, other_row.id) AS id_b",
+        .select(
+            F.least("one_row.id", "other_row.id").alias("id_a"),
+            F.greatest("one_row.id", "other_row.id").alias("id_b"),
             "one_row.block.*",
-            "levenshtein(one_row.text, other_row.text, 1) AS edit_distance",
+            F.levenshtein("one_row.text", "other_row.text", threshold=1).alias("edit_distance"),
         )
         .where("edit_distance >= 0")
     )
@@ -52,18 +56,23 @@ def _linked_texts(members: DataFrame) -> DataFrame:
     """Pairs of text ids that are one edit apart, and each shared text with itself, with the ``tiles`` of the first."""
     texts = (
         members.groupBy("block", "text", "text_id")
-        .agg(*named(holders="count(*)", tiles=f"int(ceil(count(*) / {TILE_ROWS}))"))
+        .agg(F.count("*").alias("holders"), F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
         .repartition(task_count(members.sparkSession), "text_id")
     )
-    # Position 0 stands for the whole text. Only these narrow rows are shuffled, not the texts.
-    remainder = "if(place = 0, text, left(text, place - 1) || substr(text, place + 1))"
-    deletions = texts.select("*", *named(place="explode(sequence(0, length(text)))")).select(
-        "text_id", "tiles", "place", *named(remainder=f"xxhash64(block, {remainder})")
+    place, other_place = F.col("place"), F.col("other_place")
+    remainder = F.when(place == WHOLE_TEXT, F.col("text")).otherwise(F.overlay("text", F.lit(""), place, 1))
+    # Only these narrow rows are shuffled, not the texts. They far outnumber the texts, which the planner can't know.
+    deletions = (
+        texts.withColumn("place", F.explode(F.sequence(F.lit(WHOLE_TEXT), F.length("text"))))
+        .select(F.xxhash64("block", remainder).alias("remainder"), "text_id", "place", "tiles")
+        .hint("merge")
     )
     near = (
         deletions.withColumnRenamed("text_id", "one")
-        .join(deletions.select("remainder", *named(other="text_id", other_place="place")).hint("merge"), "remainder")
-        .where("one < other AND (place = other_place OR place = 0 OR other_place = 0)")
+        .join(deletions.toDF("remainder", "other", "other_place", "other_tiles"), "remainder")
+        .where("one < other")
+        .where((place == other_place) | (place == WHOLE_TEXT) | (other_place == WHOLE_TEXT))
+        .select("one", "other", "tiles")
     )
-    shared = texts.where("holders > 1").select(*named(one="text_id", other="text_id"), "tiles")
-    return shared.unionByName(near.select(*shared.columns)).groupBy("one", "other").agg(*named(tiles="max(tiles)"))
+    shared = texts.where("holders > 1").select("text_id", "text_id", "tiles")
+    return near.union(shared).groupBy("one", "other").agg(F.max("tiles").alias("tiles"))

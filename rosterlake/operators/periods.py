@@ -1,34 +1,37 @@
 """Each key's state at the end of every day or month."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named, quoted
 from rosterlake.operators.latest import latest_per_key
-from rosterlake.operators.skew import packed
 
 
 def period_spans(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], period: str, first: str, end: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    period: Column,
+    covered: tuple[date, date] | tuple[int, int],
 ) -> DataFrame:
-    """The row in force at the end of each period, as spans of periods from ``span_start`` up to ``span_end``.
+    """The ``values`` in force at the end of each period, as spans of periods from ``span_start`` up to ``span_end``.
 
-    A row counts from its ``period`` (an expression) on, and the greatest by ``order`` of a key's rows that count
-    is in force. Only the periods from ``first`` up to but without ``end`` are covered; earlier rows open the first.
+    A row counts from its ``period`` on, and the greatest by ``order`` of a key's rows that count is in force. The
+    ``covered`` periods run from the first up to but without the second; earlier rows open the first period.
 
     Rows are reduced to one per key and period before they are shuffled, so the window over a key is no longer
     than the calendar, however many rows the key has.
     """
-    values = [*order, *(column for column in rows.columns if column not in (*keys, *order))]
-    dated = rows.where(f"{period} < {end}").select("*", *named(span_start=f"greatest({period}, {first})"))
-    window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY span_start"
-    spans = latest_per_key(dated, [*keys, "span_start"], list(map(quoted, order))).select(
-        *keys,
-        "span_start",
-        *named(
-            span_end=f"coalesce(lead(span_start) OVER ({window}), {end})",
-            _state=f"max({packed(values)}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
-        ),
+    first, end = map(F.lit, covered)
+    dated = rows.where(period < end).select(*keys, *order, *values, F.greatest(period, first).alias("span_start"))
+    calendar = Window.partitionBy(*keys).orderBy("span_start")
+    spans = latest_per_key(dated, [*keys, "span_start"], order).withColumns(
+        {
+            "span_end": F.coalesce(F.lead("span_start").over(calendar), end),
+            "_in_force": F.max(F.struct(*order, *values)).over(calendar.rowsBetween(Window.unboundedPreceding, 0)),
+        }
     )
-    return spans.select(*keys, "span_start", "span_end", "_state.*")
+    return spans.select(*keys, "span_start", "span_end", *(f"_in_force.{name}" for name in values))

@@ -1,204 +1,215 @@
 """Window functions over each key's ordered rows, without sorting a hot key in one task.
 
-Ordinary keys take one shuffle and a plain window. A hot key is cut, at sampled points of its order, into slices
-that are windowed in parallel. Each slice is also reduced to one summary row; a window over the summaries tells
-each slice what lies before and after it, and that is folded into its rows. The result is exactly that of a
-plain window.
+Ordinary keys take one shuffle and a plain window. The rows of hot keys are cut by range into slices that are
+windowed in parallel. Each slice is also reduced to one summary row; a window over the summaries tells each slice
+what lies before and after it, and that is folded into its rows. The result is exactly that of a plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named, quoted
-from rosterlake.operators.skew import SAMPLE_SEED, SAMPLED_ROWS_PER_SLICE, KeyLoad, packed
+from rosterlake.functions.columns import ColumnOrName, as_column
+from rosterlake.operators.latest import latest_per_key
+from rosterlake.operators.skew import HotKeys
+from rosterlake.session import task_count
+from rosterlake.storage.scratch import materialize
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+SLICES_PER_TASK = 2
+
+
+class Ordered:
+    """Window functions over the rows of each group, taken in ascending order."""
+
+    def __init__(self, group: Sequence[str], order: Sequence[str]):
+        self._group = Window.partitionBy(*group)
+        self._order = order
+        self._forward = self._group.orderBy(*order)
+
+    def lag(self, value: Column) -> Column:
+        return F.lag(value).over(self._forward)
+
+    def lead(self, value: Column) -> Column:
+        return F.lead(value).over(self._forward)
+
+    def sum_overall(self, value: Column) -> Column:
+        return F.sum(value).over(self._forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def sum_so_far(self, value: Column) -> Column:
+        return F.sum(value).over(self._forward.rowsBetween(Window.unboundedPreceding, 0))
+
+    def sum_before(self, value: Column) -> Column:
+        return F.sum(value).over(self._forward.rowsBetween(Window.unboundedPreceding, -1))
+
+    def last_so_far(self, value: Column) -> Column:
+        return F.last(value, ignorenulls=True).over(self._forward.rowsBetween(Window.unboundedPreceding, 0))
+
+    def last_before(self, value: Column) -> Column:
+        return F.last(value, ignorenulls=True).over(self._forward.rowsBetween(Window.unboundedPreceding, -1))
+
+    def max_before(self, value: Column) -> Column:
+        return F.max(value).over(self._forward.rowsBetween(Window.unboundedPreceding, -1))
+
+    def max_after(self, value: Column) -> Column:
+        # Spark recomputes a frame that runs to the end for every row, so look back in the reverse order instead.
+        backward = self._group.orderBy(*map(F.desc, self._order))
+        return F.max(value).over(backward.rowsBetween(Window.unboundedPreceding, -1))
 
 
 @dataclass(frozen=True)
 class Measure:
     """A window function in a form that can be computed slice by slice.
 
-    The templates may use ``{value}``, ``{order}`` and the window definitions ``{forward}`` and ``{backward}``.
+    Attributes:
+        value: what each row contributes.
+        within: the function over the values of one slice, or of a whole ordinary key.
+        summary: the aggregate, of the values and their order, that other slices need to know of this one.
+        across: the function over the summaries of a key's slices.
+        combine: the final value, from ``within`` and ``across``. The latter is null for an ordinary key.
     """
 
-    value: str
-    within: str  # the function over the rows of one slice, or of a whole ordinary key
-    summary: str  # the aggregate that other slices need to know of this one
-    across: str  # the function over the summaries, which stand in for {value}
-    combine: str  # the final value, from {within} and {across}
+    value: Column
+    within: Callable[[Ordered, Column], Column]
+    summary: Callable[[Column, Column], Column]
+    across: Callable[[Ordered, Column], Column]
+    combine: Callable[[Column, Column], Column]
 
 
-_ADD = "{within} + coalesce({across}, 0)"
-_UNWRAP = "coalesce({within}, {across}).value"
+Step = Mapping[str, Measure]
 
 
-def running_sum(value: str) -> Measure:
+def running_sum(value: ColumnOrName) -> Measure:
     """The sum of a non-null value over this row and all earlier ones."""
-    total = "sum({value})"
-    return Measure(value, f"{total} OVER ({{forward}} {_SO_FAR})", total, f"{total} OVER ({{forward}} {_EARLIER})", _ADD)
+    return Measure(as_column(value), Ordered.sum_so_far, _total, Ordered.sum_before, _added)
 
 
 def position() -> Measure:
     """The row's number, from 1."""
-    return running_sum("1")
+    return running_sum(F.lit(1))
 
 
-def overall_sum(value: str) -> Measure:
+def overall_sum(value: ColumnOrName) -> Measure:
     """The sum over all rows of the key."""
-    window = f"sum({{value}}) OVER ({{forward}} {_ALL})"
-    return Measure(value, window, "sum({value})", window, "coalesce({across}, {within})")
+    return Measure(as_column(value), Ordered.sum_overall, _total, Ordered.sum_overall, _widest)
 
 
-def previous(value: str) -> Measure:
+def previous(value: ColumnOrName) -> Measure:
     """The value in the row before; null in the first row."""
-    window = "lag({value}) OVER ({forward})"
-    return Measure(f"named_struct('value', {value})", window, "max_by({value}, {order})", window, _UNWRAP)
+    return Measure(_boxed(value), Ordered.lag, F.max_by, Ordered.lag, _unboxed)
 
 
-def following(value: str) -> Measure:
+def following(value: ColumnOrName) -> Measure:
     """The value in the next row; null in the last row."""
-    window = "lead({value}) OVER ({forward})"
-    return Measure(f"named_struct('value', {value})", window, "min_by({value}, {order})", window, _UNWRAP)
+    return Measure(_boxed(value), Ordered.lead, F.min_by, Ordered.lead, _unboxed)
 
 
-def last_known(value: str) -> Measure:
+def last_known(value: ColumnOrName) -> Measure:
     """The latest non-null value up to and including this row."""
-    return Measure(
-        value,
-        within=f"last({{value}}, true) OVER ({{forward}} {_SO_FAR})",
-        summary="max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)",
-        across=f"last({{value}}, true) OVER ({{forward}} {_EARLIER})",
-        combine="coalesce({within}, {across})",
-    )
+    return Measure(as_column(value), Ordered.last_so_far, _last_non_null, Ordered.last_before, F.coalesce)
+
 
+def last_known_before(value: ColumnOrName) -> Measure:
+    """The latest non-null value in the rows before this one."""
+    return Measure(as_column(value), Ordered.last_before, _last_non_null, Ordered.last_before, F.coalesce)
 
-def earlier_max(value: str) -> Measure:
+
+def earlier_max(value: ColumnOrName) -> Measure:
     """The greatest value in the rows before this one."""
-    window = f"max({{value}}) OVER ({{forward}} {_EARLIER})"
-    return Measure(value, window, "max({value})", window, "greatest({within}, {across})")
+    return Measure(as_column(value), Ordered.max_before, _greatest, Ordered.max_before, F.greatest)
 
 
-def later_max(value: str) -> Measure:
+def later_max(value: ColumnOrName) -> Measure:
     """The greatest value in the rows after this one."""
-    # Spark recomputes a frame that runs to the end for every row, so look back in the reverse order instead.
-    window = f"max({{value}}) OVER ({{backward}} {_EARLIER})"
-    return Measure(value, window, "max({value})", window, "greatest({within}, {across})")
+    return Measure(as_column(value), Ordered.max_after, _greatest, Ordered.max_after, F.greatest)
 
 
 def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    *steps: Mapping[str, Measure],
-    collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    load: KeyLoad | None = None,
+    *steps: Step,
+    tiebreaks: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add columns that depend on each key's other rows, taken in ascending ``order``.
+    """Add columns that depend on each key's other rows, taken in ascending ``order`` with nulls first.
 
     Args:
         steps: the new columns by name. A step may use the columns of the steps before it.
-        collapse: a reduction within each key, such as dropping copies, after which ``order`` must be unique per
-            key. Ordinary keys do it in the window's shuffle; hot keys do it before they are sliced.
-        load: the load of ``rows``, if it was measured before.
+        tiebreaks: of rows that share key and order, only the greatest by these is kept. Without them, the order
+            must be unique within each key.
+        hot: the hot keys, if they can be found more cheaply than by computing ``rows`` once more.
     """
-    cuts = _cut_points(rows, order, load or KeyLoad.measure(rows, keys))
-    if cuts is None:
-        return _whole_keys(collapse(rows.repartition(*keys)), keys, order, steps)
-    ordinary = cuts.match(rows, "left_anti").repartition(*keys)
-    hot = cuts.with_slice(collapse(cuts.match(rows, "left_semi")), order)
-    return _whole_keys(collapse(ordinary), keys, order, steps).unionByName(_sliced_keys(hot, keys, order, steps))
-
-
-@dataclass(frozen=True)
-class _CutPoints:
-    """Per hot ``_key``, the ascending ``_cuts`` at which its slices start; a few per task in all."""
-
-    keys: Sequence[str]
-    table: DataFrame
-    most_cuts: int
-
-    def match(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.table), F.expr(f"{packed(self.keys)} = _key"), how)
-
-    def with_slice(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add ``_slice``, the number of cuts at or before the row, by a binary search with one projection a step."""
-        rows = self.match(rows, "inner").withColumn("_slice", F.expr("0"))
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = f"_slice + {1 << bit}"
-            rows = rows.withColumn(
-                "_slice", F.expr(f"if(get(_cuts, {further} - 1) <= {packed(order)}, {further}, _slice)")
-            )
-        return rows.drop("_key", "_cuts")
-
-
-def _cut_points(rows: DataFrame, order: Sequence[str], load: KeyLoad) -> _CutPoints | None:
-    if load.hot is None:
-        return None
-    fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / load.slice_rows)
-    cuts = (
-        rows.selectExpr(f"{packed(load.keys)} AS _key", f"{packed(order)} AS _order")
-        .sample(fraction, SAMPLE_SEED)
-        .join(F.broadcast(load.hot), "_key", "left_semi")
-        .selectExpr("*", "row_number() OVER (PARTITION BY _key ORDER BY _order) AS _position")
-        .where(f"_position % {max(1, int(fraction * load.slice_rows))} = 0")
-        .groupBy("_key")
-        .agg(*named(_cuts="sort_array(collect_set(_order))"))
-    )
-    # Fetching the cuts fixes them: a task that is redone must not see a different sample.
-    fetched = cuts.toArrow()
-    if not fetched.num_rows:
-        return None
-    table = rows.sparkSession.createDataFrame(fetched, cuts.schema)
-    return _CutPoints(load.keys, table, max(map(len, fetched["_cuts"])))
-
-
-def _render(template: str, value: str, keys: Sequence[str], order: Sequence[str]) -> str:
-    partition = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY"
-    return template.format(
-        value=f"({value})",
-        order=packed(order),
-        forward=f"{partition} {', '.join(map(quoted, order))}",
-        backward=f"{partition} {', '.join(f'{quoted(column)} DESC' for column in order)}",
-    )
+    hot = hot or HotKeys.find(rows, keys)
+    if not hot.salts:
+        return _whole_keys(rows, keys, order, tiebreaks, steps)
+    ordinary = _whole_keys(rows.where(~hot.is_hot()), keys, order, tiebreaks, steps)
+    return ordinary.unionByName(_sliced_keys(rows.where(hot.is_hot()), keys, order, tiebreaks, steps))
 
 
 def _whole_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Mapping[str, Measure]]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tiebreaks: Sequence[str], steps: Sequence[Step]
 ) -> DataFrame:
+    """All windows share one shuffle and one sort, which leading with a hash of the key speeds up."""
+    rows, group = rows.repartition(*keys).withColumn("_hash", F.hash(*keys)), ["_hash", *keys]
+    if tiebreaks:
+        overruled = Ordered(group, [*order, *tiebreaks]).lead(F.struct(*order)).eqNullSafe(F.struct(*order))
+        rows = rows.withColumn("_overruled", overruled).where("NOT _overruled").drop("_overruled")
+    key_rows = Ordered(group, order)
     for step in steps:
-        columns = {
-            name: measure.combine.format(within=_render(measure.within, measure.value, keys, order), across="NULL")
-            for name, measure in step.items()
-        }
-        rows = rows.select("*", *named(**columns))
-    return rows
+        rows = rows.withColumns({name: _result(measure, key_rows, F.lit(None)) for name, measure in step.items()})
+    return rows.drop("_hash")
 
 
 def _sliced_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Mapping[str, Measure]]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tiebreaks: Sequence[str], steps: Sequence[Step]
 ) -> DataFrame:
-    slice_keys = [*keys, "_slice"]
+    if tiebreaks:
+        rows = latest_per_key(rows, [*keys, *order], tiebreaks)
+    # The ranges come from a sample. The checkpoint fixes them, so a task that is redone sees the same slices.
+    ranges = rows.repartitionByRange(SLICES_PER_TASK * task_count(rows.sparkSession), *keys, *order)
+    rows = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    slice_rows, key_slices = Ordered(["_slice", *keys], order), Ordered(keys, ["_slice"])
+    slice_id = F.struct("_slice", *keys)
     for step in steps:
-        summaries, across, columns = {}, {}, {}
-        for name, measure in step.items():
-            carried = f"_across_{name}"
-            summaries[carried] = _render(measure.summary, measure.value, slice_keys, order)
-            across[carried] = _render(measure.across, carried, keys, ["_slice"])
-            within = _render(measure.within, measure.value, slice_keys, order)
-            columns[name] = measure.combine.format(within=within, across=carried)
-        # One row per slice, and there are only a few slices per task, so this is safe to broadcast.
-        surroundings = (
-            rows.groupBy(*slice_keys).agg(*named(**summaries)).select(*named(_slice_key=packed(slice_keys), **across))
-        )
-        rows = (
-            rows.join(F.broadcast(surroundings), F.expr(f"{packed(slice_keys)} = _slice_key"))
-            .select("*", *named(**columns))
-            .drop("_slice_key", *across)
-        )
+        summaries = (measure.summary(measure.value, F.struct(*order)).alias(name) for name, measure in step.items())
+        across = F.struct(*(measure.across(key_slices, F.col(name)).alias(name) for name, measure in step.items()))
+        # There are a few slices per task and fewer hot keys than tasks, which bounds what is broadcast.
+        around = rows.groupBy("_slice", *keys).agg(*summaries).select(slice_id.alias("_id"), across.alias("_across"))
+        results = {name: _result(measure, slice_rows, F.col("_across")[name]) for name, measure in step.items()}
+        rows = rows.join(F.broadcast(around), slice_id == F.col("_id")).withColumns(results).drop("_id", "_across")
     return rows.drop("_slice")
+
+
+def _result(measure: Measure, rows: Ordered, across: Column) -> Column:
+    return measure.combine(measure.within(rows, measure.value), across)
+
+
+def _total(value: Column, _order: Column) -> Column:
+    return F.sum(value)
+
+
+def _greatest(value: Column, _order: Column) -> Column:
+    return F.max(value)
+
+
+def _last_non_null(value: Column, order: Column) -> Column:
+    return F.max_by(value, F.when(value.isNotNull(), order))
+
+
+def _added(within: Column, across: Column) -> Column:
+    return within + F.coalesce(across, F.lit(0))
+
+
+def _widest(within: Column, across: Column) -> Column:
+    return F.coalesce(across, within)
+
+
+def _boxed(value: ColumnOrName) -> Column:
+    """A box tells a neighbour whose value is null from no neighbour at all."""
+    return F.struct(as_column(value).alias("value"))
+
+
+def _unboxed(within: Column, across: Column) -> Column:
+    return F.coalesce(within, across)["value"]

@@ -1,122 +1,56 @@
-"""Finding keys that are too large for one task, and joining on them.
+"""Finding keys that are too large for one task.
 
 A sample only decides how the work is divided. Every row is processed whatever the sample shows, so a wrong
 estimate costs time and never changes a result.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named, quoted
 from rosterlake.session import task_count
 
 # A key is hot if it has more rows than this setting, and more than one task's fair share of all rows.
 MIN_HOT_ROWS_SETTING = "spark.rosterlake.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 16_000
 
-SLICES_PER_FAIR_SHARE = 4
-SAMPLED_ROWS_PER_SLICE = 16
+SAMPLED_ROWS_OF_SMALLEST_HOT_KEY = 64
 SAMPLE_SEED = 7
-
-# A lookup table is broadcast only if it is within both limits.
-MAX_LOOKUP_ROWS_SETTING = "spark.rosterlake.maxLookupRows"
-DEFAULT_MAX_LOOKUP_ROWS = 100_000
-MAX_LOOKUP_BYTES = 32 * 1024**2
-
-LEFT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
-
-
-def packed(columns: Sequence[str]) -> str:
-    """Several columns as one value, in which null equals null and sorts first."""
-    return f"struct({', '.join(map(quoted, columns))})"
-
-
-def spread(rows: DataFrame) -> Column:
-    """A number that scatters rows, even exact copies, and is the same again when a lost task is redone."""
-    return F.expr(f"xxhash64(spark_partition_id(), {', '.join(map(quoted, rows.columns))})")
+SALTS_PER_FAIR_SHARE = 4
 
 
 @dataclass(frozen=True)
-class KeyLoad:
-    """How a table's rows are divided among its keys.
+class HotKeys:
+    """A table's hot keys by their hash, each with the number of ``salts`` over which it should be spread.
 
-    ``hot`` lists the hot keys as ``_key``, with the number of ``_slices`` of about ``slice_rows`` rows that each
-    fills; it is ``None`` if no key is hot. No more keys than there are tasks can exceed a task's fair share,
-    which is what makes the list safe to broadcast.
+    No more keys than there are tasks can exceed a task's fair share, so the list is short at any scale.
     """
 
     keys: Sequence[str]
-    hot: DataFrame | None = None
-    slice_rows: float = math.inf
-
-    @classmethod
-    def even(cls, keys: Sequence[str]) -> "KeyLoad":
-        """The load of a table that is known to have few rows per key."""
-        return cls(keys)
+    salts: Mapping[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> "KeyLoad":
-        """Estimate the load from one pass over the key columns; none is needed for ``at_most`` few rows."""
-        spark = rows.sparkSession
-        tasks = task_count(spark)
-        min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-        if at_most <= min_hot_rows:
-            return cls.even(keys)
-        fraction = min(1.0, SLICES_PER_FAIR_SHARE * SAMPLED_ROWS_PER_SLICE / min_hot_rows)
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Estimate them from one pass over the key columns."""
+        tasks = task_count(rows.sparkSession)
+        min_hot_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        fraction = min(1.0, SAMPLED_ROWS_OF_SMALLEST_HOT_KEY / min_hot_rows)
         largest = (
-            rows.selectExpr(f"{packed(keys)} AS _key")
-            .sample(fraction, SAMPLE_SEED)
-            .rollup("_key")
-            .agg(F.expr(f"count(*) / double({fraction}) AS _rows"))
-            .orderBy(F.expr("-_rows"), "_key")
+            rows.sample(fraction, SAMPLE_SEED)
+            .select(F.xxhash64(*keys).alias("key_hash"))
+            .rollup("key_hash")
+            .count()
+            .orderBy(F.desc("count"))
             .limit(tasks + 1)
-            .select("_key.*", "_rows")
         )
-        estimates = largest.toArrow()
-        total_rows, *key_rows = estimates["_rows"].to_pylist() or [0]
-        fair_share = max(min_hot_rows, total_rows / tasks)
-        slice_rows = fair_share / SLICES_PER_FAIR_SHARE
-        hot_keys = sum(count > fair_share for count in key_rows)
-        if not hot_keys:
-            return cls.even(keys)
-        hot = spark.createDataFrame(estimates.take(list(range(1, hot_keys + 1))), largest.schema)
-        return cls(keys, hot.select(*named(_key=packed(keys), _slices=f"int(ceil(_rows / {slice_rows}))")), slice_rows)
-
-    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        """Join on the keys, where ``left`` has this load and ``right`` has few rows per key.
-
-        The left rows of a hot key are salted over its slices and its right rows are repeated for each. Spark's
-        own skew handling doesn't reach joins whose other side was just aggregated, as most lookups here are.
-        """
-        if how not in LEFT_PRESERVING_JOINS:
-            raise ValueError(f"A salted join is one of {LEFT_PRESERVING_JOINS}, not {how!r}.")
-        if self.hot is None:
-            return left.join(right, list(self.keys), how)
-        salted = self._with_slices(left).withColumn("_salt", F.pmod(spread(left), "_slices").cast("int"))
-        repeated = self._with_slices(right).withColumn("_salt", F.expr("explode(sequence(0, _slices - 1))"))
-        return salted.drop("_slices").join(repeated.drop("_slices"), [*self.keys, "_salt"], how).drop("_salt")
-
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        marked = rows.join(F.broadcast(self.hot), F.expr(f"{packed(self.keys)} = _key"), "left")
-        return marked.drop("_key").withColumn("_slices", F.expr("coalesce(_slices, 1)"))
-
-
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, at_most: float = math.inf
-) -> DataFrame:
-    """Join ``left``, which has ``at_most`` rows and may have hot keys, with ``right``, which has few rows per key."""
-    return KeyLoad.measure(left, keys, at_most).join(left, right, how)
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join with a table that should be small: broadcast if it proves to be, and by a salted join if it doesn't."""
-    spark = rows.sparkSession
-    max_rows = int(spark.conf.get(MAX_LOOKUP_ROWS_SETTING, str(DEFAULT_MAX_LOOKUP_ROWS)))
-    fetched = lookup.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows or fetched.nbytes > MAX_LOOKUP_BYTES:
-        return salted_join(rows, lookup, keys, how)
-    return rows.join(F.broadcast(spark.createDataFrame(fetched, lookup.schema)), list(keys), how)
+        sizes = {key_hash: count / fraction for key_hash, count in largest.collect()}
+        fair_share = max(min_hot_rows, sizes.pop(None, 0) / tasks)
+        hot = {key_hash: size / fair_share for key_hash, size in sizes.items() if size > fair_share}
+        return cls(keys, {key_hash: math.ceil(shares * SALTS_PER_FAIR_SHARE) for key_hash, shares in hot.items()})
+
+    def is_hot(self) -> Column:
+        """True for the rows of a hot key."""
+        return F.xxhash64(*self.keys).isin(*self.salts)

@@ -5,14 +5,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rosterlake.errors import DuplicateKeyError
-from rosterlake.functions.expressions import literal, named, quoted
-from rosterlake.functions.text import surrogate_key
+from rosterlake.functions.times import time_literal
+from rosterlake.operators.joins import Lookup
 from rosterlake.operators.latest import latest_per_key
 from rosterlake.operators.sequences import following, in_sequence, position
-from rosterlake.operators.skew import KeyLoad
 from rosterlake.storage.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -34,75 +34,31 @@ class HistorySpec:
         return [*self.keys, *self.tracked, self.changed_at]
 
 
-def history_from_log(changes: DataFrame, spec: HistorySpec, tiebreaks: Sequence[str], run: str | None = None) -> DataFrame:
+def history_from_log(
+    changes: DataFrame, spec: HistorySpec, tiebreaks: Sequence[str], run: Column | None = None
+) -> DataFrame:
     """The whole history at once from a log of changes, with ``version_no``, ``valid_from`` and ``valid_to``.
 
-    Of a key's changes with one change time, the greatest by ``tiebreaks`` counts. If ``run`` is given, an
-    expression such as the day of the change, only the last change of each run counts, as if a snapshot had been
-    taken after each. Changes without a key or a time are ignored.
+    Of a key's changes with one change time, the greatest by ``tiebreaks`` counts. If ``run`` is given, such as the
+    day of the change, only the last change of each run counts, as if a snapshot had been taken after each.
+    Changes without a key or a time are ignored.
     """
-    changed_at = quoted(spec.changed_at)
-    dated = changes.dropna(subset=[*spec.keys, spec.changed_at]).select("*", *named(_run=run or changed_at))
-    versions = in_sequence(
-        dated,
-        spec.keys,
-        ["_run"],
-        {"version_no": position(), "valid_to": following(changed_at)},
-        collapse=lambda rows: latest_per_key(rows, [*spec.keys, "_run"], [changed_at, *tiebreaks]),
-    )
-    return versions.select(*spec.keys, "version_no", *spec.tracked, *named(valid_from=changed_at), "valid_to")
+    dated, order = changes.dropna(subset=[*spec.keys, spec.changed_at]), spec.changed_at
+    if run is not None:
+        dated, order, tiebreaks = dated.withColumn("_run", run), "_run", [spec.changed_at, *tiebreaks]
+    measures = {"version_no": position(), "valid_to": following(spec.changed_at)}
+    versions = in_sequence(dated, spec.keys, [order], measures, tiebreaks=tiebreaks)
+    valid_from = F.col(spec.changed_at).alias("valid_from")
+    return versions.select(*spec.keys, "version_no", *spec.tracked, valid_from, "valid_to")
 
 
 def valid_at(history: DataFrame, keys: Sequence[str], moment: datetime, tiebreaks: Sequence[str] = ()) -> DataFrame:
     """Each key's version at a past time. If a faulty history offers several, the one that starts last wins."""
-    valid = history.where(f"valid_from <= {literal(moment)} AND (valid_to IS NULL OR valid_to > {literal(moment)})")
+    then = time_literal(moment)
+    valid = history.where((F.col("valid_from") <= then) & (F.isnull("valid_to") | (F.col("valid_to") > then)))
     return latest_per_key(valid, keys, ["valid_from", *tiebreaks])
 
 
-def reconcile(
-    open_versions: DataFrame,
-    closed_versions: DataFrame,
-    source: DataFrame,
-    spec: HistorySpec,
-    run_time: datetime,
-    stamps: Mapping[str, str],
-    load: KeyLoad,
-) -> DataFrame:
-    """What becomes of the open versions, and which new ones open, each with its ``merge_action``.
-
-    ``source`` holds each key once. An open version is ``closed_changed`` at a strictly later change time,
-    ``closed_deleted`` at ``run_time`` if its key has vanished, and else ``kept``; it never ends before it starts.
-    A dated source row is ``opened`` if its key then has no open version, from no earlier than the key's last end.
-    """
-    changed_at = quoted(spec.changed_at)
-    news = source.select(*spec.keys, *named(_changed_at=changed_at, _present="true"))
-    carried = load.join(open_versions, news, "left").select(
-        *(column for column in open_versions.columns if column != "valid_to"),
-        *named(
-            valid_to=f"""CASE WHEN _present IS NULL THEN greatest({literal(run_time)}, valid_from)
-                              WHEN _changed_at > {changed_at} THEN greatest(_changed_at, valid_from) END""",
-            merge_action=f"""CASE WHEN _present IS NULL THEN 'closed_deleted'
-                                  WHEN _changed_at > {changed_at} THEN 'closed_changed' ELSE 'kept' END""",
-        ),
-    )
-    known = (
-        open_versions.select(*spec.keys, *named(_open_change=changed_at, _covered_until="valid_from"))
-        .unionByName(closed_versions.select(*spec.keys, *named(_open_change="NULL", _covered_until="valid_to")))
-        .groupBy(*spec.keys)
-        .agg(*named(_open_change="max(_open_change)", _covered_until="max(_covered_until)"))
-    )
-    opened = (
-        source.where(f"{changed_at} IS NOT NULL")
-        .join(known, list(spec.keys), "left")
-        .where(f"_open_change IS NULL OR {changed_at} > _open_change")
-        .select(
-            *spec.columns,
-            *named(valid_from=f"greatest({changed_at}, _covered_until)", merge_action="'opened'", **stamps),
-        )
-    )
-    return carried.unionByName(opened, allowMissingColumns=True)
-
-
 class HistoryTable:
     """A stored history that is advanced one snapshot at a time.
 
@@ -118,58 +74,104 @@ class HistoryTable:
         """Take over a history kept elsewhere, faults included."""
         if self.table.exists():
             raise ValueError(f"Table {self.table} already holds a history.")
-        self._store(versions.select("*", *named(merge_action="'kept'")), notes={"taken_over": True})
+        self._store(versions.withColumn("merge_action", F.lit("kept")))
 
     def read(self) -> DataFrame:
         """All versions. ``merge_action`` tells what the latest run did to each."""
         version = self.table.version()
-        latest = {OPEN_PART, f"state=closed_{version.number}"}
-        earlier = self.table.read(sorted(version.parts.keys() - latest), version).drop("merge_action")
-        return self.table.read(latest, version).unionByName(earlier.select("*", *named(merge_action="'kept'")))
+        latest = version.parts.keys() & {OPEN_PART, f"state=closed_{version.number}"}
+        earlier = self.table.read(version.parts_without(latest), version).withColumn("merge_action", F.lit("kept"))
+        return self.table.read(latest, version).unionByName(earlier)
+
+    def snapshot(self, source: DataFrame, run_time: datetime, stamps: Mapping[str, Column] | None = None) -> int:
+        """Apply the full ``source`` as of ``run_time``. Repeating a run changes no version.
 
-    def snapshot(self, source: DataFrame, run_time: datetime, stamps: Mapping[str, str] | None = None) -> int:
-        """Apply the full ``source`` as of ``run_time``; see :func:`reconcile`. Repeating a run changes no version.
+        An open version is ``closed_changed`` at a strictly later change time, ``closed_deleted`` at ``run_time``
+        if its key has vanished, and else ``kept``; it never ends before it starts. A source row is ``opened``, with
+        the further columns ``stamps``, if its key then has no open version; it starts no earlier than the key's
+        last end. The source is read twice, so it should be cheap to read.
 
-        ``stamps`` are further columns for the versions that open. Returns the number of source rows without a
-        change time, which change nothing. The source is read more than once, so it should be cheap to read.
+        Returns:
+            The number of source rows without a change time, which change nothing.
+
+        Raises:
+            DuplicateKeyError: if the source has a repeated or null key. The history is then unchanged.
         """
-        undated = self._check(source)
-        stamps = stamps or {}
+        candidates = self._as_new_versions(source, stamps or {})
+        if not self.table.exists():
+            undated = self._check(_compare_keys(source, candidates.limit(0), self.spec))
+            self._store(candidates)
+            return undated
+
+        # Few keys change in a run. If they fit a broadcast, whole rows of neither side are shuffled.
         version = self.table.version()
-        if version.number:
-            open_versions = self.table.read([OPEN_PART], version).drop("merge_action")
-            closed_versions = self.table.read(sorted(version.parts.keys() - {OPEN_PART}), version)
-            # Only a history that was taken over can have many open versions of one key.
-            keys = self.spec.keys
-            load = KeyLoad.measure(open_versions, keys) if version.notes.get("taken_over") else KeyLoad.even(keys)
-            self._store(reconcile(open_versions, closed_versions, source, self.spec, run_time, stamps, load))
-        else:
-            self._store(self._first_versions(source, stamps))
+        events = Lookup.measure(_compare_keys(source, self.table.read(version=version), self.spec))
+        undated = self._check(events.rows)
+        open_versions = self.table.read(version.parts.keys() & {OPEN_PART}, version)
+        opened = (
+            events.join(candidates, self.spec.keys, "inner")
+            .where("_newest_open IS NULL OR _changed_at > _newest_open")
+            .withColumn("valid_from", F.greatest("valid_from", "_covered_until"))
+            .select(*candidates.columns)
+        )
+        self._store(self._close(open_versions, events, run_time).unionByName(opened, allowMissingColumns=True))
         return undated
 
-    def version_id(self, run_time: datetime) -> str:
-        """An expression for ``stamps``: a repeatable text that no other version has."""
-        return surrogate_key(*map(quoted, (*self.spec.keys, self.spec.changed_at)), literal(run_time))
-
-    def _first_versions(self, source: DataFrame, stamps: Mapping[str, str]) -> DataFrame:
-        changed_at, time_type = quoted(self.spec.changed_at), dict(source.dtypes)[self.spec.changed_at]
-        return source.where(f"{changed_at} IS NOT NULL").select(
-            *self.spec.columns,
-            *named(**stamps, valid_from=changed_at, valid_to=f"CAST(NULL AS {time_type})", merge_action="'opened'"),
+    def _as_new_versions(self, source: DataFrame, stamps: Mapping[str, Column]) -> DataFrame:
+        changed_at = F.col(self.spec.changed_at)
+        no_end = F.lit(None).cast(source.schema[self.spec.changed_at].dataType)
+        return (
+            source.where(changed_at.isNotNull())
+            .select(*self.spec.columns)
+            .withColumns({**stamps, "valid_from": changed_at, "valid_to": no_end, "merge_action": F.lit("opened")})
         )
 
-    def _check(self, source: DataFrame) -> int:
-        per_key = source.groupBy(*self.spec.keys).agg(
-            *named(_rows="count(*)", _undated=f"count_if({quoted(self.spec.changed_at)} IS NULL)")
-        )
-        keyless = " OR ".join(f"{quoted(key)} IS NULL" for key in self.spec.keys)
-        bad_keys, undated = per_key.selectExpr(f"count_if(_rows > 1 OR {keyless})", "coalesce(sum(_undated), 0)").first()
+    def _close(self, open_versions: DataFrame, events: Lookup, run_time: datetime) -> DataFrame:
+        vanished, changed = F.col("_source_rows") == 0, F.col("_changed_at") > F.col(self.spec.changed_at)
+        end = F.when(vanished, time_literal(run_time)).otherwise(F.col("_changed_at"))
+        outcome = {
+            "valid_to": F.when(vanished | changed, F.greatest(end, "valid_from")),
+            "merge_action": F.when(vanished, "closed_deleted").when(changed, "closed_changed").otherwise("kept"),
+        }
+        return events.join(open_versions, self.spec.keys, "left").withColumns(outcome).select(*open_versions.columns)
+
+    def _check(self, events: DataFrame) -> int:
+        """Refuse repeated and null keys, and count the source rows without a change time."""
+        has_null_key = F.array_contains(F.array(*map(F.isnull, self.spec.keys)), True)
+        counts = F.count_if((F.col("_source_rows") > 1) | has_null_key), F.count_if(F.isnull("_changed_at"))
+        bad_keys, undated = events.where("_source_rows > 0").select(*counts).first()
         if bad_keys:
             raise DuplicateKeyError(f"The source of {self.table} has {bad_keys} repeated or null key(s).")
         if undated:
             log.warning("%s source row(s) of %s have no %s.", undated, self.table, self.spec.changed_at)
         return undated
 
-    def _store(self, versions: DataFrame, notes: Mapping[str, object] | None = None) -> None:
-        state = f"if(valid_to IS NULL, 'open', 'closed_{self.table.version().number + 1}')"
-        self.table.replace_parts(versions.select("*", *named(state=state)), ["state"], drop=[OPEN_PART], notes=notes)
+    def _store(self, versions: DataFrame) -> None:
+        state = F.when(F.isnull("valid_to"), "open").otherwise(f"closed_{self.table.version().number + 1}")
+        self.table.replace_parts(versions.withColumn("state", state), ["state"], drop=[OPEN_PART])
+
+
+def _compare_keys(source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """What source and history say of each key that is new, changed, vanished, undated or repeated.
+
+    One aggregation over the keys and times of both sides does this, so a key with many versions is no burden.
+    """
+    offered = source.select(*spec.keys, F.col(spec.changed_at).alias("_changed_at"), F.lit(True).alias("_offered"))
+    known = history.select(
+        *spec.keys,
+        F.when(F.isnull("valid_to"), F.col(spec.changed_at)).alias("_open"),
+        F.coalesce("valid_to", "valid_from").alias("_covered_until"),
+    )
+    return (
+        offered.unionByName(known, allowMissingColumns=True)
+        .groupBy(*spec.keys)
+        .agg(
+            F.count("_offered").alias("_source_rows"),
+            F.max("_changed_at").alias("_changed_at"),
+            F.min("_open").alias("_oldest_open"),
+            F.max("_open").alias("_newest_open"),
+            F.max("_covered_until").alias("_covered_until"),
+        )
+        .where("_source_rows > 0 OR _newest_open IS NOT NULL")
+        .where("(_source_rows = 1 AND _changed_at <= _oldest_open) IS NOT TRUE")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from rosterlake.plans.platform import Platform
 from rosterlake.quality.checks import Report
+from rosterlake.quality.configured import read_sql_checks
 from rosterlake.quality.gate import run_gate
 from rosterlake.quality.timeliness import freshness
 
@@ -15,9 +16,11 @@ def gate_marts(platform: Platform, run_id: str, as_of: datetime) -> Report:
 
     The checks of a missing mart fail, and the others still run.
     """
+    settings = platform.settings
     marts = {name: table.read() for name, table in platform.marts.items() if table.exists()}
-    max_age = timedelta(hours=platform.settings.mart_max_age_hours)
-    report = run_gate(marts, platform.audit, run_id, as_of, max_age, enforce=False)
+    own_checks = read_sql_checks(platform.spark, settings.checks_json) if settings.checks_json else []
+    max_age = timedelta(hours=settings.mart_max_age_hours)
+    report = run_gate(marts, platform.audit, run_id, as_of, max_age, own_checks, enforce=False)
     platform.audit.expose()
     return report
 

@@ -1,15 +1,15 @@
-"""The daily ingest: from one run's delivered files to the raw table."""
+"""The daily ingest: from a run's delivered files to the raw table."""
 
 import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from rosterlake.errors import IngestionError
 from rosterlake.ingest.consolidation import consolidate
 from rosterlake.ingest.extracts import extra_column_names, with_extra_columns
-from rosterlake.ingest.validation import fetch_verdicts, reasons_to_refuse, valid_file_ids
+from rosterlake.ingest.landing import Arrival
+from rosterlake.ingest.validation import reasons_to_refuse
 from rosterlake.plans.platform import Platform
 from rosterlake.sources.deliveries import Delivery
 
@@ -20,6 +20,29 @@ RAW_SCHEMA = """
     salary string, source_region string, source_file string, ingested_at timestamp_ntz"""
 
 
+@dataclass(frozen=True)
+class LandedRun:
+    """The valid extracts of one run as they lie in the landing folder, and any reason to refuse the run."""
+
+    parts: list[str]
+    header_names: list[str]
+    regions: list[str]
+    row_count: int
+    refusal: str | None
+
+    @classmethod
+    def of(cls, arrivals: Sequence[Arrival]) -> "LandedRun":
+        """Sum up what became of a run's extracts."""
+        landed = [arrival for arrival in arrivals if arrival.part]
+        return cls(
+            parts=[arrival.part for arrival in landed],
+            header_names=sorted({name for arrival in landed for name in arrival.file.header}),
+            regions=sorted({arrival.file.source_region for arrival in landed}),
+            row_count=sum(arrival.file.row_count for arrival in landed),
+            refusal="; ".join(reasons_to_refuse([arrival.file for arrival in arrivals])) or None,
+        )
+
+
 @dataclass(frozen=True)
 class IngestReport:
     """What an accepted run put into the raw table."""
@@ -31,38 +54,37 @@ class IngestReport:
 
 
 def ingest_folder(platform: Platform, folder: str, run_date: date) -> IngestReport:
-    """Ingest the CSV extracts that lie in a folder."""
-    return ingest(platform, Delivery.from_folder(platform.spark, folder, run_date))
+    """Ingest the CSV extracts that lie in a folder, and show the new raw table to SQL users."""
+    landed = land_runs(platform, Delivery.from_folder(platform.spark, folder, run_date), [run_date])
+    report = load_raw(platform, landed[run_date])
+    platform.raw.expose()
+    return report
 
 
-def ingest(platform: Platform, delivery: Delivery) -> IngestReport:
-    """Validate and land one run's extracts, then replace the raw table with the latest record per employee.
+def land_runs(platform: Platform, delivery: Delivery, run_dates: Iterable[date]) -> dict[date, LandedRun]:
+    """Validate the extracts of some runs and land the valid ones. A backlog of runs takes no more scans than one."""
+    arrivals = platform.landing.land(delivery)
+    return {
+        run_date: LandedRun.of([arrival for arrival in arrivals if arrival.file.run_date == run_date])
+        for run_date in run_dates
+    }
 
-    Valid files land in any case, but a single bad one refuses the run: the raw table stands for the whole staff,
-    and loading it without one region would make that region's people vanish.
+
+def load_raw(platform: Platform, run: LandedRun) -> IngestReport:
+    """Replace the raw table with the run's latest record per employee.
+
+    A single bad extract refuses the run: the raw table stands for the whole staff, and loading it without one
+    region would make that region's people vanish.
 
     Raises:
         IngestionError: with every reason for refusing the run. The raw table is then unchanged.
     """
-    verdicts = fetch_verdicts(delivery)
-    valid = valid_file_ids(verdicts)
-    landed = platform.landing.land(delivery.only(valid)) if valid else []
-    if reasons := reasons_to_refuse(verdicts):
-        raise IngestionError("; ".join(reasons))
-
+    if run.refusal:
+        raise IngestionError(run.refusal)
     # Only what this run landed is read, so a region that has stopped sending doesn't live on.
-    records = with_extra_columns(platform.landing.read(landed), extra_column_names(file.header for file in verdicts))
-    rows_loaded = platform.raw.replace(_latest_records(records))
-    report = IngestReport(
-        table=str(platform.raw),
-        rows_loaded=rows_loaded,
-        rows_collapsed=sum(file.row_count for file in verdicts) - rows_loaded,
-        regions=sorted({file.source_region for file in verdicts}),
-    )
+    records = with_extra_columns(platform.landing.read(run.parts), extra_column_names(run.header_names))
+    winners = consolidate(records, keys=["employee_id"], tiebreaks=["source_file", "line_id"])
+    rows_loaded = platform.raw.replace(winners.drop("line_id", "file_id", "run_date"))
+    report = IngestReport(str(platform.raw), rows_loaded, run.row_count - rows_loaded, run.regions)
     log.info("%s", report)
     return report
-
-
-def _latest_records(records: DataFrame) -> DataFrame:
-    winners = consolidate(records, keys=["employee_id"], tiebreaks=["source_file", "line_id"])
-    return winners.drop("line_id", "file_id", "run_date")

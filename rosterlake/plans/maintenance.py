@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from rosterlake.ingest.landing import RETENTION_DAYS, LandedExtract, Landing
+from rosterlake.ingest.landing import RETENTION_DAYS, Landing, StoredExtract
 from rosterlake.plans.platform import Platform
 from rosterlake.session import run_together
 
@@ -19,7 +19,7 @@ class MaintenanceReport:
     """The row count of each table, and each landed extract as it was before pruning."""
 
     inventory: dict[str, int]
-    extracts: list[LandedExtract]
+    extracts: list[StoredExtract]
 
     @property
     def pruned(self) -> list[str]:

@@ -38,12 +38,13 @@ class Progress:
         """
         if self.finished(step):
             return self.outcome(step)
-        outcome = _with_retries(step, action)
+        outcome = with_retries(step, action)
         self.record(step, outcome)
         return outcome
 
 
-def _with_retries(step: str, action: Callable[[], Any]) -> Any:
+def with_retries(step: str, action: Callable[[], Any]) -> Any:
+    """Take a step, trying it again after each of the pauses if it fails."""
     for pause in RETRY_PAUSES_IN_SECONDS:
         try:
             return action()

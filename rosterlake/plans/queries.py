@@ -2,33 +2,37 @@
 
 import logging
 from dataclasses import astuple, fields
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlake.errors import IngestionError
-from rosterlake.functions.expressions import literal, named
+from rosterlake.functions.times import run_date_at
 from rosterlake.ingest.extracts import LINEAGE_COLUMNS
 from rosterlake.ingest.landing import Landing
-from rosterlake.ingest.validation import fetch_verdicts, reasons_to_refuse
 from rosterlake.marts.staging import raw_of_latest_run
-from rosterlake.plans.ingest import RAW_SCHEMA, ingest
+from rosterlake.plans.ingest import RAW_SCHEMA, land_runs, load_raw
 from rosterlake.plans.maintenance import maintain
 from rosterlake.plans.platform import STAGING_VIEW, Platform
-from rosterlake.plans.refresh import TableCounts, refresh
+from rosterlake.plans.refresh import DailyChain, TableCounts
 from rosterlake.plans.settings import Settings
 from rosterlake.plans.transform import Transform
 from rosterlake.session import local_frame
-from rosterlake.sources.deliveries import Delivery
+from rosterlake.sources.deliveries import DeliveryTables
 from rosterlake.sources.tables import RECORD_FIELDS, REPORTING_TIME, has_table, read_table
 from rosterlake.storage.warehouse import scratch_table
 
 log = logging.getLogger(__name__)
 
 KNOWN_TABLES = (
-    "landed_employees", "employee_changes", "stored_fact", "stored_versions", "check_runs", "stored_departments",
+    "landed_employees",
+    "employee_changes",
+    "stored_fact",
+    "stored_versions",
+    "check_runs",
+    "stored_departments",
 )
 
 
@@ -37,25 +41,27 @@ def ingest_regional_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The CSV files are taken from the delivery tables here; ``ingest_folder`` is the same job on files in a folder.
     """
-    platform = Platform(spark, Settings.scratch(spark))
-    for run in Delivery.from_tables(spark, data_dir).runs():
+    platform, deliveries = Platform(spark, Settings.scratch(spark)), DeliveryTables(spark, data_dir)
+    run_dates = list(deliveries.runs())
+    for run_date, landed in land_runs(platform, deliveries.open(run_dates), run_dates).items():
         try:
-            ingest(platform, run.open())
+            load_raw(platform, landed)
         except IngestionError as error:
-            log.warning("Run %s is refused: %s.", run.run_date, error)
+            log.warning("Run %s is refused: %s.", run_date, error)
     no_rows = local_frame(spark, [], RAW_SCHEMA)
     return platform.raw.read().select(*no_rows.columns) if platform.raw.exists() else no_rows
 
 
-def build_marts(spark: SparkSession, data_dir: str, run_time: datetime = REPORTING_TIME, strict: bool = False) -> DataFrame:
+def build_marts(
+    spark: SparkSession, data_dir: str, run_time: datetime = REPORTING_TIME, strict: bool = False
+) -> DataFrame:
     """Run the transform on the latest landed run, and return the rows, keys and control total of what it published."""
     platform = Platform(spark, Settings.scratch(spark, strict=strict))
     raw = raw_of_latest_run(read_table(spark, data_dir, "landed_employees"))
     platform.raw.replace(raw.select(*RECORD_FIELDS, *LINEAGE_COLUMNS))
-    run_date = (run_time - timedelta(microseconds=1)).date()
-    Transform(platform, read_table(spark, data_dir, "department_targets"), run_date, run_time).run()
+    Transform(platform, read_table(spark, data_dir, "department_targets"), run_date_at(run_time), run_time).run()
     summaries = [
-        _control_totals(STAGING_VIEW, spark.table(f"{platform.settings.schemas.staging}.{STAGING_VIEW}"), "employee_id", "salary"),
+        _control_totals(STAGING_VIEW, platform.read_staging(), "employee_id", "salary"),
         _control_totals(platform.dimension.name, platform.dimension.read(), "department", "target_avg_salary"),
         _control_totals(platform.fact.name, platform.fact.read(), "employee_id", "salary"),
         _control_totals(platform.headcount.name, platform.headcount.read(), "department", "headcount"),
@@ -66,9 +72,9 @@ def build_marts(spark: SparkSession, data_dir: str, run_time: datetime = REPORTI
 
 def refresh_extracts_to_headcount(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Run the daily chain on every delivered run, and return the monthly headcount mart that it leaves."""
-    platform = Platform(spark, settings or Settings.scratch(spark))
-    refresh(platform, Delivery.from_tables(spark, data_dir).runs(), read_table(spark, data_dir, "department_targets"))
-    return platform.read_headcount()
+    chain = _chain(spark, data_dir, settings or Settings.scratch(spark))
+    chain.run()
+    return chain.platform.read_headcount()
 
 
 def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +83,12 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     The starts share nothing but the warehouse. Returns each run's status and the size of the tables after it,
     which must be those of an unbroken chain.
     """
-    settings, delivery = Settings.scratch(spark), Delivery.from_tables(spark, data_dir)
-    runs, targets = delivery.runs(), read_table(spark, data_dir, "department_targets")
-    refresh(Platform(spark, settings), runs, targets, stop_after=(_last_acceptable_run(delivery), "fact"))
-    refresh(Platform(spark, settings), runs, targets)
-    outcomes = refresh(Platform(spark, settings), runs, targets)
+    settings = Settings.scratch(spark)
+    first_start = _chain(spark, data_dir, settings)
+    acceptable = [run_date for run_date, landed in first_start.land().items() if not landed.refusal]
+    first_start.run(stop_after=(acceptable[-1], "fact") if acceptable else None)
+    _chain(spark, data_dir, settings).run()
+    outcomes = _chain(spark, data_dir, settings).run()
     schema = "run_date date, status string, " + ", ".join(f"{count.name} bigint" for count in fields(TableCounts))
     return local_frame(spark, [(run.run_date, run.status, *astuple(run.counts)) for run in outcomes], schema)
 
@@ -91,24 +98,22 @@ def weekly_maintenance(spark: SparkSession, data_dir: str, as_of: datetime = REP
     landing = Landing(scratch_table(spark, "landing", "extracts"))
     tables = {name: read_table(spark, data_dir, name) for name in KNOWN_TABLES if has_table(spark, data_dir, name)}
     if "landed_employees" in tables:
-        landing.store(tables["landed_employees"].select("*", *named(file_id="xxhash64(run_date, source_file)")))
+        landing.store(tables["landed_employees"].withColumn("file_id", F.xxhash64("run_date", "source_file")))
     report = maintain(tables, landing, as_of)
     items = [("table", name, count, False) for name, count in report.inventory.items()]
     items += [("extract", *astuple(extract)) for extract in report.extracts]
     return local_frame(spark, items, "item_kind string, item_name string, row_count bigint, removed boolean")
 
 
+def _chain(spark: SparkSession, data_dir: str, settings: Settings) -> DailyChain:
+    targets = read_table(spark, data_dir, "department_targets")
+    return DailyChain(Platform(spark, settings), DeliveryTables(spark, data_dir), targets)
+
+
 def _control_totals(name: str, rows: DataFrame, key: str, amount: str) -> DataFrame:
     return rows.select(
-        *named(
-            table_name=literal(name),
-            row_count="count(*)",
-            distinct_keys=f"count(DISTINCT {key})",
-            control_total=f"CAST(coalesce(sum({amount}), 0) AS decimal(38,6))",
-        )
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(key).alias("distinct_keys"),
+        F.zeroifnull(F.sum(amount)).cast("decimal(38,6)").alias("control_total"),
     )
-
-
-def _last_acceptable_run(delivery: Delivery) -> date | None:
-    by_run = groupby(fetch_verdicts(delivery), key=lambda file: file.run_date)
-    return max((run_date for run_date, files in by_run if not reasons_to_refuse(list(files))), default=None)

@@ -1,23 +1,24 @@
 """The daily chain: ingest, transform and quality gate, resumable at any step."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterlake.errors import IngestionError
+from rosterlake.errors import RosterlakeError
 from rosterlake.functions.times import end_of_day
 from rosterlake.plans.gate import gate_marts
-from rosterlake.plans.ingest import ingest
+from rosterlake.plans.ingest import LandedRun, land_runs, load_raw
 from rosterlake.plans.platform import Platform
-from rosterlake.plans.progress import Progress
+from rosterlake.plans.progress import Progress, with_retries
 from rosterlake.plans.settings import Settings
 from rosterlake.plans.transform import STEPS, Transform
 from rosterlake.session import run_together
-from rosterlake.sources.deliveries import DeliveredRun, runs_in_folder
+from rosterlake.sources.deliveries import Deliveries, DeliveryFolders
 from rosterlake.sources.targets import read_targets_csv
 
 log = logging.getLogger(__name__)
@@ -35,105 +36,130 @@ class TableCounts:
     open_versions: int = 0
     audit_rows: int = 0
 
+    @classmethod
+    def measure(cls, platform: Platform) -> "TableCounts":
+        """Count the tables as they stand."""
+        queries = [
+            platform.raw.read().select(F.count("*")),
+            platform.fact.read().select(F.count_distinct("employee_id")),
+            platform.history.read().select(F.count("*"), F.count_if(F.isnull("valid_to"))),
+            platform.audit.read().select(F.count("*")),
+        ]
+        results = run_together(platform.spark, [query.collect for query in queries])
+        return cls(*(count for [row] in results for count in row))
+
 
 @dataclass(frozen=True)
 class RunOutcome:
-    """How a run ended. A refused run has the reason, and the counts of the last accepted one."""
+    """How a run ended: ``accepted``, ``refused`` by the ingest, or ``failed`` later on in strict mode.
+
+    A run that wasn't accepted has the ``reason``, and the ``counts`` of the last one that was.
+    """
 
     run_date: date
+    status: str
     counts: TableCounts
-    refusal: str | None = None
-
-    @property
-    def status(self) -> str:
-        """``accepted`` or ``refused``."""
-        return "refused" if self.refusal else "accepted"
+    reason: str | None = None
 
 
 def refresh_from_folders(spark: SparkSession, settings: Settings) -> list[RunOutcome]:
     """Bring the warehouse up to date with every run in the deliveries folder."""
-    runs = runs_in_folder(spark, settings.required("deliveries_dir"))
-    return refresh(Platform(spark, settings), runs, read_targets_csv(spark, settings.required("targets_csv")))
+    deliveries = DeliveryFolders(spark, settings.required("deliveries_dir"))
+    targets = read_targets_csv(spark, settings.required("targets_csv"))
+    return DailyChain(Platform(spark, settings), deliveries, targets).run()
 
 
-def refresh(
-    platform: Platform, runs: Iterable[DeliveredRun], targets: DataFrame, stop_after: tuple[date, str] | None = None
-) -> list[RunOutcome]:
-    """Take each run, oldest first, through the steps that it hasn't finished yet. Returns how the runs ended.
+class DailyChain:
+    """Takes each delivered run, oldest first, through the steps that it hasn't finished yet.
 
-    Progress is kept in the warehouse, so this can be started again at any time: it carries on at the first
+    Progress is kept in the warehouse, so the chain can be started again at any time: it carries on at the first
     unfinished step, and changes no table if there is none. A refused run starts nothing, and is looked at again
-    only once its files have changed. ``stop_after`` names a run date and step after which to stop.
+    only once its files have changed.
     """
-    outcomes, counts = [], TableCounts()
-    for run in sorted(runs, key=lambda run: run.run_date):
-        progress = Progress(platform.warehouse.folder / PROGRESS_FOLDER / run.run_date.isoformat())
-        refusal = _ingest_unless_refused(platform, run, progress)
-        if refusal:
-            log.warning("Run %s is refused: %s.", run.run_date, refusal)
-        else:
-            for step in _take_steps(platform, run.run_date, targets, progress):
-                if (run.run_date, step) == stop_after:
-                    return outcomes
-            counts = TableCounts(**progress.outcome("counts"))
-        outcomes.append(RunOutcome(run.run_date, counts, refusal))
-    return outcomes
-
-
-def _ingest_unless_refused(platform: Platform, run: DeliveredRun, progress: Progress) -> str | None:
-    """See that the run is ingested, or return why it is refused."""
-    refused = f"refused-{run.fingerprint}"
-    if progress.finished(refused) and not progress.finished("ingest"):
-        return progress.outcome(refused)
-    try:
-        progress.once("ingest", partial(_ingest_in_order, platform, run))
-    except IngestionError as error:
-        progress.record(refused, str(error))
-        return str(error)
-    return None
-
-
-def _ingest_in_order(platform: Platform, run: DeliveredRun) -> dict:
-    ingested = (platform.warehouse.folder / PROGRESS_FOLDER).matches("*/ingest.json")
-    if ingested and (latest := date.fromisoformat(ingested[-1].partition("/")[0])) > run.run_date:
-        raise IngestionError(f"the later run {latest} is already loaded")
-    return asdict(ingest(platform, run.open()))
-
-
-def _take_steps(platform: Platform, run_date: date, targets: DataFrame, progress: Progress) -> Iterator[str]:
-    """Finish an ingested run, yielding the name of each step once it is finished."""
-    settings = platform.settings
-    run_time = settings.run_time or end_of_day(run_date)
-    transform, test_outcomes = Transform(platform, targets, run_date, run_time), {}
-    yield "ingest"
-    for step in STEPS:
-        test_outcomes = progress.once(step, partial(transform.build, step, test_outcomes))
-        yield step
-    # Outside strict mode an empty mart is for the gate to report, like any other failing check.
-    closing_steps = {
-        "publish": partial(transform.publish, test_outcomes, allow_empty=not settings.strict),
-        "gate": partial(_gate, platform, run_date, run_time),
-        "counts": lambda: asdict(count_tables(platform)),
-    }
-    for step, action in closing_steps.items():
-        progress.once(step, action)
-        yield step
-
-
-def _gate(platform: Platform, run_date: date, run_time: datetime) -> str:
-    report = gate_marts(platform, f"daily_{run_date}", run_time)
-    if platform.settings.strict:
-        report.enforce()
-    return report.summary()
-
-
-def count_tables(platform: Platform) -> TableCounts:
-    """Measure the tables as they stand."""
-    queries = [
-        platform.raw.read().selectExpr("count(*)"),
-        platform.fact.read().selectExpr("count(DISTINCT employee_id)"),
-        platform.history.read().selectExpr("count(*)", "count_if(valid_to IS NULL)"),
-        platform.audit.read().selectExpr("count(*)"),
-    ]
-    results = run_together(platform.spark, [query.collect for query in queries])
-    return TableCounts(*(count for [row] in results for count in row))
+
+    def __init__(self, platform: Platform, deliveries: Deliveries, targets: DataFrame):
+        self.platform = platform
+        self.deliveries = deliveries
+        self.targets = targets
+        self._progress_folder = platform.warehouse.folder / PROGRESS_FOLDER
+
+    def run(self, stop_after: tuple[date, str] | None = None) -> list[RunOutcome]:
+        """Catch up, and return how each run ended. ``stop_after`` names a run date and a step after which to stop.
+
+        Raises:
+            RosterlakeError: if a run fails its tests or the gate in strict mode. That is raised once. The next start
+                goes on to the later runs, which may well bring the corrected data.
+        """
+        outcomes, counts = [], TableCounts()
+        for run_date, landed in self.land().items():
+            progress = self._progress(run_date)
+            if progress.finished("failure"):
+                outcomes.append(RunOutcome(run_date, "failed", counts, progress.outcome("failure")))
+            elif refusal := self._refusal(run_date, landed):
+                log.warning("Run %s is refused: %s.", run_date, refusal)
+                outcomes.append(RunOutcome(run_date, "refused", counts, refusal))
+            else:
+                if not self._finish(run_date, landed, stop_after):
+                    break
+                counts = TableCounts(**progress.outcome("counts"))
+                outcomes.append(RunOutcome(run_date, "accepted", counts))
+        return outcomes
+
+    def land(self) -> dict[date, LandedRun]:
+        """Validate and land, in one go, the runs that are new or whose files have changed. Returns all runs."""
+        steps = {run_date: self._landing_step(run_date, files) for run_date, files in self.deliveries.runs().items()}
+        if due := [run_date for run_date, step in steps.items() if not self._progress(run_date).finished(step)]:
+            landed = with_retries("land", lambda: land_runs(self.platform, self.deliveries.open(due), due))
+            for run_date in due:
+                self._progress(run_date).record(steps[run_date], asdict(landed[run_date]))
+        return {run_date: LandedRun(**self._progress(run_date).outcome(step)) for run_date, step in steps.items()}
+
+    def _progress(self, run_date: date) -> Progress:
+        return Progress(self._progress_folder / str(run_date))
+
+    def _landing_step(self, run_date: date, fingerprint: str) -> str:
+        """Until a run is accepted, each state of its files is landed anew. After that, changes are ignored."""
+        return "accepted" if self._progress(run_date).finished("accepted") else f"land-{fingerprint}"
+
+    def _refusal(self, run_date: date, landed: LandedRun) -> str | None:
+        accepted = [path.partition("/")[0] for path in self._progress_folder.matches("*/accepted.json")]
+        if str(run_date) not in accepted and str(run_date) < max(accepted, default=""):
+            return landed.refusal or f"the later run {max(accepted)} is already loaded"
+        return landed.refusal
+
+    def _finish(self, run_date: date, landed: LandedRun, stop_after: tuple[date, str] | None) -> bool:
+        """Take a run's remaining steps. Returns whether it got to the end."""
+        try:
+            return all((run_date, step) != stop_after for step in self._take_steps(run_date, landed))
+        except RosterlakeError as error:
+            self._progress(run_date).record("failure", str(error))
+            raise
+
+    def _take_steps(self, run_date: date, landed: LandedRun) -> Iterator[str]:
+        """Yield the name of each step of an acceptable run once that step is finished."""
+        platform, progress = self.platform, self._progress(run_date)
+        run_time = platform.settings.run_time or end_of_day(run_date)
+        transform, outcomes = Transform(platform, self.targets, run_date, run_time), {}
+
+        progress.once("accepted", lambda: asdict(landed))
+        progress.once("raw", lambda: asdict(load_raw(platform, landed)))
+        yield "raw"
+        for step in STEPS:
+            outcomes = progress.once(step, partial(transform.build, step, outcomes))
+            yield step
+        closing_steps = {
+            "tests": partial(transform.test, outcomes),
+            # Outside strict mode an empty mart is for the gate to report, like any other failing check.
+            "publish": partial(transform.publish, allow_empty=not platform.settings.strict),
+            "gate": partial(self._gate, run_date, run_time),
+            "counts": lambda: asdict(TableCounts.measure(platform)),
+        }
+        for step, action in closing_steps.items():
+            progress.once(step, action)
+            yield step
+
+    def _gate(self, run_date: date, run_time: datetime) -> str:
+        report = gate_marts(self.platform, f"daily_{run_date}", run_time)
+        if self.platform.settings.strict:
+            report.enforce()
+        return report.summary()

@@ -1,25 +1,24 @@
-"""The transform: from the raw table to staging, the marts and the history, each tested as it is built."""
+"""The transform: from the raw table to staging, the marts and the history, and the tests of each."""
 
-import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterlake.errors import TransformError
-from rosterlake.functions.expressions import literal, named
+from rosterlake.functions.times import time_literal
 from rosterlake.history.snapshots import snapshot_employees
 from rosterlake.marts import models
-from rosterlake.marts.fact import update_fact
+from rosterlake.marts.fact import fact_load
 from rosterlake.marts.staging import stage, staging_query
 from rosterlake.plans.platform import STAGING_VIEW, Platform
-from rosterlake.quality.checks import Result, run_checks
+from rosterlake.quality.checks import Check, Result, run_checks
 from rosterlake.quality.declared import model_tests, outcomes_frame
 from rosterlake.session import run_together
 
-log = logging.getLogger(__name__)
-
+# What each model is built from.
 INPUTS = {
     "raw": (),
     "targets": (),
@@ -51,46 +50,60 @@ class Transform:
         self.targets = targets
         self.run_date = run_date
         self.run_time = run_time
-        self.tests = model_tests(run_time.date())
 
     def run(self) -> dict[str, int]:
-        """Take all steps and publish. Returns each mart's row count."""
+        """Take all steps, test and publish. Returns each mart's row count."""
         outcomes = {}
         for step in STEPS:
             outcomes = self.build(step, outcomes)
-        return self.publish(outcomes)
+        self.test(outcomes)
+        return self.publish()
 
     def build(self, step: str, outcomes: Outcomes) -> Outcomes:
-        """Write and test the models of one step, and return ``outcomes`` with those of its tests added.
+        """Write the models of one step.
 
-        In strict mode a model is skipped if a test has failed on anything that it derives from.
+        In strict mode they are tested at once, with the results added to ``outcomes``, and a model is skipped if a
+        test has failed on anything that it derives from. Otherwise nothing waits for tests, so all run at the end.
         """
         if "raw" in STEPS[step]:
             self._require_raw()
-        due = [model for model in STEPS[step] if not (self.settings.strict and self._tainted(model, outcomes))]
+        due = [model for model in STEPS[step] if not self._is_tainted(model, outcomes)]
         run_together(self.platform.spark, [partial(self._write, model) for model in due])
-        tests = [test for test in self.tests if test.table in due]
-        report = run_checks(self.platform.spark, tests, {model: self._read(model) for model in due})
-        return {**outcomes, **{result.check.name: result.failing_rows for result in report.results}}
+        return {**outcomes, **self._run_tests(due)} if self.settings.strict else outcomes
 
-    def publish(self, outcomes: Outcomes, allow_empty: bool = False) -> dict[str, int]:
-        """Record the test results and, if the marts are fit, show the new versions to SQL users.
+    def test(self, outcomes: Outcomes) -> None:
+        """Run the tests, unless the steps did, and record the results.
 
         Raises:
-            TransformError: if a mart has no rows, or a test failed in strict mode. The catalog's views then still
-                show the previous run.
+            TransformError: if a test failed in strict mode.
         """
-        platform = self.platform
-        self._record(outcomes)
-        if self.settings.strict and (failed := sorted(name for name, count in outcomes.items() if count)):
+        outcomes = outcomes if self.settings.strict else self._run_tests(INPUTS)
+        results = [Result(test, outcomes[test.name]) for test in self._tests if test.name in outcomes]
+        run = F.lit(self.run_date).alias("run_date"), time_literal(self.run_time).alias("run_time")
+        rows = outcomes_frame(self.platform.spark, results).select(*run, "*")
+        self.platform.test_results.append(rows.coalesce(1), load_id=f"{self.run_date} {self.run_time}")
+        if self.settings.strict and (failed := [result.check.name for result in results if not result.passed]):
             raise TransformError(f"Tests failed: {', '.join(failed)}.")
-        marts = list(platform.marts.values())
-        counts = run_together(platform.spark, [mart.read().count for mart in marts])
-        if not allow_empty and (empty := [str(mart) for mart, count in zip(marts, counts, strict=True) if not count]):
+
+    def publish(self, allow_empty: bool = False) -> dict[str, int]:
+        """Show the new versions of the tables, and the staging view, to SQL users. Returns each mart's row count.
+
+        Raises:
+            TransformError: if a mart has no rows. The catalog's views then still show the previous run.
+        """
+        platform, marts = self.platform, list(self.platform.marts.values())
+        row_counts = run_together(platform.spark, [mart.row_count for mart in marts])
+        counts = {mart.name: count for mart, count in zip(marts, row_counts, strict=True)}
+        if not allow_empty and (empty := [name for name, count in counts.items() if not count]):
             raise TransformError(f"Marts without rows: {', '.join(empty)}.")
-        run_together(platform.spark, [table.expose for table in (platform.raw, platform.targets, *marts, platform.history)])
+        tables = [platform.raw, platform.targets, *marts, platform.history]
+        run_together(platform.spark, [table.expose for table in tables])
         platform.warehouse.create_view(self.settings.schemas.staging, STAGING_VIEW, staging_query(platform.raw))
-        return {mart.name: count for mart, count in zip(marts, counts, strict=True)}
+        return counts
+
+    @cached_property
+    def _tests(self) -> list[Check]:
+        return model_tests(self.run_time.date())
 
     @cached_property
     def _staged(self) -> DataFrame:
@@ -98,7 +111,7 @@ class Transform:
 
     @cached_property
     def _enriched(self) -> DataFrame:
-        return models.enrich(self._staged, self.platform.targets.read())
+        return models.enrich(self._staged, self._read("targets"))
 
     def _require_raw(self) -> None:
         raw = self.platform.raw
@@ -107,32 +120,31 @@ class Transform:
 
     def _write(self, model: str) -> None:
         """Write a model's table. The source and the views have none to write."""
-        platform, settings = self.platform, self.settings
+        platform, settings, run_time = self.platform, self.settings, self.run_time
         match model:
             case "targets":
                 platform.targets.replace(self.targets)
             case "dim":
-                platform.dimension.replace(models.department_dimension(self._staged, self._read("targets"), self.run_time))
+                platform.dimension.replace(models.department_dimension(self._staged, self._read("targets"), run_time))
             case "fact":
-                candidates = models.active_fact(self._enriched, self.run_time, settings.salary_floor)
-                update_fact(platform.fact, candidates, settings.full_refresh, settings.partition_fact)
+                load = fact_load(platform.fact, settings.full_refresh, settings.partition_fact)
+                load.apply(models.active_fact(self._enriched, run_time, settings.salary_floor))
             case "headcount":
-                platform.headcount.replace(models.monthly_headcount(self._read("fact"), self.run_time))
+                platform.headcount.replace(models.monthly_headcount(self._read("fact"), run_time))
             case "history":
-                snapshot_employees(platform.history, self._staged, self.run_date, self.run_time)
+                snapshot_employees(platform.history, self._staged, self.run_date, run_time)
 
     def _read(self, model: str) -> DataFrame:
-        platform = self.platform
         if model in ("staging", "enriched"):
             return self._staged if model == "staging" else self._enriched
-        return {"raw": platform.raw, "targets": platform.targets, "history": platform.history, **platform.marts}[model].read()
+        platform = self.platform
+        tables = {"raw": platform.raw, "targets": platform.targets, "history": platform.history, **platform.marts}
+        return tables[model].read()
 
-    def _tainted(self, model: str, outcomes: Outcomes) -> bool:
-        failed = {test.table for test in self.tests if outcomes.get(test.name)}
-        return any(source in failed or self._tainted(source, outcomes) for source in INPUTS[model])
+    def _run_tests(self, built: Collection[str]) -> Outcomes:
+        tests = [test for test in self._tests if test.table in built]
+        return run_checks(self.platform.spark, tests, {model: self._read(model) for model in built}).failing_rows()
 
-    def _record(self, outcomes: Outcomes) -> None:
-        results = [Result(test, outcomes[test.name]) for test in self.tests if test.name in outcomes]
-        run = named(run_date=literal(self.run_date), run_time=literal(self.run_time))
-        rows = outcomes_frame(self.platform.spark, results).select(*run, "*").coalesce(1)
-        self.platform.test_results.append(rows, load_id=f"{self.run_date} {self.run_time}")
+    def _is_tainted(self, model: str, outcomes: Outcomes) -> bool:
+        failed = {test.table for test in self._tests if outcomes.get(test.name)}
+        return any(source in failed or self._is_tainted(source, outcomes) for source in INPUTS[model])

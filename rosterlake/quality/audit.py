@@ -1,113 +1,132 @@
-"""The audit trail: from the results that single checks reported to reports per run, per week and per incident."""
+"""The audit trail: from the results that single checks reported to reports per run, per week and per incident.
 
-from pyspark.sql import DataFrame
+A null count reads as zero. A check of the suite that never reported in a run fails with ``NO_RESULT``, and results
+of checks outside the suite count for none.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import literal, named
-from rosterlake.functions.times import day_of
+from rosterlake.operators.joins import lookup_join
 from rosterlake.operators.latest import latest_per_key
 from rosterlake.operators.sequences import in_sequence, running_sum
+from rosterlake.operators.skew import HotKeys
 from rosterlake.quality.checks import NO_RESULT, SUMMARY_HEAD, SUMMARY_LINE, WARN
+from rosterlake.storage.warehouse import Table
 
 AUDIT_COLUMNS = ("run_id", "generated_at", "total_checks", "passed", "blocking_failures", "warnings")
 
 RESULT_KEYS = ("run_id", "check_id")
 RESULT_ORDER = ("finished_at", "result_id")
 
+EARLIER_RUNS_LOAD = "earlier_runs"
+
 
 def final_results(results: DataFrame) -> DataFrame:
     """Per run and check, the result that counts: a retry replaces what came before it."""
     return latest_per_key(results, RESULT_KEYS, RESULT_ORDER)
 
 
-def run_reports(results: DataFrame, suite: DataFrame) -> DataFrame:
-    """One row per run: the ``AUDIT_COLUMNS``, its ``missing_results`` and its readable ``summary``.
+def run_reports(final: DataFrame, suite: DataFrame) -> DataFrame:
+    """From :func:`final_results`, one row per run: the ``AUDIT_COLUMNS`` and its number of ``missing_results``.
 
-    A null count reads as zero, a check of the suite that never reported fails with ``NO_RESULT``, and results of
-    checks outside the suite count for nothing. Each run's outcomes are gathered in a map no larger than the suite
-    and read against it, so runs are never multiplied by checks.
+    Whatever didn't pass has failed, so failures follow from the size of the suite, without pairing runs with checks.
     """
-    checks = suite.selectExpr("sort_array(collect_list(struct(check_id, check_name, description, severity)))").scalar()
-    check_ids = suite.selectExpr("collect_list(check_id)").scalar()
-    outcome = "named_struct('check_id', check_id, 'failing_rows', coalesce(failing_rows, 0))"
-    outcomes = f"map_from_entries(collect_list({outcome}) FILTER (WHERE in_suite))"
-    runs = (
-        final_results(results)
-        .withColumn("in_suite", F.array_contains(check_ids, F.col("check_id")))
+    only_warns, passed = F.col("severity") == WARN, F.isnotnull("severity") & (F.zeroifnull("failing_rows") == 0)
+    total_checks = suite.select(F.count("*")).scalar()
+    warnings = suite.select(F.count_if(only_warns)).scalar() - F.col("passed_warn_checks")
+    return (
+        lookup_join(final, suite.select("check_id", "severity"), ["check_id"], "left")
         .groupBy("run_id")
-        .agg(*named(generated_at="max(finished_at)", outcomes=outcomes))
-        .withColumn("checks", checks)
+        .agg(
+            F.max("finished_at").alias("generated_at"),
+            F.count("severity").alias("reported"),
+            F.count_if(passed).alias("passed"),
+            F.count_if(passed & only_warns).alias("passed_warn_checks"),
+        )
+        .withColumns({"total_checks": total_checks, "warnings": warnings})
+        .withColumn("blocking_failures", F.col("total_checks") - F.col("passed") - F.col("warnings"))
+        .select(*AUDIT_COLUMNS, (F.col("total_checks") - F.col("reported")).alias("missing_results"))
     )
-    failing_rows = f"coalesce(outcomes[entry.check_id], {NO_RESULT})"
-    head = f"format_string({literal(SUMMARY_HEAD)}, size(checks) - size(failed), size(checks))"
-    line = f"format_string({literal(SUMMARY_LINE)}, upper(entry.severity), entry.check_name, {failing_rows}, entry.description)"
-    return runs.select("*", *named(failed=f"filter(checks, entry -> {failing_rows} != 0)")).select(
-        "run_id",
-        "generated_at",
-        *named(
-            total_checks="bigint(size(checks))",
-            passed="bigint(size(checks) - size(failed))",
-            blocking_failures=f"bigint(size(filter(failed, entry -> entry.severity != '{WARN}')))",
-            warnings=f"bigint(size(filter(failed, entry -> entry.severity = '{WARN}')))",
-            missing_results="bigint(size(checks) - size(outcomes))",
-            summary=f"concat_ws('\\n', {head}, transform(failed, entry -> {line}))",
-        ),
+
+
+def run_summaries(final: DataFrame, suite: DataFrame) -> DataFrame:
+    """From :func:`final_results`, each run's readable ``summary``: the same text that ``Report.summary`` gives.
+
+    A run's outcomes are gathered in a map no larger than the suite, and the suite is read against it.
+    """
+    ordered_suite = F.sort_array(F.collect_list(F.struct("check_id", "check_name", "description", "severity")))
+    runs = (
+        lookup_join(final, suite.select("check_id", "severity"), ["check_id"], "left")
+        .withColumn("outcome", F.when(F.isnotnull("severity"), F.struct("check_id", F.zeroifnull("failing_rows"))))
+        .groupBy("run_id")
+        .agg(F.map_from_entries(F.collect_list("outcome")).alias("outcomes"))
+        .withColumn("checks", suite.select(ordered_suite).scalar())
     )
 
+    def failure_line(check: Column) -> Column:
+        count = F.coalesce(F.col("outcomes")[check["check_id"]], F.lit(NO_RESULT))
+        parts = F.upper(check["severity"]), check["check_name"], count, check["description"]
+        return F.when(count != 0, F.format_string(SUMMARY_LINE, *parts))
+
+    head = F.format_string(SUMMARY_HEAD, F.size("checks") - F.size("lines"), F.size("checks"))
+    runs = runs.withColumn("lines", F.array_compact(F.transform("checks", failure_line)))
+    return runs.select("run_id", F.concat_ws("\n", head, "lines").alias("summary"))
+
+
+def append_new_runs(audit: Table, reports: DataFrame) -> int:
+    """Append the audit row of each run that this job hasn't appended before. Returns their number.
+
+    Rows taken over from an older audit table, under ``EARLIER_RUNS_LOAD``, don't count as appended.
+    """
+    rows = reports.select(*AUDIT_COLUMNS)
+    if appended := audit.version().parts_without([f"load={EARLIER_RUNS_LOAD}"]):
+        rows = rows.join(audit.read(appended), "run_id", "left_anti")
+    return audit.append(rows)
+
 
 def weekly_health(audit: DataFrame) -> DataFrame:
     """Per week with runs: how many were blocked or warned, and the pass rate of that week and of the last four."""
     last_report = ["generated_at", "blocking_failures", "warnings", "passed", "total_checks"]
-    weeks = (
+    blocked = F.col("blocking_failures") > 0
+    # The window without a partition sees one row per week.
+    four_weeks = Window.orderBy(F.unix_date("week_start")).rangeBetween(-21, 0)
+    return (
         latest_per_key(audit, ["run_id"], last_report)
-        .groupBy(*named(week_start=f"trunc({day_of('generated_at')}, 'WEEK')"))
+        .groupBy(F.trunc("generated_at", "week").alias("week_start"))
         .agg(
-            *named(
-                runs="count(*)",
-                blocked_runs="count_if(blocking_failures > 0)",
-                warned_runs="count_if(blocking_failures <= 0 AND warnings > 0)",
-                passed="sum(passed)",
-                checks="sum(total_checks)",
-            )
+            F.count("*").alias("runs"),
+            F.count_if(blocked).alias("blocked_runs"),
+            F.count_if(~blocked & (F.col("warnings") > 0)).alias("warned_runs"),
+            F.sum("passed").alias("passed"),
+            F.sum("total_checks").alias("checks"),
         )
+        .withColumn("pass_rate", F.try_divide("passed", "checks"))
+        .withColumn("pass_rate_4w", F.try_divide(F.sum("passed").over(four_weeks), F.sum("checks").over(four_weeks)))
+        .drop("passed", "checks")
     )
-    # The window without a partition sees one row per week.
-    four_weeks = "OVER (ORDER BY unix_date(week_start) RANGE 21 PRECEDING)"
-    return weeks.select(
-        "*",
-        *named(
-            pass_rate="try_divide(passed, checks)",
-            pass_rate_4w=f"try_divide(sum(passed) {four_weeks}, sum(checks) {four_weeks})",
-        ),
-    ).drop("passed", "checks")
 
 
 def failure_streaks(results: DataFrame, suite: DataFrame, min_length: int = 2) -> DataFrame:
     """The stretches in which a check failed at least ``min_length`` times in a row, and when it recovered."""
-    sequenced = in_sequence(
-        results.select("*", *named(failed="coalesce(failing_rows, 0) != 0")),
-        ["check_id"],
-        RESULT_ORDER,
-        {"passes": running_sum("if(failed, 0, 1)")},
-        collapse=final_results,
-    )
+    failed = F.zeroifnull("failing_rows") != 0
+    is_pass = (~failed).cast("int")
+    hot = HotKeys.find(results, ["check_id"])
+    counted = in_sequence(final_results(results), ["check_id"], RESULT_ORDER, {"passes": running_sum(is_pass)}, hot=hot)
+    measures = {
+        "started_at": F.min("finished_at"),
+        "failed_runs": F.count_if(failed),
+        "peak_failing_rows": F.max(F.when(failed, F.col("failing_rows"))),
+        "recovered_at": F.max(F.when(~failed, F.col("finished_at"))),
+    }
     # A streak and the pass that ends it have the same number of passes before them.
-    streaks = sequenced.groupBy("check_id", *named(passes_before="passes - if(failed, 0, 1)")).agg(
-        *named(
-            first_run_id="min_by(run_id, struct(finished_at, result_id))",
-            started_at="min(finished_at)",
-            failed_runs="count_if(failed)",
-            peak_failing_rows="max(failing_rows) FILTER (WHERE failed)",
-            recovered_at="max(finished_at) FILTER (WHERE NOT failed)",
+    streaks = (
+        counted.groupBy("check_id", (F.col("passes") - is_pass).alias("passes_before"))
+        .agg(
+            F.min_by("run_id", F.struct(*RESULT_ORDER)).alias("first_run_id"),
+            *(measure.alias(name) for name, measure in measures.items()),
         )
+        .where(F.col("failed_runs") >= min_length)
     )
-    names = suite.selectExpr("map_from_entries(collect_list(struct(check_id, check_name)))").scalar()
-    return streaks.where(f"failed_runs >= {min_length}").select(
-        "check_id",
-        "first_run_id",
-        names[streaks["check_id"]].alias("check_name"),
-        "started_at",
-        "failed_runs",
-        "peak_failing_rows",
-        "recovered_at",
-    )
+    named = lookup_join(streaks, suite.select("check_id", "check_name"), ["check_id"], "left")
+    return named.select("check_id", "first_run_id", "check_name", *measures)

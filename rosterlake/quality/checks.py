@@ -21,6 +21,7 @@ WARN = "warn"
 # The count recorded for a check that couldn't run or never reported. It fails like any other count but zero.
 NO_RESULT = -1
 
+# The first line of a run's summary, and the line for each failed check.
 SUMMARY_HEAD = "Data quality: %s/%s checks passed."
 SUMMARY_LINE = "  - [%s] %s: %s failing row(s) — %s"
 
@@ -36,11 +37,11 @@ class Check:
     severity: str = ERROR
 
 
-def sql_check(name: str, description: str, table: str, text: str, severity: str = ERROR) -> Check:
+def sql_check(name: str, description: str, table: str, sql: str, severity: str = ERROR) -> Check:
     """A check on ``table`` written as a query that counts failures. Null or no row counts as none."""
     if severity not in (ERROR, WARN):
         raise ValueError(f"A severity is {ERROR!r} or {WARN!r}, not {severity!r}.")
-    return Check(name, table, rules.sql(text), description, severity)
+    return Check(name, table, rules.sql(sql), description, severity)
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,9 @@ class Result:
         """Whether the check ran and found nothing."""
         return self.failing_rows == 0
 
+    def __str__(self) -> str:
+        return SUMMARY_LINE % (self.check.severity.upper(), self.check.name, self.failing_rows, self.check.description)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -82,13 +86,22 @@ class Report:
         """The failures that must stop a run."""
         return [result for result in self.failures if result.check.severity != WARN]
 
+    def totals(self) -> dict[str, int]:
+        """The numbers of checks, named and ordered as in the audit table."""
+        return {
+            "total_checks": len(self.results),
+            "passed": self.passed_count,
+            "blocking_failures": len(self.blocking_failures),
+            "warnings": len(self.warnings),
+        }
+
+    def failing_rows(self) -> dict[str, int]:
+        """The count of each check, by its name."""
+        return {result.check.name: result.failing_rows for result in self.results}
+
     def summary(self) -> str:
         """A text for logs and alerts, with a line for each failure."""
-        lines = [
-            SUMMARY_LINE % (result.check.severity.upper(), result.check.name, result.failing_rows, result.check.description)
-            for result in self.failures
-        ]
-        return "\n".join([SUMMARY_HEAD % (self.passed_count, len(self.results)), *lines])
+        return "\n".join([SUMMARY_HEAD % (self.passed_count, len(self.results)), *map(str, self.failures)])
 
     def enforce(self) -> None:
         """Raise if any failure blocks."""
@@ -101,29 +114,29 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) ->
 
     All row and aggregate rules of a table share one scan, and scans and queries run side by side.
     """
-    scans, queries = defaultdict(dict), []
-    for place, check in enumerate(checks):
+    queries, scans = [], defaultdict(list)
+    for check in checks:
         if check.rule.query:
-            queries.append({place: check})
+            queries.append([check])
         else:
-            scans[check.table][place] = check
-    counts = {}
-    for counted in run_together(spark, [partial(_count_safely, group, tables) for group in (*scans.values(), *queries)]):
-        counts |= counted
-    report = Report(tuple(Result(check, counts[place]) for place, check in enumerate(checks)))
-    log.log(logging.ERROR if report.blocking_failures else logging.INFO, "%s", report.summary())
+            scans[check.table].append(check)
+    counted = run_together(spark, [partial(_count_safely, group, tables) for group in (*queries, *scans.values())])
+    counts = {check: count for group in counted for check, count in group.items()}
+    report = Report(tuple(Result(check, counts[check]) for check in checks))
+    level = logging.ERROR if report.blocking_failures else logging.WARNING if report.warnings else logging.INFO
+    log.log(level, "%s", report.summary())
     return report
 
 
-def _count_safely(group: dict[int, Check], tables: Tables) -> dict[int, int]:
+def _count_safely(checks: list[Check], tables: Tables) -> dict[Check, int]:
+    """Count a group of checks. If that fails, count them one by one to find those at fault."""
     try:
-        return dict(zip(group, _count(list(group.values()), tables), strict=True))
+        return dict(zip(checks, _count(checks, tables), strict=True))
     except Exception as error:
-        if len(group) > 1:
-            return {place: _count_safely({place: check}, tables)[place] for place, check in group.items()}
-        [(place, check)] = group.items()
-        log.warning("Check %s can't run: %s", check.name, str(error).partition("\n")[0])
-        return {place: NO_RESULT}
+        if len(checks) > 1:
+            return {check: _count_safely([check], tables)[check] for check in checks}
+        log.warning("Check %s can't run: %s", checks[0].name, str(error).partition("\n")[0])
+        return {checks[0]: NO_RESULT}
 
 
 def _count(checks: list[Check], tables: Tables) -> list[int]:
@@ -136,6 +149,5 @@ def _count(checks: list[Check], tables: Tables) -> list[int]:
     if first.rule.query:
         values = (first.rule.query(table, tables).first() or [None])[:1]
     else:
-        aggregates = (check.rule.aggregate or f"count_if({check.rule.fails_where})" for check in checks)
-        [values] = table.selectExpr(*aggregates).collect()
+        [values] = table.select(*(check.rule.count() for check in checks)).collect()
     return [int(value or 0) for value in values]

@@ -1,13 +1,13 @@
-"""Checks that are kept as rows of a table rather than as code."""
+"""Checks that are kept as rows of a table, or in a file, rather than as code."""
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StringType
 
-from rosterlake.functions.expressions import safe_name
+from rosterlake.functions.columns import safe_name
 from rosterlake.quality import rules
-from rosterlake.quality.checks import Check, run_checks
+from rosterlake.quality.checks import ERROR, Check, run_checks, sql_check
 from rosterlake.quality.rules import Rule, Tables
 from rosterlake.session import local_frame
 
@@ -47,6 +47,16 @@ def run_configured(suite: DataFrame, tables: Tables, own_kinds: RuleKinds | None
     )
 
 
+def read_sql_checks(spark: SparkSession, path: str) -> list[Check]:
+    """Read a JSON list of checks, each with ``name``, ``table``, ``sql`` and optional ``description``, ``severity``."""
+    schema = "name string, description string, table string, sql string, severity string"
+    entries = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    entries = entries.fillna({"description": "", "severity": ERROR}).collect()
+    if any(None in entry for entry in entries):
+        raise ValueError(f"Each check in {path} needs a name, a table and sql.")
+    return [sql_check(**entry.asDict()) for entry in entries]
+
+
 def _check(entry: Row, kinds: RuleKinds) -> Check:
     try:
         safe_name(entry.target_table)

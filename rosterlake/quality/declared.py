@@ -13,6 +13,8 @@ from rosterlake.session import local_frame
 
 Declarations = Mapping[str, Mapping[str, Sequence[Callable[[str], Rule]]]]
 
+OUTCOME_SCHEMA = "model string, test_name string, column_name string, failing_rows bigint, passed boolean"
+
 
 def declare(declarations: Declarations) -> list[Check]:
     """Turn ``{table: {column: [rule, ...]}}`` into checks."""
@@ -30,13 +32,11 @@ def declare(declarations: Declarations) -> list[Check]:
 
 def outcomes_frame(spark: SparkSession, results: Iterable[Result]) -> DataFrame:
     """The results of declared tests, one row each."""
-    outcomes = [
-        (result.check.table, result.check.rule.kind, ",".join(result.check.rule.columns), result.failing_rows, result.passed)
-        for result in results
-    ]
-    return local_frame(
-        spark, outcomes, "model string, test_name string, column_name string, failing_rows bigint, passed boolean"
-    )
+    outcomes = []
+    for result in results:
+        rule = result.check.rule
+        outcomes.append((result.check.table, rule.kind, ",".join(rule.columns), result.failing_rows, result.passed))
+    return local_frame(spark, outcomes, OUTCOME_SCHEMA)
 
 
 def model_tests(today: date) -> list[Check]:

@@ -2,37 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from rosterlake.functions.expressions import named
-from rosterlake.functions.times import day_of
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 # HyperLogLog with 2^14 registers has a standard error of about 0.8%.
 SKETCH_PRECISION = 14
 
 
-def _sketch(value: str) -> str:
-    # The sketch would skip empty text, so it is given a hash of each value.
-    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_PRECISION})"
-
-
 def key_cardinality(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per run and column, and under a null run for all runs: the filled rows and about how many values they hold."""
-    runs = (
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("filled"))
+    return (
         landed.unpivot("run_date", list(columns), "column_name", "value")
         .groupBy("run_date", "column_name")
-        .agg(*named(filled="count(value)", sketch=_sketch("value")))
-    )
-    return runs.groupingSets([["run_date", "column_name"], ["column_name"]], "run_date", "column_name").agg(
-        *named(filled_rows="sum(filled)", approx_distinct="least(hll_sketch_estimate(hll_union_agg(sketch)), sum(filled))")
+        .agg(F.count("value").alias("filled"), _sketch("value"))
+        .groupingSets([["run_date", "column_name"], ["column_name"]], "run_date", "column_name")
+        .agg(F.sum("filled").alias("filled_rows"), estimate.alias("approx_distinct"))
     )
 
 
 def rolling_employees(changes: DataFrame, days: int = 30) -> DataFrame:
     """Per region and day with changes, about how many different employees changed in the ``days`` ending then."""
-    daily = changes.groupBy("source_region", *named(received_day=day_of("received_at"))).agg(
-        *named(deliveries="count(*)", sketch=_sketch("employee_id"))
+    trailing = Window.partitionBy("source_region").orderBy(F.unix_date("received_day")).rangeBetween(1 - days, 0)
+    return (
+        changes.groupBy("source_region", F.to_date("received_at").alias("received_day"))
+        .agg(F.count("*").alias("deliveries"), _sketch("employee_id"))
+        .withColumn("approx_employees", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)))
+        .drop("sketch")
     )
-    trailing = f"OVER (PARTITION BY source_region ORDER BY unix_date(received_day) RANGE {days - 1} PRECEDING)"
-    estimate = f"hll_sketch_estimate(hll_union_agg(sketch) {trailing})"
-    return daily.select("*", *named(approx_employees=estimate)).drop("sketch")
+
+
+def _sketch(column: str) -> Column:
+    # The sketch would skip empty text, so it is given a hash of each value.
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_PRECISION).alias("sketch")

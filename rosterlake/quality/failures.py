@@ -4,11 +4,12 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
 from rosterlake.functions.text import names_where, normalized
 from rosterlake.quality.rules import Rule, non_negative, not_after, not_null
-from rosterlake.session import materialize, run_together
+from rosterlake.session import run_together
+from rosterlake.storage.scratch import materialize
 from rosterlake.storage.warehouse import Table
 
 
@@ -27,7 +28,7 @@ def with_failed_tests(rows: DataFrame, tests: Mapping[str, Rule]) -> DataFrame:
     """Add ``failed_tests``: the names of the row rules that the row fails, joined with commas."""
     if unfit := [name for name, rule in tests.items() if rule.fails_where is None]:
         raise ValueError(f"The tests {unfit} don't apply to single rows.")
-    return rows.select("*", *named(failed_tests=names_where({name: rule.fails_where for name, rule in tests.items()})))
+    return rows.withColumn("failed_tests", names_where({name: rule.fails_where for name, rule in tests.items()}))
 
 
 def publish_passing(rows: DataFrame, tests: Mapping[str, Rule], published: Table, quarantine: Table) -> list[int]:
@@ -42,13 +43,18 @@ def duplicate_keys(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Null is a value too. The gate counts it, while the declared tests don't.
     """
-    distinct_rows = fact.groupBy(*fact.columns).agg(*named(copies="count(*)"))
     return (
-        distinct_rows.unpivot(["copies", "loaded_at"], list(columns), "column_name", "key_value")
+        fact.groupBy(*fact.columns)
+        .agg(F.count("*").alias("copies"))
+        .unpivot(["copies", "loaded_at"], list(columns), "column_name", "key_value")
         .groupBy("column_name", "key_value")
-        .agg(*named(row_count="sum(copies)", distinct_rows="count(*)", last_loaded_at="max(loaded_at)"))
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
         .where("row_count > 1")
-        .select("*", *named(fails_declared_test="key_value IS NOT NULL"))
+        .withColumn("fails_declared_test", F.isnotnull("key_value"))
     )
 
 
@@ -57,9 +63,8 @@ def orphan_departments(fact: DataFrame, staged: DataFrame) -> DataFrame:
     known = materialize(staged.select("department").distinct())
     return (
         fact.groupBy("department")
-        .agg(*named(orphan_rows="count(*)", employees="count(DISTINCT employee_id)"))
+        .agg(F.count("*").alias("orphan_rows"), F.count_distinct("employee_id").alias("employees"))
         .join(known, "department", "left_anti")
-        .select("*", *named(fails_declared_test="department IS NOT NULL", cleaned=normalized("department")))
-        .join(known.select(*named(cleaned="department", spelling_of="department")), "cleaned", "left")
-        .drop("cleaned")
+        .withColumn("fails_declared_test", F.isnotnull("department"))
+        .join(known.toDF("spelling_of"), normalized("department") == F.col("spelling_of"), "left")
     )

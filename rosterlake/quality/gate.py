@@ -1,5 +1,6 @@
 """The quality gate: an independent look at the published marts, which leaves an audit row every time."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from rosterlake.functions.times import utc_now
@@ -65,16 +66,20 @@ def run_gate(
     run_id: str,
     as_of: datetime | None = None,
     max_age: timedelta = MAX_MART_AGE,
+    own_checks: Sequence[Check] = (),
     enforce: bool = True,
 ) -> Report:
     """Check the marts at one time, by default the start of this call, and append the run's audit row.
 
-    Blocking failures raise if ``enforce``, but only once the row is stored. A ``run_id`` is audited once.
+    ``own_checks`` run along with the built-in ones. A ``run_id`` is audited once.
+
+    Raises:
+        QualityGateError: if ``enforce`` and a check of severity ``error`` failed, but only once the row is stored.
     """
     as_of = as_of or utc_now()
-    report = run_checks(audit.spark, mart_checks(as_of, max_age), marts)
-    counts = (len(report.results), report.passed_count, len(report.blocking_failures), len(report.warnings))
-    audit.append(local_frame(audit.spark, [(run_id, as_of, *counts)], SCHEMAS["check_runs"]), load_id=run_id)
+    report = run_checks(audit.spark, [*mart_checks(as_of, max_age), *own_checks], marts)
+    audit_row = (run_id, as_of, *report.totals().values())
+    audit.append(local_frame(audit.spark, [audit_row], SCHEMAS["check_runs"]), load_id=run_id)
     if enforce:
         report.enforce()
     return report

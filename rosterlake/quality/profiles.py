@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
-from rosterlake.functions.text import department_name
+from rosterlake.functions.cleaning import cleaned
 
 
 def profile_text(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -13,20 +13,21 @@ def profile_text(rows: DataFrame, groups: Sequence[str], columns: Sequence[str])
 
     One scan counts each value, and everything else follows from those counts.
     """
-    frequencies = (
+    value, frequency = F.col("value"), F.col("frequency")
+    is_padded = value.startswith(" ") | value.endswith(" ")
+    return (
         rows.unpivot(list(groups), list(columns), "column_name", "value")
         .groupBy(*groups, "column_name", "value")
-        .agg(*named(frequency="count(*)"))
-    )
-    return frequencies.groupBy(*groups, "column_name").agg(
-        *named(
-            row_count="sum(frequency)",
-            null_rows="sum(if(value IS NULL, frequency, 0))",
-            padded_rows="sum(if(startswith(value, ' ') OR endswith(value, ' '), frequency, 0))",
-            distinct_values="count(value)",
-            max_length="max(length(value))",
-            top_value="min_by(value, struct(value IS NULL, -frequency, value))",
-            top_rows="max(if(value IS NULL, 0, frequency))",
+        .agg(F.count("*").alias("frequency"))
+        .groupBy(*groups, "column_name")
+        .agg(
+            F.sum(frequency).alias("row_count"),
+            F.sum(F.when(value.isNull(), frequency).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(is_padded, frequency).otherwise(0)).alias("padded_rows"),
+            F.count(value).alias("distinct_values"),
+            F.max(F.length(value)).alias("max_length"),
+            F.min_by(value, F.struct(value.isNull(), -frequency, value)).alias("top_value"),
+            F.max(F.when(value.isNull(), 0).otherwise(frequency)).alias("top_rows"),
         )
     )
 
@@ -36,40 +37,37 @@ def mix_drift(landed: DataFrame) -> DataFrame:
 
     ``drift`` is the share of staff that would have to change department to turn one mix into the other.
     """
-    sizes = landed.groupBy("source_region", "run_date", *named(department=department_name("department"))).agg(
-        *named(size="count(DISTINCT employee_id)")
+    # This window sees one row per run and department of a region.
+    runs = Window.partitionBy("source_region").orderBy("run_date")
+    shares = (
+        landed.groupBy("source_region", "run_date", cleaned("department").alias("department"))
+        .agg(F.count_distinct("employee_id").alias("size"))
+        .withColumn("run_no", F.dense_rank().over(runs))
+        .withColumn("share", F.col("size") / F.sum("size").over(runs.rangeBetween(0, 0)))
     )
-    # These windows see one row per run and department of a region.
-    by_run = "PARTITION BY source_region ORDER BY run_date"
-    shares = sizes.select(
-        "*",
-        *named(
-            run_no=f"dense_rank() OVER ({by_run})",
-            share=f"size / sum(size) OVER ({by_run} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)",
-        ),
-    )
-    # Each run is the new side of its own comparison and the old side of the next.
-    sides = shares.select("*", *named(sign="explode(array(1, -1))"))
-    departments = sides.groupBy("source_region", *named(pair_no="if(sign = 1, run_no, run_no + 1)"), "department").agg(
-        *named(
-            new_run="max(run_date) FILTER (WHERE sign = 1)",
-            old_run="max(run_date) FILTER (WHERE sign = -1)",
-            share_change="sum(sign * share)",
-            size_change="sum(sign * size)",
+    # Each run is the new side of its own comparison, and with the opposite sign the old side of the next.
+    sign = F.col("sign")
+    comparison_no = F.col("run_no") + (sign < 0).cast("int")
+    departments = (
+        shares.withColumn("sign", F.explode(F.lit([1, -1])))
+        .groupBy("source_region", comparison_no.alias("comparison_no"), "department")
+        .agg(
+            F.max(F.when(sign > 0, F.col("run_date"))).alias("new_run"),
+            F.max(F.when(sign < 0, F.col("run_date"))).alias("old_run"),
+            F.sum(sign * F.col("share")).alias("share_change"),
+            F.sum(sign * F.col("size")).alias("size_change"),
         )
     )
     return (
-        departments.groupBy("source_region", "pair_no")
+        departments.groupBy("source_region", "comparison_no")
         .agg(
-            *named(
-                run_date="max(new_run)",
-                previous_run="max(old_run)",
-                drift="least(sum(abs(share_change)) / 2, 1)",
-                new_departments="count_if(old_run IS NULL)",
-                lost_departments="count_if(new_run IS NULL)",
-                size_change="sum(size_change)",
-            )
+            F.max("new_run").alias("run_date"),
+            F.max("old_run").alias("previous_run"),
+            F.least(F.sum(F.abs("share_change")) / 2, F.lit(1.0)).alias("drift"),
+            F.count_if(F.isnull("old_run")).alias("new_departments"),
+            F.count_if(F.isnull("new_run")).alias("lost_departments"),
+            F.sum("size_change").alias("size_change"),
         )
         .dropna(subset=["run_date", "previous_run"])
-        .drop("pair_no")
+        .drop("comparison_no")
     )

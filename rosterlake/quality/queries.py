@@ -1,76 +1,37 @@
 """Quality checks, audit reports and monitors, each run on the source tables of a data folder."""
 
-import hashlib
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
 from rosterlake.functions.times import years_of_service
-from rosterlake.history.feed import current_records
+from rosterlake.history.feed import current_records, dated
 from rosterlake.marts import models, staging
 from rosterlake.marts.queries import stage_employees
 from rosterlake.operators.frequent import frequent_values
-from rosterlake.quality import audit, estimates, failures, profiles, rules, timeliness
-from rosterlake.quality.checks import WARN, Check, Report, run_checks, sql_check
+from rosterlake.quality import audit, estimates, failures, profiles, timeliness
+from rosterlake.quality.checks import Check, Report, run_checks
 from rosterlake.quality.configured import run_configured
 from rosterlake.quality.declared import model_tests, outcomes_frame
 from rosterlake.quality.gate import run_gate
 from rosterlake.quality.suggestions import LIMIT_KINDS, suggest_checks
+from rosterlake.quality.suites import FACT_SQL_CHECKS, order_tests
 from rosterlake.quality.timeliness import DEFAULT_LIMITS, FreshnessLimits
-from rosterlake.session import local_frame, materialize
+from rosterlake.session import local_frame, run_together
 from rosterlake.sources.tables import FEED_START, RECORD_FIELDS, REPORTING_TIME, read_table
+from rosterlake.storage.scratch import materialize, write_scratch
 from rosterlake.storage.warehouse import Warehouse, scratch_table
 
 CHECKABLE_TABLES = ("stored_fact", "employee_changes", "department_targets")
 
-FACT_SQL_CHECKS = (
-    sql_check(
-        "email_shape",
-        "An email holds exactly one @.",
-        "stored_fact",
-        "SELECT count(*) FROM stored_fact WHERE regexp_count(email, '@') != 1",
-    ),
-    sql_check(
-        "loaded_before_update",
-        "A row is written after the change that it holds.",
-        "stored_fact",
-        "SELECT count(*) FROM stored_fact WHERE loaded_at < updated_at",
-        WARN,
-    ),
-    sql_check(
-        "worst_duplicate",
-        "No employee has several rows; the count is that of the worst case.",
-        "stored_fact",
-        "SELECT max(copies) FROM (SELECT count(employee_id) AS copies FROM stored_fact GROUP BY employee_id)"
-        " WHERE copies > 1",
-    ),
-    sql_check("zero_salary", "Staff are paid.", "stored_fact", "SELECT count(*) FROM stored_fact WHERE salary = 0", WARN),
-    sql_check(
-        "grade_present",
-        "Each row has a pay grade.",
-        "stored_fact",
-        "SELECT count(*) FROM stored_fact WHERE pay_grade IS NULL",
-    ),
-)
-
-ORDER_TESTS = (
-    Check("line_key_unique", "lineitem", rules.unique("l_orderkey", "l_linenumber")),
-    Check("line_order_exists", "lineitem", rules.relationships("l_orderkey", "orders", "o_orderkey")),
-    Check("line_quantity_non_negative", "lineitem", rules.non_negative("l_quantity")),
-    Check("order_customer_not_null", "orders", rules.not_null("o_custkey")),
-    Check("order_customer_exists", "orders", rules.relationships("o_custkey", "customer", "c_custkey")),
-    Check("order_status_accepted", "orders", rules.accepted_values("o_orderstatus", ["F", "O"])),
-    Check("order_not_future", "orders", rules.not_after("o_orderdate", date(2001, 1, 1))),
-    Check("balance_non_negative", "customer", rules.non_negative("c_acctbal")),
-)
-
 
 def declared_tests(spark: SparkSession, data_dir: str, run_time: datetime = REPORTING_TIME) -> DataFrame:
     """Run the build-time tests on the models of the latest landed run, without publishing anything."""
     raw = staging.raw_of_latest_run(read_table(spark, data_dir, "landed_employees"))
-    raw = materialize(raw.select(*RECORD_FIELDS))
+    raw = write_scratch(raw.select(*RECORD_FIELDS)).rows
     targets = read_table(spark, data_dir, "department_targets")
     staged = staging.stage(raw)
     enriched = models.enrich(staged, targets)
@@ -83,20 +44,22 @@ def declared_tests(spark: SparkSession, data_dir: str, run_time: datetime = REPO
         "dim": models.department_dimension(staged, targets, run_time),
         "fact": fact,
         "headcount": models.monthly_headcount(fact, run_time),
-        "history": staged.where("updated_at IS NOT NULL"),
+        "history": dated(staged),
     }
     return outcomes_frame(spark, run_checks(spark, model_tests(run_time.date()), built).results)
 
 
-def quality_gate(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
-    """Run the gate on the stored fact and append its audit row. Failures are returned as rows, not raised."""
-    tenure = named(years_of_service=years_of_service("hire_date", "loaded_at"))
-    fact = read_table(spark, data_dir, "stored_fact").select("*", *tenure)
+def quality_gate(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME, enforce: bool = False
+) -> DataFrame:
+    """Run the gate on the stored fact and append its audit row. Blocking failures raise only if ``enforce``."""
+    fact = read_table(spark, data_dir, "stored_fact")
+    fact = fact.withColumn("years_of_service", years_of_service("hire_date", "loaded_at"))
     targets = read_table(spark, data_dir, "department_targets")
     dimension = materialize(models.department_dimension(stage_employees(spark, data_dir), targets, as_of))
     marts = {"fact": fact, "dim": dimension, "headcount": models.monthly_headcount(fact, as_of)}
     audit_table = scratch_table(spark, "quality", "check_runs")
-    return _numbered(spark, run_gate(marts, audit_table, f"gate_{as_of.isoformat()}", as_of, enforce=False))
+    return _numbered(spark, run_gate(marts, audit_table, f"gate_{as_of.isoformat()}", as_of, enforce=enforce))
 
 
 def configured_checks_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +73,11 @@ def custom_sql_checks(spark: SparkSession, data_dir: str, checks: Sequence[Check
     return _numbered(spark, run_checks(spark, checks, {"stored_fact": read_table(spark, data_dir, "stored_fact")}))
 
 
-def generic_tests_on_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def generic_tests_on_orders(spark: SparkSession, data_dir: str, today: date = date(2001, 1, 1)) -> DataFrame:
     """Use the same tests on large tables outside HR, with a composite key and keys between big tables."""
-    tables = {name: read_table(spark, data_dir, name) for name in {test.table for test in ORDER_TESTS}}
-    results = run_checks(spark, ORDER_TESTS, tables).results
+    tests = order_tests(today)
+    tables = {name: read_table(spark, data_dir, name) for name in {test.table for test in tests}}
+    results = run_checks(spark, tests, tables).results
     outcomes = [(result.check.name, result.failing_rows, result.passed) for result in results]
     return local_frame(spark, outcomes, "test_name string, failing_rows bigint, passed boolean")
 
@@ -121,9 +85,9 @@ def generic_tests_on_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_failing_rows(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Publish the current records that pass the row-level tests, and return the others from their quarantine."""
     warehouse = Warehouse.scratch(spark, "row_tests")
-    quarantine = warehouse.table("quarantine", "employees")
+    published, quarantine = warehouse.table("marts", "employees"), warehouse.table("quarantine", "employees")
     current = current_records(read_table(spark, data_dir, "employee_changes"))
-    failures.publish_passing(current, failures.record_tests(as_of.date()), warehouse.table("marts", "employees"), quarantine)
+    failures.publish_passing(current, failures.record_tests(as_of.date()), published, quarantine)
     return quarantine.read().select("employee_id", "change_id", "hire_date", "salary", "failed_tests")
 
 
@@ -139,25 +103,23 @@ def orphan_department_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn single check results into one report per run, counting a check that never reported as failed."""
-    reports = _run_reports(spark, data_dir)
-    return reports.select(*audit.AUDIT_COLUMNS, "missing_results", *named(gate_open="blocking_failures = 0"))
+    reports = audit.run_reports(*_final_results_and_suite(spark, data_dir))
+    return reports.withColumn("gate_open", F.col("blocking_failures") == 0)
 
 
 def quality_summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's readable summary for logs and alerts."""
-    return _run_reports(spark, data_dir).select("run_id", "summary")
+    return audit.run_summaries(*_final_results_and_suite(spark, data_dir))
 
 
 def audit_append_runs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append a row for each reported run to a copy of the audit table, and return all that the copy holds.
 
-    The load is named after its input files, so starting again on the same ``warehouse`` appends nothing twice.
+    Started again on the same ``warehouse``, it appends only the runs that are new.
     """
     table = (warehouse or Warehouse.scratch(spark, "audit")).table("quality", "check_runs")
-    table.append(read_table(spark, data_dir, "check_runs"), load_id="earlier_runs")
-    input_files = "\n".join(sorted(read_table(spark, data_dir, "check_results").inputFiles()))
-    load_id = hashlib.sha256(input_files.encode()).hexdigest()
-    table.append(_run_reports(spark, data_dir).select(*audit.AUDIT_COLUMNS), load_id)
+    table.append(read_table(spark, data_dir, "check_runs"), audit.EARLIER_RUNS_LOAD)
+    audit.append_new_runs(table, audit.run_reports(*_final_results_and_suite(spark, data_dir)))
     return table.read()
 
 
@@ -231,21 +193,22 @@ def suggest_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     ``in_suite`` tells whether the configured suite already has that rule on a column of that name.
     """
     landed = read_table(spark, data_dir, "landed_employees")
-    staged = materialize(staging.stage_every_run(landed).drop("employee_sk"))
-    is_latest = staged["run_date"] == landed.selectExpr("max(run_date)").first()[0]
-    proposals = suggest_checks(staged.where(~is_latest), "stg_employees")
-    trial = run_configured(proposals, {"stg_employees": staged.where(is_latest)}, LIMIT_KINDS).select(
-        "check_id", *named(failing_on_latest_run="failing_rows", holds_on_latest_run="passed")
+    staged = staging.stage_every_run(landed).drop("employee_sk")
+    is_latest = F.col("run_date") == landed.select(F.max("run_date")).first()[0]
+    past, latest = run_together(spark, [partial(materialize, staged.where(part)) for part in (~is_latest, is_latest)])
+    proposals = suggest_checks(past, "stg_employees")
+    trial = run_configured(proposals, {"stg_employees": latest}, LIMIT_KINDS).select(
+        "check_id", F.col("failing_rows").alias("failing_on_latest_run"), F.col("passed").alias("holds_on_latest_run")
     )
-    configured = read_table(spark, data_dir, "quality_checks").select("target_column", "rule_kind").distinct()
+    rule = ["target_column", "rule_kind"]
+    configured = read_table(spark, data_dir, "quality_checks").select(*rule, F.lit(True).alias("in_suite")).distinct()
     tried = proposals.join(trial, "check_id")
-    return tried.join(configured.select("*", *named(known="true")), ["target_column", "rule_kind"], "left").select(
-        *tried.columns, *named(in_suite="known IS NOT NULL")
-    )
+    return tried.join(configured, rule, "left").fillna({"in_suite": False}).select(*tried.columns, "in_suite")
 
 
-def _run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.run_reports(read_table(spark, data_dir, "check_results"), read_table(spark, data_dir, "quality_checks"))
+def _final_results_and_suite(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    results = read_table(spark, data_dir, "check_results")
+    return audit.final_results(results), read_table(spark, data_dir, "quality_checks")
 
 
 def _numbered(spark: SparkSession, report: Report) -> DataFrame:

@@ -7,34 +7,44 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from rosterlake.functions.expressions import literal, named, quoted, safe_name
-from rosterlake.functions.times import day_of
+from rosterlake.functions.columns import quoted, safe_name
+from rosterlake.functions.times import time_literal
 
 Tables = Mapping[str, DataFrame]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Rule:
     """How to count a table's failures, in exactly one of three ways.
 
-    ``fails_where`` is a condition on rows and ``aggregate`` an expression over the whole table; all such rules of
-    a table share one scan. ``query`` gets the table and all others by name, and returns a DataFrame whose first
-    value is the count. ``columns`` are those that the table must have, spelled exactly, with their types.
+    Attributes:
+        kind: the rule's name in reports.
+        columns: the columns that the table must have, spelled exactly, with their types. Unsafe names are refused.
+        fails_where: a condition on rows. All such rules of a table share one scan.
+        aggregate: an expression over the whole table, which shares that scan too.
+        query: gets the table and all tables by name, and returns a DataFrame whose first value is the count.
     """
 
     kind: str
     columns: Mapping[str, type[DataType]] = field(default_factory=dict)
-    fails_where: str | None = None
-    aggregate: str | None = None
+    fails_where: Column | None = None
+    aggregate: Column | None = None
     query: Callable[[DataFrame, Tables], DataFrame] | None = None
 
     def __post_init__(self):
+        for name in self.columns:
+            safe_name(name)
         if sum(way is not None for way in (self.fails_where, self.aggregate, self.query)) != 1:
             raise ValueError("A rule has exactly one of fails_where, aggregate and query.")
 
+    def count(self) -> Column:
+        """The aggregate that counts the failures of a rule without a ``query``."""
+        return self.aggregate if self.fails_where is None else F.count_if(self.fails_where)
+
 
 def require_columns(table: DataFrame, columns: Mapping[str, type[DataType]]) -> None:
     """Refuse a table that lacks one of the columns, or holds it in an unfit type."""
@@ -46,43 +56,42 @@ def require_columns(table: DataFrame, columns: Mapping[str, type[DataType]]) ->
 
 def not_null(column: str) -> Rule:
     """Rows without a value."""
-    return Rule("not_null", {column: DataType}, fails_where=f"{_name(column)} IS NULL")
+    return Rule("not_null", {column: DataType}, fails_where=F.isnull(column))
 
 
 def non_negative(column: str) -> Rule:
     """Rows below zero. Nulls pass."""
-    return Rule("non_negative", {column: NumericType}, fails_where=f"{_name(column)} < 0")
+    return Rule("non_negative", {column: NumericType}, fails_where=F.col(column) < 0)
 
 
 def accepted_values(column: str, values: Iterable[str | None]) -> Rule:
     """Rows whose text is none of ``values``. Nulls pass."""
-    allowed = ", ".join(literal(value) for value in values if value is not None)
-    condition = f"{_name(column)} NOT IN ({allowed})" if allowed else f"{_name(column)} IS NOT NULL"
-    return Rule("accepted_values", {column: StringType}, fails_where=condition)
+    accepted = F.col(column).isin([value for value in values if value is not None])
+    return Rule("accepted_values", {column: StringType}, fails_where=F.isnotnull(column) & ~accepted)
 
 
 def not_after(column: str, last_day: date, kind: str = "not_after") -> Rule:
     """Rows whose date or time falls on a day after ``last_day``. Nulls pass."""
-    return Rule(kind, {column: DataType}, fails_where=f"{day_of(_name(column))} > {literal(last_day)}")
+    return Rule(kind, {column: DataType}, fails_where=F.to_date(column) > last_day)
 
 
 def not_empty() -> Rule:
     """One failure if the table has no rows."""
-    return Rule("not_empty", aggregate="if(count(*) = 0, 1, 0)")
+    return Rule("not_empty", aggregate=F.when(F.count("*") > 0, 0).otherwise(1))
 
 
 def fresh(column: str, as_of: datetime, max_age: timedelta) -> Rule:
     """One failure if the latest time in the column is more than ``max_age`` ago, or there is none."""
-    return Rule("fresh", {column: DataType}, aggregate=f"if(max({_name(column)}) >= {literal(as_of - max_age)}, 0, 1)")
+    is_fresh = F.max(column) >= time_literal(as_of - max_age)
+    return Rule("fresh", {column: DataType}, aggregate=F.when(is_fresh, 0).otherwise(1))
 
 
 def unique(*columns: str, nulls_fail: bool = False) -> Rule:
     """Keys, not rows, that occur more than once. Keys with a null take part only if ``nulls_fail``."""
-    names = [_name(column) for column in columns]
 
     def repeated_keys(table: DataFrame, _: Tables) -> DataFrame:
-        keys = table.select(*names) if nulls_fail else table.select(*names).dropna()
-        return keys.groupBy(*names).agg(*named(_rows="count(*)")).selectExpr("count_if(_rows > 1)")
+        keys = table if nulls_fail else table.dropna(subset=columns)
+        return keys.groupBy(*columns).agg((F.count("*") > 1).alias("_repeated")).select(F.count_if("_repeated"))
 
     return Rule("unique", dict.fromkeys(columns, DataType), query=repeated_keys)
 
@@ -91,16 +100,21 @@ def relationships(
     column: str, parent: str, parent_column: str, nulls_fail: bool = False, key_type: type[DataType] = DataType
 ) -> Rule:
     """Rows whose value is absent from a column of the ``parent`` table. Nulls pass unless ``nulls_fail``."""
-    child_key, parent_key = _name(column), _name(parent_column)
     safe_name(parent)
+    safe_name(parent_column)
 
     def orphans(table: DataFrame, tables: Tables) -> DataFrame:
         require_columns(tables[parent], {parent_column: key_type})
-        # Both sides are reduced to their keys first, so a dominant value doesn't skew the join.
-        children = table.groupBy(*named(_key=child_key)).agg(*named(_rows="count(*)"))
-        parents = tables[parent].select(*named(_key=parent_key)).distinct()
-        checked = children if nulls_fail else children.where("_key IS NOT NULL")
-        return checked.join(parents, "_key", "left_anti").selectExpr("sum(_rows)")
+        children = (table if nulls_fail else table.dropna(subset=column)).select(column, F.lit(False))
+        parents = tables[parent].dropna(subset=parent_column).select(parent_column, F.lit(True))
+        # One aggregation over both sides takes the place of a join, which a dominant value would skew.
+        return (
+            children.union(parents)
+            .toDF("key", "is_parent")
+            .groupBy("key")
+            .agg(F.when(~F.bool_or("is_parent"), F.count("*")).alias("orphans"))
+            .select(F.sum("orphans"))
+        )
 
     return Rule("relationships", {column: key_type}, query=orphans)
 
@@ -114,12 +128,8 @@ def sql(text: str) -> Rule:
 
     def answer(table: DataFrame, tables: Tables) -> DataFrame:
         slots = {f"table_{index}": name for index, name in enumerate(tables)}
-        names = ", ".join(f"{_name(name)} AS (SELECT * FROM {{{slot}}})" for slot, name in slots.items())
+        names = ", ".join(f"{quoted(safe_name(name))} AS (SELECT * FROM {{{slot}}})" for slot, name in slots.items())
         frames = {slot: tables[name] for slot, name in slots.items()}
         return table.sparkSession.sql(f"WITH {names} SELECT * FROM (\n{body}\n)", **frames)
 
     return Rule("sql", query=answer)
-
-
-def _name(name: str) -> str:
-    return quoted(safe_name(name))

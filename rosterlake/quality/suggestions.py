@@ -6,11 +6,12 @@ The proposals are rows for the configured suite, to be run with ``LIMIT_KINDS``.
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField
 
-from rosterlake.functions.expressions import named, quoted, safe_name
 from rosterlake.quality.checks import ERROR, WARN
 from rosterlake.quality.configured import RuleKinds
 from rosterlake.quality.rules import Rule
@@ -22,27 +23,47 @@ SIZE_TOLERANCE = 0.1
 SHARE_TOLERANCE_IN_DEVIATIONS = 4
 TAIL_SHARE = 0.01
 
-Proposal = tuple[str, str, list, str]  # rule kind, severity, rule arguments, description
+
+class Proposal(NamedTuple):
+    """A rule for one column or for the table, and the evidence for it."""
+
+    kind: str
+    severity: str
+    args: Sequence
+    evidence: str
 
 
 def _row_count_between(_: str | None, args: Sequence[str]) -> Rule:
     low, high = map(int, args)
-    return Rule("row_count_between", aggregate=f"if(count(*) BETWEEN {low} AND {high}, 0, 1)")
+    return Rule("row_count_between", aggregate=F.when(F.count("*").between(low, high), 0).otherwise(1))
+
+
+def _max_null_share(column: str, args: Sequence[str]) -> Rule:
+    [share] = map(float, args)
+    return Rule("max_null_share", {column: DataType}, aggregate=_beyond_share(F.isnull(column), share))
+
+
+def _max_false_share(column: str, args: Sequence[str]) -> Rule:
+    [share] = map(float, args)
+    return Rule("max_false_share", {column: BooleanType}, aggregate=_beyond_share(~F.col(column), share))
 
 
-def _beyond_share(kind: str, column: str, data_type: type[DataType], condition: str, share: str) -> Rule:
+def _mostly_between(column: str, args: Sequence[str]) -> Rule:
+    low, high, share = map(float, args)
+    outside = ~F.col(column).between(low, high)
+    return Rule("mostly_between", {column: NumericType}, aggregate=_beyond_share(outside, share))
+
+
+def _beyond_share(condition: Column, share: float) -> Column:
     """The rows with the condition beyond a tolerated share of the table."""
-    matches = f"count_if({quoted(safe_name(column))} {condition})"
-    return Rule(kind, {column: data_type}, aggregate=f"greatest({matches} - floor(count(*) * {float(share)}), 0)")
+    return F.greatest(F.count_if(condition) - F.floor(F.count("*") * share), F.lit(0))
 
 
 LIMIT_KINDS: RuleKinds = {
     "row_count_between": _row_count_between,
-    "max_null_share": lambda column, args: _beyond_share("max_null_share", column, DataType, "IS NULL", args[0]),
-    "max_false_share": lambda column, args: _beyond_share("max_false_share", column, BooleanType, "IS FALSE", args[0]),
-    "mostly_between": lambda column, args: _beyond_share(
-        "mostly_between", column, NumericType, f"NOT BETWEEN {float(args[0])} AND {float(args[1])}", args[2]
-    ),
+    "max_null_share": _max_null_share,
+    "max_false_share": _max_false_share,
+    "mostly_between": _mostly_between,
 }
 
 
@@ -50,65 +71,62 @@ def suggest_checks(past_runs: DataFrame, table: str) -> DataFrame:
     """Checks for ``table``, laid out like ``quality_checks``, learned from its rows in past runs by ``run_date``."""
     spark = past_runs.sparkSession
     fields = [field for field in past_runs.schema if field.name != "run_date"]
-    measures = {field.name: _measures(field) for field in fields}
-    profile = past_runs.groupBy("run_date").agg(*named(_rows="count(*)", **measures))
     text_columns = [field.name for field in fields if isinstance(field.dataType, StringType)]
+    profile = past_runs.groupBy("run_date").agg(F.count("*").alias("row_count"), *map(_measures, fields))
     runs, texts = run_together(spark, [profile.collect, lambda: _text_profiles(past_runs, text_columns)])
+    if not runs:
+        return local_frame(spark, [], SCHEMAS["quality_checks"])
 
-    proposals = [(None, _size_limits(runs))] if runs else []
-    for field in fields if runs else []:
+    proposals = [(None, _size_limits(runs))]
+    for field in fields:
         proposals += [(field.name, proposal) for proposal in _field_proposals(field, runs, texts.get(field.name))]
     entries = [
-        (number, f"{column or 'table'}_{kind}", description, severity, table, column, kind, list(map(str, args)))
-        for number, (column, (kind, severity, args, description)) in enumerate(proposals, start=1)
+        (number, f"{column or 'table'}_{kind}", evidence, severity, table, column, kind, list(map(str, args)))
+        for number, (column, (kind, severity, args, evidence)) in enumerate(proposals, start=1)
     ]
     return local_frame(spark, entries, SCHEMAS["quality_checks"])
 
 
-def _measures(field: StructField) -> str:
-    column = quoted(field.name)
-    measures = [f"count_if({column} IS NULL) AS nulls"]
+def _measures(field: StructField) -> Column:
+    column = F.col(field.name)
+    measures = [F.count_if(column.isNull()).alias("nulls")]
     if isinstance(field.dataType, BooleanType):
-        measures.append(f"count_if(NOT {column}) AS falses")
+        measures.append(F.count_if(~column).alias("falses"))
     if isinstance(field.dataType, NumericType):
-        measures.append(f"count_if({column} < 0) AS negatives")
-        measures.append(f"percentile_approx(double({column}), array({TAIL_SHARE}, {1 - TAIL_SHARE})) AS tails")
-    return f"struct({', '.join(measures)})"
+        measures.append(F.count_if(column < 0).alias("negatives"))
+        measures.append(F.percentile_approx(column.cast("double"), [TAIL_SHARE, 1 - TAIL_SHARE]).alias("tails"))
+    return F.struct(*measures).alias(field.name)
 
 
 def _text_profiles(past_runs: DataFrame, columns: list[str]) -> dict[str, Row]:
     """Per text column: whether any run repeated a value, and its values if they are few enough to list."""
     if not columns:
         return {}
-    values = (
+    # Repeated values come first, so one value more than can be listed answers both questions exactly.
+    place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("repeated"), "value"))
+    listed = F.when(F.count("*") <= MAX_ACCEPTED_VALUES, F.sort_array(F.collect_list("value")))
+    profiles = (
         past_runs.unpivot("run_date", columns, "column_name", "value")
         .dropna()
-        .groupBy("column_name", "value", "run_date")
-        .agg(*named(holders="count(*)"))
         .groupBy("column_name", "value")
-        .agg(*named(repeated="max(holders) > 1"))
-    )
-    # Repeated values come first, so one value more than can be listed is enough to answer both questions.
-    place = "row_number() OVER (PARTITION BY column_name ORDER BY repeated DESC, value)"
-    listed = f"if(count(*) <= {MAX_ACCEPTED_VALUES}, sort_array(collect_list(value)), NULL)"
-    profiles = (
-        values.select("*", *named(place=place))
-        .where(f"place <= {MAX_ACCEPTED_VALUES + 1}")
+        .agg((F.count("*") > F.count_distinct("run_date")).alias("repeated"))
+        .withColumn("place", place)
+        .where(F.col("place") <= MAX_ACCEPTED_VALUES + 1)
         .groupBy("column_name")
-        .agg(*named(repeats="bool_or(repeated)", listed=listed))
+        .agg(F.bool_or("repeated").alias("repeats"), listed.alias("listed"))
     )
     return {profile.column_name: profile for profile in profiles.collect()}
 
 
 def _size_limits(runs: list[Row]) -> Proposal:
-    sizes = [run._rows for run in runs]
+    sizes = [run.row_count for run in runs]
     limits = [math.floor(min(sizes) * (1 - SIZE_TOLERANCE)), math.ceil(max(sizes) * (1 + SIZE_TOLERANCE))]
-    return "row_count_between", WARN, limits, f"Past runs had {min(sizes)} to {max(sizes)} rows."
+    return Proposal("row_count_between", WARN, limits, f"Past runs had {min(sizes)} to {max(sizes)} rows.")
 
 
 def _tolerated(share: float, runs: list[Row]) -> float:
     """A share plus a margin for chance, which is wide for small tables, and at least a quarter on top."""
-    deviation = math.sqrt(share * (1 - share) / min(run._rows for run in runs))
+    deviation = math.sqrt(share * (1 - share) / min(run.row_count for run in runs))
     return min(1.0, math.ceil((share + max(SHARE_TOLERANCE_IN_DEVIATIONS * deviation, share / 4)) * 1e4) / 1e4)
 
 
@@ -116,22 +134,25 @@ def _field_proposals(field: StructField, runs: list[Row], text: Row | None) -> I
     name = field.name
 
     def worst_share(measure: str) -> float:
-        return max(run[name][measure] / run._rows for run in runs)
+        return max(run[name][measure] / run.row_count for run in runs)
 
     if nulls := worst_share("nulls"):
-        yield "max_null_share", WARN, [_tolerated(nulls, runs)], f"At most {nulls:.2%} of a past run had no {name}."
+        evidence = f"At most {nulls:.2%} of a past run had no {name}."
+        yield Proposal("max_null_share", WARN, [_tolerated(nulls, runs)], evidence)
     else:
-        yield "not_null", ERROR, [], f"{name} was filled in every past run."
+        yield Proposal("not_null", ERROR, [], f"{name} was filled in every past run.")
     if text and not text.repeats:
-        yield "unique", ERROR, [], f"No past run had the same {name} twice."
+        yield Proposal("unique", ERROR, [], f"No past run had the same {name} twice.")
     elif text and text.listed:
-        yield "accepted_values", WARN, text.listed, f"Past runs had only {len(text.listed)} values of {name}."
+        yield Proposal("accepted_values", WARN, text.listed, f"Past runs had only {len(text.listed)} values of {name}.")
     if isinstance(field.dataType, BooleanType):
         falses = worst_share("falses")
-        yield "max_false_share", WARN, [_tolerated(falses, runs)], f"{name} was false in at most {falses:.2%} of a run."
+        evidence = f"{name} was false in at most {falses:.2%} of a run."
+        yield Proposal("max_false_share", WARN, [_tolerated(falses, runs)], evidence)
     if isinstance(field.dataType, NumericType):
         if not worst_share("negatives"):
-            yield "non_negative", ERROR, [], f"{name} was never negative."
+            yield Proposal("non_negative", ERROR, [], f"{name} was never negative.")
         if tails := [tail for run in runs for tail in run[name].tails or []]:
             limits = [min(tails), max(tails), _tolerated(2 * TAIL_SHARE, runs)]
-            yield "mostly_between", WARN, limits, f"About {1 - 2 * TAIL_SHARE:.0%} of each past run lay in this range."
+            evidence = f"About {1 - 2 * TAIL_SHARE:.0%} of each past run lay in this range."
+            yield Proposal("mostly_between", WARN, limits, evidence)

@@ -1,21 +1,17 @@
 """The Spark session and the few things that every job needs from it."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_DEFAULTS = {
@@ -26,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The daily chain runs the same few hundred plans for every run; by default Spark remembers only a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -41,43 +39,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The scratch space that all executors reach. Only a local session may do without the setting."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rosterlake-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared scratch space that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a checkpoint that outlives the loss of any executor."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
-
-
-def write_scratch(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute ``rows`` once, into Parquet in the shared scratch space. Returns them and their number.
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few values held in this process, such as check outcomes or file names.
 
-    This costs a little more than :func:`materialize`, but readers can skip columns and Spark knows the true size.
+    Going through Arrow makes them part of the plan. A plain list would start Python workers on every use.
     """
-    spark, written = rows.sparkSession, Observation()
-    path = scratch_folder(spark, "rows")
-    rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), written.get["row_count"]
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few values held in this process, such as check outcomes or file names."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)

@@ -1,16 +1,18 @@
-"""What the regional systems delivered: CSV files, either lying in a folder or already collected into tables."""
+"""What the regional systems delivered: CSV files, either lying in folders or already collected into tables."""
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial, reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
-from rosterlake.operators.skew import lookup_join
+from rosterlake.operators.joins import lookup_join
 from rosterlake.session import local_frame, run_together
 from rosterlake.sources.tables import SCHEMAS, read_table
 from rosterlake.storage.folder import Entry, Folder
@@ -25,7 +27,7 @@ _WHOLE_LINES = {"sep": "\x1f\x1e\x1f", "quote": "", "escape": ""}
 
 @dataclass(frozen=True)
 class Delivery:
-    """Delivered files, not yet parsed.
+    """Delivered files of one or more runs, not yet parsed.
 
     ``files`` has ``file_id``, ``run_date``, ``file_name``, ``header_line`` and ``arrived_at``. ``lines`` has the
     other lines as ``file_id``, ``record_text`` and a ``line_id`` that ascends within each file.
@@ -41,7 +43,7 @@ class Delivery:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, path: str, run_date: date, names: Sequence[str] | None = None
+        cls, spark: SparkSession, path: str, run_date: date, names: Collection[str] | None = None
     ) -> "Delivery":
         """One run's extracts, found by name in a folder; all of them, or only ``names``.
 
@@ -61,70 +63,100 @@ class Delivery:
             lines=reduce(DataFrame.unionByName, [lines for _, lines in opened], no_lines),
         )
 
-    def only(self, file_ids: Sequence[int]) -> "Delivery":
+    def only(self, file_ids: Iterable[int]) -> "Delivery":
         """Some of the files. The filter reaches the scan, so other files' lines are mostly not read."""
-        chosen = f"file_id IN ({', '.join(map(str, file_ids))})" if file_ids else "false"
+        chosen = F.col("file_id").isin(*file_ids)
         return Delivery(self.files.where(chosen), self.lines.where(chosen))
 
-    def runs(self) -> list["DeliveredRun"]:
-        """The runs that the files belong to, oldest first."""
-        listings = self.files.groupBy("run_date").agg(*named(files="collect_list(struct(file_id, arrived_at))"))
-        return [
-            DeliveredRun(run_date, _fingerprint(files), partial(self.only, [file.file_id for file in files]))
-            for run_date, files in sorted(listings.collect())
-        ]
+    def union(self, other: "Delivery") -> "Delivery":
+        """The files of both deliveries."""
+        return Delivery(self.files.unionByName(other.files), self.lines.unionByName(other.lines))
 
 
-@dataclass(frozen=True)
-class DeliveredRun:
-    """One day's files. ``open`` gives them, and the ``fingerprint`` changes whenever one is added or sent again."""
+class Deliveries(Protocol):
+    """A place where the files of the daily runs arrive."""
+
+    def runs(self) -> dict[date, str]:
+        """The runs, oldest first, each with a fingerprint that changes when a file is added or sent again."""
+
+    def open(self, run_dates: Collection[date]) -> Delivery:
+        """The files of one or more runs."""
+
+
+class DeliveryTables:
+    """Files that were collected into the tables of a data folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._delivery = Delivery.from_tables(spark, data_dir)
+        self._listings = defaultdict(list)
+        for run_date, file_id, arrived_at in self._delivery.files.select("run_date", "file_id", "arrived_at").collect():
+            self._listings[run_date].append((file_id, arrived_at))
+
+    def runs(self) -> dict[date, str]:
+        return {run_date: _fingerprint(listing) for run_date, listing in sorted(self._listings.items())}
+
+    def open(self, run_dates: Collection[date]) -> Delivery:
+        return self._delivery.only(file_id for run_date in run_dates for file_id, _ in self._listings[run_date])
+
+
+class DeliveryFolders:
+    """Files in a folder that has a subfolder named ``yyyy-MM-dd`` for each run."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._root = Folder(spark, path)
+
+    def runs(self) -> dict[date, str]:
+        names = [entry.name for entry in self._root.entries() if entry.is_folder]
+        return {
+            run_date: _fingerprint((file.name, file.modified_at) for file in (self._root / name).entries())
+            for name in names
+            if (run_date := run_date_of(name))
+        }
 
-    run_date: date
-    fingerprint: str
-    open: Callable[[], Delivery]
+    def open(self, run_dates: Collection[date]) -> Delivery:
+        root = self._root
+        runs = (Delivery.from_folder(root.spark, (root / str(run_date)).path, run_date) for run_date in run_dates)
+        return reduce(Delivery.union, runs)
 
 
-def runs_in_folder(spark: SparkSession, path: str) -> list[DeliveredRun]:
-    """The runs in a folder that has a subfolder named ``yyyy-MM-dd`` for each, oldest first."""
-    runs = []
-    for entry in Folder(spark, path).entries():
-        if entry.is_folder and re.fullmatch(r"\d{4}-\d{2}-\d{2}", entry.name):
-            folder, run_date = Folder(spark, path) / entry.name, date.fromisoformat(entry.name)
-            listing = _fingerprint((file.name, file.modified_at) for file in folder.entries())
-            runs.append(DeliveredRun(run_date, listing, partial(Delivery.from_folder, spark, folder.path, run_date)))
-    return runs
+def run_date_of(folder_name: str) -> date | None:
+    """The run that a folder stands for, or ``None`` if its name is no date of the form ``yyyy-MM-dd``."""
+    try:
+        run_date = date.fromisoformat(folder_name)
+    except ValueError:
+        return None
+    return run_date if str(run_date) == folder_name else None
 
 
-def _fingerprint(listing: Iterable[tuple]) -> str:
+def _fingerprint(listing: Iterable[tuple[object, datetime]]) -> str:
     lines = sorted(f"{file} {arrived_at}" for file, arrived_at in listing)
     return hashlib.blake2b("\n".join(lines).encode(), digest_size=8).hexdigest()
 
 
 def _open_extract(folder: Folder, entry: Entry, run_date: date) -> tuple[tuple, DataFrame]:
-    spark = folder.spark
+    """An extract's row for ``Delivery.files``, and its lines."""
     path = (folder / re.sub(r"([\\*?\[\]{}])", r"\\\1", entry.name)).path
     # The same run and name always give the same id, so a file that is sent again replaces its earlier copy.
     file_id = int.from_bytes(hashlib.blake2b(f"{run_date}/{entry.name}".encode(), digest_size=7).digest())
 
     def read(header: bool) -> DataFrame:
-        return spark.read.schema("record_text string").options(header=header, **_WHOLE_LINES).csv(path)
+        return folder.spark.read.schema("record_text string").options(header=header, **_WHOLE_LINES).csv(path)
 
     header = read(header=False).where("_metadata.file_block_start = 0").first()
     file = (file_id, run_date, entry.name, header.record_text if header else None, entry.modified_at)
-    return file, _numbered(read(header=True)).select("line_id", *named(file_id=f"{file_id}L"), "record_text")
+    lines = _numbered(read(header=True))
+    return file, lines.select("line_id", F.lit(file_id).cast("bigint").alias("file_id"), "record_text")
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
     """Give lines ascending ids without a shuffle, from their part file, their block in it and their place in that."""
-    place_in_task = f"monotonically_increasing_id() % {2**33}"
-    placed = lines.select(
-        "record_text",
-        *named(_part="_metadata.file_name", line_id=f"shiftleft(_metadata.file_block_start, 10) + {place_in_task}"),
-    )
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    line_id = F.shiftleft("_metadata.file_block_start", 10) + place_in_task
+    placed = lines.select("record_text", F.col("_metadata.file_name").alias("part"), line_id.alias("line_id"))
     parts = sorted(path.rsplit("/", 1)[1] for path in lines.inputFiles())
     if len(parts) <= 1:
         return placed
     stride = (2**63 - 1) // len(parts)
-    starts = [(part, index * stride) for index, part in enumerate(parts)]
-    placed = lookup_join(placed, local_frame(lines.sparkSession, starts, "_part string, _start bigint"), ["_part"], "left")
-    return placed.select("record_text", *named(line_id="_start + line_id"))
+    first_ids = [(part, index * stride) for index, part in enumerate(parts)]
+    offsets = local_frame(lines.sparkSession, first_ids, "part string, first_id bigint")
+    return lookup_join(placed, offsets, ["part"], "left").withColumn("line_id", F.col("first_id") + F.col("line_id"))

@@ -11,7 +11,9 @@ from rosterlake.storage.folder import Folder
 FEED_START = date(2024, 1, 1)
 REPORTING_TIME = datetime(2026, 1, 7)
 
+# The fields of an employee record, and those of them that aren't its key.
 RECORD_FIELDS = ("employee_id", "email", "hire_date", "updated_at", "is_active", "department", "salary")
+VALUE_FIELDS = RECORD_FIELDS[1:]
 
 SCHEMAS = {
     "extract_files": "file_id bigint, run_date date, file_name string, header_line string, arrived_at timestamp_ntz",

@@ -1 +1 @@
-"""Where jobs keep their results: Parquet folders that are published whole and never changed afterwards."""
+"""Where jobs keep their results, and the scratch space for what they need only while they run."""

@@ -1,7 +1,7 @@
 """Parquet tables that change whole or not at all.
 
-Plain Parquet can't be merged into, nor overwritten while it is read. So every write goes to a fresh folder, and
-then one small note names the folders that make up the table from now on::
+Plain Parquet can't be merged into, nor overwritten while it is read. So Spark writes every change to a fresh
+folder, and then one small note names the folders that make up the table from now on::
 
     <warehouse>/<schema>/<table>/data/<write id>/...
     <warehouse>/<schema>/<table>/versions/0000000007.json
@@ -11,25 +11,32 @@ Nothing here deletes data; see :meth:`Table.retired_folders`. Each table has one
 """
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.errors import MissingTableError
-from rosterlake.functions.expressions import literal, named, quoted, safe_name
-from rosterlake.operators.skew import spread
-from rosterlake.session import scratch_folder, task_count
+from rosterlake.functions.columns import quoted, safe_name, scatter
+from rosterlake.session import task_count
 from rosterlake.storage.folder import Folder
+from rosterlake.storage.scratch import scratch_folder
+
+Notes = Mapping[str, object]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows lie on disk: in folders that filters can skip, and with equal values together within them."""
+    """How rows lie on disk: in folders that filters can skip, and with equal values together within them.
+
+    ``derive`` adds the columns that exist only to be partitioned by.
+    """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 @dataclass(frozen=True)
@@ -39,7 +46,12 @@ class Version:
     number: int
     schema: StructType
     parts: Mapping[str, str]
-    notes: Mapping[str, object]
+    notes: Notes
+
+    def parts_without(self, names: Iterable[str]) -> dict[str, str]:
+        """The folders of all other parts."""
+        dropped = set(names)
+        return {name: folder for name, folder in self.parts.items() if name not in dropped}
 
 
 PLAIN = Layout()
@@ -64,9 +76,13 @@ class Warehouse:
 
     def create_view(self, schema: str, name: str, query: str) -> None:
         """Create or repoint a view in Spark's catalog, creating its schema there if it is missing."""
-        location = (self.folder / safe_name(schema)).path
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {literal(location)}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema)}.{quoted(safe_name(name))} AS {query}")
+        view = f"{quoted(safe_name(schema))}.{quoted(safe_name(name))}"
+        if self.spark.catalog.tableExists(view):
+            # Unlike CREATE OR REPLACE, this leaves no moment without a view.
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
+        else:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
+            self.spark.sql(f"CREATE VIEW {view} AS {query}")
 
 
 class Table:
@@ -83,30 +99,36 @@ class Table:
     def __str__(self) -> str:
         return f"{self.schema}.{self.name}"
 
-    def version(self, number: int | None = None) -> Version:
-        """The latest or an earlier version; ``UNPUBLISHED`` if the table or its schema is missing."""
-        name = self._versions.last_match("*.json") if number is None else f"{number:010}.json"
+    def exists(self) -> bool:
+        """Whether anything was published, be it without rows. A table in a missing schema doesn't exist."""
+        return self._versions.last_match("*.json") is not None
+
+    def version(self) -> Version:
+        """The latest version, or ``UNPUBLISHED``."""
+        name = self._versions.last_match("*.json")
         if name is None:
             return UNPUBLISHED
         note = self._versions.read_note(name)
         return Version(note["number"], StructType.fromJson(note["schema"]), note["parts"], note["notes"])
 
-    def exists(self) -> bool:
-        """Whether anything was published, be it without rows."""
-        return self._versions.last_match("*.json") is not None
-
     def read(self, parts: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of all or some parts. Later writes don't change the result."""
         version = version or self.version()
         if version is UNPUBLISHED:
             raise MissingTableError(f"Table {self} does not exist.")
-        names = version.parts if parts is None else [name for name in parts if name in version.parts]
+        names = list(version.parts if parts is None else parts)
+        if missing := [name for name in names if name not in version.parts]:
+            raise MissingTableError(f"Table {self} has no part(s) {missing}.")
         paths = [(self.folder / version.parts[name]).path for name in names]
         return self.spark.read.schema(version.schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, layout: Layout = PLAIN, notes: Mapping[str, object] | None = None) -> int:
+    def row_count(self) -> int:
+        """The number of rows, which Parquet knows without reading them."""
+        return self.read().count()
+
+    def replace(self, rows: DataFrame, layout: Layout = PLAIN, notes: Notes | None = None) -> int:
         """Make ``rows``, which may derive from this table, its only content. Returns their number."""
-        before = self.version()
+        before, rows = self.version(), layout.derive(rows)
         folder, count = self._write(rows, layout)
         self._publish(before, rows.schema, {"all": folder}, {**(notes or {}), "partition_by": layout.partition_by})
         return count
@@ -120,41 +142,39 @@ class Table:
         if before.notes.get("partition_by"):
             raise ValueError(f"Table {self} is partitioned and can only be replaced.")
         rows = self._in_stored_layout(rows, before)
-        folder, count = self._write(rows)
+        folder, count = self._write(rows, PLAIN)
         self._publish(before, rows.schema, {**before.parts, part: folder}, before.notes)
         return count
 
-    def replace_parts(
-        self,
-        rows: DataFrame,
-        labels: Sequence[str],
-        drop: Iterable[str] = (),
-        notes: Mapping[str, object] | None = None,
-    ) -> list[str]:
-        """Replace the parts that ``rows`` fall into and drop those named, in one step. Returns the parts written.
+    def replace_parts(self, rows: DataFrame, labels: Sequence[str], drop: Iterable[str] = ()) -> dict[str, str]:
+        """Replace the parts that ``rows`` fall into and drop those named, in one step.
 
-        The ``labels`` columns name a row's part, as in ``run=2026-01-07/region=lakes``, and aren't stored.
+        The ``labels`` columns name a row's part, as in ``run=2026-01-07/region=lakes``, and aren't stored. Returns
+        the location of each part written.
         """
-        before = self.version()
+        before, folder = self.version(), _fresh_folder()
         schema = self._in_stored_layout(rows.drop(*labels), before).schema
-        folder = _fresh_folder()
         rows.write.partitionBy(*labels).parquet((self.folder / folder).path)
-        written = (self.folder / folder).matches("/".join(f"{label}=*" for label in labels))
-        parts = _without(before.parts, drop) | {name: f"{folder}/{name}" for name in written}
-        self._publish(before, schema, parts, {**before.notes, **(notes or {})})
-        return written
+        names = (self.folder / folder).matches("/".join(f"{label}=*" for label in labels))
+        written = {name: f"{folder}/{name}" for name in names}
+        self._publish(before, schema, before.parts_without(drop) | written, before.notes)
+        return {name: (self.folder / place).path for name, place in written.items()}
 
     def drop_parts(self, names: Iterable[str]) -> None:
         """Take parts out of the table."""
         before = self.version()
-        parts = _without(before.parts, names)
+        parts = before.parts_without(names)
         if parts != before.parts:
             self._publish(before, before.schema, parts, before.notes)
 
     def retired_folders(self) -> list[str]:
         """Folders that the latest version doesn't use. They can be deleted once no job is running on the table."""
-        used = {"/".join(folder.split("/")[:2]) for folder in self.version().parts.values()}
-        return [(self.folder / folder).path for folder in self.folder.matches("data/*") if folder not in used]
+        used = set(self.version().parts.values())
+        used_writes = {"/".join(folder.split("/")[:2]): folder.count("=") for folder in used}
+        retired = [folder for folder in self.folder.matches("data/*") if folder not in used_writes]
+        for write, label_count in used_writes.items():
+            retired += [folder for folder in self.folder.matches(write + "/*=*" * label_count) if folder not in used]
+        return sorted((self.folder / folder).path for folder in retired)
 
     def expose(self) -> None:
         """Point the catalog view ``schema.name`` at the latest version, for SQL users."""
@@ -174,30 +194,29 @@ class Table:
         layout = {field.name: field.dataType.simpleString() for field in stored.schema}
         if dict(rows.dtypes) != layout:
             raise ValueError(f"Table {self} has the columns {layout}, not {dict(rows.dtypes)}.")
-        return rows.selectExpr(*map(quoted, layout))
+        return rows.select(*map(quoted, layout))
 
-    def _write(self, rows: DataFrame, layout: Layout = PLAIN) -> tuple[str, int]:
+    def _write(self, rows: DataFrame, layout: Layout) -> tuple[str, int]:
         folder, written = _fresh_folder(), Observation()
-        order = [*layout.partition_by, *layout.cluster_by]
         if layout.cluster_by:
             # Even ranges rather than one task per value, so that many tasks share a large partition or cluster.
-            rows = rows.withColumn("_spread", spread(rows))
-            rows = rows.repartitionByRange(task_count(self.spark), *order, "_spread").drop("_spread")
-        rows = rows.observe(written, *named(rows="count(*)"))
-        if layout.cluster_by:
-            rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*layout.partition_by).parquet((self.folder / folder).path)
+            order = [*layout.partition_by, *layout.cluster_by]
+            ranges = rows.withColumn("_scatter", scatter(rows))
+            ranges = ranges.repartitionByRange(task_count(self.spark), *order, "_scatter")
+            rows = ranges.drop("_scatter").sortWithinPartitions(*order)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.partitionBy(*layout.partition_by).parquet((self.folder / folder).path)
         return folder, written.get["rows"]
 
-    def _publish(self, before: Version, schema: StructType, parts: Mapping[str, str], notes: Mapping) -> None:
+    def _publish(self, before: Version, schema: StructType, parts: Mapping[str, str], notes: Notes) -> None:
         number = before.number + 1
         note = {"number": number, "schema": schema.jsonValue(), "parts": parts, "notes": notes}
         self._versions.write_note(f"{number:010}.json", note)
 
 
-def publish(rows: DataFrame, table: Table) -> DataFrame:
+def publish(rows: DataFrame, table: Table, layout: Layout = PLAIN) -> DataFrame:
     """Replace a table's content and return what it then holds."""
-    table.replace(rows)
+    table.replace(rows, layout)
     return table.read()
 
 
@@ -208,8 +227,3 @@ def scratch_table(spark: SparkSession, schema: str, name: str) -> Table:
 
 def _fresh_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
-
-
-def _without(parts: Mapping[str, str], names: Iterable[str]) -> dict[str, str]:
-    dropped = set(names)
-    return {name: folder for name, folder in parts.items() if name not in dropped}

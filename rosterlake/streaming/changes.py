@@ -2,19 +2,20 @@
 
 from datetime import datetime
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
-
-from rosterlake.functions.expressions import literal, named
-from rosterlake.functions.times import month_of, years_of_service
-from rosterlake.history.feed import CHANGE_ORDER, FEED_HISTORY, dated, full_history
-from rosterlake.marts.models import FACT_FIELDS, qualifies
-from rosterlake.marts.targets import SALARY_VS_TARGET, single_targets
-from rosterlake.operators.skew import KeyLoad, lookup_join
-from rosterlake.session import materialize
+from pyspark.sql import functions as F
+
+from rosterlake.functions.times import time_literal, years_of_service
+from rosterlake.history.feed import CHANGE_ORDER, EMPLOYEE_HISTORY, FEED_HISTORY, dated, full_history
+from rosterlake.marts.models import FACT_FIELDS, qualifies, with_hired_month
+from rosterlake.marts.targets import salary_vs_target, single_targets
+from rosterlake.operators.joins import lookup_join
+from rosterlake.storage.scratch import materialize
 from rosterlake.storage.warehouse import Table
 from rosterlake.streaming.runner import catch_up
-from rosterlake.streaming.sinks import BucketedTable, append_unseen
+from rosterlake.streaming.sinks import RevisedTable, UpsertTable, append_unseen
 
 
 def enrich_changes(changes: DataFrame, targets: DataFrame, output: Table) -> None:
@@ -23,12 +24,12 @@ def enrich_changes(changes: DataFrame, targets: DataFrame, output: Table) -> Non
     The output itself remembers which changes were seen, so a redelivery is dropped however late it comes, and the
     stream keeps no state that would grow for ever.
     """
-    salary_targets = single_targets(targets).select("department", "target_avg_salary")
     columns = ("change_id", "employee_id", "updated_at", "department", "salary")
 
-    def apply(batch: DataFrame) -> None:
-        enriched = lookup_join(batch.select(*columns).distinct(), salary_targets, ["department"], "left")
-        append_unseen(output, enriched.select(*columns, "target_avg_salary", *named(salary_vs_target=SALARY_VS_TARGET)), "change_id")
+    def apply(batch: DataFrame, _: int) -> None:
+        joined = lookup_join(batch.select(*columns).distinct(), single_targets(targets), ["department"], "left")
+        enriched = joined.select(*columns, "target_avg_salary", salary_vs_target().alias("salary_vs_target"))
+        append_unseen(output, enriched, "change_id")
 
     catch_up(changes, output, apply)
 
@@ -40,73 +41,94 @@ class LiveFact:
     late and older change would bring them back.
     """
 
-    def __init__(self, table: Table, salary_floor: int | Decimal = 0, buckets: int | None = None):
+    def __init__(self, table: Table, salary_floor: int | Decimal = 0):
         self.table = table
         self.salary_floor = salary_floor
-        self._employees = BucketedTable(table, "employee_id", buckets)
+        self._employees = UpsertTable(table, ["employee_id"], CHANGE_ORDER)
 
     def follow(self, changes: DataFrame) -> None:
         """Apply the stream of changes."""
-        catch_up(changes, self.table, self.apply)
+        catch_up(changes, self.table, lambda batch, _: self.apply(batch))
 
     def apply(self, batch: DataFrame) -> None:
         """Apply one batch, whole or not at all."""
-        records = dated(batch).select("change_id", *FACT_FIELDS, *named(removed=f"{qualifies(self.salary_floor)} IS NOT TRUE"))
-        self._employees.keep_latest(records, ["employee_id"], CHANGE_ORDER)
+        self._employees.upsert(self._records(batch))
+
+    def effect_of(self, batch: DataFrame) -> DataFrame:
+        """The fact rows of the batch's employees before it is applied, with ``sign`` -1, and after, with 1."""
+        records, sides = self._records(batch), []
+        if self.table.exists():
+            before = self._employees.read_matching(records.select("employee_id").distinct(), ["employee_id"])
+            before = materialize(before)
+            records, sides = records.unionByName(before), [before.withColumn("sign", F.lit(-1))]
+        after = self._employees.winners(records).withColumn("sign", F.lit(1))
+        return reduce(DataFrame.unionByName, sides, after).where("NOT removed")
 
     def read(self, as_of: datetime) -> DataFrame:
         """The fact's rows. Tenure is worked out on reading, so it doesn't go stale in rows that never change."""
-        tenure = named(years_of_service=years_of_service("hire_date", literal(as_of)))
-        return self.table.read().where("NOT removed").select("employee_id", "change_id", *FACT_FIELDS[1:], *tenure)
-
-
-def keep_headcount_current(changes: DataFrame, fact: LiveFact, headcount: Table) -> None:
-    """Apply the stream to ``fact``, and after each batch bring its ``headcount`` by hire month and department along."""
+        tenure = years_of_service("hire_date", time_literal(as_of))
+        return self._employees.read().where("NOT removed").drop("removed").withColumn("years_of_service", tenure)
 
-    def apply(batch: DataFrame) -> None:
-        fact.apply(batch)
-        update_headcount(fact.table, headcount)
+    def _records(self, batch: DataFrame) -> DataFrame:
+        employee_id, *values = FACT_FIELDS
+        removed = ~qualifies(self.salary_floor).eqNullSafe(True)
+        return dated(batch).select(employee_id, "change_id", *values, removed.alias("removed"))
 
-    catch_up(changes, fact.table, apply)
 
+class LiveHeadcount:
+    """The headcount of a :class:`LiveFact` by hire month and department, adjusted rather than counted again."""
 
-def update_headcount(fact: Table, headcount: Table) -> None:
-    """Add what the fact's rewritten buckets hold now, and take away what they held when they were last counted.
+    def __init__(self, table: Table, fact: LiveFact):
+        self.table = table
+        self.fact = fact
 
-    The headcount notes which version of the fact it stands for. So a stop between the two writes loses nothing,
-    and counting again adds nothing.
-    """
+    def follow(self, changes: DataFrame) -> None:
+        """Apply the stream of changes to the headcount and to its fact."""
+        catch_up(changes, self.table, self.apply)
 
-    def members(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.where("NOT removed").select(*named(hired_month=month_of("hire_date")), "department", *named(headcount=f"{sign}L"))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Move the batch's employees between the groups, then apply it to the fact.
 
-    now = fact.version()
-    if headcount.exists():
-        counted = fact.version(headcount.version().notes["fact_version"])
-        rewritten = [part for part in {*now.parts, *counted.parts} if now.parts.get(part) != counted.parts.get(part)]
-        arrived, gone = members(fact.read(rewritten, now), 1), members(fact.read(rewritten, counted), -1)
-        counts = headcount.read().unionByName(arrived).unionByName(gone)
-    else:
-        counts = members(fact.read(version=now), 1)
-    totals = counts.groupBy("hired_month", "department").agg(*named(headcount="sum(headcount)"))
-    headcount.replace(totals.where("headcount > 0"), notes={"fact_version": now.number})
+        The headcount notes the batch that it has counted, so a stop between the two writes counts nobody twice.
+        """
+        if self.table.version().notes.get("batch_id") != batch_id:
+            moves = with_hired_month(self.fact.effect_of(batch)).select("hired_month", "department", "sign")
+            counts = moves.withColumnRenamed("sign", "headcount")
+            if self.table.exists():
+                counts = counts.unionByName(self.table.read())
+            totals = counts.groupBy("hired_month", "department").agg(F.sum("headcount").alias("headcount"))
+            self.table.replace(totals.where("headcount > 0"), notes={"batch_id": batch_id})
+        self.fact.apply(batch)
 
 
-def keep_history_current(changes: DataFrame, history: Table, buckets: int | None = None) -> None:
-    """Keep the type-2 history in step with the stream; see :func:`fit_into_history`."""
-    employees = BucketedTable(history, "employee_id", buckets)
-    catch_up(changes, history, lambda batch: employees.merge(dated(batch), fit_into_history))
+class LiveHistory:
+    """The type-2 history, in which a late change splits its interval and a correction replaces its version."""
 
+    def __init__(self, table: Table):
+        self.table = table
+        self._versions = RevisedTable(table, ["employee_id", "valid_from"])
 
-def fit_into_history(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The history with the batch in it: a late change splits its interval, and a correction replaces its version.
+    def follow(self, changes: DataFrame) -> None:
+        """Apply the stream of changes."""
+        catch_up(changes, self.table, lambda batch, _: self.apply(batch))
 
-    Only the employees in the batch have their intervals worked out again.
-    """
-    if stored is None:
-        return full_history(batch)
-    touched = materialize(batch.select("employee_id").distinct())
-    load = KeyLoad.measure(stored, ["employee_id"])
-    known = load.join(stored, touched, "left_semi").withColumnRenamed("valid_from", "updated_at")
-    changes = known.select(*FEED_HISTORY.columns).unionByName(batch.select(*FEED_HISTORY.columns))
-    return load.join(stored, touched, "left_anti").unionByName(full_history(materialize(changes)))
+    def apply(self, batch: DataFrame) -> None:
+        """Apply one batch, whole or not at all."""
+        changes = dated(batch).select(*FEED_HISTORY.columns)
+        if self.table.exists():
+            changes = materialize(changes.unionByName(self._affected_by(changes)))
+        self._versions.upsert(full_history(changes).drop("version_no", "is_current"))
+
+    def read(self) -> DataFrame:
+        """One row per version."""
+        return self._versions.read().select("employee_id", "valid_from", "valid_to", *EMPLOYEE_HISTORY.tracked)
+
+    def _affected_by(self, changes: DataFrame) -> DataFrame:
+        """The stored versions, as changes again, that hadn't ended by their employee's earliest new change."""
+        earliest = changes.groupBy("employee_id").agg(F.min("updated_at").alias("earliest"))
+        return (
+            self._versions.read_matching(earliest, ["employee_id"])
+            .where("valid_to IS NULL OR valid_to > earliest")
+            .withColumnRenamed("valid_from", "updated_at")
+            .select(*changes.columns)
+        )

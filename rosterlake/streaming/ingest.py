@@ -1,81 +1,102 @@
 """Landing extracts as they arrive, and keeping a raw table current as they land."""
 
 from collections import defaultdict
-from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
 from rosterlake.ingest.consolidation import set_aside, with_parsed_time
 from rosterlake.ingest.landing import Landing
-from rosterlake.ingest.validation import fetch_verdicts, valid_file_ids
+from rosterlake.ingest.validation import OK
 from rosterlake.operators.incremental import upsert
 from rosterlake.operators.latest import write_order
 from rosterlake.session import local_frame, run_together
-from rosterlake.sources.deliveries import EXTRACT_PREFIX, EXTRACT_SUFFIX, Delivery
+from rosterlake.sources.deliveries import EXTRACT_PREFIX, EXTRACT_SUFFIX, Delivery, run_date_of
 from rosterlake.storage.warehouse import Table
 from rosterlake.streaming.runner import catch_up
-from rosterlake.streaming.sinks import BucketedTable, append_unseen
+from rosterlake.streaming.sinks import UpsertTable, append_unseen
 
-ARRIVAL_SCHEMA = "file_id bigint, run_date date, file_name string, source_region string, verdict string, cause string"
+VERDICT_SCHEMA = "file_id bigint, run_date date, file_name string, source_region string, verdict string, cause string"
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def land_arrivals(files: DataFrame, lines: DataFrame, landing: Landing, arrivals: Table) -> None:
-    """Land each valid extract in the stream ``files``, whose ``lines`` are complete by the time it appears there.
+class LiveLanding:
+    """Lands each valid extract once. ``verdicts`` gets a row for every extract, with the cause if it was rejected."""
 
-    ``arrivals`` gets a row for every extract, with its verdict and, if it was rejected, the cause.
-    """
-    catch_up(files, arrivals, lambda batch: _land(Delivery(batch, lines), landing, arrivals))
+    def __init__(self, landing: Landing, verdicts: Table):
+        self.landing = landing
+        self.verdicts = verdicts
 
+    def follow(self, files: DataFrame, lines: DataFrame) -> None:
+        """Land the extracts in the stream ``files``, whose ``lines`` are complete by the time they appear there."""
 
-def land_folder_arrivals(deliveries_dir: str, landing: Landing, arrivals: Table) -> None:
-    """The same for CSV files that are moved, once complete, into ``<deliveries_dir>/<yyyy-MM-dd>/``."""
-    spark = arrivals.spark
-    pattern = f"{deliveries_dir}/????-??-??/{EXTRACT_PREFIX}*{EXTRACT_SUFFIX}"
-    # The stream only announces the files. Their content is read in splits, like that of any other delivery.
-    paths = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).load(pattern).select("_metadata.file_path")
+        def land_batch(batch: DataFrame, _: int) -> None:
+            self.land(Delivery(batch, lines).only(file_id for [file_id] in batch.select("file_id").collect()))
 
-    def land(batch: DataFrame) -> None:
-        names_by_run = defaultdict(list)
-        for [path] in batch.collect():
-            *_, run, name = path.split("/")
-            names_by_run[run].append(unquote(name))
-        for run, names in sorted(names_by_run.items()):
-            _land(Delivery.from_folder(spark, f"{deliveries_dir}/{run}", date.fromisoformat(run), names), landing, arrivals)
+        catch_up(files, self.verdicts, land_batch)
 
-    catch_up(paths, arrivals, land)
+    def follow_folders(self, deliveries_dir: str) -> None:
+        """Land the CSV files that are moved, once complete, into ``<deliveries_dir>/<yyyy-MM-dd>/``."""
+        spark = self.verdicts.spark
+        pattern = f"{deliveries_dir}/*/{EXTRACT_PREFIX}*{EXTRACT_SUFFIX}"
+        # The stream only announces the files. Their content is read in splits, like that of any other delivery.
+        listing = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).load(pattern)
 
+        def land_batch(batch: DataFrame, _: int) -> None:
+            names_by_run = defaultdict(list)
+            for [path] in batch.collect():
+                *_, folder, name = path.split("/")
+                if run_date := run_date_of(folder):
+                    names_by_run[run_date].append(unquote(name))
+            for run_date, names in sorted(names_by_run.items()):
+                self.land(Delivery.from_folder(spark, f"{deliveries_dir}/{run_date}", run_date, names))
 
-def _land(delivery: Delivery, landing: Landing, arrivals: Table) -> None:
-    delivery = delivery.only([file_id for [file_id] in delivery.files.select("file_id").collect()])
-    verdicts = fetch_verdicts(delivery)
-    landing.land(delivery.only(valid_file_ids(verdicts)))
-    rows = [(file.file_id, file.run_date, file.file_name, file.source_region, file.verdict, file.cause) for file in verdicts]
-    upsert(arrivals, local_frame(arrivals.spark, rows, ARRIVAL_SCHEMA).coalesce(1), ["file_id"])
+        catch_up(listing.select("_metadata.file_path"), self.verdicts, land_batch)
 
+    def land(self, delivery: Delivery) -> None:
+        """Land some extracts and record their verdicts. Doing it again replaces both."""
+        verdicts = [
+            (file.file_id, file.run_date, file.file_name, file.source_region, file.verdict, file.cause)
+            for file in (arrival.file for arrival in self.landing.land(delivery))
+        ]
+        upsert(self.verdicts, local_frame(self.verdicts.spark, verdicts, VERDICT_SCHEMA).coalesce(1), ["file_id"])
 
-def arrival_report(landing: Landing, arrivals: Table) -> DataFrame:
-    """Per extract that has arrived: whether it landed, and the records and employees that the landing table has."""
-    counts = landing.read().groupBy("file_id").agg(*named(landed_rows="count(*)", employees="count(DISTINCT employee_id)"))
-    files = arrivals.read().select("file_id", "run_date", "source_region", *named(landed="verdict = 'ok'"))
-    return files.join(counts, "file_id", "left").fillna(0, ["landed_rows", "employees"])
+    def report(self) -> DataFrame:
+        """Per extract that has arrived: whether it landed, and the records and employees that the landing table has."""
+        counts = (
+            self.landing.read()
+            .groupBy("file_id")
+            .agg(F.count("*").alias("landed_rows"), F.count_distinct("employee_id").alias("employees"))
+        )
+        landed = (F.col("verdict") == OK).alias("landed")
+        files = self.verdicts.read().select("file_id", "run_date", "source_region", landed)
+        return files.join(counts, "file_id", "left").fillna(0)
 
 
-def keep_raw_current(landed: DataFrame, raw: Table, quarantine: Table, buckets: int | None = None) -> None:
-    """Keep each employee's most recent record in ``raw``: the latest run wins, and within it the last write.
+class LiveRaw:
+    """Each employee's most recent landed record: the latest run wins, and within it the last write.
 
     Records with an unreadable ``updated_at`` go to ``quarantine`` instead. Nobody is ever deleted.
     """
-    employees = BucketedTable(raw, "employee_id", buckets)
-    order = ["run_date", *write_order("updated_at", "record_id")]
 
-    def apply(batch: DataFrame) -> None:
+    def __init__(self, table: Table, quarantine: Table):
+        self.table = table
+        self.quarantine = quarantine
+        self._employees = UpsertTable(table, ["employee_id"], ["run_date", *write_order("updated_at", "record_id")])
+
+    def follow(self, landed: DataFrame) -> None:
+        """Apply the stream of landed records."""
+        catch_up(landed, self.table, lambda batch, _: self.apply(batch))
+
+    def apply(self, batch: DataFrame) -> None:
+        """Apply one batch to both tables."""
         writes = [
-            lambda: employees.keep_latest(with_parsed_time(batch), ["employee_id"], order),
-            lambda: append_unseen(quarantine, set_aside(batch), "record_id"),
+            lambda: self._employees.upsert(with_parsed_time(batch)),
+            lambda: append_unseen(self.quarantine, set_aside(batch), "record_id"),
         ]
         run_together(batch.sparkSession, writes)
 
-    catch_up(landed, raw, apply)
+    def read(self) -> DataFrame:
+        """One record per employee."""
+        return self._employees.read()

@@ -3,57 +3,69 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
-from rosterlake.functions.times import day_of, month_of, seconds_apart
+from rosterlake.functions.times import seconds_apart
 from rosterlake.quality.audit import RESULT_KEYS, RESULT_ORDER, run_reports
 from rosterlake.quality.timeliness import LATE_AFTER_SECONDS
 from rosterlake.storage.warehouse import Table
 from rosterlake.streaming.runner import catch_up
-from rosterlake.streaming.sinks import BucketedTable
+from rosterlake.streaming.sinks import RevisedTable, UpsertTable
 
 
 def daily_windows(changes: DataFrame) -> DataFrame:
     """Per region and day of arrival, the deliveries and those with faults. It works on streams and tables alike."""
-    counts = named(
-        deliveries="count(*)",
-        null_values="count_if(email IS NULL OR updated_at IS NULL OR is_active IS NULL)",
-        negative_salaries="count_if(salary < 0)",
-        future_hires=f"count_if(hire_date > {day_of('received_at')})",
-        late_rows=f"count_if({seconds_apart('updated_at', 'received_at')} > {LATE_AFTER_SECONDS})",
-    )
+    counts = {
+        "deliveries": F.count("*"),
+        "null_values": F.count_if(F.isnull("email") | F.isnull("updated_at") | F.isnull("is_active")),
+        "negative_salaries": F.count_if(F.col("salary") < 0),
+        "future_hires": F.count_if(F.col("hire_date") > F.to_date("received_at")),
+        "late_rows": F.count_if(seconds_apart("updated_at", "received_at") > LATE_AFTER_SECONDS),
+    }
     return (
         changes.groupBy("source_region", F.window("received_at", "1 day"))
-        .agg(*counts)
-        .selectExpr(
-            "source_region",
-            "window.start AS window_start",
-            "* EXCEPT (source_region, window)",
-            "null_values + negative_salaries + future_hires = 0 AS passed",
-        )
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .select("source_region", F.col("window.start").alias("window_start"), *counts)
+        .withColumn("passed", F.greatest("null_values", "negative_salaries", "future_hires") == 0)
     )
 
 
-def keep_windows_current(changes: DataFrame, windows: Table) -> None:
-    """Store each window whenever it changes. Spark's state is one row per region and day, so none need be closed."""
-    months = BucketedTable(windows, month_of("window_start"))
+class LiveWindows:
+    """The stored :func:`daily_windows`. Spark's state is one row per region and day, so no window need be closed."""
 
-    def apply(updated: DataFrame) -> None:
+    def __init__(self, table: Table):
+        self.table = table
         # A window only ever grows, so the row with the most deliveries is its latest.
-        months.keep_latest(updated.persist(), ["source_region", "window_start"], ["deliveries"])
-        updated.unpersist()
+        self._windows = UpsertTable(table, ["source_region", "window_start"], ["deliveries"])
+
+    def follow(self, changes: DataFrame) -> None:
+        """Store each window whenever the stream changes it."""
+        catch_up(daily_windows(changes), self.table, lambda updated, _: self._windows.upsert(updated), mode="update")
+
+    def read(self) -> DataFrame:
+        """One row per region and day."""
+        return self._windows.read()
+
 
-    catch_up(daily_windows(changes), windows, apply, mode="update")
+class LiveAudit:
+    """One audit row per quality run, from the results that count so far. Those are kept in a table of their own."""
 
+    def __init__(self, table: Table, counted_results: Table, suite: DataFrame):
+        self.table = table
+        self.suite = suite
+        self._runs = RevisedTable(table, ["run_id"])
+        self._results = UpsertTable(counted_results, RESULT_KEYS, RESULT_ORDER)
 
-def keep_audit_current(results: DataFrame, suite: DataFrame, outcomes: Table, audit: Table, buckets: int | None = None) -> None:
-    """Keep one row per run in ``audit``, from the results that count so far, which are kept in ``outcomes``."""
-    counted = BucketedTable(outcomes, "run_id", buckets)
-    reports = BucketedTable(audit, "run_id", counted.buckets)
+    def follow(self, results: DataFrame) -> None:
+        """Apply the stream of check results."""
+        catch_up(results, self.table, lambda batch, _: self.apply(batch))
 
-    def apply(batch: DataFrame) -> None:
-        touched = counted.keep_latest(batch, RESULT_KEYS, RESULT_ORDER)
-        progress = named(reported="total_checks - missing_results", complete="missing_results = 0")
-        rows = run_reports(outcomes.read(touched), suite).select("run_id", *progress, "passed", "blocking_failures", "warnings")
-        reports.write(rows, replacing=touched)
+    def apply(self, batch: DataFrame) -> None:
+        """Take in a batch of results, and report anew on the runs that it concerns."""
+        self._results.upsert(batch)
+        counted = self._results.read_matching(batch.select("run_id").distinct(), ["run_id"])
+        self._runs.upsert(run_reports(counted, self.suite))
 
-    catch_up(results, audit, apply)
+    def read(self) -> DataFrame:
+        """Each run's counts, how many of its checks have ``reported``, and whether it is ``complete``."""
+        missing = F.col("missing_results")
+        progress = (F.col("total_checks") - missing).alias("reported"), (missing == 0).alias("complete")
+        return self._runs.read().select("run_id", *progress, "passed", "blocking_failures", "warnings")

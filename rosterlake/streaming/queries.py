@@ -8,34 +8,35 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.history.feed import EMPLOYEE_HISTORY
 from rosterlake.ingest.landing import Landing
-from rosterlake.sources.tables import RECORD_FIELDS, REPORTING_TIME, read_table, stream_table
+from rosterlake.sources.tables import REPORTING_TIME, VALUE_FIELDS, read_table, stream_table
 from rosterlake.storage.warehouse import Warehouse
-from rosterlake.streaming import changes, ingest, quality
+from rosterlake.streaming.changes import LiveFact, LiveHeadcount, LiveHistory, enrich_changes
+from rosterlake.streaming.ingest import LiveLanding, LiveRaw
+from rosterlake.streaming.quality import LiveAudit, LiveWindows
 
 
 def stream_land_extracts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Validate and land each extract once, as it arrives; a bad file is rejected without stopping the stream."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream")
-    landing, arrivals = Landing(warehouse.table("landing", "extracts")), warehouse.table("landing", "arrivals")
-    files, lines = stream_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "extract_lines")
-    ingest.land_arrivals(files, lines, landing, arrivals)
-    return ingest.arrival_report(landing, arrivals)
+    landing = LiveLanding(Landing(warehouse.table("landing", "extracts")), warehouse.table("landing", "verdicts"))
+    landing.follow(stream_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "extract_lines"))
+    return landing.report()
 
 
 def stream_consolidate_raw(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep a raw table with each employee's most recent record up to date as extracts land."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream")
-    raw, quarantine = warehouse.table("live", "employees"), warehouse.table("quarantine", "unreadable_times")
-    ingest.keep_raw_current(stream_table(spark, data_dir, "landed_employees"), raw, quarantine)
-    return raw.read().select("employee_id", "record_id", "run_date", *RECORD_FIELDS[1:], "source_region")
+    raw = LiveRaw(warehouse.table("live", "employees"), warehouse.table("quarantine", "unreadable_times"))
+    raw.follow(stream_table(spark, data_dir, "landed_employees"))
+    return raw.read().select("employee_id", "record_id", "run_date", *VALUE_FIELDS, "source_region")
 
 
 def stream_enrich_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Drop redelivered changes and classify each salary against its department's target as it arrives."""
-    output = (warehouse or Warehouse.scratch(spark, "stream")).table("live", "enriched_changes")
-    changes.enrich_changes(_changes(spark, data_dir), read_table(spark, data_dir, "department_targets"), output)
+    warehouse = warehouse or Warehouse.scratch(spark, "stream")
+    output, targets = warehouse.table("live", "enriched_changes"), read_table(spark, data_dir, "department_targets")
+    enrich_changes(stream_table(spark, data_dir, "employee_changes"), targets, output)
     return output.read()
 
 
@@ -43,41 +44,41 @@ def stream_fact_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Keep the active-employee fact current from the change stream, with upserts and deletes."""
-    fact = changes.LiveFact((warehouse or Warehouse.scratch(spark, "stream")).table("live", "fct_employees_active"))
-    fact.follow(_changes(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark, "stream")
+    fact = LiveFact(warehouse.table("live", "fct_employees_active"))
+    fact.follow(stream_table(spark, data_dir, "employee_changes"))
     return fact.read(as_of)
 
 
 def stream_snapshot_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the type-2 history current from the change stream, fitting late changes into the right place."""
-    history = (warehouse or Warehouse.scratch(spark, "stream")).table("live", "employee_history")
-    changes.keep_history_current(_changes(spark, data_dir), history)
-    return history.read().select("employee_id", "valid_from", "valid_to", *EMPLOYEE_HISTORY.tracked)
+    warehouse = warehouse or Warehouse.scratch(spark, "stream")
+    history = LiveHistory(warehouse.table("live", "employee_history"))
+    history.follow(stream_table(spark, data_dir, "employee_changes"))
+    return history.read()
 
 
 def stream_headcount_monthly(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the headcount mart current from the change stream, moving people between groups as they change."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream")
-    fact, headcount = changes.LiveFact(warehouse.table("live", "counted_employees")), warehouse.table("live", "headcount")
-    changes.keep_headcount_current(_changes(spark, data_dir), fact, headcount)
-    return headcount.read()
+    fact = LiveFact(warehouse.table("live", "counted_employees"))
+    headcount = LiveHeadcount(warehouse.table("live", "headcount"), fact)
+    headcount.follow(stream_table(spark, data_dir, "employee_changes"))
+    return headcount.table.read()
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Watch the quality of arriving changes per region in daily windows."""
-    windows = (warehouse or Warehouse.scratch(spark, "stream")).table("live", "quality_windows")
-    quality.keep_windows_current(_changes(spark, data_dir), windows)
+    warehouse = warehouse or Warehouse.scratch(spark, "stream")
+    windows = LiveWindows(warehouse.table("live", "quality_windows"))
+    windows.follow(stream_table(spark, data_dir, "employee_changes"))
     return windows.read()
 
 
 def stream_quality_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep one live audit row per quality run as check results and retries come in."""
     warehouse = warehouse or Warehouse.scratch(spark, "stream")
-    outcomes, audit = warehouse.table("live", "check_outcomes"), warehouse.table("live", "check_runs")
-    results, suite = stream_table(spark, data_dir, "check_results"), read_table(spark, data_dir, "quality_checks")
-    quality.keep_audit_current(results, suite, outcomes, audit)
+    suite = read_table(spark, data_dir, "quality_checks")
+    audit = LiveAudit(warehouse.table("live", "check_runs"), warehouse.table("live", "counted_results"), suite)
+    audit.follow(stream_table(spark, data_dir, "check_results"))
     return audit.read()
-
-
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "employee_changes")

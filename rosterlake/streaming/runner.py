@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from rosterlake.storage.warehouse import Table
 
 
-def catch_up(stream: DataFrame, table: Table, apply: Callable[[DataFrame], object], mode: str = "append") -> None:
-    """Pass what has arrived since the last start to ``apply``, batch by batch, and then stop.
+def catch_up(stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+    """Pass what has arrived since the last start to ``apply``, batch by batch with its id, and then stop.
 
     The checkpoint lies beside ``table``, so the two always belong together. After a stop, the batch that was under
-    way is delivered again.
+    way is delivered again under the same id.
     """
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(apply)
         .option("checkpointLocation", (table.folder / "checkpoint").path)
         .trigger(availableNow=True)
         .start()

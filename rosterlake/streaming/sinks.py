@@ -1,64 +1,80 @@
-"""Ways of writing a batch that are safe to repeat."""
+"""Ways of writing a batch that are safe to repeat, and that write no more than the batch brings."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named, quoted
+from rosterlake.functions.columns import ColumnOrName
+from rosterlake.operators.joins import lookup_join
 from rosterlake.operators.latest import latest_per_key
-from rosterlake.session import materialize
+from rosterlake.storage.scratch import materialize
 from rosterlake.storage.warehouse import Table
 
+# A table of upserts is compacted once later batches have added this share to its rows, or this many have come.
+COMPACT_AT_GROWTH = 0.25
+COMPACT_AT_BATCHES = 50
+
 
 def append_unseen(table: Table, batch: DataFrame, row_id: str) -> None:
-    """Append the rows whose numeric ``row_id`` the table doesn't hold yet. The batch holds each id once.
+    """Append the rows whose ``row_id`` the table doesn't hold yet. The batch holds each id once.
 
     Only stored ids within the batch's range are looked at, so the files of older batches are mostly skipped.
     """
     if table.exists():
         batch = materialize(batch)
-        low, high = batch.selectExpr(f"min({quoted(row_id)})", f"max({quoted(row_id)})").first()
+        low, high = batch.select(F.min(row_id), F.max(row_id)).first()
         if low is None:
             return
-        seen = table.read().select(row_id).where(f"{quoted(row_id)} BETWEEN {low} AND {high}")
-        batch = batch.join(seen, row_id, "left_anti")
+        batch = batch.join(table.read().where(F.col(row_id).between(low, high)), row_id, "left_anti")
     table.append(batch)
 
 
-class BucketedTable:
-    """A table with one part per bucket of a ``key`` expression, so that a batch rewrites only those it touches.
+class UpsertTable:
+    """A table that has, per key, the greatest row by ``order`` that it was ever given.
 
-    The number of buckets is fixed by the first write, by default at one per core of the cluster. More buckets make
-    small batches cheaper. A batch with keys in all of them rewrites the table, so batches should be few and large.
+    Changes fall all over a table, so rewriting the files that a batch touches would rewrite them all, every time.
+    Instead a batch is appended, and readers pick the winners until the next compaction drops the losers. Neither the
+    order of batches nor a repeated one can change the winners.
     """
 
-    def __init__(self, table: Table, key: str, buckets: int | None = None):
+    def __init__(self, table: Table, keys: Sequence[str], order: Sequence[ColumnOrName]):
         self.table = table
-        self.buckets = table.version().notes.get("buckets") or buckets or table.spark.sparkContext.defaultParallelism
-        self._bucket = f"pmod(xxhash64({key}), {self.buckets})"
-
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[str]:
-        """Replace the touched buckets by ``combine(stored, batch)``, all in one step. Returns the parts concerned.
-
-        ``stored`` is all that those buckets hold, or ``None`` before the first write.
-        """
-        if not self.table.exists():
-            return self.write(combine(None, batch))
-        touched = [f"bucket={bucket}" for [bucket] in batch.selectExpr(self._bucket).distinct().collect()]
-        if touched:
-            self.write(combine(self.table.read(touched), batch), replacing=touched)
-        return touched
-
-    def keep_latest(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-        """Merge a batch so that each key holds the greatest row by ``order`` that it has ever had."""
-
-        def winners(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-            return latest_per_key(rows if stored is None else stored.unionByName(rows), keys, order)
-
-        return self.merge(batch, winners)
-
-    def write(self, rows: DataFrame, replacing: Sequence[str] = ()) -> list[str]:
-        """Make ``rows`` the content of their buckets, and empty the other buckets in ``replacing``."""
-        # Rebalancing gives each bucket few files, yet lets several tasks share a bucket with a hot key.
-        bucketed = rows.select("*", *named(bucket=self._bucket)).hint("rebalance", "bucket")
-        return self.table.replace_parts(bucketed, ["bucket"], drop=replacing, notes={"buckets": self.buckets})
+        self.keys = keys
+        self.order = order
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Apply a batch, whole or not at all."""
+        self.table.append(self.winners(batch))
+        if self._needs_compaction():
+            self.table.replace(self.read())
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The row that counts for each key."""
+        return latest_per_key(rows, self.keys, self.order)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        version = self.table.version()
+        rows = self.table.read(version=version)
+        return rows if len(version.parts) == 1 else self.winners(rows)
+
+    def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows that join with ``wanted``, which has each value of the key columns ``on`` once."""
+        return self.winners(lookup_join(self.table.read(), wanted, on, "inner"))
+
+    def _needs_compaction(self) -> bool:
+        first, *later = self.table.version().parts
+        if not later or len(later) >= COMPACT_AT_BATCHES:
+            return bool(later)
+        return self.table.read(later).count() >= COMPACT_AT_GROWTH * self.table.read([first]).count()
+
+
+class RevisedTable(UpsertTable):
+    """An :class:`UpsertTable` of derived rows, in which the row written last wins."""
+
+    def __init__(self, table: Table, keys: Sequence[str]):
+        super().__init__(table, keys, order=["revision"])
+
+    def upsert(self, batch: DataFrame) -> None:
+        super().upsert(batch.withColumn("revision", F.lit(self.table.version().number)))

@@ -6,80 +6,100 @@ department and pay against the expected pay went with having left by the next on
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import literal, named
-from rosterlake.functions.times import day_of, months_apart
+from rosterlake.functions.times import months_apart
 from rosterlake.history.feed import CHANGE_ORDER, dated
+from rosterlake.operators.joins import lookup_join
 from rosterlake.operators.periods import period_spans
-from rosterlake.operators.skew import lookup_join
-from rosterlake.session import local_frame, materialize
-from rosterlake.workforce.pay_model import CELL, fit_pay, pay_sums, with_pay_features
+from rosterlake.session import local_frame
+from rosterlake.storage.scratch import materialize
+from rosterlake.workforce.pay_model import CELL, expected_log_salary, fit_pay, pay_sums, with_pay_features
 
 HORIZON_MONTHS = 6
 TRAINING_CUTS = 3
+
+NUMERIC_FEATURES = ("pay_gap", "log_tenure", "is_newcomer")
 DEPARTMENT_SLOTS = 2048
-# The weight of the prior that departments don't differ. The numeric terms are scaled up to escape it.
+# The weight, in employees, of the prior that departments don't differ.
 DEPARTMENT_PRIOR = 8.0
-TERMS = {"pay_term": "20 * pay_gap", "tenure_term": "2 * ln(1 + years)", "newcomer_term": "if(years < 2, 2D, 0D)"}
+NEWCOMER_YEARS = 2
 
 
 def attrition_risks(changes: DataFrame, cut: date) -> DataFrame:
-    """Each employee active at ``cut`` (a month's first day), their ``risk``, and whether they had left half a year on.
+    """Each employee active at ``cut``, a month's first day: their ``risk``, and whether they had left half a year on.
 
     Only changes made before ``cut`` have any part in the risk.
     """
     staff = _with_features(materialize(_staff_at_cuts(changes, cut)))
-    log_odds = _learn_log_odds(staff.where("cut_no < 0"))
-    risk = f"round(1 / (1 + exp(-({log_odds}))), 6)"
-    return staff.where("cut_no = 0").select("employee_id", "department", "has_left", *named(risk=risk))
+    risk = F.round(1 / (1 + F.exp(-_learn_log_odds(staff.where("cut_no < 0")))), 6)
+    return staff.where("cut_no = 0").select("employee_id", "department", "has_left", risk.alias("risk"))
 
 
 def _staff_at_cuts(changes: DataFrame, cut: date) -> DataFrame:
     """The active employees at each cut, with ``has_left`` by the next. Cuts are numbered back from zero."""
-    first_cut_after = f"int(floor({months_apart(literal(cut), day_of('updated_at'))} / {HORIZON_MONTHS})) + 1"
-    records = dated(changes).select("employee_id", *CHANGE_ORDER, *CELL, "is_active", "hire_date", "salary")
-    spans = period_spans(records, ["employee_id"], CHANGE_ORDER, first_cut_after, str(-TRAINING_CUTS), "2")
+    next_cut = F.floor(months_apart(F.lit(cut), "updated_at") / HORIZON_MONTHS).cast("int") + 1
+    values = [*CELL, "is_active", "hire_date", "salary"]
+    spans = period_spans(dated(changes), ["employee_id"], CHANGE_ORDER, values, next_cut, (-TRAINING_CUTS, 2))
+    active_next = F.lead("is_active").over(Window.partitionBy("employee_id").orderBy("span_start"))
+    cut_no, last_cut_no = F.col("cut_no"), F.col("span_end") - 1
     staff = (
-        spans.select("*", *named(leaves="lead(is_active) OVER (PARTITION BY employee_id ORDER BY span_start) IS FALSE"))
-        .select("*", *named(cut_no="explode(sequence(span_start, span_end - 1))"))
+        spans.withColumn("ends_in_exit", active_next.eqNullSafe(False))
+        .withColumn("cut_no", F.explode(F.sequence("span_start", last_cut_no)))
         .where("is_active AND cut_no <= 0")
+        .withColumn("has_left", F.col("ends_in_exit") & (cut_no == last_cut_no))
     )
-    return with_pay_features(staff, f"add_months({literal(cut)}, cut_no * {HORIZON_MONTHS})").select(
-        "employee_id", "cut_no", *CELL, "tenure", "log_salary", *named(has_left="leaves AND cut_no = span_end - 1")
-    )
+    staff = with_pay_features(staff, F.add_months(F.lit(cut), cut_no * HORIZON_MONTHS))
+    return staff.select("employee_id", "cut_no", *CELL, "tenure", "log_salary", "has_left")
 
 
 def _with_features(staff: DataFrame) -> DataFrame:
-    """Add the ``TERMS`` and the department's ``slot``. Tenure goes in half years and the pay gap in steps of 2.5%."""
-    gap = "(log_salary - level - slope * tenure)"
+    """Add the department's ``slot``, tenure in half years, and the gap to the expected pay in steps of 2.5%.
+
+    The numeric features are scaled up so that the penalty, which is meant for the departments, hardly shrinks them.
+    """
+    years = F.floor(F.col("tenure") * 2) / 2
+    gap = F.col("log_salary") - expected_log_salary()
     # A missing, monthly or hundredfold salary says nothing about how well someone is paid.
-    pay_gap = f"if(abs({gap}) < 1, round(least(greatest({gap}, -0.5), 0.5) * 40) / 40, 0)"
-    return (
-        lookup_join(staff, fit_pay(pay_sums(staff, "cut_no"), "cut_no"), ["cut_no", *CELL], "left")
-        .select("*", *named(years="floor(tenure * 2) / 2D", pay_gap=pay_gap))
-        .select("*", *named(slot=f"pmod(hash(department), {DEPARTMENT_SLOTS})", **TERMS))
-    )
+    plausible_gap = F.when(F.abs(gap) < 1, F.least(F.greatest(gap, F.lit(-0.5)), F.lit(0.5))).otherwise(0.0)
+    features = {
+        "slot": F.pmod(F.hash("department"), F.lit(DEPARTMENT_SLOTS)),
+        "pay_gap": F.round(plausible_gap / 0.025) / 2,
+        "log_tenure": 2 * F.log1p(years),
+        "is_newcomer": F.when(years < NEWCOMER_YEARS, 2.0).otherwise(0.0),
+    }
+    pay_models = fit_pay(pay_sums(staff, "cut_no"), "cut_no")
+    return lookup_join(staff, pay_models, ["cut_no", *CELL], "left").withColumns(features)
 
 
-def _learn_log_odds(training: DataFrame) -> str:
-    """Fit the regression and return it as an expression, so that scoring is an ordinary projection."""
-    # Employees with equal features become one weighted row, so the iterations don't grow with the staff. Half a
-    # stayer and half a leaver are added, which keeps the fit defined however little history there is.
-    counted = training.groupBy("slot", *TERMS, *named(label="double(has_left)")).agg(*named(weight="double(count(*))"))
-    prior = [(DEPARTMENT_SLOTS, *(0.0 for _ in TERMS), label, 0.5) for label in (0.0, 1.0)]
-    groups = counted.unionByName(local_frame(training.sparkSession, prior, counted.schema.toDDL()))
-    groups = materialize(groups.hint("rebalance", "slot").sortWithinPartitions(*groups.columns))
-    penalty = DEPARTMENT_PRIOR / groups.selectExpr("sum(weight)").first()[0]
+def _learn_log_odds(training: DataFrame) -> Column:
+    """Fit the regression and return it as a column, so that scoring is an ordinary projection."""
+    groups = _weighted_groups(training)
+    [employees] = groups.select(F.sum("weight")).first()
     stages = [
         OneHotEncoder(inputCol="slot", outputCol="departments"),
-        VectorAssembler(inputCols=[*TERMS, "departments"], outputCol="features"),
-        LogisticRegression(weightCol="weight", standardization=False, regParam=penalty),
+        VectorAssembler(inputCols=[*NUMERIC_FEATURES, "departments"], outputCol="features"),
+        LogisticRegression(weightCol="weight", standardization=False, regParam=DEPARTMENT_PRIOR / employees),
     ]
     model = Pipeline(stages=stages).fit(groups).stages[-1]
-    weights = [f"{weight}D" for weight in model.coefficients.toArray().tolist()]
-    terms = (f"{weight} * {term}" for weight, term in zip(weights, TERMS, strict=False))
-    return " + ".join([f"{model.intercept}D", *terms, f"array({', '.join(weights[len(TERMS):])})[slot]"])
+    numeric, by_slot = np.split(model.coefficients.toArray(), [len(NUMERIC_FEATURES)])
+    terms = (F.col(name) * weight for name, weight in zip(NUMERIC_FEATURES, numeric.tolist(), strict=True))
+    return sum(terms, F.lit(by_slot)[F.col("slot")] + model.intercept)
+
+
+def _weighted_groups(training: DataFrame) -> DataFrame:
+    """Employees with equal features and outcome as one weighted row, so the iterations don't grow with the staff.
+
+    Half a stayer and half a leaver are added in a slot of their own, which keeps the fit defined however little
+    history there is.
+    """
+    label, weight = F.col("has_left").cast("double").alias("label"), F.count("*").cast("double").alias("weight")
+    counted = training.groupBy("slot", *NUMERIC_FEATURES, label).agg(weight)
+    prior = [(DEPARTMENT_SLOTS, *(0.0 for _ in NUMERIC_FEATURES), outcome, 0.5) for outcome in (0.0, 1.0)]
+    groups = counted.unionByName(local_frame(training.sparkSession, prior, counted.schema.toDDL()))
+    return materialize(groups.hint("rebalance", "slot").sortWithinPartitions(*groups.columns))

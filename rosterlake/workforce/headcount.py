@@ -2,41 +2,33 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import literal, named
-from rosterlake.functions.times import month_of, months_apart, years_of_service
+from rosterlake.functions.columns import stacked
+from rosterlake.functions.times import month_of, months_apart, time_literal, years_of_service
 from rosterlake.marts.models import qualifies
 from rosterlake.marts.targets import TARGET_COLUMNS, single_targets
-from rosterlake.operators.skew import lookup_join
+from rosterlake.operators.joins import Lookup
 from rosterlake.workforce.months import Months, add_months, month_spans, sum_by_month
 
 
 def plan_vs_actual(current: DataFrame, targets: DataFrame) -> DataFrame:
     """Per department with staff or a target, its headcount and mean salary against the plan."""
-    plan = single_targets(targets)
-    actual = (
-        lookup_join(current.where(qualifies()), plan, ["department"], "left")
+    plan = Lookup.measure(single_targets(targets))
+    return (
+        plan.join(current.where(qualifies()), ["department"], "left")
         .groupBy("department")
         .agg(
-            *named(
-                headcount="count(*)",
-                avg_salary="double(sum(salary)) / count(*)",
-                above_target="count_if(salary >= target_avg_salary)",
-            )
-        )
-    )
-    return (
-        actual.join(plan, "department", "full")
-        .fillna(0, ["headcount", "above_target"])
-        .select(
-            "department",
-            "headcount",
-            "avg_salary",
-            *TARGET_COLUMNS,
-            "above_target",
-            *named(headcount_gap="headcount - target_headcount", salary_ratio="try_divide(avg_salary, target_avg_salary)"),
+            F.count("*").alias("headcount"),
+            (F.sum("salary").cast("double") / F.count("*")).alias("avg_salary"),
+            F.count_if(F.col("salary") >= F.col("target_avg_salary")).alias("above_target"),
         )
+        .join(plan.rows, "department", "full")
+        .fillna({"headcount": 0, "above_target": 0})
+        .select("department", "headcount", "avg_salary", *TARGET_COLUMNS, "above_target")
+        .withColumn("headcount_gap", F.col("headcount") - F.col("target_headcount"))
+        .withColumn("salary_ratio", F.try_divide("avg_salary", "target_avg_salary"))
     )
 
 
@@ -47,31 +39,36 @@ def subtotals(current: DataFrame, as_of: datetime) -> DataFrame:
     """
     groups = ("source_region", "department", "years_of_service")
     # The cube multiplies its input by eight, so it is given the finest groups rather than the employees.
-    finest = (
+    return (
         current.where(qualifies())
-        .select("*", *named(years_of_service=years_of_service("hire_date", literal(as_of))))
+        .withColumn("years_of_service", years_of_service("hire_date", time_literal(as_of)))
         .groupBy(*groups)
-        .agg(*named(staff="count(*)", salaries="sum(salary)"))
+        .agg(F.count("*").alias("staff"), F.sum("salary").alias("salaries"))
+        .cube(*groups)
+        .agg(
+            F.grouping_id().cast("int").alias("total_level"),
+            F.sum("staff").alias("headcount"),
+            F.sum("salaries").alias("salary_sum"),
+        )
+        .select("total_level", *groups, "headcount", "salary_sum")
     )
-    totals = named(total_level="int(grouping_id())", headcount="sum(staff)", salary_sum="sum(salaries)")
-    return finest.cube(*groups).agg(*totals).select("total_level", *groups, "headcount", "salary_sum")
 
 
 def month_end_headcount(changes: DataFrame, months: Months) -> DataFrame:
     """Per month and department, the employees active at its end and the sum of their salaries."""
     active = month_spans(changes, months, ["is_active", "department", "salary"]).where("is_active")
-    return sum_by_month(active, ["department"], headcount="1", salary_sum="coalesce(salary, 0)")
+    return sum_by_month(active, ["department"], headcount=F.lit(1), salary_sum=F.zeroifnull("salary"))
 
 
 def restatements(changes: DataFrame, months: Months) -> DataFrame:
     """The month-end headcounts that differ from what could be reported from the changes received by then."""
-    columns = ["is_active", "department"]
-    final = month_spans(changes, months, columns).select("*", *named(is_final="true"))
-    known_then = month_spans(changes, months, columns, counts_from="greatest(updated_at, received_at)")
-    active = final.unionByName(known_then.select("*", *named(is_final="false"))).where("is_active")
+    columns, is_final = ["is_active", "department"], F.col("is_final")
+    final = month_spans(changes, months, columns).withColumn("is_final", F.lit(1))
+    known_then = month_spans(changes, months, columns, counts_from=F.greatest("updated_at", "received_at"))
+    active = final.unionByName(known_then.withColumn("is_final", F.lit(0))).where("is_active")
     return (
-        sum_by_month(active, ["department"], reported_headcount="int(NOT is_final)", final_headcount="int(is_final)")
-        .select("*", *named(restatement="final_headcount - reported_headcount"))
+        sum_by_month(active, ["department"], reported_headcount=1 - is_final, final_headcount=is_final)
+        .withColumn("restatement", F.col("final_headcount") - F.col("reported_headcount"))
         .where("restatement != 0")
     )
 
@@ -82,24 +79,31 @@ def cohort_retention(changes: DataFrame, months: Months) -> DataFrame:
     An employee belongs to the cohort of the hire date in their last version.
     """
     # One extra month takes in all later changes, since they may still correct a hire date.
-    end = literal(months.end)
-    with_later = Months(months.first, add_months(months.end, 1))
-    spans = month_spans(changes, with_later, ["is_active", "hire_date"], counts_from=f"least(date(updated_at), {end})")
-    whole_record = "PARTITION BY employee_id ORDER BY span_start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    members = spans.select("*", *named(hired_month=month_of(f"last(hire_date) OVER ({whole_record})")))
-    # An employee's last span also stands for their membership, which runs from the hire month to the end.
-    membership = f"hired_month, if(span_end > {end}, {end}, NULL), false"
-    absence = f"greatest(span_start, hired_month), if(NOT is_active, least(span_end, {end}), NULL), true"
-    periods = (
-        members.where(f"hired_month >= {literal(months.first)}")
-        .selectExpr("hired_month", f"stack(2, {membership}, {absence}) AS (span_start, span_end, is_absence)")
+    end, with_later = F.lit(months.end), Months(months.first, add_months(months.end, 1))
+    spans = month_spans(changes, with_later, ["is_active", "hire_date"], F.least(F.to_date("updated_at"), end))
+    own_spans = Window.partitionBy("employee_id").orderBy("span_start")
+    hire_date = F.last("hire_date").over(own_spans.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # An employee's last span stands for their membership from the hire month on. Inactive spans are absences.
+    periods = stacked(
+        ["span_start", "span_end", "members", "present"],
+        ["hired_month", F.when(F.col("span_end") > end, end), F.lit(1), F.lit(1)],
+        [
+            F.greatest("span_start", "hired_month"),
+            F.when(~F.col("is_active"), F.least("span_end", end)),
+            F.lit(0),
+            F.lit(-1),
+        ],
+    )
+    cohorts = (
+        spans.withColumn("hired_month", month_of(hire_date))
+        .where(F.col("hired_month") >= months.first)
+        .select("hired_month", periods)
         .where("span_start < span_end")
     )
-    counts = sum_by_month(periods, ["hired_month"], cohort_size="int(NOT is_absence)", retained="if(is_absence, -1, 1)")
-    return counts.selectExpr(
+    return sum_by_month(cohorts, ["hired_month"], cohort_size=F.col("members"), retained=F.col("present")).select(
         "hired_month",
-        f"{months_apart('hired_month', 'month_start')} AS months_since",
+        months_apart("hired_month", "month_start").alias("months_since"),
         "cohort_size",
         "retained",
-        "retained / cohort_size AS retention_rate",
+        (F.col("retained") / F.col("cohort_size")).alias("retention_rate"),
     )

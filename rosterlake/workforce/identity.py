@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import named
 from rosterlake.functions.text import normalized
 from rosterlake.operators.components import connected_components
+from rosterlake.operators.joins import lookup_join
 from rosterlake.operators.near_text import pairs_within_one_edit
-from rosterlake.session import materialize
+from rosterlake.storage.scratch import materialize
 
 # An address used by more ids than this is a shared mailbox, and says nothing about who is who.
 MAX_IDS_PER_PERSON_EMAIL = 5
@@ -17,24 +18,21 @@ MAX_IDS_PER_PERSON_EMAIL = 5
 
 def cluster_by_email(tables: Sequence[DataFrame], max_ids: int = MAX_IDS_PER_PERSON_EMAIL) -> DataFrame:
     """Every id in the tables with its ``cluster_id``: the least id that a chain of shared addresses leads to."""
-    address = named(address=f"nullif({normalized('email')}, '')")
-    uses = materialize(reduce(DataFrame.unionByName, (rows.select("employee_id", *address) for rows in tables)).distinct())
-    # One id beyond the limit is enough to tell a shared mailbox, and Spark applies that limit before the shuffle.
-    links = (
-        uses.where("address IS NOT NULL")
-        .select("*", *named(place="row_number() OVER (PARTITION BY address ORDER BY employee_id)"))
-        .where(f"place <= {max_ids + 1}")
-        .groupBy("address")
-        .agg(*named(ids="collect_list(employee_id)"))
-        .where(f"size(ids) BETWEEN 2 AND {max_ids}")
-        .selectExpr("array_min(ids)", "explode(ids)")
-    )
-    clusters = connected_components(links).withColumnRenamed("node", "employee_id")
+    pairs = (rows.select("employee_id", normalized("email").alias("address")) for rows in tables)
+    uses = materialize(reduce(DataFrame.unionByName, pairs).distinct())
+    linking = uses.where("address != ''").groupBy("address").count().where(F.col("count").between(2, max_ids))
+    # Each id is linked to the least id of the address only, which connects them all.
+    least_id = F.min("employee_id").over(Window.partitionBy("address"))
+    links = lookup_join(uses, linking, ["address"], "left_semi").select("employee_id", least_id)
     return (
         uses.select("employee_id")
         .distinct()
-        .join(clusters, "employee_id", "left")
-        .select("employee_id", *named(cluster_id="coalesce(component, employee_id)", cluster_size="coalesce(size, 1)"))
+        .join(connected_components(links).withColumnRenamed("node", "employee_id"), "employee_id", "left")
+        .select(
+            "employee_id",
+            F.coalesce("component", "employee_id").alias("cluster_id"),
+            F.coalesce("size", F.lit(1)).alias("cluster_size"),
+        )
     )
 
 

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import literal, named
-from rosterlake.functions.times import month_of, month_range
+from rosterlake.functions.columns import ColumnOrName
+from rosterlake.functions.times import month_of
 from rosterlake.history.feed import CHANGE_ORDER, dated
 from rosterlake.operators.periods import period_spans
 
@@ -30,25 +31,31 @@ class Months:
             raise ValueError(f"{self.first} to {self.end} is not a range of whole months.")
 
 
-def month_spans(changes: DataFrame, months: Months, columns: Sequence[str], counts_from: str = "updated_at") -> DataFrame:
+def month_spans(
+    changes: DataFrame, months: Months, columns: Sequence[str], counts_from: ColumnOrName = "updated_at"
+) -> DataFrame:
     """Each employee's ``columns`` at the ends of the months from ``span_start`` up to ``span_end``.
 
     A change counts from the month of the time ``counts_from``.
     """
-    rows = dated(changes).select("employee_id", *CHANGE_ORDER, *columns, *named(_month=month_of(counts_from)))
-    spans = period_spans(rows, ["employee_id"], CHANGE_ORDER, "_month", literal(months.first), literal(months.end))
-    return spans.drop("_month")
+    covered = (months.first, months.end)
+    return period_spans(dated(changes), ["employee_id"], CHANGE_ORDER, columns, month_of(counts_from), covered)
 
 
-def sum_by_month(spans: DataFrame, groups: Sequence[str], **amounts: str) -> DataFrame:
+def each_month(first_month: ColumnOrName, last_month: ColumnOrName) -> Column:
+    """A row for each month start from the first through the last."""
+    return F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH")))
+
+
+def sum_by_month(spans: DataFrame, groups: Sequence[str], **amounts: Column) -> DataFrame:
     """Per ``month_start`` and group, the sum of each amount over the spans that cover the month.
 
     Equal spans are added up before they are spread over their months, so no row per employee and month arises.
     """
     return (
         spans.groupBy(*groups, "span_start", "span_end")
-        .agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))
-        .select("*", *named(month_start=f"explode({month_range('span_start', 'span_end')})"))
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumn("month_start", each_month("span_start", F.add_months("span_end", -1)))
         .groupBy("month_start", *groups)
-        .agg(*named(**{name: f"sum({name})" for name in amounts}))
+        .agg(*(F.sum(name).alias(name) for name in amounts))
     )

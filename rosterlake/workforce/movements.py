@@ -1,133 +1,86 @@
 """People joining, moving, leaving and coming back."""
 
-from datetime import date
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from rosterlake.functions.expressions import named
-from rosterlake.functions.times import day_of, month_of, months_apart
+from rosterlake.functions.cleaning import UNKNOWN_DEPARTMENT
+from rosterlake.functions.columns import stacked
+from rosterlake.functions.times import month_of
 from rosterlake.history.feed import versions
-from rosterlake.operators.sequences import last_known, previous, running_sum
-from rosterlake.session import materialize
-from rosterlake.workforce.months import Months, add_months, month_spans
+from rosterlake.operators.sequences import last_known, last_known_before, previous, running_sum
+
 
-# Where a version places the employee; null is outside the company.
-PLACE = "if(is_active, department, NULL)"
+def place() -> Column:
+    """Where a version places the employee: in its department if it is active, and else nowhere, which is null."""
+    return F.when(F.col("is_active"), F.col("department"))
 
 
 def monthly_movements(changes: DataFrame) -> DataFrame:
     """Per month and department with any move: joiners, leavers, transfers and the headcount that they leave."""
-    moves = (
-        versions(changes, ["is_active", "department"], {"origin": previous(PLACE)})
-        .select("origin", *named(destination=PLACE, month_start=month_of("updated_at")))
-        .where("origin IS DISTINCT FROM destination")
+    # A move is an arrival at one end and a departure at the other.
+    ends = stacked(
+        ["department", "arrives", "is_transfer"],
+        ["destination", F.lit(True), F.isnotnull("origin")],
+        ["origin", F.lit(False), F.isnotnull("destination")],
     )
-    ends = "stack(2, destination, true, origin, origin, false, destination) AS (department, arrives, other_end)"
-    net = "joiners - leavers + transfers_in - transfers_out"
+    arrives, is_transfer = F.col("arrives"), F.col("is_transfer")
+    net = F.col("joiners") - F.col("leavers") + F.col("transfers_in") - F.col("transfers_out")
     return (
-        moves.selectExpr("month_start", ends)
+        versions(changes, ["is_active", "department"], {"origin": previous(place())})
+        .withColumn("destination", place())
+        .where("origin IS DISTINCT FROM destination")
+        .select(month_of("updated_at").alias("month_start"), ends)
         .where("department IS NOT NULL")
         .groupBy("month_start", "department")
         .agg(
-            *named(
-                joiners="count_if(arrives AND other_end IS NULL)",
-                leavers="count_if(NOT arrives AND other_end IS NULL)",
-                transfers_in="count_if(arrives AND other_end IS NOT NULL)",
-                transfers_out="count_if(NOT arrives AND other_end IS NOT NULL)",
-            )
+            F.count_if(arrives & ~is_transfer).alias("joiners"),
+            F.count_if(~arrives & ~is_transfer).alias("leavers"),
+            F.count_if(arrives & is_transfer).alias("transfers_in"),
+            F.count_if(~arrives & is_transfer).alias("transfers_out"),
         )
-        .select("*", *named(closing_headcount=f"sum({net}) OVER (PARTITION BY department ORDER BY month_start)"))
+        .withColumn("closing_headcount", F.sum(net).over(Window.partitionBy("department").orderBy("month_start")))
     )
 
 
 def transfer_matrix(changes: DataFrame) -> DataFrame:
     """The moves between known departments, with their share of the origin's exits and the mean change of pay."""
-    transfers = versions(changes, ["is_active", "department", "salary"], {"old": previous("struct(is_active, department, salary)")})
+    known_place = F.nullif(place(), F.lit(UNKNOWN_DEPARTMENT))
+    pay = F.when(F.col("salary") > 0, F.col("salary").cast("double"))
+    before = {"from_department": previous(known_place), "old_pay": previous(pay)}
+    share = F.col("transfers") / F.sum("transfers").over(Window.partitionBy("from_department"))
     return (
-        transfers.where("is_active AND old.is_active AND department != old.department")
-        .where("'unknown' NOT IN (department, old.department)")
-        .groupBy(*named(from_department="old.department", to_department="department"))
+        versions(changes, ["is_active", "department", "salary"], before)
+        .where(F.col("from_department") != known_place)
+        .groupBy("from_department", F.col("department").alias("to_department"))
         .agg(
-            *named(
-                transfers="count(*)",
-                employees="count(DISTINCT employee_id)",
-                avg_salary_ratio="avg(if(salary > 0 AND old.salary > 0, double(salary) / double(old.salary), NULL))",
-            )
-        )
-        .selectExpr(
-            "from_department",
-            "to_department",
-            "transfers",
-            "employees",
-            "transfers / sum(transfers) OVER (PARTITION BY from_department) AS share_of_exits",
-            "avg_salary_ratio",
+            F.count("*").alias("transfers"),
+            F.count_distinct("employee_id").alias("employees"),
+            F.avg(pay / F.col("old_pay")).alias("avg_salary_ratio"),
         )
+        .withColumn("share_of_exits", share)
+        .select("from_department", "to_department", "transfers", "employees", "share_of_exits", "avg_salary_ratio")
     )
 
 
 def spells(changes: DataFrame) -> DataFrame:
     """Each employee's unbroken periods of employment, with the days away before each. Null flags are skipped."""
+    is_active, was_active, updated_at = F.col("is_active"), F.col("was_active").eqNullSafe(True), F.col("updated_at")
     numbered = versions(
         changes,
         ["is_active", "department"],
-        {"was_active": previous("is_active")},
+        {"was_active": last_known_before(is_active)},
         {
-            "spell_no": running_sum("int(is_active AND was_active IS NOT TRUE)"),
-            "last_exit": last_known("if(was_active AND NOT is_active, updated_at, NULL)"),
+            "spell_no": running_sum(F.when(is_active & ~was_active, 1).otherwise(0)),
+            "last_exit": last_known(F.when(was_active & ~is_active, updated_at)),
         },
-        keep="is_active IS NOT NULL",
     )
-    previous_end = "max(last_exit) FILTER (WHERE is_active)"
     return (
         numbered.where("spell_no > 0")
         .groupBy("employee_id", "spell_no")
         .agg(
-            *named(
-                started_at="min(updated_at)",
-                ended_at="min(updated_at) FILTER (WHERE NOT is_active)",
-                departments=f"count(DISTINCT {PLACE})",
-                days_away=f"datediff({day_of('min(updated_at)')}, {day_of(previous_end)})",
-            )
-        )
-    )
-
-
-def project_headcount(changes: DataFrame, start: date, months_observed: int = 12, months_ahead: int = 12) -> DataFrame:
-    """The expected headcount of each department in the months after ``start``, if nobody new is hired.
-
-    It is a Markov chain over the departments and one state for "not employed". The chances of moving are the
-    shares of the month-to-month steps observed before ``start``; a state without any step stays put.
-    """
-    months = Months(add_months(start, -months_observed - 1), start)
-    state = f"named_struct('department', {PLACE})"
-    # Each span is a run of stays in one state, followed by a move or, at the start date, by nothing.
-    observed = materialize(
-        month_spans(changes, months, ["is_active", "department"])
-        .select("*", *named(origin=state, destination=f"lead({state}) OVER (PARTITION BY employee_id ORDER BY span_start)"))
-        .groupBy("origin", "destination")
-        .agg(*named(spans="count(*)", stays=f"sum({months_apart('span_start', 'span_end')} - 1)"))
-    )
-    chances = materialize(_chances(observed))
-    # Each state carries its counts of the months so far, so that one chain of joins yields all months.
-    counts = observed.groupBy(*named(state="origin")).agg(*named(path="array(double(sum(if(destination IS NULL, spans, 0))))"))
-    for _ in range(months_ahead):
-        counts = (
-            chances.join(counts.withColumnRenamed("state", "origin"), "origin")
-            .groupBy(*named(state="destination"))
-            .agg(*named(path="max(path) FILTER (WHERE origin = destination) || array(sum(element_at(path, -1) * chance))"))
+            F.min(updated_at).alias("started_at"),
+            F.min(F.when(~is_active, updated_at)).alias("ended_at"),
+            F.count_distinct(place()).alias("departments"),
+            F.datediff(F.min(updated_at), F.max(F.when(is_active, F.col("last_exit")))).alias("days_away"),
         )
-    return (
-        counts.selectExpr("state.department", "posexplode(path) AS (months_ahead, expected_headcount)")
-        .where("department IS NOT NULL AND months_ahead > 0")
-    )
-
-
-def _chances(observed: DataFrame) -> DataFrame:
-    """The chance of each move. Every state has a row for staying, if only with chance zero."""
-    return (
-        observed.selectExpr("origin", "stack(2, origin, stays, destination, spans) AS (destination, steps)")
-        .where("destination IS NOT NULL")
-        .groupBy("origin", "destination")
-        .agg(*named(steps="sum(steps)"))
-        .select("origin", "destination", *named(chance="coalesce(try_divide(steps, sum(steps) OVER (PARTITION BY origin)), 1)"))
     )

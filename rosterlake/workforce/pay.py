@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import literal, named
-from rosterlake.functions.times import day_of, month_of
+from rosterlake.functions.times import month_of
 from rosterlake.history.feed import CHANGE_ORDER, dated
 from rosterlake.marts.models import qualifies
-from rosterlake.operators.medians import exact_medians, median_of_ranked, with_ranks
+from rosterlake.operators.joins import lookup_join
+from rosterlake.operators.medians import exact_medians
 from rosterlake.operators.periods import period_spans
-from rosterlake.operators.skew import KeyLoad, lookup_join
-from rosterlake.session import materialize
-from rosterlake.workforce.months import Months
+from rosterlake.operators.skew import HotKeys
+from rosterlake.storage.scratch import materialize
+from rosterlake.workforce.months import Months, each_month
 
 PAID_DAYS_PER_YEAR = 365
 DAYS_PER_YEAR = 365.25
@@ -24,47 +25,74 @@ PERCENTILE_ACCURACY = 2000
 def monthly_payroll(changes: DataFrame, months: Months) -> DataFrame:
     """Per month and department: the days paid, the people paid, their cost and the mean headcount.
 
-    A day is paid by the record in force at its end. Spans of days are cut at month ends and never into days.
+    A day is paid by the record in force at its end. Spans of paid days are counted as whole months, less the days
+    that they miss in their first and last. Spans over the same months can thus be added up before they are spread
+    over them, and no row per employee and month arises.
     """
-    records = dated(changes).select("employee_id", *CHANGE_ORDER, "is_active", "department", "salary")
-    spans = period_spans(
-        records, ["employee_id"], CHANGE_ORDER, day_of("updated_at"), literal(months.first), literal(months.end)
+    salary, month = F.col("salary"), F.col("month_start")
+    missed_first, missed_last = F.day("first_day") - 1, F.datediff(F.last_day("last_day"), "last_day")
+    alike = (
+        _paid_spans(changes, months)
+        .groupBy("department", month_of("first_day").alias("first_month"), month_of("last_day").alias("last_month"))
+        .agg(
+            F.struct(F.count("*").alias("days"), F.sum(salary).alias("pay")).alias("daily"),
+            F.struct(F.sum(missed_first).alias("days"), F.sum(salary * missed_first).alias("pay")).alias("before"),
+            F.struct(F.sum(missed_last).alias("days"), F.sum(salary * missed_last).alias("pay")).alias("after"),
+            F.count_if("resumes_month").alias("resumed"),
+        )
+    )
+    is_first, is_last, days = month == F.col("first_month"), month == F.col("last_month"), F.day(F.last_day(month))
+    paid_days, pay = (
+        F.col("daily")[amount] * days
+        - F.when(is_first, F.col("before")[amount]).otherwise(0)
+        - F.when(is_last, F.col("after")[amount]).otherwise(0)
+        for amount in ("days", "pay")
     )
-    covered = f"explode(sequence({month_of('span_start')}, {month_of('span_end - 1')}, INTERVAL 1 MONTH))"
-    days = "datediff(least(span_end, add_months(month_start, 1)), greatest(span_start, month_start))"
     return (
-        spans.where(qualifies())
-        .select("*", *named(month_start=covered))
+        alike.withColumn("month_start", each_month("first_month", "last_month"))
         .groupBy("month_start", "department")
         .agg(
-            *named(
-                paid_days=f"sum({days})",
-                employees="count(DISTINCT employee_id)",
-                payroll_cost=f"double(sum(salary * CAST({days} AS decimal(2)))) / {PAID_DAYS_PER_YEAR}",
-            )
+            F.sum(paid_days).alias("paid_days"),
+            F.sum(F.col("daily.days") - F.when(is_first, F.col("resumed")).otherwise(0)).alias("employees"),
+            (F.sum(pay).cast("double") / PAID_DAYS_PER_YEAR).alias("payroll_cost"),
         )
-        .select("*", *named(average_headcount="paid_days / day(last_day(month_start))"))
+        .withColumn("average_headcount", F.col("paid_days") / days)
+    )
+
+
+def _paid_spans(changes: DataFrame, months: Months) -> DataFrame:
+    """Each run of days paid by one record. It ``resumes_month`` if the department already paid the employee then."""
+    values, covered = ["is_active", "department", "salary"], (months.first, months.end)
+    spans = period_spans(dated(changes), ["employee_id"], CHANGE_ORDER, values, F.to_date("updated_at"), covered)
+    paid_until = F.lag("last_day").over(Window.partitionBy("employee_id", "department").orderBy("first_day"))
+    return (
+        spans.where(qualifies())
+        .withColumns({"first_day": F.col("span_start"), "last_day": F.date_sub("span_end", 1)})
+        .withColumn("resumes_month", paid_until >= month_of("first_day"))
     )
 
 
 def salary_bands(current: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS) -> DataFrame:
     """Per department and percent point, a real salary whose rank is within 0.05% of that point."""
     staff = materialize(current.where(qualifies()).select("department", "salary"))
-    shares = ", ".join(f"{point / 100}D" for point in percent_points)
+    salary, shares = F.col("salary"), [point / 100 for point in percent_points]
     sketched = staff.groupBy("department").agg(
-        *named(estimates=f"percentile_approx(double(salary), array({shares}), {PERCENTILE_ACCURACY})")
+        F.percentile_approx(salary.cast("double"), shares, PERCENTILE_ACCURACY).alias("estimates")
     )
     # The sketch works in floating point; a second pass finds the exact salaries that it stands for.
-    exact = ", ".join(
-        f"{point}, min(salary) FILTER (WHERE double(salary) = estimates[{index}])"
+    bands = (
+        F.struct(
+            F.lit(point).alias("percent_point"),
+            F.count("*").alias("employees"),
+            F.min(F.when(salary.cast("double") == F.col("estimates")[index], salary)).alias("approx_salary"),
+        )
         for index, point in enumerate(percent_points)
     )
     return (
         lookup_join(staff, sketched, ["department"], "inner")
         .groupBy("department")
-        .agg(*named(employees="count(*)", bands=f"map({exact})"))
-        .selectExpr("department", "employees", "explode(bands) AS (percent_point, approx_salary)")
-        .select("department", "percent_point", "employees", "approx_salary")
+        .agg(F.array(*bands).alias("bands"))
+        .select("department", F.inline("bands"))
     )
 
 
@@ -75,41 +103,36 @@ def outliers(current: DataFrame, threshold: int = 6, min_peers: int = 5) -> Data
     """
     peers = ["department", "source_region"]
     paid = materialize(current.where("is_active AND salary IS NOT NULL").select("employee_id", *peers, "salary"))
-    load = KeyLoad.measure(paid, peers)
-    medians = (
-        with_ranks(paid, peers, "salary", load)
-        .where(f"group_size >= {min_peers}")
-        .groupBy(*peers)
-        .agg(*named(median=median_of_ranked("salary")))
-    )
-    centred = lookup_join(paid, medians, peers, "inner").select("*", *named(deviation="abs(salary - median)"))
-    spreads = exact_medians(centred, peers, "deviation", "spread", load).where("spread > 0")
+    hot = HotKeys.find(paid, peers)
+    medians = exact_medians(paid, peers, "salary", hot).where(F.col("group_size") >= min_peers)
+    offset, spread = F.col("salary") - F.col("median"), F.col("spread")
+    centred = lookup_join(paid, medians, peers, "inner").withColumn("deviation", F.abs(offset))
+    spreads = exact_medians(centred, peers, "deviation", hot).select(*peers, F.col("median").alias("spread"))
     return (
-        lookup_join(centred, spreads, peers, "inner")
-        .where(f"deviation > {threshold} * spread")
+        lookup_join(centred, spreads.where(spread > 0), peers, "inner")
+        .where(F.col("deviation") > threshold * spread)
         .select(
             *paid.columns,
-            *named(median_salary="double(median)", mad="double(spread)", score="double(salary - median) / double(spread)"),
+            F.col("median").cast("double").alias("median_salary"),
+            spread.cast("double").alias("mad"),
+            (offset.cast("double") / spread.cast("double")).alias("score"),
         )
     )
 
 
 def tenure_regression(current: DataFrame, as_of: date, min_employees: int = 3) -> DataFrame:
     """Per department, the least-squares line of log salary over years of tenure."""
-    staff = current.where(f"is_active AND salary > 0 AND hire_date <= {literal(as_of)}").select(
-        "*", *named(tenure=f"double(datediff({literal(as_of)}, hire_date)) / {DAYS_PER_YEAR}", log_salary="ln(salary)")
-    )
+    log_salary, tenure = F.ln("salary"), F.datediff(F.lit(as_of), "hire_date") / DAYS_PER_YEAR
     return (
-        staff.groupBy("department")
+        current.where(F.col("is_active") & (F.col("salary") > 0) & (F.col("hire_date") <= as_of))
+        .groupBy("department")
         .agg(
-            *named(
-                employees="count(*)",
-                slope="regr_slope(log_salary, tenure)",
-                intercept="regr_intercept(log_salary, tenure)",
-                r_squared="if(min(salary) = max(salary), NULL, regr_r2(log_salary, tenure))",
-                tenures_differ="min(hire_date) < max(hire_date)",
-            )
+            F.count("*").alias("employees"),
+            F.regr_slope(log_salary, tenure).alias("slope"),
+            F.regr_intercept(log_salary, tenure).alias("intercept"),
+            F.when(F.min("salary") < F.max("salary"), F.regr_r2(log_salary, tenure)).alias("r_squared"),
+            (F.min("hire_date") < F.max("hire_date")).alias("tenures_differ"),
         )
-        .where(f"employees >= {min_employees} AND tenures_differ")
+        .where((F.col("employees") >= min_employees) & F.col("tenures_differ"))
         .drop("tenures_differ")
     )

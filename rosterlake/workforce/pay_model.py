@@ -7,14 +7,15 @@ their number.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rosterlake.functions.expressions import literal, named
-from rosterlake.operators.skew import lookup_join
-from rosterlake.session import materialize
+from rosterlake.operators.joins import lookup_join
+from rosterlake.storage.scratch import materialize
 from rosterlake.workforce.pay import DAYS_PER_YEAR
 
 CELL = ("department", "source_region")
+SUMS = ("people", "sum_pay", "sum_tenure", "sum_tenure_squared", "sum_tenure_pay")
 FOLDS = 5
 SWEEPS = 3
 
@@ -22,6 +23,7 @@ MAX_TENURE = 40
 ASSUMED_TENURE = 5
 # Bands are half a unit of log salary wide. Those far from the median band, where monthly and hundredfold amounts
 # fall, count for almost nothing.
+BAND_WIDTH = 0.5
 PLAUSIBLE_BANDS = 3
 IMPLAUSIBLE_WEIGHT = 0.001
 # These pull the levels and the slope towards zero where few employees support them.
@@ -29,20 +31,19 @@ LEVEL_PRIOR = 0.3
 SLOPE_PRIOR = 25
 
 
-def with_pay_features(records: DataFrame, on_day: str) -> DataFrame:
+def with_pay_features(records: DataFrame, on_day: Column) -> DataFrame:
     """Add ``tenure`` in years, assumed where the hire date is missing or absurd, and ``log_salary`` if there is one."""
-    years = f"datediff({on_day}, hire_date) / {DAYS_PER_YEAR}D"
-    tenure = f"if(abs({years}) <= {MAX_TENURE}, greatest({years}, 0), {ASSUMED_TENURE})"
-    return records.select("*", *named(tenure=tenure, log_salary="if(salary > 0, ln(salary), NULL)"))
+    years = F.datediff(on_day, "hire_date") / DAYS_PER_YEAR
+    tenure = F.when(F.abs(years) <= MAX_TENURE, F.greatest(years, F.lit(0))).otherwise(ASSUMED_TENURE)
+    return records.withColumns({"tenure": tenure, "log_salary": F.when(F.col("salary") > 0, F.ln("salary"))})
 
 
 def pay_sums(records: DataFrame, by: str) -> DataFrame:
-    """What the fit needs to know of the records, per value of ``by``, cell and salary band."""
-    tenure = "if(log_salary IS NULL, NULL, tenure)"
-    sums = {"y": "log_salary", "t": tenure, "tt": f"{tenure} * tenure", "ty": "tenure * log_salary"}
-    # Decimal sums don't depend on the order of the rows.
-    totals = {name: f"double(coalesce(sum(CAST({value} AS decimal(15,9))), 0))" for name, value in sums.items()}
-    return records.groupBy(by, *CELL, *named(band="floor(log_salary * 2)")).agg(*named(n="count(log_salary)", **totals))
+    """The ``SUMS`` over the records that have a salary, per value of ``by``, cell and salary band."""
+    pay, tenure = F.col("log_salary"), F.col("tenure")
+    terms = zip(SUMS, [F.lit(1), pay, tenure, tenure * tenure, tenure * pay], strict=True)
+    totals = (F.sum(_exact(F.when(pay.isNotNull(), term))).cast("double").alias(name) for name, term in terms)
+    return records.groupBy(by, *CELL, F.floor(pay / BAND_WIDTH).alias("band")).agg(*totals)
 
 
 def fit_pay(sums: DataFrame, by: str) -> DataFrame:
@@ -51,21 +52,39 @@ def fit_pay(sums: DataFrame, by: str) -> DataFrame:
     The slope is fitted within cells. The department and region levels are then fitted in turns, each to what the
     other leaves unexplained.
     """
-    model = f"OVER (PARTITION BY {by})"
-    weight = f"if(abs(band - percentile(band, 0.5, n) {model}) <= {PLAUSIBLE_BANDS}, 1, {IMPLAUSIBLE_WEIGHT}D)"
-    slope = f"sum(ty - try_divide(t * y, n)) {model} / (sum(tt - try_divide(t * t, n)) {model} + {SLOPE_PRIOR})"
+    people, pay, tenure, tenure_squared, tenure_pay = map(F.col, SUMS)
+
+    def total(value: Column, *within: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(by, *within))
+
+    median_band = F.percentile("band", 0.5, people.cast("bigint")).over(Window.partitionBy(by))
+    weight = F.when(F.abs(F.col("band") - median_band) <= PLAUSIBLE_BANDS, 1.0).otherwise(IMPLAUSIBLE_WEIGHT)
+    covariation = total(tenure_pay - F.try_divide(tenure * pay, people))
+    variation = total(tenure_squared - F.try_divide(tenure * tenure, people))
     cells = (
-        sums.select("*", *named(weight=weight))
+        sums.withColumn("weight", weight)
         .groupBy(by, *CELL)
-        .agg(*named(**{name: f"sum(weight * {name})" for name in ("n", "y", "t", "tt", "ty")}))
-        .select("*", *named(slope=slope))
-        .select("*", *named(base=f"try_divide(sum(y - slope * t) {model}, sum(n) {model})", source_region_level="0D"))
+        .agg(*(F.sum(F.col("weight") * F.col(name)).alias(name) for name in SUMS))
+        .withColumn("slope", covariation / (variation + SLOPE_PRIOR))
+        .withColumn("starting_pay", pay - F.col("slope") * tenure)
+        .withColumn("base", F.try_divide(total(F.col("starting_pay")), total(people)))
+        .withColumn("region_level", F.lit(0.0))
     )
-    for column, other in [CELL, CELL[::-1]] * SWEEPS:
-        group = f"OVER (PARTITION BY {by}, {column})"
-        level = f"sum(y - slope * t - n * (base + {other}_level)) {group} / (sum(n) {group} + {LEVEL_PRIOR})"
-        cells = cells.drop(f"{column}_level").select("*", *named(**{f"{column}_level": level}))
-    return cells.select(by, *CELL, "slope", *named(level="base + department_level + source_region_level"))
+
+    def level_of(group: str, other_level: str) -> Column:
+        unexplained = F.col("starting_pay") - people * (F.col("base") + F.col(other_level))
+        return total(unexplained, group) / (total(people, group) + LEVEL_PRIOR)
+
+    by_department, by_region = level_of("department", "region_level"), level_of("source_region", "department_level")
+    for _ in range(SWEEPS):
+        cells = cells.withColumn("department_level", by_department).withColumn("region_level", by_region)
+    level = F.col("base") + F.col("department_level") + F.col("region_level")
+    return cells.select(by, *CELL, "slope", level.alias("level"))
+
+
+def expected_log_salary() -> Column:
+    """The prediction for a record that has been joined with its cell of :func:`fit_pay`."""
+    return F.col("level") + F.col("slope") * F.col("tenure")
 
 
 def expected_salaries(current: DataFrame, as_of: date) -> DataFrame:
@@ -74,23 +93,30 @@ def expected_salaries(current: DataFrame, as_of: date) -> DataFrame:
     Employees are divided into folds by id, and each fold is predicted by a model of the others, so nobody's own
     salary has any part in their prediction.
     """
-    active = with_pay_features(current.where("is_active"), literal(as_of))
-    active = materialize(
-        active.select("employee_id", *CELL, "salary", "tenure", "log_salary", *named(fold=f"pmod(hash(employee_id), {FOLDS})"))
-    )
+    fold = F.pmod(F.hash("employee_id"), F.lit(FOLDS)).alias("fold")
+    active = with_pay_features(current.where("is_active"), F.lit(as_of))
+    active = materialize(active.select("employee_id", *CELL, "salary", "tenure", "log_salary", fold))
     # A fold's own cells stay in its model with all sums zero, so that they get levels too.
-    others = {name: f"if(fold = held_out, 0, {name})" for name in ("n", "y", "t", "tt", "ty")}
-    sums = (
+    is_own = F.col("fold") == F.col("held_out")
+    others = (
         pay_sums(active, "fold")
-        .select("*", *named(held_out=f"explode(sequence(0, {FOLDS - 1}))"))
-        .select(*named(fold="held_out"), *CELL, "band", *named(**others))
+        .withColumn("held_out", F.explode(F.lit(list(range(FOLDS)))))
+        .withColumns({name: F.when(is_own, 0.0).otherwise(F.col(name)) for name in SUMS})
     )
-    predicted = lookup_join(active, fit_pay(sums, "fold"), ["fold", *CELL], "left")
-    # If all known salaries happen to share one fold, its members fall back on the mean of the others in it.
-    own = "CAST(log_salary AS decimal(15,9))"
-    everyone = active.selectExpr(f"struct(sum({own}) AS y, count(log_salary) AS n)").scalar()
-    fallback = f"try_divide(everyone.y - coalesce({own}, 0), everyone.n - int(log_salary IS NOT NULL))"
-    log_expected = f"coalesce(level + slope * tenure, {fallback})"
-    return predicted.withColumn("everyone", everyone).select(
-        "employee_id", "department", "salary", *named(expected_salary=f"exp(round({log_expected}, 7))")
+    models = fit_pay(others, "held_out").withColumnRenamed("held_out", "fold")
+    prediction = F.coalesce(expected_log_salary(), _mean_of_others(active))
+    return lookup_join(active, models, ["fold", *CELL], "left").select(
+        "employee_id", "department", "salary", F.exp(F.round(prediction, 7)).alias("expected_salary")
     )
+
+
+def _mean_of_others(active: DataFrame) -> Column:
+    """The mean log salary of everyone else, for a fold that happens to hold all known salaries."""
+    own = F.col("log_salary")
+    everyone = active.select(F.struct(F.sum(_exact(own)).alias("pay"), F.count(own).alias("people"))).scalar()
+    return F.try_divide(everyone["pay"] - _exact(own), everyone["people"] - own.isNotNull().cast("int"))
+
+
+def _exact(value: Column) -> Column:
+    """A value as a decimal, or zero. Unlike sums of doubles, sums of these don't depend on the order of the rows."""
+    return F.zeroifnull(value).cast("decimal(15,9)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.history.feed import current_records
 from rosterlake.sources.tables import FEED_START, REPORTING_TIME, read_table
-from rosterlake.workforce import attrition, headcount, identity, movements, pay, pay_model
+from rosterlake.workforce import attrition, headcount, identity, movements, pay, pay_model, projection
 from rosterlake.workforce.months import Months, add_months
 
 # The months that the change feed covers completely.
@@ -57,7 +57,7 @@ def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headcount_projection(spark: SparkSession, data_dir: str, start: date = FEED_MONTHS.end) -> DataFrame:
     """Project each department's headcount a year ahead without new hires, from last year's moves."""
-    return movements.project_headcount(_changes(spark, data_dir), start)
+    return projection.project_headcount(_changes(spark, data_dir), start)
 
 
 def payroll_cost_monthly(spark: SparkSession, data_dir: str, months: Months = FEED_MONTHS) -> DataFrame:
