@@ -70,28 +70,30 @@ def summarize_runs(landed: DataFrame) -> DataFrame:
 
 def region_conflicts(landed: DataFrame) -> DataFrame:
     """Per run, the employees whom several regions report: who won, whether by a tie, and how the copies differ."""
-    # Few ids are ever in two regions. A narrow first pass finds them, and only their rows are looked at closely.
-    contested = landed.select("employee_id", "source_region").distinct().groupBy("employee_id").count()
-    copies = lookup_join(landed, contested.where("count > 1"), ["employee_id"], "left_semi")
-    # Equal copies are merged first, which spares the costly aggregates below most rows of a placeholder id.
-    variants = (
-        with_parsed_time(copies)
-        .groupBy(*RUN_KEYS, "source_region", "updated_at", "department", "email")
-        .agg(F.count("*").alias("copies"), F.max("record_id").alias("record_id"))
+    # Few ids are in two regions. A narrow first pass finds them, and only their rows are looked at closely.
+    contested = landed.select(*RUN_KEYS, "source_region").distinct().groupBy(*RUN_KEYS).count().where("count > 1")
+    copies = with_parsed_time(lookup_join(landed, contested, RUN_KEYS, "left_semi"))
+    variety = copies.groupBy(*RUN_KEYS).agg(
+        F.count_distinct(cleaned("department")).alias("department_count"),
+        F.count_distinct(cleaned("email")).alias("email_count"),
     )
-    region, recency = F.col("source_region"), write_order("updated_at")
-    age = [F.isnotnull("updated_at"), F.col("run_date").cast("timestamp_ntz") - F.col("updated_at")]
-    first_newest, last_newest = F.min_by(region, F.struct(*age, region)), F.max_by(region, F.struct(*recency, region))
+    last_write = F.max(F.struct(F.struct(*write_order("updated_at")).alias("time"), "record_id", "source_region"))
+    winner, runner_up = F.get("last_writes", 0), F.get("last_writes", 1)
     return (
-        variants.groupBy(*RUN_KEYS)
+        copies.groupBy(*RUN_KEYS, "source_region")
+        .agg(F.count("*").alias("copies"), last_write.alias("last_write"))
+        .groupBy(*RUN_KEYS)
         .agg(
             F.sum("copies").alias("row_count"),
-            F.collect_set(region).alias("regions"),
-            F.max_by(region, F.struct(*recency, "record_id")).alias("winning_region"),
-            (first_newest != last_newest).alias("decided_by_tie"),
-            F.count_distinct(cleaned("department")).alias("department_count"),
-            F.count_distinct(cleaned("email")).alias("email_count"),
+            F.sort_array(F.collect_list("last_write"), asc=False).alias("last_writes"),
         )
-        .where(F.size("regions") > 1)
-        .withColumn("regions", sorted_list("regions"))
+        .where(runner_up.isNotNull())
+        .select(
+            *RUN_KEYS,
+            "row_count",
+            sorted_list("last_writes.source_region").alias("regions"),
+            winner["source_region"].alias("winning_region"),
+            (winner["time"] == runner_up["time"]).alias("decided_by_tie"),
+        )
+        .join(variety, list(RUN_KEYS))
     )

@@ -17,6 +17,9 @@ from rosterlake.storage.scratch import materialize
 # The rows that share one text are paired up in tiles of about this many, so that no task gets all their pairs.
 TILE_ROWS = 256
 
+# A text's head is its first third. Addresses differ mostly near the start, so both parts tell them apart.
+HEAD_SHARE = 1 / 3
+
 WHOLE_TEXT = 0
 
 
@@ -53,26 +56,44 @@ def pairs_within_one_edit(rows: DataFrame, row_id: str, block: Sequence[str], te
 
 
 def _linked_texts(members: DataFrame) -> DataFrame:
-    """Pairs of text ids that are one edit apart, and each shared text with itself, with the ``tiles`` of the first."""
-    texts = (
-        members.groupBy("block", "text", "text_id")
-        .agg(F.count("*").alias("holders"), F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
-        .repartition(task_count(members.sparkSession), "text_id")
-    )
+    """Pairs of text ids that are one edit apart, and each shared text with itself.
+
+    ``one`` is the text with more rows, and those are divided into ``tiles``.
+    """
+    texts = materialize(members.groupBy("block", "text", "text_id").agg(F.count("*").alias("holders")))
     place, other_place = F.col("place"), F.col("other_place")
     remainder = F.when(place == WHOLE_TEXT, F.col("text")).otherwise(F.overlay("text", F.lit(""), place, 1))
-    # Only these narrow rows are shuffled, not the texts. They far outnumber the texts, which the planner can't know.
+    # The deletions far outnumber the texts, which the planner can't know; hence the task count and the hint.
     deletions = (
-        texts.withColumn("place", F.explode(F.sequence(F.lit(WHOLE_TEXT), F.length("text"))))
-        .select(F.xxhash64("block", remainder).alias("remainder"), "text_id", "place", "tiles")
+        _worth_comparing(texts)
+        .repartition(task_count(members.sparkSession), "text_id")
+        .distinct()
+        .withColumn("place", F.explode(F.sequence(F.lit(WHOLE_TEXT), F.length("text"))))
+        .select(F.xxhash64("block", remainder).alias("remainder"), "text_id", "place", "holders")
         .hint("merge")
     )
     near = (
         deletions.withColumnRenamed("text_id", "one")
-        .join(deletions.toDF("remainder", "other", "other_place", "other_tiles"), "remainder")
-        .where("one < other")
+        .join(deletions.toDF("remainder", "other", "other_place", "other_holders"), "remainder")
+        .where(F.struct("holders", "one") > F.struct("other_holders", "other"))
         .where((place == other_place) | (place == WHOLE_TEXT) | (other_place == WHOLE_TEXT))
-        .select("one", "other", "tiles")
+        .select("one", "other", "holders")
     )
-    shared = texts.where("holders > 1").select("text_id", "text_id", "tiles")
-    return near.union(shared).groupBy("one", "other").agg(F.max("tiles").alias("tiles"))
+    shared = texts.where("holders > 1").select("text_id", "text_id", "holders")
+    return near.union(shared).groupBy("one", "other").agg(F.ceil(F.max("holders") / TILE_ROWS).alias("tiles"))
+
+
+def _worth_comparing(texts: DataFrame) -> DataFrame:
+    """The texts that share their head or their tail with another of their block, some of them more than once.
+
+    One edit leaves the head or the tail as it is, so no match is lost. Both are measured on the shorter text of a
+    pair, which is as long as this one or one shorter.
+    """
+    signatures = []
+    for length in (F.length("text"), F.length("text") - 1):
+        head_length = (length * HEAD_SHARE).cast("int")
+        head, tail = F.left("text", head_length), F.right("text", length - head_length)
+        signatures += [F.xxhash64("block", length, head), F.xxhash64("block", length, tail)]
+    signed = texts.withColumn("signature", F.explode(F.array(*signatures)))
+    shared = signed.groupBy("signature").count().where("count > 1")
+    return lookup_join(signed, shared, ["signature"], "left_semi").drop("signature")

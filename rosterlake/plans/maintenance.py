@@ -41,3 +41,8 @@ def maintain_platform(platform: Platform, as_of: datetime) -> MaintenanceReport:
     """Do the housekeeping of a platform. Tables and schemas that don't exist yet are skipped."""
     existing = {str(table): table.read() for table in platform.tables if table.exists()}
     return maintain(existing, platform.landing, as_of, platform.settings.retention_days)
+
+
+def retired_folders(platform: Platform) -> list[str]:
+    """The folders of pruned extracts and of old table versions, for the storage's own clean-up to delete."""
+    return [folder for table in platform.tables for folder in table.retired_folders()]

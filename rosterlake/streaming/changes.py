@@ -2,13 +2,12 @@
 
 from datetime import datetime
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.times import time_literal, years_of_service
-from rosterlake.history.feed import CHANGE_ORDER, EMPLOYEE_HISTORY, FEED_HISTORY, dated, full_history
+from rosterlake.history.feed import CHANGE_ORDER, EMPLOYEE_HISTORY, FEED_HISTORY, current_records, dated, full_history
 from rosterlake.marts.models import FACT_FIELDS, qualifies, with_hired_month
 from rosterlake.marts.targets import salary_vs_target, single_targets
 from rosterlake.operators.joins import lookup_join
@@ -55,14 +54,13 @@ class LiveFact:
         self._employees.upsert(self._records(batch))
 
     def effect_of(self, batch: DataFrame) -> DataFrame:
-        """The fact rows of the batch's employees before it is applied, with ``sign`` -1, and after, with 1."""
-        records, sides = self._records(batch), []
-        if self.table.exists():
-            before = self._employees.read_matching(records.select("employee_id").distinct(), ["employee_id"])
-            before = materialize(before)
-            records, sides = records.unionByName(before), [before.withColumn("sign", F.lit(-1))]
-        after = self._employees.winners(records).withColumn("sign", F.lit(1))
-        return reduce(DataFrame.unionByName, sides, after).where("NOT removed")
+        """For a batch with one change per employee, their fact rows before it with ``sign`` -1 and after it with 1."""
+        records = self._records(batch)
+        if not self.table.exists():
+            return records.withColumn("sign", F.lit(1)).where("NOT removed")
+        before = materialize(self._employees.read_matching(records.select("employee_id"), ["employee_id"]))
+        after = self._employees.winners(records.unionByName(before)).withColumn("sign", F.lit(1))
+        return after.unionByName(before.withColumn("sign", F.lit(-1))).where("NOT removed")
 
     def read(self, as_of: datetime) -> DataFrame:
         """The fact's rows. Tenure is worked out on reading, so it doesn't go stale in rows that never change."""
@@ -91,6 +89,7 @@ class LiveHeadcount:
 
         The headcount notes the batch that it has counted, so a stop between the two writes counts nobody twice.
         """
+        batch = materialize(current_records(batch))
         if self.table.version().notes.get("batch_id") != batch_id:
             moves = with_hired_month(self.fact.effect_of(batch)).select("hired_month", "department", "sign")
             counts = moves.withColumnRenamed("sign", "headcount")
