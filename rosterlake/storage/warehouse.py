@@ -130,7 +130,8 @@ class Table:
         """Make ``rows``, which may derive from this table, its only content. Returns their number."""
         before, rows = self.version(), layout.derive(rows)
         folder, count = self._write(rows, layout)
-        self._publish(before, rows.schema, {"all": folder}, {**(notes or {}), "partition_by": layout.partition_by})
+        parts = {"all": folder} if count else {}
+        self._publish(before, rows.schema, parts, {**(notes or {}), "partition_by": layout.partition_by})
         return count
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
@@ -179,14 +180,15 @@ class Table:
     def expose(self) -> None:
         """Point the catalog view ``schema.name`` at the latest version, for SQL users."""
         version = self.version()
-        if version.parts:
-            folders = ",".join(version.parts.values())
-            path = (self.folder / (folders if len(version.parts) == 1 else f"{{{folders}}}")).path
-            query = f"SELECT * FROM parquet.{quoted(path)}"
-        else:
-            nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.read(version=version).dtypes)
-            query = f"SELECT {', '.join(nulls)} WHERE false"
-        self.warehouse.create_view(self.schema, self.name, query)
+        folders = ",".join(version.parts.values())
+        path = (self.folder / (folders if len(version.parts) == 1 else f"{{{folders}}}")).path
+        source = f"FROM parquet.{quoted(path)}" if version.parts else "WHERE false"
+        # Without the casts, a partition column would get whatever type its folder names suggest.
+        columns = (
+            f"CAST({quoted(name) if version.parts else 'NULL'} AS {field.dataType.simpleString()}) AS {quoted(name)}"
+            for name, field in zip(version.schema.names, version.schema, strict=True)
+        )
+        self.warehouse.create_view(self.schema, self.name, f"SELECT {', '.join(columns)} {source}")
 
     def _in_stored_layout(self, rows: DataFrame, stored: Version) -> DataFrame:
         if stored is UNPUBLISHED:

@@ -1,4 +1,4 @@
-"""Comparing Spark results with what DuckDB computes from the same files."""
+"""Comparing Spark results with given rows, or with what DuckDB computes from the same files."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -26,6 +26,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int
     return len(rows)
 
 
+def assert_rows(result: DataFrame, *expected: Sequence) -> None:
+    """Require exactly these rows, in any order."""
+    assert_same_rows(result.collect(), expected)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Require the same rows equally often. Floats may differ in their last digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -1,14 +1,17 @@
 """One Spark session for all tests, the sample data, and an empty warehouse for each test that wants one."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.session import build_session
+from rosterlake.session import build_session, local_frame
 from rosterlake.storage.warehouse import Warehouse
+from tests.deployment import Deployment
+from tests.scale import as_at_scale
 
 # The tests run thousands of tiny plans, so start-up time matters more than peak speed.
 QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -39,3 +42,21 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def deployment(spark: SparkSession, tmp_path: Path) -> Deployment:
+    return Deployment(spark, tmp_path)
+
+
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Builds a DataFrame from a schema and rows."""
+    return lambda schema, *rows: local_frame(spark, rows, schema)
+
+
+@pytest.fixture(params=["small", "at_scale"])
+def either_scale(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """Runs a test twice: with the plans for small data, and with those for hot keys and large lookups."""
+    with as_at_scale(spark) if request.param == "at_scale" else nullcontext():
+        yield
