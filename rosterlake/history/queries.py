@@ -1,6 +1,6 @@
 """History jobs, each run on the source tables of a data folder."""
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ def snapshot_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landed runs into a stored type-2 history, closing the versions of people who vanish."""
     landed, table = read_table(spark, data_dir, "landed_employees"), scratch_table(spark, "snapshots", "snp_employees")
     # Without any run, one snapshot of nothing still creates the table.
-    runs = dict(each_run(landed)) or {date.min: landed}
+    runs = dict(each_run(landed)) or {REPORTING_TIME.date(): landed}
     # Only the snapshots depend on each other, so the runs are staged side by side.
     staged = [stage_every_run(records).select(*EMPLOYEE_HISTORY.columns) for records in runs.values()]
     sources = run_together(spark, [partial(materialize, rows) for rows in staged])
@@ -80,6 +80,12 @@ def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.integrity_findings(read_table(spark, data_dir, "stored_versions"), EMPLOYEE_HISTORY)
 
 
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the stored history in which no employee has two versions at one time."""
+    repaired = upkeep.repair(read_table(spark, data_dir, "stored_versions"), EMPLOYEE_HISTORY)
+    return publish(repaired, scratch_table(spark, "snapshots", "repaired_history"))
+
+
 def generic_history_on_events(spark: SparkSession, data_dir: str, spec: HistorySpec = EVENT_HISTORY) -> DataFrame:
     """Keep the same kind of history of another table: what daily snapshots of each user's latest event give."""
     events = read_table(spark, data_dir, "events").select("event_id", *spec.columns)

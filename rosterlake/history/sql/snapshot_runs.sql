@@ -1,7 +1,8 @@
 -- The history that a snapshot of each run's `sources` leaves, for the run dates in `runs`.
 -- Within an unbroken presence of an employee, a version opens whenever the change time reaches a new high.
 WITH calendar AS (
-    SELECT run_date, row_number() OVER (ORDER BY run_date) AS run_no, lead(run_date) OVER (ORDER BY run_date) AS next_run
+    SELECT run_date, row_number() OVER (ORDER BY run_date) AS run_no,
+           lead(run_date) OVER (ORDER BY run_date) AS next_run
     FROM runs
 ), present AS (
     SELECT *, run_no - row_number() OVER (PARTITION BY employee_id ORDER BY run_no) AS presence

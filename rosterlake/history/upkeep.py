@@ -1,4 +1,4 @@
-"""Auditing and shrinking a stored history. Versions are taken by ``valid_from``, then ``version_id``."""
+"""Auditing, repairing and shrinking a stored history. Versions are taken by ``valid_from``, then ``version_id``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,22 @@ def integrity_findings(history: DataFrame, spec: HistorySpec) -> DataFrame:
     return empty.unionByName(misplaced).select("version_id", "finding", *spec.keys, "valid_from", "valid_to")
 
 
+def repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The history without empty intervals, overlaps or extra open versions, so that a join on time finds one version.
+
+    Of versions that start together the last stored stays, and each version ends at the latest when the next starts;
+    ``was_shortened`` marks those that this changed. Gaps stay, since they may be real absences.
+    """
+    covering = history.where("valid_to IS NULL OR valid_to > valid_from")
+    next_start = {"next_start": sequences.following("valid_from")}
+    valid_to = F.least("valid_to", "next_start")
+    return (
+        in_sequence(covering, spec.keys, ["valid_from"], next_start, tiebreaks=["version_id"])
+        .withColumns({"valid_to": valid_to, "was_shortened": ~valid_to.eqNullSafe(F.col("valid_to"))})
+        .drop("next_start")
+    )
+
+
 def compact(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Join each chain of versions that follow on exactly and have equal tracked values into its first version."""
     start, end = (F.struct(F.col(edge).alias("edge"), *spec.tracked) for edge in ("valid_from", "valid_to"))

@@ -1,19 +1,44 @@
-"""What the fact's two load rules, the salary floor and the high-water mark, keep out of it."""
+"""What the load rules, such as the salary floor and the high-water mark, keep out of the fact."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.cleaning import unreadable
 from rosterlake.functions.times import seconds_apart
 from rosterlake.history.feed import dated
+from rosterlake.ingest.consolidation import consolidate
 from rosterlake.marts.models import qualifies
+from rosterlake.marts.staging import stage
 from rosterlake.operators.joins import lookup_join
 from rosterlake.operators.sequences import earlier_max, in_sequence
 
 CANDIDATE_FLOORS = (0, 25_000, 50_000, 75_000, 100_000)
 
 
+def reconcile_runs(landed: DataFrame, salary_floor: int | Decimal = 0) -> DataFrame:
+    """Per run and region, what became of each landed record on the way to the fact. The fates add up to ``landed``."""
+    extract, is_active, salary = ["run_date", "source_region"], F.col("is_active"), F.col("salary")
+    arrived = landed.groupBy(*extract).agg(
+        F.count("*").alias("landed"), F.count_if(unreadable("updated_at")).alias("set_aside")
+    )
+    fates = {
+        "not_active": ~is_active.eqNullSafe(True),
+        "no_salary": is_active & salary.isNull(),
+        "below_floor": is_active & (salary < salary_floor),
+        "qualifying": qualifies(salary_floor),
+    }
+    staged = (
+        stage(consolidate(landed), keep=extract)
+        .groupBy(*extract)
+        .agg(F.count("*").alias("staged"), *(F.count_if(fate).alias(name) for name, fate in fates.items()))
+    )
+    overwritten = (F.col("landed") - F.col("set_aside") - F.col("staged")).alias("overwritten")
+    return arrived.join(staged, extract, "left").fillna(0).select(*arrived.columns, overwritten, *fates)
+
+
 def floor_impact(current: DataFrame, floors: Sequence[int] = CANDIDATE_FLOORS) -> DataFrame:
     """Per department and floor, the active employees it would keep, drop as too low, and drop for having no salary."""
     salary = F.col("salary")

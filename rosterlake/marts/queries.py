@@ -113,6 +113,11 @@ def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.fact_drift(read_table(spark, data_dir, "stored_fact"), read_table(spark, data_dir, "employee_changes"))
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str, salary_floor: int | Decimal = 0) -> DataFrame:
+    """Account for every landed record of each run and region: why it is a candidate for the fact, or why not."""
+    return load_policy.reconcile_runs(read_table(spark, data_dir, "landed_employees"), salary_floor)
+
+
 def salary_floor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by department how many active employees each candidate salary floor would drop from the fact."""
     return load_policy.floor_impact(current_records(read_table(spark, data_dir, "employee_changes")))

@@ -1,7 +1,8 @@
 -- The rows that each accepted run of the daily chain writes into the fact.
 WITH raw AS $accepted_raw_tables,
 candidates AS (
-    SELECT run_date, employee_id, updated_at, coalesce(nullif(lower(trim(department, ' ')), ''), 'unknown') AS department,
+    SELECT run_date, employee_id, updated_at,
+           coalesce(nullif(lower(trim(department, ' ')), ''), 'unknown') AS department,
            CASE WHEN regexp_full_match(hire_date, ' *\d{4}-\d\d?-\d\d? *')
                 THEN try_strptime(trim(hire_date, ' '), '%Y-%m-%d')::DATE END AS hire_date
     FROM raw
@@ -11,4 +12,5 @@ candidates AS (
 SELECT *, (SELECT max(run_date) FROM raw) AS last_run
 FROM candidates c
 WHERE run_date = (SELECT min(run_date) FROM raw)
-   OR updated_at > (SELECT coalesce(max(updated_at), TIMESTAMP '1900-01-01') FROM candidates WHERE run_date < c.run_date)
+   OR updated_at > (SELECT coalesce(max(updated_at), TIMESTAMP '1900-01-01')
+                    FROM candidates WHERE run_date < c.run_date)

@@ -13,6 +13,12 @@ from rosterlake.session import local_frame
 
 Declarations = Mapping[str, Mapping[str, Sequence[Callable[[str], Rule]]]]
 
+# The column by which people recognize a row of each model.
+ROW_KEYS = {
+    **dict.fromkeys(("raw", "staging", "enriched", "fact", "history"), "employee_id"),
+    **dict.fromkeys(("targets", "dim", "headcount"), "department"),
+}
+
 OUTCOME_SCHEMA = "model string, test_name string, column_name string, failing_rows bigint, passed boolean"
 
 

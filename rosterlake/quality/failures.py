@@ -2,16 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.text import names_where, normalized
-from rosterlake.quality.rules import Rule, non_negative, not_after, not_null
-from rosterlake.session import run_together
+from rosterlake.quality.checks import Report
+from rosterlake.quality.rules import Rule, Tables, non_negative, not_after, not_null
+from rosterlake.session import local_frame, run_together
 from rosterlake.storage.scratch import materialize
 from rosterlake.storage.warehouse import Table
 
+FINDING_SCHEMA = """
+    model string, test_name string, column_name string, row_key string, failing_value string, row_count bigint"""
+
 
 def record_tests(today: date) -> dict[str, Rule]:
     """The tests that a single employee record must pass to be published."""
@@ -38,6 +43,28 @@ def publish_passing(rows: DataFrame, tests: Mapping[str, Rule], published: Table
     return run_together(rows.sparkSession, [lambda: published.replace(passing), lambda: quarantine.replace(failing)])
 
 
+def findings(spark: SparkSession, report: Report, tables: Tables, row_keys: Mapping[str, str]) -> DataFrame:
+    """The values behind the failed checks of a report, each with the number of rows that hold it.
+
+    Failures of single rows are listed under the ``row_key`` of the row, in the column that ``row_keys`` names for
+    its table. Checks on a table as a whole, and those that couldn't run, have no values to list.
+    """
+    found = [local_frame(spark, [], FINDING_SCHEMA)]
+    for check in (result.check for result in report.results if result.failing_rows > 0):
+        rule, table = check.rule, tables[check.table]
+        if rule.fails_where is not None:
+            row_key = F.col(row_keys[check.table]).cast("string").alias("_key")
+            offenders = table.where(rule.fails_where).groupBy(row_key, *rule.columns).agg(F.count("*").alias("_rows"))
+        elif rule.offenders:
+            offenders = rule.offenders(table, tables).withColumn("_key", F.lit(None))
+        else:
+            continue
+        texts = F.array_compact(F.array(*(F.col(column).cast("string") for column in rule.columns)))
+        test = map(F.lit, (check.table, rule.kind, ",".join(rule.columns)))
+        found.append(offenders.select(*test, "_key", F.when(F.size(texts) > 0, F.array_join(texts, ",")), "_rows"))
+    return reduce(DataFrame.union, found)
+
+
 def duplicate_keys(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that occur more than once in each of the text ``columns``; one ``distinct_rows`` means pure repeats.
 

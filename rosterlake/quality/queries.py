@@ -14,8 +14,8 @@ from rosterlake.marts.queries import stage_employees
 from rosterlake.operators.frequent import frequent_values
 from rosterlake.quality import audit, estimates, failures, profiles, timeliness
 from rosterlake.quality.checks import Check, Report, run_checks
-from rosterlake.quality.configured import run_configured
-from rosterlake.quality.declared import model_tests, outcomes_frame
+from rosterlake.quality.configured import RuleKinds, run_configured
+from rosterlake.quality.declared import ROW_KEYS, model_tests, outcomes_frame
 from rosterlake.quality.gate import run_gate
 from rosterlake.quality.suggestions import LIMIT_KINDS, suggest_checks
 from rosterlake.quality.suites import FACT_SQL_CHECKS, order_tests
@@ -30,23 +30,14 @@ CHECKABLE_TABLES = ("stored_fact", "employee_changes", "department_targets")
 
 def declared_tests(spark: SparkSession, data_dir: str, run_time: datetime = REPORTING_TIME) -> DataFrame:
     """Run the build-time tests on the models of the latest landed run, without publishing anything."""
-    raw = staging.raw_of_latest_run(read_table(spark, data_dir, "landed_employees"))
-    raw = write_scratch(raw.select(*RECORD_FIELDS)).rows
-    targets = read_table(spark, data_dir, "department_targets")
-    staged = staging.stage(raw)
-    enriched = models.enrich(staged, targets)
-    fact = models.active_fact(enriched, run_time)
-    built = {
-        "raw": raw,
-        "targets": targets,
-        "staging": staged,
-        "enriched": enriched,
-        "dim": models.department_dimension(staged, targets, run_time),
-        "fact": fact,
-        "headcount": models.monthly_headcount(fact, run_time),
-        "history": dated(staged),
-    }
-    return outcomes_frame(spark, run_checks(spark, model_tests(run_time.date()), built).results)
+    report = run_checks(spark, model_tests(run_time.date()), _models_of_latest_run(spark, data_dir, run_time))
+    return outcomes_frame(spark, report.results)
+
+
+def declared_test_failures(spark: SparkSession, data_dir: str, run_time: datetime = REPORTING_TIME) -> DataFrame:
+    """List the rows and values behind each failed build-time test, such as who has a hire date in the future."""
+    built = _models_of_latest_run(spark, data_dir, run_time)
+    return failures.findings(spark, run_checks(spark, model_tests(run_time.date()), built), built, ROW_KEYS)
 
 
 def quality_gate(
@@ -62,10 +53,10 @@ def quality_gate(
     return _numbered(spark, run_gate(marts, audit_table, f"gate_{as_of.isoformat()}", as_of, enforce=enforce))
 
 
-def configured_checks_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_checks_run(spark: SparkSession, data_dir: str, own_kinds: RuleKinds | None = None) -> DataFrame:
     """Run the suite kept in ``quality_checks``, carrying on past checks that can't run."""
     tables = {name: read_table(spark, data_dir, name) for name in CHECKABLE_TABLES}
-    return run_configured(read_table(spark, data_dir, "quality_checks"), tables)
+    return run_configured(read_table(spark, data_dir, "quality_checks"), tables, own_kinds)
 
 
 def custom_sql_checks(spark: SparkSession, data_dir: str, checks: Sequence[Check] = FACT_SQL_CHECKS) -> DataFrame:
@@ -206,6 +197,24 @@ def suggest_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tried.join(configured, rule, "left").fillna({"in_suite": False}).select(*tried.columns, "in_suite")
 
 
+def _models_of_latest_run(spark: SparkSession, data_dir: str, run_time: datetime) -> dict[str, DataFrame]:
+    raw = staging.raw_of_latest_run(read_table(spark, data_dir, "landed_employees"))
+    raw = write_scratch(raw.select(*RECORD_FIELDS)).rows
+    staged, targets = staging.stage(raw), read_table(spark, data_dir, "department_targets")
+    enriched = models.enrich(staged, targets)
+    fact = models.active_fact(enriched, run_time)
+    return {
+        "raw": raw,
+        "targets": targets,
+        "staging": staged,
+        "enriched": enriched,
+        "dim": models.department_dimension(staged, targets, run_time),
+        "fact": fact,
+        "headcount": models.monthly_headcount(fact, run_time),
+        "history": dated(staged),
+    }
+
+
 def _final_results_and_suite(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     results = read_table(spark, data_dir, "check_results")
     return audit.final_results(results), read_table(spark, data_dir, "quality_checks")

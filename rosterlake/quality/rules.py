@@ -15,6 +15,7 @@ from rosterlake.functions.columns import quoted, safe_name
 from rosterlake.functions.times import time_literal
 
 Tables = Mapping[str, DataFrame]
+Query = Callable[[DataFrame, Tables], DataFrame]
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,13 +28,15 @@ class Rule:
         fails_where: a condition on rows. All such rules of a table share one scan.
         aggregate: an expression over the whole table, which shares that scan too.
         query: gets the table and all tables by name, and returns a DataFrame whose first value is the count.
+        offenders: optional beside ``query``; returns the failing values of ``columns``, each with its ``_rows``.
     """
 
     kind: str
     columns: Mapping[str, type[DataType]] = field(default_factory=dict)
     fails_where: Column | None = None
     aggregate: Column | None = None
-    query: Callable[[DataFrame, Tables], DataFrame] | None = None
+    query: Query | None = None
+    offenders: Query | None = None
 
     def __post_init__(self):
         for name in self.columns:
@@ -91,9 +94,9 @@ def unique(*columns: str, nulls_fail: bool = False) -> Rule:
 
     def repeated_keys(table: DataFrame, _: Tables) -> DataFrame:
         keys = table if nulls_fail else table.dropna(subset=columns)
-        return keys.groupBy(*columns).agg((F.count("*") > 1).alias("_repeated")).select(F.count_if("_repeated"))
+        return keys.groupBy(*columns).agg(F.count("*").alias("_rows")).where("_rows > 1")
 
-    return Rule("unique", dict.fromkeys(columns, DataType), query=repeated_keys)
+    return _key_rule("unique", dict.fromkeys(columns, DataType), repeated_keys, F.count("*"))
 
 
 def relationships(
@@ -110,13 +113,13 @@ def relationships(
         # One aggregation over both sides takes the place of a join, which a dominant value would skew.
         return (
             children.union(parents)
-            .toDF("key", "is_parent")
-            .groupBy("key")
-            .agg(F.when(~F.bool_or("is_parent"), F.count("*")).alias("orphans"))
-            .select(F.sum("orphans"))
+            .toDF(column, "_is_parent")
+            .groupBy(column)
+            .agg(F.count("*").alias("_rows"), F.bool_or("_is_parent").alias("_has_parent"))
+            .where("NOT _has_parent")
         )
 
-    return Rule("relationships", {column: key_type}, query=orphans)
+    return _key_rule("relationships", {column: key_type}, orphans, F.sum("_rows"))
 
 
 def sql(text: str) -> Rule:
@@ -133,3 +136,7 @@ def sql(text: str) -> Rule:
         return table.sparkSession.sql(f"WITH {names} SELECT * FROM (\n{body}\n)", **frames)
 
     return Rule("sql", query=answer)
+
+
+def _key_rule(kind: str, columns: Mapping[str, type[DataType]], offenders: Query, count: Column) -> Rule:
+    return Rule(kind, columns, query=lambda table, tables: offenders(table, tables).select(count), offenders=offenders)

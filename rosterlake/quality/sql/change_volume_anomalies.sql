@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT source_region, received_at::DATE AS day, count(DISTINCT change_id) AS sent FROM employee_changes GROUP BY ALL
 ), days AS (
-    SELECT source_region, unnest(generate_series(DATE '2024-02-26', DATE '2026-01-06', INTERVAL 1 DAY))::DATE AS received_day
+    SELECT source_region,
+           unnest(generate_series(DATE '2024-02-26', DATE '2026-01-06', INTERVAL 1 DAY))::DATE AS received_day
     FROM (SELECT DISTINCT source_region FROM employee_changes)
 ), compared AS (
     SELECT d.source_region, received_day, max(coalesce(sent, 0)) FILTER (weeks_back = 0) AS changes,

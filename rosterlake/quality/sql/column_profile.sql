@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT run_date, source_region,
-           unnest(['employee_id', 'email', 'hire_date', 'updated_at', 'is_active', 'department', 'salary']) AS column_name,
+           unnest(['employee_id', 'email', 'hire_date', 'updated_at', 'is_active', 'department', 'salary'])
+               AS column_name,
            unnest([employee_id, email, hire_date, updated_at, is_active, department, salary]) AS value
     FROM landed_employees
 ), counted AS (

@@ -8,7 +8,8 @@ outcomes(model, test_name, column_name, failing_rows) AS (
            count(*) - unnest([count(employee_id), count(email), count(updated_at)]) FROM raw
     UNION ALL
     SELECT 'staging', 'not_null', unnest(['employee_sk', 'employee_id', 'email', 'updated_at', 'is_active']),
-           count(*) - unnest([count(employee_sk), count(employee_id), count(email), count(updated_at), count(is_active)])
+           count(*) - unnest([count(employee_sk), count(employee_id), count(email), count(updated_at),
+                              count(is_active)])
     FROM staging
     UNION ALL SELECT 'enriched', 'not_null', 'employee_sk', count(*) - count(employee_sk) FROM enriched
     UNION ALL

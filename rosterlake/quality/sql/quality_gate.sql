@@ -4,7 +4,8 @@ outcomes(check_no, check_name, failing_rows) AS (
     UNION ALL SELECT 2, 'fct_active__employee_id_unique', count(*)
     FROM (SELECT 1 FROM stored_fact GROUP BY employee_id HAVING count(*) > 1)
     UNION ALL SELECT 3, 'fct_active__salary_non_negative', count(*) FROM stored_fact WHERE salary < 0
-    UNION ALL SELECT 4, 'fct_active__no_future_hire_dates', count(*) FROM stored_fact WHERE hire_date > DATE '2026-01-07'
+    UNION ALL SELECT 4, 'fct_active__no_future_hire_dates', count(*)
+    FROM stored_fact WHERE hire_date > DATE '2026-01-07'
     UNION ALL SELECT 5, 'fct_active__years_of_service_non_negative', count(*)
     FROM stored_fact WHERE year(hire_date) > year(loaded_at)
     UNION ALL SELECT 6, 'fct_active__department_referential_integrity', count(*)

@@ -81,7 +81,8 @@ class Warehouse:
             # Unlike CREATE OR REPLACE, this leaves no moment without a view.
             self.spark.sql(f"ALTER VIEW {view} AS {query}")
         else:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
+            location = {"location": (self.folder / schema).path}
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION :location", location)
             self.spark.sql(f"CREATE VIEW {view} AS {query}")
 
 
@@ -199,15 +200,15 @@ class Table:
         return rows.select(*map(quoted, layout))
 
     def _write(self, rows: DataFrame, layout: Layout) -> tuple[str, int]:
-        folder, written = _fresh_folder(), Observation()
+        folder, written, order = _fresh_folder(), Observation(), [*layout.partition_by, *layout.cluster_by]
         if layout.cluster_by:
             # Even ranges rather than one task per value, so that many tasks share a large partition or cluster.
-            order = [*layout.partition_by, *layout.cluster_by]
-            ranges = rows.withColumn("_scatter", scatter(rows))
-            ranges = ranges.repartitionByRange(task_count(self.spark), *order, "_scatter")
-            rows = ranges.drop("_scatter").sortWithinPartitions(*order)
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*layout.partition_by).parquet((self.folder / folder).path)
+            scattered = rows.withColumn("_scatter", scatter(rows))
+            rows = scattered.repartitionByRange(task_count(self.spark), *order, "_scatter").drop("_scatter")
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if order:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.partitionBy(*layout.partition_by).parquet((self.folder / folder).path)
         return folder, written.get["rows"]
 
     def _publish(self, before: Version, schema: StructType, parts: Mapping[str, str], notes: Notes) -> None:

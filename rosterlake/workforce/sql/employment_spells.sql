@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT *, min(updated_at) FILTER (NOT is_active) OVER (PARTITION BY employee_id ORDER BY updated_at DESC) AS ended_at
+    SELECT *, min(updated_at) FILTER (NOT is_active) OVER (PARTITION BY employee_id ORDER BY updated_at DESC)
+           AS ended_at
     FROM $employee_versions
 ), spells AS (
     SELECT employee_id, min(updated_at) AS started_at, ended_at, count(DISTINCT department) AS departments

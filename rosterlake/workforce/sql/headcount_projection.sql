@@ -15,5 +15,6 @@ WITH RECURSIVE states AS MATERIALIZED (
     GROUP BY ALL
 )
 SELECT substr(state, 4) AS department, months_ahead, coalesce(expected, 0) AS expected_headcount
-FROM (SELECT state, unnest(range(1, 13))::INT AS months_ahead FROM (SELECT DISTINCT state FROM states WHERE state <> 'out'))
+FROM (SELECT state, unnest(range(1, 13))::INT AS months_ahead
+      FROM (SELECT DISTINCT state FROM states WHERE state <> 'out'))
 LEFT JOIN projected USING (state, months_ahead)

@@ -14,6 +14,6 @@ WITH moves AS (
     FROM events
     GROUP BY month_start, department
 )
-SELECT *, (sum(joiners + transfers_in - leavers - transfers_out) OVER (PARTITION BY department ORDER BY month_start))::BIGINT
-              AS closing_headcount
+SELECT *, (sum(joiners + transfers_in - leavers - transfers_out)
+           OVER (PARTITION BY department ORDER BY month_start))::BIGINT AS closing_headcount
 FROM counted
