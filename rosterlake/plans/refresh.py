@@ -90,19 +90,21 @@ class DailyChain:
             RosterlakeError: if a run fails its tests or the gate in strict mode. That is raised once. The next start
                 goes on to the later runs, which may well bring the corrected data.
         """
-        outcomes, counts = [], TableCounts()
+        outcomes, counts, latest_accepted = [], TableCounts(), self._latest_accepted()
         for run_date, landed in self.land().items():
             progress = self._progress(run_date)
+            is_overtaken = run_date < latest_accepted and not progress.finished("accepted")
             if progress.finished("failure"):
                 outcomes.append(RunOutcome(run_date, "failed", counts, progress.outcome("failure")))
-            elif refusal := self._refusal(run_date, landed):
-                log.warning("Run %s is refused: %s.", run_date, refusal)
-                outcomes.append(RunOutcome(run_date, "refused", counts, refusal))
-            else:
-                if not self._finish(run_date, landed, stop_after):
-                    break
+            elif landed.refusal or is_overtaken:
+                reason = landed.refusal or f"the later run {latest_accepted} is already loaded"
+                log.warning("Run %s is refused: %s.", run_date, reason)
+                outcomes.append(RunOutcome(run_date, "refused", counts, reason))
+            elif progress.finished("counts") or self._finish(run_date, landed, stop_after):
                 counts = TableCounts(**progress.outcome("counts"))
                 outcomes.append(RunOutcome(run_date, "accepted", counts))
+            else:
+                break
         return outcomes
 
     def land(self) -> dict[date, LandedRun]:
@@ -121,11 +123,9 @@ class DailyChain:
         """Until a run is accepted, each state of its files is landed anew. After that, changes are ignored."""
         return "accepted" if self._progress(run_date).finished("accepted") else f"land-{fingerprint}"
 
-    def _refusal(self, run_date: date, landed: LandedRun) -> str | None:
-        accepted = [path.partition("/")[0] for path in self._progress_folder.matches("*/accepted.json")]
-        if str(run_date) not in accepted and str(run_date) < max(accepted, default=""):
-            return landed.refusal or f"the later run {max(accepted)} is already loaded"
-        return landed.refusal
+    def _latest_accepted(self) -> date:
+        notes = self._progress_folder.matches("*/accepted.json")
+        return max((date.fromisoformat(note.partition("/")[0]) for note in notes), default=date.min)
 
     def _finish(self, run_date: date, landed: LandedRun, stop_after: tuple[date, str] | None) -> bool:
         """Take a run's remaining steps. Returns whether it got to the end."""

@@ -45,6 +45,9 @@ SCHEMAS = {
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
+# By default a stream silently skips a file that was last modified a week before the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder exists and holds the table."""
@@ -61,4 +64,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int =
     """Read a source table as a stream of its files, about ``max_bytes`` of them per batch."""
     # A stream reads a folder or a pattern; the braces make a pattern, so a single file does too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=max_bytes, **FILES_OF_ANY_AGE)
+    return reader.parquet(pattern)

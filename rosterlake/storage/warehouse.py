@@ -74,6 +74,11 @@ class Warehouse:
         """A table, whether or not it exists. Unsafe names are refused."""
         return Table(self, safe_name(schema), safe_name(name))
 
+    def ensure_schema(self, schema: str) -> None:
+        """Create a schema in Spark's catalog if it is missing there."""
+        name, location = quoted(safe_name(schema)), (self.folder / schema).path
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION :location", {"location": location})
+
     def create_view(self, schema: str, name: str, query: str) -> None:
         """Create or repoint a view in Spark's catalog, creating its schema there if it is missing."""
         view = f"{quoted(safe_name(schema))}.{quoted(safe_name(name))}"
@@ -81,8 +86,7 @@ class Warehouse:
             # Unlike CREATE OR REPLACE, this leaves no moment without a view.
             self.spark.sql(f"ALTER VIEW {view} AS {query}")
         else:
-            location = {"location": (self.folder / schema).path}
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION :location", location)
+            self.ensure_schema(schema)
             self.spark.sql(f"CREATE VIEW {view} AS {query}")
 
 
@@ -181,15 +185,15 @@ class Table:
     def expose(self) -> None:
         """Point the catalog view ``schema.name`` at the latest version, for SQL users."""
         version = self.version()
-        folders = ",".join(version.parts.values())
-        path = (self.folder / (folders if len(version.parts) == 1 else f"{{{folders}}}")).path
-        source = f"FROM parquet.{quoted(path)}" if version.parts else "WHERE false"
+        types = {quoted(field.name): field.dataType.simpleString() for field in version.schema}
+        if folders := list(version.parts.values()):
+            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+            source = f"parquet.{quoted((self.folder / pattern).path)}"
+        else:
+            source = f"(SELECT {', '.join(f'NULL AS {name}' for name in types)} WHERE false)"
         # Without the casts, a partition column would get whatever type its folder names suggest.
-        columns = (
-            f"CAST({quoted(name) if version.parts else 'NULL'} AS {field.dataType.simpleString()}) AS {quoted(name)}"
-            for name, field in zip(version.schema.names, version.schema, strict=True)
-        )
-        self.warehouse.create_view(self.schema, self.name, f"SELECT {', '.join(columns)} {source}")
+        columns = ", ".join(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items())
+        self.warehouse.create_view(self.schema, self.name, f"SELECT {columns} FROM {source}")
 
     def _in_stored_layout(self, rows: DataFrame, stored: Version) -> DataFrame:
         if stored is UNPUBLISHED:

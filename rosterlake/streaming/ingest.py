@@ -13,6 +13,7 @@ from rosterlake.operators.incremental import upsert
 from rosterlake.operators.latest import write_order
 from rosterlake.session import local_frame, run_together
 from rosterlake.sources.deliveries import EXTRACT_PREFIX, EXTRACT_SUFFIX, Delivery, run_date_of
+from rosterlake.sources.tables import FILES_OF_ANY_AGE
 from rosterlake.storage.warehouse import Table
 from rosterlake.streaming.runner import catch_up
 from rosterlake.streaming.sinks import UpsertTable, append_unseen
@@ -41,7 +42,7 @@ class LiveLanding:
         spark = self.verdicts.spark
         pattern = f"{deliveries_dir}/*/{EXTRACT_PREFIX}*{EXTRACT_SUFFIX}"
         # The stream only announces the files. Their content is read in splits, like that of any other delivery.
-        listing = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).load(pattern)
+        listing = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).options(**FILES_OF_ANY_AGE).load(pattern)
 
         def land_batch(batch: DataFrame, _: int) -> None:
             names_by_run = defaultdict(list)

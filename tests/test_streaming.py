@@ -1,5 +1,6 @@
 """The streaming jobs give the batch answer whatever the batches, their order and the restarts."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
@@ -33,13 +34,16 @@ def change(change_id: int, day: int, department: str = "it", is_active: bool = T
 
 
 def feed_in_pieces(spark, name: str, folder: Path) -> int:
-    """Deliver the odd rows, in no order of time, over three starts. The second is lost just before its commit."""
+    """Deliver the odd rows over three starts, in ever older files. The second is lost just before its commit."""
     query, streamed, tables = getattr(queries, name), STREAMED_TABLES[name], OddData(5).tables()
     rows = tables.pop(streamed)
     data_dir, warehouse = write_tables(folder / "data", tables), Warehouse(spark, str(folder / "warehouse"))
     first_cut, second_cut = len(rows) // 2, len(rows) * 49 // 50
     for number, piece in enumerate([rows[:first_cut], rows[first_cut:second_cut], rows[second_cut:]]):
-        write_table(folder / "data" / f"{streamed}.parquet" / f"{number}.parquet", streamed, piece)
+        path = folder / "data" / f"{streamed}.parquet" / f"{number}.parquet"
+        write_table(path, streamed, piece)
+        modified_at = datetime(2026 - number, 1, 1).timestamp()
+        os.utime(path, (modified_at, modified_at))
         result = query(spark, data_dir, warehouse)
         if number == 1:
             [commits] = folder.glob("warehouse/*/*/checkpoint/commits")
