@@ -56,7 +56,8 @@ def has_unclosed_quote(line: Column) -> Column:
 
 def null_if_token(field: Column) -> Column:
     """The text of a field, or null if it is a null token. Most fields are too long to be one, which is quick to see."""
-    return F.when((F.octet_length(field) > max(map(len, NULL_TOKENS))) | ~field.isin(*NULL_TOKENS), field)
+    is_token = F.find_in_set(field, F.lit(",".join(NULL_TOKENS))) > 0
+    return F.when((F.octet_length(field) > max(map(len, NULL_TOKENS))) | ~is_token, field)
 
 
 def _unquoted(field: Column) -> Column:

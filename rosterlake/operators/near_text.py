@@ -61,7 +61,7 @@ def _linked_texts(members: DataFrame) -> DataFrame:
     ``one`` is the text with more rows, and those are divided into ``tiles``.
     """
     texts = materialize(members.groupBy("block", "text", "text_id").agg(F.count("*").alias("holders")))
-    place, other_place = F.col("place"), F.col("other_place")
+    place = F.col("place")
     remainder = F.when(place == WHOLE_TEXT, F.col("text")).otherwise(F.overlay("text", F.lit(""), place, 1))
     # The deletions far outnumber the texts, which the planner can't know; hence the task count and the hint.
     deletions = (
@@ -72,12 +72,13 @@ def _linked_texts(members: DataFrame) -> DataFrame:
         .select(F.xxhash64("block", remainder).alias("remainder"), "text_id", "place", "holders")
         .hint("merge")
     )
+    # Both sides of this join are the same plan, so Spark shuffles the deletions once.
     near = (
-        deletions.withColumnRenamed("text_id", "one")
-        .join(deletions.toDF("remainder", "other", "other_place", "other_holders"), "remainder")
-        .where(F.struct("holders", "one") > F.struct("other_holders", "other"))
-        .where((place == other_place) | (place == WHOLE_TEXT) | (other_place == WHOLE_TEXT))
-        .select("one", "other", "holders")
+        deletions.alias("a")
+        .join(deletions.alias("b"), "remainder")
+        .where("(a.holders, a.text_id) > (b.holders, b.text_id)")
+        .where((F.col("a.place") == F.col("b.place")) | (F.least("a.place", "b.place") == WHOLE_TEXT))
+        .select(F.col("a.text_id").alias("one"), F.col("b.text_id").alias("other"), "a.holders")
     )
     shared = texts.where("holders > 1").select("text_id", "text_id", "holders")
     return near.union(shared).groupBy("one", "other").agg(F.ceil(F.max("holders") / TILE_ROWS).alias("tiles"))

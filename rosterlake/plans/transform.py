@@ -97,6 +97,8 @@ class Transform:
         if not allow_empty and (empty := [name for name, count in counts.items() if not count]):
             raise TransformError(f"Marts without rows: {', '.join(empty)}.")
         tables = [platform.raw, platform.targets, *marts, platform.history]
+        for schema in {table.schema for table in tables}:
+            platform.warehouse.ensure_schema(schema)
         run_together(platform.spark, [table.expose for table in tables])
         platform.warehouse.create_view(self.settings.schemas.staging, STAGING_VIEW, staging_query(platform.raw))
         return counts

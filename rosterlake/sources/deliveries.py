@@ -11,6 +11,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterlake.operators.joins import lookup_join
 from rosterlake.session import local_frame, run_together
@@ -138,13 +139,12 @@ def _open_extract(folder: Folder, entry: Entry, run_date: date) -> tuple[tuple,
     path = (folder / re.sub(r"([\\*?\[\]{}])", r"\\\1", entry.name)).path
     # The same run and name always give the same id, so a file that is sent again replaces its earlier copy.
     file_id = int.from_bytes(hashlib.blake2b(f"{run_date}/{entry.name}".encode(), digest_size=7).digest())
-
-    def read(header: bool) -> DataFrame:
-        return folder.spark.read.schema("record_text string").options(header=header, **_WHOLE_LINES).csv(path)
-
-    header = read(header=False).where("_metadata.file_block_start = 0").first()
-    file = (file_id, run_date, entry.name, header.record_text if header else None, entry.modified_at)
-    lines = _numbered(read(header=True))
+    first_lines = folder.spark.read.options(**_WHOLE_LINES).csv(path, "line string")
+    [header] = first_lines.where("_metadata.file_block_start = 0").first() or [None]
+    # With the header as the name of the only column, Spark fails the read if a part file starts with another.
+    schema = StructType().add(header or "line", "string")
+    lines = _numbered(folder.spark.read.options(**_WHOLE_LINES).csv(path, schema, header=True, enforceSchema=False))
+    file = (file_id, run_date, entry.name, header, entry.modified_at)
     return file, lines.select("line_id", F.lit(file_id).cast("bigint").alias("file_id"), "record_text")
 
 
@@ -152,7 +152,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
     """Give lines ascending ids without a shuffle, from their part file, their block in it and their place in that."""
     place_in_task = F.monotonically_increasing_id() % 2**33
     line_id = F.shiftleft("_metadata.file_block_start", 10) + place_in_task
-    placed = lines.select("record_text", F.col("_metadata.file_name").alias("part"), line_id.alias("line_id"))
+    placed = lines.select("*", "_metadata.file_name", line_id).toDF("record_text", "part", "line_id")
     parts = sorted(path.rsplit("/", 1)[1] for path in lines.inputFiles())
     if len(parts) <= 1:
         return placed

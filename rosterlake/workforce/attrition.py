@@ -6,7 +6,6 @@ department and pay against the expected pay went with having left by the next on
 
 from datetime import date
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -87,9 +86,10 @@ def _learn_log_odds(training: DataFrame) -> Column:
         LogisticRegression(weightCol="weight", standardization=False, regParam=DEPARTMENT_PRIOR / employees),
     ]
     model = Pipeline(stages=stages).fit(groups).stages[-1]
-    numeric, by_slot = np.split(model.coefficients.toArray(), [len(NUMERIC_FEATURES)])
-    terms = (F.col(name) * weight for name, weight in zip(NUMERIC_FEATURES, numeric.tolist(), strict=True))
-    return sum(terms, F.lit(by_slot)[F.col("slot")] + model.intercept)
+    weights = model.coefficients.toArray().tolist()
+    by_slot = local_frame(training.sparkSession, [[weights[len(NUMERIC_FEATURES) :]]], "weights array<double>")
+    terms = (F.col(name) * weights[index] for index, name in enumerate(NUMERIC_FEATURES))
+    return sum(terms, by_slot.scalar()[F.col("slot")] + model.intercept)
 
 
 def _weighted_groups(training: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ class OddData(random.Random):
             "extract_lines": lines,
             "landed_employees": [self._landed(record_id) for record_id in range(500)],
             "department_targets": self._targets(),
-            "employee_changes": self._with_copies([self._change(change_id) for change_id in range(700)]),
+            "employee_changes": self._with_copies([*map(self._change, range(700)), *self._peers()]),
             "stored_fact": self._with_copies([self._fact_row() for _ in range(80)]),
             "stored_versions": [self._version(version_id) for version_id in range(300)],
             "record_requests": [(number, self._pick(*IDS, None, "nobody"), self._time(None)) for number in range(200)],
@@ -111,6 +111,16 @@ class OddData(random.Random):
         record = (self.choice(IDS), self._email(), self.choice(HIRE_DATES), self._time(None), self.choice(FLAGS))
         return change_id, *record, *map(self.choice, (DEPARTMENTS, SALARIES, REGIONS)), self._time()
 
+    @staticmethod
+    def _peers() -> list[tuple]:
+        """A team whose salaries deviate from their median by one, but for some at and just past six times that."""
+        deviations = [*["-1", "0", "1"] * 5, "-6", "6", "-6.000001", "6.000001"]
+        hired_at = datetime(2024, 3, 1)
+        return [
+            (-number, f"P{number}", None, hired_at.date(), hired_at, True, "audit", 100 + deviation, "north", hired_at)
+            for number, deviation in enumerate(map(Decimal, deviations), start=1)
+        ]
+
     def _fact_row(self) -> tuple:
         updated_at = self._pick(None, datetime(2025, 6, 1), datetime(2026, 1, 4, 9))
         loaded_at = self._pick(None, datetime(2024, 12, 31), datetime(2026, 1, 1))

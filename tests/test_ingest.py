@@ -67,6 +67,16 @@ def test_the_last_line_wins_a_tie_however_the_file_is_split(spark, deployment):
     assert_rows(raw_columns(deployment, "employee_id", "salary"), ("E1", "499"), ("E2", "2.9"))
 
 
+def test_parts_of_one_extract_must_share_their_header(deployment):
+    parts = deployment.folder(1) / "employees_north.csv"
+    parts.mkdir()
+    for number, header in enumerate([HEADER, HEADER.replace("department,salary", "salary,department")]):
+        (parts / f"part-{number}.csv").write_text(f"{header}\n{record('E1')}")
+    with pytest.raises(Exception, match="header does not conform"):
+        deployment.ingest(1)
+    assert not deployment.platform.raw.exists()
+
+
 def test_one_bad_file_refuses_the_run_and_every_fault_is_named(deployment):
     deployment.deliver(1, "north", record("E1"))
     deployment.ingest(1)
