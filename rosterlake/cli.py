@@ -5,6 +5,7 @@ check, and 2 if the call itself was wrong.
 """
 
 import argparse
+import inspect
 import json
 import logging
 import os
@@ -25,6 +26,7 @@ from rosterlake.plans.transform import Transform
 from rosterlake.registry import all_queries
 from rosterlake.session import build_session
 from rosterlake.sources.targets import read_targets_csv
+from rosterlake.storage.warehouse import Warehouse
 from rosterlake.streaming.ingest import LiveLanding
 
 
@@ -98,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if arguments.job:
             _run_job(parser, arguments)
         else:
-            _run_query(arguments)
+            _run_query(parser, arguments)
     except RosterlakeError as error:
         print(error, file=sys.stderr)
         return 1
@@ -116,8 +118,13 @@ def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) ->
     arguments.job(Platform(build_session(), settings), settings.run_time or utc_now())
 
 
-def _run_query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](build_session(), arguments.data_dir)
+def _run_query(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    query = all_queries()[arguments.name]
+    if arguments.warehouse_dir and "warehouse" not in inspect.signature(query).parameters:
+        parser.error(f"{arguments.name} keeps nothing between calls, so it takes no --warehouse-dir.")
+    spark = build_session()
+    options = {"warehouse": Warehouse(spark, arguments.warehouse_dir)} if arguments.warehouse_dir else {}
+    result = query(spark, arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -138,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="the folder that holds <table>.parquet")
     query.add_argument("--output", help="a new folder for the whole result as Parquet; else its first rows are shown")
+    query.add_argument("--warehouse-dir", help="where a stream keeps its tables, so that the next call resumes")
     return parser
 
 

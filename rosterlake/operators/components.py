@@ -43,7 +43,7 @@ def _pick_roots(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, picks: Lookup) -> DataFrame:
-    """Move both ends of each edge to their picks, by moving one end and turning the edge round, twice."""
+    """Move both ends of each edge to their picks, by moving one end and reversing the edge, twice."""
     moved = edges.where("node < neighbour")
     for _ in ENDS:
         moved = picks.join(moved, ["node"], "inner").select("neighbour", "root").toDF(*ENDS)

@@ -62,6 +62,12 @@ def test_a_named_query_is_written_out(spark, data_root, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).where("source_region IS NULL").count() == 1
 
 
+def test_a_stream_that_is_given_a_warehouse_resumes(warehouse, data_root):
+    for _ in range(2):
+        main(["query", "stream_fact_upsert", str(data_root / "sf0.001"), "--warehouse-dir", warehouse.folder.path])
+    assert warehouse.table("live", "fct_employees_active").version().number == 1
+
+
 def test_a_missing_setting_is_a_usage_error(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["refresh", "--warehouse-dir", "/lake"])
