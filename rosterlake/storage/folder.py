@@ -32,6 +32,16 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, for libraries that don't know Spark's default file system."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toUri().toASCIIString().rstrip("/")
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        file_system, path = self._locate()
+        return file_system.getContentSummary(path).getLength()
+
     def holds(self, name: str) -> bool:
         """Whether the folder has a file or folder of that name."""
         file_system, path = self._locate(name)
