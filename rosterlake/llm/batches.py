@@ -13,7 +13,7 @@ SLAB_BYTES = 4 * 1024**2
 def slabs(batches: Iterable[pa.RecordBatch], column: str, size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slabs of about ``size`` bytes of a column, to bound a task's working memory."""
     for batch in batches:
-        for start, stop in even_spans(pc.binary_length(batch[column]).to_numpy(), size):
+        for start, stop in even_spans(pc.binary_length(batch[column]).fill_null(0).to_numpy(), size):
             yield batch.slice(start, stop - start)
 
 

@@ -1,5 +1,7 @@
 """Column expressions that the corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,18 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     lambda over its words would take quadratic time; the output of a generator is never copied that way.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value evaluated once; :func:`computed_once` for use within an expression."""
+    return F.transform(F.array(value), body)[0]
+
+
+def total(values: Column, data_type: str = "double") -> Column:
+    """The sum of an array; 0 if it is empty."""
+    return F.aggregate(values, F.lit(0).cast(data_type), lambda so_far, value: so_far + value)
+
+
+def matches_of(text: Column | str, pattern: str) -> Column:
+    """All matches of a regular expression, as an array."""
+    return F.regexp_extract_all(text, F.lit(pattern), 0)

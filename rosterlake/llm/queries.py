@@ -2,11 +2,18 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.llm.class_lm import score_documents
+from rosterlake.llm.decontamination import flag_contaminated
+from rosterlake.llm.divergence import assess_quality
+from rosterlake.llm.link_trust import ALLOW, BLOCK, UrlRule, filter_urls
 from rosterlake.llm.packing import cut_into_pieces, pack_pieces
+from rosterlake.llm.secret_scan import GENERIC_RULES, scan_secrets
 from rosterlake.llm.simhash import near_duplicate_components
+from rosterlake.llm.style_tree import extract_main_text
+from rosterlake.llm.surrogates import replace_personal_data
 from rosterlake.llm.tables import read_corpus_table
 from rosterlake.llm.token_store import read_token_store, write_token_store
 from rosterlake.storage.scratch import scratch_folder
@@ -15,12 +22,39 @@ SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 
+URL_RULES = (
+    UrlRule(BLOCK, "net"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+
+# Set this for real data. The default is public, so it protects nothing against someone who tries out guesses.
+SURROGATE_SECRET_SETTING = "spark.rosterlake.surrogateSecret"
+TRIAL_SECRET = "for trials only"
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score under a class-based model that has learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(read_corpus_table(spark, data_dir, "documents"), held_out)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from the reference of its language, and whether it is kept."""
+    return assess_quality(read_corpus_table(spark, data_dir, "documents")).select("row.doc_id", "*").drop("row")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, as plain text."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 byte-level tokens, with a checksum of its ids."""
     pieces = cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0)
@@ -40,6 +74,40 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked: by the ``URL_RULES``, or else by its host's trust and distrust."""
+    return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with stand-ins for its personal data."""
+    secret = spark.conf.get(SURROGATE_SECRET_SETTING, TRIAL_SECRET)
+    return replace_personal_data(read_corpus_table(spark, data_dir, "documents"), secret)
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether and where it holds a passage of the benchmark."""
+    return flag_contaminated(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: the number and a digest of those of the generic kinds, and the spans of all."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    generic = [rule.kind for rule in GENERIC_RULES]
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
+        F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and report what reading it back gives for each."""
     docs, path = read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
