@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import ColumnOrName, as_column
 
+# Dates that systems write where they have none.
+PLACEHOLDER_DATES = ("0001-01-01", "1900-01-01", "1970-01-01", "9999-12-31")
+
 
 def utc_now() -> datetime:
     """The present time, for runs that aren't given one."""
@@ -28,6 +31,12 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def real_date(moment: ColumnOrName) -> Column:
+    """The day of a date or time, or null if it is one of the ``PLACEHOLDER_DATES``."""
+    day = F.to_date(moment)
+    return F.when(~day.isin([F.lit(text).cast("date") for text in PLACEHOLDER_DATES]), day)
+
+
 def month_of(moment: ColumnOrName) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(moment, "month")

@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.times import months_apart
 from rosterlake.history.feed import CHANGE_ORDER, dated
-from rosterlake.operators.joins import lookup_join
+from rosterlake.operators.joins import Lookup, lookup_join
 from rosterlake.operators.periods import period_spans
 from rosterlake.session import local_frame
 from rosterlake.storage.scratch import materialize
@@ -24,27 +24,34 @@ HORIZON_MONTHS = 6
 TRAINING_CUTS = 3
 
 NUMERIC_FEATURES = ("pay_gap", "log_tenure", "is_newcomer")
-DEPARTMENT_SLOTS = 2048
 # The weight, in employees, of the prior that departments don't differ.
 DEPARTMENT_PRIOR = 8.0
 NEWCOMER_YEARS = 2
 
 
-def attrition_risks(changes: DataFrame, cut: date) -> DataFrame:
+def attrition_risks(changes: DataFrame, cut: date, training_cuts: int = TRAINING_CUTS) -> DataFrame:
     """Each employee active at ``cut``, a month's first day: their ``risk``, and whether they had left half a year on.
 
-    Only changes made before ``cut`` have any part in the risk.
+    Only changes made before ``cut`` have any part in the risk. The model learns from everyone who was active at any
+    of the ``training_cuts`` before it. These should not reach back beyond the start of the feed, which shows no
+    departures before then.
     """
-    staff = _with_features(materialize(_staff_at_cuts(changes, cut)))
-    risk = F.round(1 / (1 + F.exp(-_learn_log_odds(staff.where("cut_no < 0")))), 6)
-    return staff.where("cut_no = 0").select("employee_id", "department", "has_left", risk.alias("risk"))
+    staff = _with_features(materialize(_staff_at_cuts(changes, cut, training_cuts)))
+    scored = _with_log_odds(staff.where("cut_no = 0"), training=staff.where("cut_no < 0"))
+    risk = F.round(1 / (1 + F.exp(-F.col("log_odds"))), 6)
+    return scored.select("employee_id", "department", "has_left", risk.alias("risk"))
 
 
-def _staff_at_cuts(changes: DataFrame, cut: date) -> DataFrame:
+def cuts_since(start: date, cut: date) -> int:
+    """The number of earlier cuts that a feed covers which opens on ``start``."""
+    return max(0, (12 * (cut.year - start.year) + cut.month - start.month) // HORIZON_MONTHS)
+
+
+def _staff_at_cuts(changes: DataFrame, cut: date, training_cuts: int) -> DataFrame:
     """The active employees at each cut, with ``has_left`` by the next. Cuts are numbered back from zero."""
     next_cut = F.floor(months_apart(F.lit(cut), "updated_at") / HORIZON_MONTHS).cast("int") + 1
     values = [*CELL, "is_active", "hire_date", "salary"]
-    spans = period_spans(dated(changes), ["employee_id"], CHANGE_ORDER, values, next_cut, (-TRAINING_CUTS, 2))
+    spans = period_spans(dated(changes), ["employee_id"], CHANGE_ORDER, values, next_cut, (-training_cuts, 2))
     active_next = F.lead("is_active").over(Window.partitionBy("employee_id").orderBy("span_start"))
     cut_no, last_cut_no = F.col("cut_no"), F.col("span_end") - 1
     staff = (
@@ -58,7 +65,7 @@ def _staff_at_cuts(changes: DataFrame, cut: date) -> DataFrame:
 
 
 def _with_features(staff: DataFrame) -> DataFrame:
-    """Add the department's ``slot``, tenure in half years, and the gap to the expected pay in steps of 2.5%.
+    """Add tenure in half years, and the gap to the expected pay in steps of 2.5%.
 
     The numeric features are scaled up so that the penalty, which is meant for the departments, hardly shrinks them.
     """
@@ -67,7 +74,6 @@ def _with_features(staff: DataFrame) -> DataFrame:
     # A missing, monthly or hundredfold salary says nothing about how well someone is paid.
     plausible_gap = F.when(F.abs(gap) < 1, F.least(F.greatest(gap, F.lit(-0.5)), F.lit(0.5))).otherwise(0.0)
     features = {
-        "slot": F.pmod(F.hash("department"), F.lit(DEPARTMENT_SLOTS)),
         "pay_gap": F.round(plausible_gap / 0.025) / 2,
         "log_tenure": 2 * F.log1p(years),
         "is_newcomer": F.when(years < NEWCOMER_YEARS, 2.0).otherwise(0.0),
@@ -76,9 +82,13 @@ def _with_features(staff: DataFrame) -> DataFrame:
     return lookup_join(staff, pay_models, ["cut_no", *CELL], "left").withColumns(features)
 
 
-def _learn_log_odds(training: DataFrame) -> Column:
-    """Fit the regression and return it as a column, so that scoring is an ordinary projection."""
-    groups = _weighted_groups(training)
+def _with_log_odds(staff: DataFrame, training: DataFrame) -> DataFrame:
+    """Fit the regression and add its ``log_odds``. A department that training hasn't seen counts as average."""
+    counted = _counted(training)
+    # This window sees one row per department, as the model's coefficients do.
+    slot = F.row_number().over(Window.orderBy("department")) - 1
+    slots = Lookup.measure(counted.select("department").distinct().withColumn("slot", slot))
+    groups = _with_prior(slots.join(counted, ["department"], "inner").drop("department"), slots.row_count)
     [employees] = groups.select(F.sum("weight")).first()
     stages = [
         OneHotEncoder(inputCol="slot", outputCol="departments"),
@@ -87,19 +97,21 @@ def _learn_log_odds(training: DataFrame) -> Column:
     ]
     model = Pipeline(stages=stages).fit(groups).stages[-1]
     weights = model.coefficients.toArray().tolist()
-    by_slot = local_frame(training.sparkSession, [[weights[len(NUMERIC_FEATURES) :]]], "weights array<double>")
+    levels = local_frame(staff.sparkSession, enumerate(weights[len(NUMERIC_FEATURES) :]), "slot int, lean double")
+    staff = lookup_join(staff, slots.rows.join(levels, "slot"), ["department"], "left")
     terms = (F.col(name) * weights[index] for index, name in enumerate(NUMERIC_FEATURES))
-    return sum(terms, by_slot.scalar()[F.col("slot")] + model.intercept)
-
+    return staff.withColumn("log_odds", sum(terms, F.zeroifnull("lean") + model.intercept))
 
-def _weighted_groups(training: DataFrame) -> DataFrame:
-    """Employees with equal features and outcome as one weighted row, so the iterations don't grow with the staff.
 
-    Half a stayer and half a leaver are added in a slot of their own, which keeps the fit defined however little
-    history there is.
-    """
+def _counted(training: DataFrame) -> DataFrame:
+    """Employees with equal features and outcome as one weighted row, so the iterations don't grow with the staff."""
     label, weight = F.col("has_left").cast("double").alias("label"), F.count("*").cast("double").alias("weight")
-    counted = training.groupBy("slot", *NUMERIC_FEATURES, label).agg(weight)
-    prior = [(DEPARTMENT_SLOTS, *(0.0 for _ in NUMERIC_FEATURES), outcome, 0.5) for outcome in (0.0, 1.0)]
-    groups = counted.unionByName(local_frame(training.sparkSession, prior, counted.schema.toDDL()))
+    return materialize(training.groupBy("department", *NUMERIC_FEATURES, label).agg(weight))
+
+
+def _with_prior(groups: DataFrame, free_slot: int) -> DataFrame:
+    """Add half a stayer and half a leaver in a slot of their own, which keeps the fit defined on any history."""
+    groups = groups.select("slot", *NUMERIC_FEATURES, "label", "weight")
+    prior = [(free_slot, *(0.0 for _ in NUMERIC_FEATURES), outcome, 0.5) for outcome in (0.0, 1.0)]
+    groups = groups.unionByName(local_frame(groups.sparkSession, prior, groups.schema.toDDL()))
     return materialize(groups.hint("rebalance", "slot").sortWithinPartitions(*groups.columns))

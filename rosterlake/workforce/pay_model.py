@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.times import real_date
 from rosterlake.operators.joins import lookup_join
 from rosterlake.storage.scratch import materialize
 from rosterlake.workforce.pay import DAYS_PER_YEAR
@@ -19,7 +20,6 @@ SUMS = ("people", "sum_pay", "sum_tenure", "sum_tenure_squared", "sum_tenure_pay
 FOLDS = 5
 SWEEPS = 3
 
-MAX_TENURE = 40
 ASSUMED_TENURE = 5
 # Bands are half a unit of log salary wide. Those far from the median band, where monthly and hundredfold amounts
 # fall, count for almost nothing.
@@ -32,9 +32,9 @@ SLOPE_PRIOR = 25
 
 
 def with_pay_features(records: DataFrame, on_day: Column) -> DataFrame:
-    """Add ``tenure`` in years, assumed where the hire date is missing or absurd, and ``log_salary`` if there is one."""
-    years = F.datediff(on_day, "hire_date") / DAYS_PER_YEAR
-    tenure = F.when(F.abs(years) <= MAX_TENURE, F.greatest(years, F.lit(0))).otherwise(ASSUMED_TENURE)
+    """Add ``tenure`` in years, assumed where the hire date is missing or a placeholder, and any ``log_salary``."""
+    years = F.datediff(on_day, real_date("hire_date")) / DAYS_PER_YEAR
+    tenure = F.when(years.isNull(), ASSUMED_TENURE).otherwise(F.greatest(years, F.lit(0)))
     return records.withColumns({"tenure": tenure, "log_salary": F.when(F.col("salary") > 0, F.ln("salary"))})
 
 
@@ -119,4 +119,4 @@ def _mean_of_others(active: DataFrame) -> Column:
 
 def _exact(value: Column) -> Column:
     """A value as a decimal, or zero. Unlike sums of doubles, sums of these don't depend on the order of the rows."""
-    return F.zeroifnull(value).cast("decimal(15,9)")
+    return F.zeroifnull(value).cast("decimal(18,9)")

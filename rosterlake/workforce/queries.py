@@ -86,8 +86,11 @@ def expected_salary_model(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def attrition_risk_model(spark: SparkSession, data_dir: str, cut: date = LAST_TESTABLE_CUT) -> DataFrame:
-    """Learn who is likely to leave within six months, and set the prediction beside what then happened."""
-    return attrition.attrition_risks(_changes(spark, data_dir), cut)
+    """Learn who is likely to leave within six months, and set the prediction beside what then happened.
+
+    The model learns from every half year that the feed covers before the ``cut``.
+    """
+    return attrition.attrition_risks(_changes(spark, data_dir), cut, attrition.cuts_since(FEED_START, cut))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

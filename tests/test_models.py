@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rosterlake.sources.tables import SCHEMAS
 from rosterlake.workforce import queries
 from rosterlake.workforce.attrition import attrition_risks
-from rosterlake.workforce.pay_model import expected_salaries
+from rosterlake.workforce.pay_model import expected_salaries, with_pay_features
 from tests.compare import assert_matches_sql
 from tests.odd_data import OddData
 
@@ -92,3 +92,21 @@ def test_attrition_risk_is_defined_without_any_history(frame):
     newcomer = (1, "E1", None, None, datetime(2025, 6, 30), True, "it", None, "north", datetime(2025, 6, 30))
     [row] = attrition_risks(frame(SCHEMAS["employee_changes"], newcomer), CUT).collect()
     assert 0 < row.risk < 1 and not row.has_left
+
+
+def test_a_long_career_counts_in_full_and_only_a_placeholder_is_replaced(frame):
+    hired = frame("hire_date date, salary int", (date(1980, 7, 1), 1), (date(1970, 1, 1), 1), (date(2030, 1, 1), 1))
+    assert [round(row.tenure) for row in with_pay_features(hired, F.lit(CUT)).collect()] == [45, 5, 0]
+
+
+def test_every_department_has_its_own_coefficient_learned_over_the_span_asked_for(frame):
+    def change(who: str, team: int, made: datetime, is_active: bool) -> tuple:
+        return 0, who, None, None, made, is_active, f"team {team}", None, "north", made
+
+    hired, left, teams = datetime(2020, 1, 1), datetime(2022, 2, 1), range(2500)
+    changes = [change(f"{fate} {team}", team, hired, True) for team in teams for fate in ("stays", "may leave")]
+    changes += [change(f"may leave {team}", team, left, False) for team in teams[::2]]
+    risks = attrition_risks(frame(SCHEMAS["employee_changes"], *changes), CUT, training_cuts=7)
+    risk_of = dict(risks.select("department", "risk").collect())
+    [with_exits], [without] = ({risk_of[f"team {team}"] for team in teams[first::2]} for first in (0, 1))
+    assert with_exits > without
