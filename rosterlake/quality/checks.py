@@ -1,12 +1,14 @@
 """Running a suite of checks to the end, whatever single checks do, and reporting on it."""
 
 import logging
+import time
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.errors import QualityGateError
 from rosterlake.quality import rules
@@ -21,6 +23,9 @@ WARN = "warn"
 # The count recorded for a check that couldn't run or never reported. It fails like any other count but zero.
 NO_RESULT = -1
 
+# The SQLSTATE classes of faults in the data or in the query, which would come out the same again.
+LASTING_FAULTS = ("21", "22", "42")
+
 # The first line of a run's summary, and the line for each failed check.
 SUMMARY_HEAD = "Data quality: %s/%s checks passed."
 SUMMARY_LINE = "  - [%s] %s: %s failing row(s) — %s"
@@ -37,6 +42,22 @@ class Check:
     severity: str = ERROR
 
 
+@dataclass(frozen=True)
+class Retries:
+    """How often a check that breaks off while running is tried again, after waits that double up to a limit."""
+
+    count: int = 2
+    wait_minutes: float = 2
+    max_wait_minutes: float = 15
+
+    def wait_after(self, attempt: int) -> None:
+        """Pause after the failed attempt of that number, from 1."""
+        time.sleep(60 * min(self.wait_minutes * 2 ** (attempt - 1), self.max_wait_minutes))
+
+
+AT_ONCE = Retries(wait_minutes=0)
+
+
 def sql_check(name: str, description: str, table: str, sql: str, severity: str = ERROR) -> Check:
     """A check on ``table`` written as a query that counts failures. Null or no row counts as none."""
     if severity not in (ERROR, WARN):
@@ -46,16 +67,28 @@ def sql_check(name: str, description: str, table: str, sql: str, severity: str =
 
 @dataclass(frozen=True)
 class Result:
-    """What one check found."""
+    """What one check found on its last ``attempt``. If that gave no count, ``cause`` tells why."""
 
     check: Check
     failing_rows: int
+    attempt: int = 1
+    cause: str | None = None
 
     @property
     def passed(self) -> bool:
         """Whether the check ran and found nothing."""
         return self.failing_rows == 0
 
+    @property
+    def blocks(self) -> bool:
+        """Whether it is a failure that must stop a run."""
+        return not self.passed and self.check.severity != WARN
+
+    @property
+    def answered_on(self) -> int | None:
+        """The attempt, from 1, that gave a count."""
+        return self.attempt if self.cause is None else None
+
     def __str__(self) -> str:
         return SUMMARY_LINE % (self.check.severity.upper(), self.check.name, self.failing_rows, self.check.description)
 
@@ -84,7 +117,7 @@ class Report:
     @property
     def blocking_failures(self) -> list[Result]:
         """The failures that must stop a run."""
-        return [result for result in self.failures if result.check.severity != WARN]
+        return [result for result in self.results if result.blocks]
 
     def totals(self) -> dict[str, int]:
         """The numbers of checks, named and ordered as in the audit table."""
@@ -109,10 +142,11 @@ class Report:
             raise QualityGateError(self.summary())
 
 
-def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) -> Report:
-    """Run every check. One that can't run is recorded as ``NO_RESULT`` and doesn't stop the others.
+def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables, retries: Retries = AT_ONCE) -> Report:
+    """Run every check. One that gives no count is recorded as ``NO_RESULT`` and doesn't stop the others.
 
-    All row and aggregate rules of a table share one scan, and scans and queries run side by side.
+    That happens at once if the check is unfit for the tables, but only after all ``retries`` if it breaks off while
+    running. All row and aggregate rules of a table share one scan, and scans and queries run side by side.
     """
     queries, scans = [], defaultdict(list)
     for check in checks:
@@ -120,26 +154,39 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) ->
             queries.append([check])
         else:
             scans[check.table].append(check)
-    counted = run_together(spark, [partial(_count_safely, group, tables) for group in (*queries, *scans.values())])
-    counts = {check: count for group in counted for check, count in group.items()}
-    report = Report(tuple(Result(check, counts[check]) for check in checks))
+    groups = run_together(spark, [partial(_attempt, group, tables, retries) for group in (*queries, *scans.values())])
+    results = {result.check: result for group in groups for result in group}
+    report = Report(tuple(results[check] for check in checks))
     level = logging.ERROR if report.blocking_failures else logging.WARNING if report.warnings else logging.INFO
     log.log(level, "%s", report.summary())
     return report
 
 
-def _count_safely(checks: list[Check], tables: Tables) -> dict[Check, int]:
-    """Count a group of checks. If that fails, count them one by one to find those at fault."""
+def _attempt(checks: list[Check], tables: Tables, retries: Retries, attempt: int = 1) -> list[Result]:
+    """Count a group of checks. If that fails, count them one by one, so that only those at fault are retried."""
     try:
-        return dict(zip(checks, _count(checks, tables), strict=True))
+        values = _plan(checks, tables).first() or [None]
+        return [Result(check, int(value or 0), attempt) for check, value in zip(checks, values, strict=False)]
     except Exception as error:
         if len(checks) > 1:
-            return {check: _count_safely([check], tables)[check] for check in checks}
-        log.warning("Check %s can't run: %s", checks[0].name, str(error).partition("\n")[0])
-        return {checks[0]: NO_RESULT}
+            return [result for check in checks for result in _attempt([check], tables, retries)]
+        is_lasting, cause = _is_lasting(error), str(error).strip().partition("\n")[0] or repr(error)
+    log.warning("Check %s gave no count on attempt %s: %s", checks[0].name, attempt, cause)
+    if is_lasting or attempt > retries.count:
+        return [Result(checks[0], NO_RESULT, attempt, cause)]
+    retries.wait_after(attempt)
+    return _attempt(checks, tables, retries, attempt + 1)
+
+
+def _is_lasting(error: Exception) -> bool:
+    """Whether a fault lies in the check or in the data, rather than in the cluster or the storage."""
+    if isinstance(error, AnalysisException | LookupError | TypeError | ValueError):
+        return True
+    return isinstance(error, PySparkException) and (error.getSqlState() or "").startswith(LASTING_FAULTS)
 
 
-def _count(checks: list[Check], tables: Tables) -> list[int]:
+def _plan(checks: list[Check], tables: Tables) -> DataFrame:
+    """The query whose first row starts with the counts of the checks."""
     first = checks[0]
     if first.table not in tables:
         raise ValueError(f"There is no table {first.table!r}.")
@@ -147,7 +194,5 @@ def _count(checks: list[Check], tables: Tables) -> list[int]:
     for check in checks:
         require_columns(table, check.rule.columns)
     if first.rule.query:
-        values = (first.rule.query(table, tables).first() or [None])[:1]
-    else:
-        [values] = table.select(*(check.rule.count() for check in checks)).collect()
-    return [int(value or 0) for value in values]
+        return first.rule.query(table, tables)
+    return table.select(*(check.rule.count() for check in checks))

@@ -1,6 +1,7 @@
 """Checks that are kept as rows of a table, or in a file, rather than as code."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StringType
@@ -27,20 +28,30 @@ RULE_KINDS: RuleKinds = {
     "accepted_values": rules.accepted_values,
     "relationships": _relationships,
     "not_empty": lambda *_: rules.not_empty(),
+    "row_count_between": lambda _, args: rules.row_count_between(*map(int, args)),
+    "max_null_share": lambda column, args: rules.max_null_share(column, *map(float, args)),
+    "max_false_share": lambda column, args: rules.max_false_share(column, *map(float, args)),
+    "mostly_between": lambda column, args: rules.mostly_between(column, *map(float, args)),
+    "plausible_time": lambda column, args: rules.plausible_time(column, date.fromisoformat(args[0]), int(args[1])),
 }
 
 
+def configured_checks(suite: DataFrame, own_kinds: RuleKinds | None = None) -> dict[int, Check]:
+    """The checks of a table laid out like ``quality_checks``, by ascending ``check_id``."""
+    kinds, entries = {**RULE_KINDS, **(own_kinds or {})}, sorted(suite.collect(), key=lambda entry: entry.check_id)
+    return {entry.check_id: _check(entry, kinds) for entry in entries}
+
+
 def run_configured(suite: DataFrame, tables: Tables, own_kinds: RuleKinds | None = None) -> DataFrame:
     """Run the checks in ``suite``, laid out like ``quality_checks``, on ``tables``; one result row for each.
 
     ``own_kinds`` adds rule kinds to the built-in ones.
     """
-    spark, kinds = suite.sparkSession, {**RULE_KINDS, **(own_kinds or {})}
-    entries = sorted(suite.collect(), key=lambda entry: entry.check_id)
-    report = run_checks(spark, [_check(entry, kinds) for entry in entries], tables)
+    spark, checks = suite.sparkSession, configured_checks(suite, own_kinds)
+    report = run_checks(spark, list(checks.values()), tables)
     outcomes = [
-        (entry.check_id, entry.check_name, entry.severity, result.failing_rows, result.passed)
-        for entry, result in zip(entries, report.results, strict=True)
+        (check_id, result.check.name, result.check.severity, result.failing_rows, result.passed)
+        for check_id, result in zip(checks, report.results, strict=True)
     ]
     return local_frame(
         spark, outcomes, "check_id bigint, check_name string, severity string, failing_rows bigint, passed boolean"

@@ -1,15 +1,18 @@
 """The quality gate: an independent look at the published marts, which leaves an audit row every time."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from rosterlake.functions.times import utc_now
-from rosterlake.quality.checks import WARN, Check, Report, run_checks
+from rosterlake.quality.checks import AT_ONCE, WARN, Check, Report, Retries, run_checks
 from rosterlake.quality.rules import Tables, fresh, non_negative, not_after, not_empty, not_null, relationships, unique
 from rosterlake.session import local_frame
 from rosterlake.sources.tables import SCHEMAS
 from rosterlake.storage.warehouse import Table
 
+log = logging.getLogger(__name__)
+
 MAX_MART_AGE = timedelta(hours=24)
 
 
@@ -68,6 +71,7 @@ def run_gate(
     max_age: timedelta = MAX_MART_AGE,
     own_checks: Sequence[Check] = (),
     enforce: bool = True,
+    retries: Retries = AT_ONCE,
 ) -> Report:
     """Check the marts at one time, by default the start of this call, and append the run's audit row.
 
@@ -77,9 +81,19 @@ def run_gate(
         QualityGateError: if ``enforce`` and a check of severity ``error`` failed, but only once the row is stored.
     """
     as_of = as_of or utc_now()
-    report = run_checks(audit.spark, [*mart_checks(as_of, max_age), *own_checks], marts)
-    audit_row = (run_id, as_of, *report.totals().values())
-    audit.append(local_frame(audit.spark, [audit_row], SCHEMAS["check_runs"]), load_id=run_id)
+    report = run_audited([*mart_checks(as_of, max_age), *own_checks], marts, audit, run_id, as_of, retries)
     if enforce:
         report.enforce()
     return report
+
+
+def run_audited(
+    checks: Sequence[Check], tables: Tables, audit: Table, run_id: str, as_of: datetime, retries: Retries = AT_ONCE
+) -> Report:
+    """Run any suite, and append its audit row once all retries are over."""
+    report = run_checks(audit.spark, checks, tables, retries)
+    for result in filter(lambda result: result.cause, report.results):
+        log.error("Run %s: %s gave up on attempt %s: %s", run_id, result.check.name, result.attempt, result.cause)
+    audit_row = (run_id, as_of, *report.totals().values())
+    audit.append(local_frame(audit.spark, [audit_row], SCHEMAS["check_runs"]), load_id=run_id)
+    return report

@@ -1,6 +1,6 @@
 """Quality checks, audit reports and monitors, each run on the source tables of a data folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -13,19 +13,22 @@ from rosterlake.marts import models, staging
 from rosterlake.marts.queries import stage_employees
 from rosterlake.operators.frequent import frequent_values
 from rosterlake.quality import audit, estimates, failures, profiles, timeliness
-from rosterlake.quality.checks import Check, Report, run_checks
+from rosterlake.quality.checks import Check, Report, Retries, run_checks
 from rosterlake.quality.configured import RuleKinds, run_configured
 from rosterlake.quality.declared import ROW_KEYS, model_tests, outcomes_frame
-from rosterlake.quality.gate import run_gate
-from rosterlake.quality.suggestions import LIMIT_KINDS, suggest_checks
+from rosterlake.quality.gate import run_audited, run_gate
+from rosterlake.quality.suggestions import KNOWN_VALUES, suggest_checks
 from rosterlake.quality.suites import FACT_SQL_CHECKS, order_tests
 from rosterlake.quality.timeliness import DEFAULT_LIMITS, FreshnessLimits
 from rosterlake.session import local_frame, run_together
 from rosterlake.sources.tables import FEED_START, RECORD_FIELDS, REPORTING_TIME, read_table
 from rosterlake.storage.scratch import materialize, write_scratch
-from rosterlake.storage.warehouse import Warehouse, scratch_table
+from rosterlake.storage.warehouse import Warehouse, publish, scratch_table
 
 CHECKABLE_TABLES = ("stored_fact", "employee_changes", "department_targets")
+AUDITED_SCHEMA = """
+    check_id bigint, check_name string, severity string, answered_on int, failing_rows bigint, passed boolean,
+    blocking boolean"""
 
 
 def declared_tests(spark: SparkSession, data_dir: str, run_time: datetime = REPORTING_TIME) -> DataFrame:
@@ -53,12 +56,39 @@ def quality_gate(
     return _numbered(spark, run_gate(marts, audit_table, f"gate_{as_of.isoformat()}", as_of, enforce=enforce))
 
 
-def configured_checks_run(spark: SparkSession, data_dir: str, own_kinds: RuleKinds | None = None) -> DataFrame:
-    """Run the suite kept in ``quality_checks``, carrying on past checks that can't run."""
-    tables = {name: read_table(spark, data_dir, name) for name in CHECKABLE_TABLES}
+def configured_checks_run(
+    spark: SparkSession, data_dir: str, own_kinds: RuleKinds | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run the suite kept in ``quality_checks``, carrying on past checks that can't run.
+
+    Given a ``warehouse``, checks can also name its tables and ``stg_employees``, as suggested checks do.
+    """
+    tables = _checkable_tables(spark, data_dir)
+    if warehouse:
+        tables |= {table.name: table.read() for table in warehouse.tables()}
+        tables["stg_employees"] = materialize(stage_employees(spark, data_dir))
     return run_configured(read_table(spark, data_dir, "quality_checks"), tables, own_kinds)
 
 
+def audited_checks_run(
+    spark: SparkSession, data_dir: str, checks: Mapping[int, Check], retries: Retries, enforce: bool = False
+) -> DataFrame:
+    """Run checks by id as the gate does, and tell on which attempt each was ``answered_on``.
+
+    The audit row is stored after all retries. Only then do blocking failures raise, and only if ``enforce``.
+    """
+    tables, audit_table = _checkable_tables(spark, data_dir), scratch_table(spark, "quality", "check_runs")
+    run_id = f"suite_{REPORTING_TIME.isoformat()}"
+    report = run_audited(list(checks.values()), tables, audit_table, run_id, REPORTING_TIME, retries)
+    if enforce:
+        report.enforce()
+    outcomes = [
+        (check_id, check.name, check.severity, result.answered_on, result.failing_rows, result.passed, result.blocks)
+        for (check_id, check), result in zip(checks.items(), report.results, strict=True)
+    ]
+    return local_frame(spark, outcomes, AUDITED_SCHEMA)
+
+
 def custom_sql_checks(spark: SparkSession, data_dir: str, checks: Sequence[Check] = FACT_SQL_CHECKS) -> DataFrame:
     """Run checks that users wrote as SQL over the stored fact."""
     return _numbered(spark, run_checks(spark, checks, {"stored_fact": read_table(spark, data_dir, "stored_fact")}))
@@ -178,23 +208,30 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01)
     return frequent.withColumnRenamed("row_count", "approx_rows")
 
 
-def suggest_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_quality_checks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Propose checks for staging from the earlier runs, and try each on the latest run, which it hasn't seen.
 
-    ``in_suite`` tells whether the configured suite already has that rule on a column of that name.
+    The values to which membership checks refer are stored in the ``warehouse``. ``in_suite`` tells whether the
+    configured suite already has that rule on that column of that table.
     """
     landed = read_table(spark, data_dir, "landed_employees")
     staged = staging.stage_every_run(landed).drop("employee_sk")
     is_latest = F.col("run_date") == landed.select(F.max("run_date")).first()[0]
     past, latest = run_together(spark, [partial(materialize, staged.where(part)) for part in (~is_latest, is_latest)])
-    proposals = suggest_checks(past, "stg_employees")
-    trial = run_configured(proposals, {"stg_employees": latest}, LIMIT_KINDS).select(
+    suggestions, warehouse = suggest_checks(past, "stg_employees"), warehouse or Warehouse.scratch(spark, "suggestions")
+    known_values = publish(suggestions.known_values, warehouse.table("quality", KNOWN_VALUES))
+    trial = run_configured(suggestions.suite, {"stg_employees": latest, KNOWN_VALUES: known_values}).select(
         "check_id", F.col("failing_rows").alias("failing_on_latest_run"), F.col("passed").alias("holds_on_latest_run")
     )
-    rule = ["target_column", "rule_kind"]
+    rule = ["target_table", "target_column", "rule_kind"]
     configured = read_table(spark, data_dir, "quality_checks").select(*rule, F.lit(True).alias("in_suite")).distinct()
-    tried = proposals.join(trial, "check_id")
-    return tried.join(configured, rule, "left").fillna({"in_suite": False}).select(*tried.columns, "in_suite")
+    tried = suggestions.suite.join(trial, "check_id")
+    same_rule = [tried[name].eqNullSafe(configured[name]) for name in rule]
+    return tried.join(configured, same_rule, "left").select(tried["*"], F.isnotnull("in_suite").alias("in_suite"))
+
+
+def _checkable_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in CHECKABLE_TABLES}
 
 
 def _models_of_latest_run(spark: SparkSession, data_dir: str, run_time: datetime) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from rosterlake.functions.columns import quoted, safe_name
 from rosterlake.functions.times import time_literal
@@ -83,6 +83,33 @@ def not_empty() -> Rule:
     return Rule("not_empty", aggregate=F.when(F.count("*") > 0, 0).otherwise(1))
 
 
+def row_count_between(low: int, high: int) -> Rule:
+    """One failure if the table has fewer than ``low`` or more than ``high`` rows."""
+    return Rule("row_count_between", aggregate=F.when(F.count("*").between(low, high), 0).otherwise(1))
+
+
+def max_null_share(column: str, share: float) -> Rule:
+    """The rows without a value beyond a tolerated share of the table."""
+    return Rule("max_null_share", {column: DataType}, aggregate=_beyond_share(F.isnull(column), share))
+
+
+def max_false_share(column: str, share: float) -> Rule:
+    """The rows whose flag is false beyond a tolerated share of the table."""
+    return Rule("max_false_share", {column: BooleanType}, aggregate=_beyond_share(~F.col(column), share))
+
+
+def mostly_between(column: str, low: float, high: float, share: float) -> Rule:
+    """The rows outside a range beyond a tolerated share of the table."""
+    outside = ~F.col(column).between(low, high)
+    return Rule("mostly_between", {column: NumericType}, aggregate=_beyond_share(outside, share))
+
+
+def plausible_time(column: str, first_day: date, days_ahead: int) -> Rule:
+    """Rows dated before ``first_day``, or more than ``days_ahead`` after the day of the check. Nulls pass."""
+    is_plausible = F.to_date(column).between(first_day, F.date_add(F.current_date(), days_ahead))
+    return Rule("plausible_time", {column: DataType}, fails_where=~is_plausible)
+
+
 def fresh(column: str, as_of: datetime, max_age: timedelta) -> Rule:
     """One failure if the latest time in the column is more than ``max_age`` ago, or there is none."""
     is_fresh = F.max(column) >= time_literal(as_of - max_age)
@@ -138,5 +165,9 @@ def sql(text: str) -> Rule:
     return Rule("sql", query=answer)
 
 
+def _beyond_share(condition: Column, share: float) -> Column:
+    return F.greatest(F.count_if(condition) - F.floor(F.count("*") * share), F.lit(0))
+
+
 def _key_rule(kind: str, columns: Mapping[str, type[DataType]], offenders: Query, count: Column) -> Rule:
     return Rule(kind, columns, query=lambda table, tables: offenders(table, tables).select(count), offenders=offenders)

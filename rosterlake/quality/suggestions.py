@@ -1,24 +1,36 @@
 """Proposing checks from what past runs looked like.
 
 What held in every past run is proposed as an error; what varied gets limits around its past range, as a warning.
-The proposals are rows for the configured suite, to be run with ``LIMIT_KINDS``.
+The proposals are rows for the configured suite, and use only its built-in kinds of rules.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, StructField, TimestampNTZType
 
+from rosterlake.functions.times import real_date
 from rosterlake.quality.checks import ERROR, WARN
-from rosterlake.quality.configured import RuleKinds
-from rosterlake.quality.rules import Rule
 from rosterlake.session import local_frame, run_together
 from rosterlake.sources.tables import SCHEMAS
+from rosterlake.storage.scratch import write_scratch
+
+# The table to which proposed membership checks refer.
+KNOWN_VALUES = "known_values"
+
+# A text column has a closed set of values if most rows share theirs with others, and few rows ever bring a new one.
+MIN_SHARED_SHARE = 0.5
+MAX_NEW_SHARE = 0.02
+
+# Dates are judged by the bulk between these tails, where mistyped years don't reach.
+DATE_TAIL_SHARE = 0.05
+EPOCH = date(1970, 1, 1)
 
-MAX_ACCEPTED_VALUES = 100
 SIZE_TOLERANCE = 0.1
 SHARE_TOLERANCE_IN_DEVIATIONS = 4
 TAIL_SHARE = 0.01
@@ -33,50 +45,25 @@ class Proposal(NamedTuple):
     evidence: str
 
 
-def _row_count_between(_: str | None, args: Sequence[str]) -> Rule:
-    low, high = map(int, args)
-    return Rule("row_count_between", aggregate=F.when(F.count("*").between(low, high), 0).otherwise(1))
-
-
-def _max_null_share(column: str, args: Sequence[str]) -> Rule:
-    [share] = map(float, args)
-    return Rule("max_null_share", {column: DataType}, aggregate=_beyond_share(F.isnull(column), share))
-
-
-def _max_false_share(column: str, args: Sequence[str]) -> Rule:
-    [share] = map(float, args)
-    return Rule("max_false_share", {column: BooleanType}, aggregate=_beyond_share(~F.col(column), share))
+@dataclass(frozen=True)
+class Suggestions:
+    """A ``suite`` laid out like ``quality_checks``, and the table ``KNOWN_VALUES`` to which some of it refers."""
 
+    suite: DataFrame
+    known_values: DataFrame
 
-def _mostly_between(column: str, args: Sequence[str]) -> Rule:
-    low, high, share = map(float, args)
-    outside = ~F.col(column).between(low, high)
-    return Rule("mostly_between", {column: NumericType}, aggregate=_beyond_share(outside, share))
 
-
-def _beyond_share(condition: Column, share: float) -> Column:
-    """The rows with the condition beyond a tolerated share of the table."""
-    return F.greatest(F.count_if(condition) - F.floor(F.count("*") * share), F.lit(0))
-
-
-LIMIT_KINDS: RuleKinds = {
-    "row_count_between": _row_count_between,
-    "max_null_share": _max_null_share,
-    "max_false_share": _max_false_share,
-    "mostly_between": _mostly_between,
-}
-
-
-def suggest_checks(past_runs: DataFrame, table: str) -> DataFrame:
-    """Checks for ``table``, laid out like ``quality_checks``, learned from its rows in past runs by ``run_date``."""
+def suggest_checks(past_runs: DataFrame, table: str) -> Suggestions:
+    """Checks for ``table``, learned from its rows in past runs by ``run_date``."""
     spark = past_runs.sparkSession
     fields = [field for field in past_runs.schema if field.name != "run_date"]
     text_columns = [field.name for field in fields if isinstance(field.dataType, StringType)]
     profile = past_runs.groupBy("run_date").agg(F.count("*").alias("row_count"), *map(_measures, fields))
-    runs, texts = run_together(spark, [profile.collect, lambda: _text_profiles(past_runs, text_columns)])
+    runs, values = run_together(spark, [profile.collect, lambda: _value_counts(past_runs, text_columns)])
     if not runs:
-        return local_frame(spark, [], SCHEMAS["quality_checks"])
+        return Suggestions(local_frame(spark, [], SCHEMAS["quality_checks"]), values.select("column_name"))
 
+    texts = _text_profiles(values, first_run=min(run.run_date for run in runs))
     proposals = [(None, _size_limits(runs))]
     for field in fields:
         proposals += [(field.name, proposal) for proposal in _field_proposals(field, runs, texts.get(field.name))]
@@ -84,7 +71,9 @@ def suggest_checks(past_runs: DataFrame, table: str) -> DataFrame:
         (number, f"{column or 'table'}_{kind}", evidence, severity, table, column, kind, list(map(str, args)))
         for number, (column, (kind, severity, args, evidence)) in enumerate(proposals, start=1)
     ]
-    return local_frame(spark, entries, SCHEMAS["quality_checks"])
+    closed, name = [column for column, text in texts.items() if text.is_closed], F.col("column_name")
+    known = values.where(name.isin(closed)).select(name, *(F.when(name == c, F.col("value")).alias(c) for c in closed))
+    return Suggestions(local_frame(spark, entries, SCHEMAS["quality_checks"]), known)
 
 
 def _measures(field: StructField) -> Column:
@@ -95,29 +84,54 @@ def _measures(field: StructField) -> Column:
     if isinstance(field.dataType, NumericType):
         measures.append(F.count_if(column < 0).alias("negatives"))
         measures.append(F.percentile_approx(column.cast("double"), [TAIL_SHARE, 1 - TAIL_SHARE]).alias("tails"))
+    if isinstance(field.dataType, DateType | TimestampNTZType):
+        days_ahead = F.datediff(real_date(column), "run_date")
+        measures.append(F.percentile_approx(days_ahead, [DATE_TAIL_SHARE, 1 - DATE_TAIL_SHARE]).alias("days_ahead"))
     return F.struct(*measures).alias(field.name)
 
 
-def _text_profiles(past_runs: DataFrame, columns: list[str]) -> dict[str, Row]:
-    """Per text column: whether any run repeated a value, and its values if they are few enough to list."""
-    if not columns:
-        return {}
-    # Repeated values come first, so one value more than can be listed answers both questions exactly.
-    place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("repeated"), "value"))
-    listed = F.when(F.count("*") <= MAX_ACCEPTED_VALUES, F.sort_array(F.collect_list("value")))
-    profiles = (
-        past_runs.unpivot("run_date", columns, "column_name", "value")
-        .dropna()
+def _value_counts(past_runs: DataFrame, columns: list[str]) -> DataFrame:
+    """Each ``column_name`` and ``value``: its ``rows``, how many shared it within a run, and its first run's rows."""
+    cells = F.map_from_arrays(F.lit(columns), F.array(*columns)).cast("map<string,string>")
+    rows = F.col("count")
+    per_run = past_runs.select("run_date", F.explode(cells).alias("column_name", "value")).dropna()
+    return write_scratch(
+        per_run.groupBy(*per_run.columns)
+        .count()
         .groupBy("column_name", "value")
-        .agg((F.count("*") > F.count_distinct("run_date")).alias("repeated"))
-        .withColumn("place", place)
-        .where(F.col("place") <= MAX_ACCEPTED_VALUES + 1)
-        .groupBy("column_name")
-        .agg(F.bool_or("repeated").alias("repeats"), listed.alias("listed"))
+        .agg(
+            F.sum(rows).alias("rows"),
+            F.sum(F.when(rows > 1, rows).otherwise(0)).alias("shared_rows"),
+            F.min("run_date").alias("first_run"),
+            F.min_by(rows, "run_date").alias("first_rows"),
+        )
+    ).rows
+
+
+def _text_profiles(values: DataFrame, first_run: date) -> dict[str, Row]:
+    """Per text column: its ``value_count``, whether any run ``repeats`` a value, and whether the set ``is_closed``."""
+    rows, shared = F.sum("rows"), F.sum("shared_rows")
+    new = F.sum(F.when(F.col("first_run") > first_run, F.col("first_rows")).otherwise(0))
+    profiles = values.groupBy("column_name").agg(
+        F.count("*").alias("value_count"),
+        (shared > 0).alias("repeats"),
+        ((shared > MIN_SHARED_SHARE * rows) & (new <= MAX_NEW_SHARE * rows)).alias("is_closed"),
     )
     return {profile.column_name: profile for profile in profiles.collect()}
 
 
+def _time_limits(name: str, runs: list[Row]) -> Iterator[Proposal]:
+    """Allow the bulk's own span again into the past, but not back to the epoch, and a tenth of it into the future."""
+    if bulks := [(run.run_date, *run[name].days_ahead) for run in runs if run[name].days_ahead]:
+        oldest = min(run_date + timedelta(low) for run_date, low, _ in bulks)
+        span = max(min(high, 0) - low for _, low, high in bulks)
+        floor = EPOCH + timedelta(1) if oldest > EPOCH else date.min
+        first_day = date.fromordinal(max(oldest.toordinal() - max(span, 365), floor.toordinal()))
+        days_ahead = max(0, *(high for *_, high in bulks)) + max(span // 10, 1)
+        evidence = f"Nine in ten values of {name} lay between {oldest} and the time of their run."
+        yield Proposal("plausible_time", WARN, [first_day, days_ahead], evidence)
+
+
 def _size_limits(runs: list[Row]) -> Proposal:
     sizes = [run.row_count for run in runs]
     limits = [math.floor(min(sizes) * (1 - SIZE_TOLERANCE)), math.ceil(max(sizes) * (1 + SIZE_TOLERANCE))]
@@ -143,8 +157,11 @@ def _field_proposals(field: StructField, runs: list[Row], text: Row | None) -> I
         yield Proposal("not_null", ERROR, [], f"{name} was filled in every past run.")
     if text and not text.repeats:
         yield Proposal("unique", ERROR, [], f"No past run had the same {name} twice.")
-    elif text and text.listed:
-        yield Proposal("accepted_values", WARN, text.listed, f"Past runs had only {len(text.listed)} values of {name}.")
+    elif text and text.is_closed:
+        evidence = f"Past runs kept to the same {text.value_count} values of {name}."
+        yield Proposal("relationships", WARN, [KNOWN_VALUES, name], evidence)
+    if isinstance(field.dataType, DateType | TimestampNTZType):
+        yield from _time_limits(name, runs)
     if isinstance(field.dataType, BooleanType):
         falses = worst_share("falses")
         evidence = f"{name} was false in at most {falses:.2%} of a run."

@@ -68,8 +68,18 @@ def test_salary_percentiles_are_real_salaries_near_their_rank(spark, data_dir):
 
 def test_checks_learned_from_earlier_runs_mostly_hold_on_the_latest(spark, data_dir):
     proposals = quality.suggest_quality_checks(spark, data_dir).collect()
-    configured = connect(data_dir).sql("SELECT target_column, rule_kind FROM quality_checks").fetchall()
+    configured = connect(data_dir).sql("SELECT target_table, target_column, rule_kind FROM quality_checks").fetchall()
     assert {"employee_id_not_null", "employee_id_unique"} <= {row.check_name for row in proposals}
-    assert all(row.in_suite == ((row.target_column, row.rule_kind) in configured) for row in proposals)
+    for row in proposals:
+        assert row.in_suite == ((row.target_table, row.target_column, row.rule_kind) in configured)
     assert min(row.failing_on_latest_run for row in proposals) == 0
     assert sum(row.holds_on_latest_run for row in proposals) >= 0.75 * len(proposals)
+
+
+def test_suggested_checks_run_as_they_are_in_the_configured_suite(spark, warehouse, tmp_path):
+    tables = OddData(3).tables()
+    proposals = quality.suggest_quality_checks(spark, write_tables(tmp_path / "before", tables), warehouse).collect()
+    data_dir = write_tables(tmp_path / "after", tables | {"quality_checks": [row[:8] for row in proposals]})
+    results = quality.configured_checks_run(spark, data_dir, warehouse=warehouse).select("check_id", "failing_rows")
+    assert dict(results.collect()) == {row.check_id: row.failing_on_latest_run for row in proposals}
+    assert all(row.in_suite for row in quality.suggest_quality_checks(spark, data_dir).collect())

@@ -1,6 +1,7 @@
 """Rules, their runner, the gate and the audit trail."""
 
 from datetime import date, datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from pyspark.sql.types import StringType
 from rosterlake.errors import QualityGateError
 from rosterlake.functions.times import utc_now
 from rosterlake.quality import audit, failures, rules
-from rosterlake.quality.checks import NO_RESULT, WARN, Check, run_checks, sql_check
+from rosterlake.quality.checks import NO_RESULT, WARN, Check, Retries, run_checks, sql_check
 from rosterlake.quality.configured import run_configured
-from rosterlake.quality.gate import run_gate
-from rosterlake.quality.suggestions import LIMIT_KINDS, suggest_checks
+from rosterlake.quality.gate import run_audited, run_gate
+from rosterlake.quality.suggestions import KNOWN_VALUES, suggest_checks
 from rosterlake.quality.timeliness import freshness
 from rosterlake.sources.tables import SCHEMAS
 from tests.compare import assert_rows
@@ -154,26 +155,50 @@ def test_a_source_is_stale_only_past_a_limit_or_without_rows(frame):
     assert_rows(freshness(landed.limit(0), NOW), (None, None, None, "error"))
 
 
+def test_a_check_that_breaks_off_is_retried_before_the_audit_and_an_unfit_one_is_not(warehouse, frame, monkeypatch):
+    def breaking(times: int) -> Check:
+        answers = iter([F.raise_error("made-up timeout")] * times + [F.lit(0)])
+        return Check(f"breaks_{times}", "t", rules.Rule("shaky", query=lambda table, _: table.select(next(answers))))
+
+    waits, table = [], warehouse.table("quality", "check_runs")
+    monkeypatch.setattr("rosterlake.quality.checks.time", SimpleNamespace(sleep=waits.append))
+    unfit = [Check("absent", "t", rules.not_null("absent")), sql_check("by_zero", "", "t", "SELECT 1 / n FROM t")]
+    suite, tables = [breaking(1), breaking(5), *unfit], {"t": frame("n int", (0,))}
+    report = run_audited(suite, tables, table, "run", NOW, Retries(count=4))
+    outcomes = [(result.failing_rows, result.attempt) for result in report.results]
+    assert outcomes == [(0, 2), (NO_RESULT, 5), (NO_RESULT, 1), (NO_RESULT, 1)]
+    assert sorted(seconds / 60 for seconds in waits) == [2, 2, 4, 8, 15]
+    assert_rows(table.read(), ("run", NOW, 4, 1, 3, 0))
+
+
 def test_suggested_checks_hold_on_a_usual_run_and_catch_a_broken_one(frame):
-    columns = "run_date date, id string, team string, pay int, is_active boolean"
+    columns = "run_date date, id string, team string, pay int, is_active boolean, hired date, changed timestamp_ntz"
+
+    def person(day: int, n: int) -> tuple:
+        pay, hired = 100 + n if n > day else None, date(1980 + n % 45, 1, 2)
+        return date(2026, 3, day), f"E{n}", f"team {n % 150}", pay, n > 9, hired, NOW - timedelta(days=n + 1)
 
     def run(day: int) -> list[tuple]:
-        return [(date(2026, 3, day), f"E{n}", "ab"[n % 2], 100 + n if n > day else None, n > 9) for n in range(200)]
+        return [person(day, n) for n in range(450)]
 
-    suite = suggest_checks(frame(columns, *run(1), *run(2)), "people")
+    suggestions = suggest_checks(frame(columns, *run(1), *run(2)), "people")
 
     def failed(rows: list[tuple]) -> set[str]:
-        results = run_configured(suite, {"people": frame(columns, *rows)}, LIMIT_KINDS)
-        return {result.check_name for result in results.collect() if not result.passed}
+        tables = {"people": frame(columns, *rows), KNOWN_VALUES: suggestions.known_values}
+        results = run_configured(suggestions.suite, tables).collect()
+        assert NO_RESULT not in {result.failing_rows for result in results}
+        return {result.check_name for result in results if not result.passed}
 
     assert failed(run(3)) == set()
-    broken = [(date(2026, 3, 4), "E1", "c", [None, -1][n % 2], False) for n in range(100)]
-    assert failed(broken) == {
+    dirt = False, date(1970, 1, 1), datetime(2099, 1, 1)
+    assert failed([(date(2026, 3, 4), "E1", "team 150", [None, -1][n % 2], *dirt) for n in range(100)]) == {
         "table_row_count_between",
         "id_unique",
-        "team_accepted_values",
+        "team_relationships",
         "pay_max_null_share",
         "pay_non_negative",
         "pay_mostly_between",
         "is_active_max_false_share",
+        "hired_plausible_time",
+        "changed_plausible_time",
     }
