@@ -22,7 +22,7 @@ from rosterlake.plans.maintenance import maintain_platform, retired_folders
 from rosterlake.plans.platform import Platform
 from rosterlake.plans.refresh import refresh_from_folders
 from rosterlake.plans.settings import ENVIRONMENT_PREFIX, PARSERS, Settings, parse_flag
-from rosterlake.plans.transform import Transform
+from rosterlake.plans.transform import INPUTS, Transform, select_models
 from rosterlake.registry import all_queries
 from rosterlake.session import build_session
 from rosterlake.sources.targets import read_targets_csv
@@ -45,9 +45,11 @@ def ingest(platform: Platform, run_time: datetime) -> None:
 
 
 def transform(platform: Platform, run_time: datetime) -> None:
-    """Build, test and publish staging, the marts and the history from the raw table."""
-    targets = read_targets_csv(platform.spark, platform.settings.targets_csv)
-    _print(Transform(platform, targets, run_date_at(run_time), run_time).run())
+    """Build, test and publish staging, the marts and the history from the raw table; or only some models."""
+    settings = platform.settings
+    selected = select_models(settings.models, settings.with_dependants) if settings.models else INPUTS
+    targets = read_targets_csv(platform.spark, settings.targets_csv)
+    _print(Transform(platform, targets, run_date_at(run_time), run_time, selected=selected).run())
 
 
 def gate(platform: Platform, run_time: datetime) -> None:
@@ -97,25 +99,36 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rosterlake").setLevel(logging.INFO)
     try:
-        if arguments.job:
-            _run_job(parser, arguments)
-        else:
-            _run_query(parser, arguments)
+        arguments.command(parser, arguments)
     except RosterlakeError as error:
         print(error, file=sys.stderr)
         return 1
     return 0
 
 
-def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+def _platform(parser: argparse.ArgumentParser, arguments: argparse.Namespace, needs: Sequence[str] = ()) -> Platform:
     given = {ENVIRONMENT_PREFIX + name.upper(): text for name in PARSERS if (text := getattr(arguments, name))}
     try:
         settings = Settings.from_env({**os.environ, **given})
-        for name in JOBS[arguments.job]:
+        for name in needs:
             settings.required(name)
     except ValueError as error:
         parser.error(str(error))
-    arguments.job(Platform(build_session(), settings), settings.run_time or utc_now())
+    return Platform(build_session(), settings)
+
+
+def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    platform = _platform(parser, arguments, JOBS[arguments.job])
+    arguments.job(platform, platform.settings.run_time or utc_now())
+
+
+def _run_sql(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    answer = _platform(parser, arguments).sql(arguments.text)
+    if arguments.output:
+        answer.write.parquet(arguments.output)
+    else:
+        for row in answer.toLocalIterator():
+            print(json.dumps(row.asDict(recursive=True), default=str))
 
 
 def _run_query(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
@@ -134,14 +147,19 @@ def _run_query(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    settings = argparse.ArgumentParser(add_help=False)
+    for name, parse in PARSERS.items():
+        switch = {"nargs": "?", "const": "true"} if parse is parse_flag else {}
+        settings.add_argument(f"--{name.replace('_', '-')}", help=f"or {ENVIRONMENT_PREFIX}{name.upper()}", **switch)
     for job in JOBS:
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for name, parse in PARSERS.items():
-            switch = {"nargs": "?", "const": "true"} if parse is parse_flag else {}
-            command.add_argument(f"--{name.replace('_', '-')}", help=f"or {ENVIRONMENT_PREFIX}{name.upper()}", **switch)
+        command = commands.add_parser(job.__name__, parents=[settings], help=job.__doc__, description=job.__doc__)
+        command.set_defaults(command=_run_job, job=job)
+    sql = commands.add_parser("sql", parents=[settings], help="Answer a query over the published tables.")
+    sql.set_defaults(command=_run_sql)
+    sql.add_argument("text", help="such as: SELECT * FROM marts.dim_departments")
+    sql.add_argument("--output", help="a new folder for the answer as Parquet; else each row is printed as JSON")
     query = commands.add_parser("query", help="Run one of the named queries on a folder of source tables.")
-    query.set_defaults(job=None)
+    query.set_defaults(command=_run_query)
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="the folder that holds <table>.parquet")
     query.add_argument("--output", help="a new folder for the whole result as Parquet; else its first rows are shown")

@@ -1,4 +1,4 @@
-"""Splitting one line of CSV.
+"""Splitting one record of CSV.
 
 Spark's CSV reader assigns fields by position for all files at once, and hides surplus fields and unclosed
 quotes. Extracts each have their own header and must be refused for exactly those faults, so their lines are
@@ -54,6 +54,11 @@ def has_unclosed_quote(line: Column) -> Column:
     return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
 
 
+def continues_quoted_field(line: Column) -> Column:
+    """True if a line that starts inside quotes stays there, or closes them at the end of a field."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}(?:\z|",|"\r?\z)')
+
+
 def null_if_token(field: Column) -> Column:
     """The text of a field, or null if it is a null token. Most fields are too long to be one, which is quick to see."""
     is_token = F.find_in_set(field, F.lit(",".join(NULL_TOKENS))) > 0

@@ -26,12 +26,9 @@ VERSION_COLUMNS = (*EMPLOYEE_HISTORY.tracked, "updated_at", "valid_from", "valid
 def snapshot_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landed runs into a stored type-2 history, closing the versions of people who vanish."""
     landed, table = read_table(spark, data_dir, "landed_employees"), scratch_table(spark, "snapshots", "snp_employees")
+    staged = stage_every_run(landed).select("run_date", *EMPLOYEE_HISTORY.columns)
     # Without any run, one snapshot of nothing still creates the table.
-    runs = dict(each_run(landed)) or {REPORTING_TIME.date(): landed}
-    # Only the snapshots depend on each other, so the runs are staged side by side.
-    staged = [stage_every_run(records).select(*EMPLOYEE_HISTORY.columns) for records in runs.values()]
-    sources = run_together(spark, [partial(materialize, rows) for rows in staged])
-    for run_date, source in zip(runs, sources, strict=True):
+    for run_date, source in list(each_run(staged)) or [(REPORTING_TIME.date(), staged)]:
         snapshot_employees(table, source, run_date, end_of_day(run_date))
     return table.read().select("employee_id", "opened_run", "scd_id", *VERSION_COLUMNS)
 

@@ -6,6 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.storage.folder import Folder
+from rosterlake.storage.scratch import scratch_folder
+
 
 def latest_run(landed: DataFrame) -> DataFrame:
     """The records of the greatest ``run_date``. The date is pushed into the scan, which skips older runs."""
@@ -13,6 +16,8 @@ def latest_run(landed: DataFrame) -> DataFrame:
 
 
 def each_run(landed: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each run's date and records, oldest first."""
-    for [run_date] in sorted(landed.select("run_date").distinct().collect()):
-        yield run_date, landed.where(F.col("run_date") == run_date)
+    """Each run's date and rows, oldest first. One pass divides them, so that no run scans the rows of another."""
+    spark, path = landed.sparkSession, scratch_folder(landed.sparkSession, "runs")
+    landed.withColumn("run", F.col("run_date")).write.partitionBy("run").parquet(path)
+    for name in Folder(spark, path).matches("run=*"):
+        yield date.fromisoformat(name.removeprefix("run=")), spark.read.schema(landed.schema).parquet(f"{path}/{name}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.cleaning import surrogate_key
 from rosterlake.functions.times import month_of, time_literal, years_of_service
-from rosterlake.marts.targets import TARGET_COLUMNS, salary_vs_target, with_targets
+from rosterlake.marts.targets import TARGET_COLUMNS, Targets, salary_vs_target, with_targets
 
 # The fields of an employee record that every layout of the fact has.
 FACT_FIELDS = ("employee_id", "email", "hire_date", "updated_at", "department", "salary")
@@ -26,12 +26,12 @@ def with_hired_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hired_month", month_of("hire_date"))
 
 
-def enrich(staged: DataFrame, targets: DataFrame) -> DataFrame:
+def enrich(staged: DataFrame, targets: Targets) -> DataFrame:
     """Staged employees, active or not, with their department's targets and their ``salary_vs_target``."""
     return with_targets(staged, targets).withColumn("salary_vs_target", salary_vs_target())
 
 
-def department_dimension(staged: DataFrame, targets: DataFrame, run_time: datetime) -> DataFrame:
+def department_dimension(staged: DataFrame, targets: Targets, run_time: datetime) -> DataFrame:
     """The departments in which anyone is staged, with a surrogate key and their targets."""
     return with_targets(staged.select("department").distinct(), targets).select(
         surrogate_key("department").alias("department_sk"), "*", time_literal(run_time).alias("loaded_at")

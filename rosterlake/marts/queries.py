@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.times import end_of_day
 from rosterlake.history.feed import current_records
-from rosterlake.ingest.consolidation import contenders_after
 from rosterlake.ingest.runs import each_run
 from rosterlake.marts import fact, load_policy, models, staging, staging_reports
-from rosterlake.marts.targets import audit_targets
+from rosterlake.marts.targets import audit_targets, target_lookup
 from rosterlake.sources.tables import REPORTING_TIME, read_table
 from rosterlake.sources.targets import read_targets_csv
 from rosterlake.storage.warehouse import Table, publish, scratch_table
@@ -76,11 +75,10 @@ def headcount_monthly(
 
 def fact_incremental_runs(spark: SparkSession, data_dir: str, salary_floor: int | Decimal = 0) -> DataFrame:
     """Replay the landed runs into a stored fact, each taking only what is newer than the fact's high-water mark."""
-    table, targets = _fact_table(spark), read_table(spark, data_dir, "department_targets")
-    for run_date, records in each_run(read_table(spark, data_dir, "landed_employees")):
-        load = fact.fact_load(table)
-        enriched = models.enrich(staging.stage_every_run(contenders_after(records, load.mark)), targets)
-        load.apply(models.active_fact(enriched, end_of_day(run_date), salary_floor))
+    table, targets = _fact_table(spark), target_lookup(read_table(spark, data_dir, "department_targets"))
+    for run_date, staged in each_run(staging.stage_every_run(read_table(spark, data_dir, "landed_employees"))):
+        candidates = models.active_fact(models.enrich(staged, targets), end_of_day(run_date), salary_floor)
+        fact.fact_load(table).apply(candidates)
     return table.read() if table.exists() else fact_active_full_refresh(spark, data_dir)
 
 

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.text import normalized
-from rosterlake.operators.joins import lookup_join
+from rosterlake.operators.joins import Lookup
 
 TARGET_COLUMNS = ("target_avg_salary", "target_headcount")
 SALARY_CLASSES = ("above_target", "below_target", "no_target")
 
+# The targets as they were loaded, or as :func:`target_lookup` has prepared them for several joins.
+Targets = DataFrame | Lookup
+
 
 def salary_vs_target() -> Column:
     """Which of the ``SALARY_CLASSES`` a row is in. A null salary in a department with a target counts as below it."""
@@ -26,9 +29,14 @@ def single_targets(targets: DataFrame) -> DataFrame:
     return named_targets(targets).groupBy("department").agg(*(F.max(name).alias(name) for name in TARGET_COLUMNS))
 
 
-def with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+def target_lookup(targets: Targets) -> Lookup:
+    """The :func:`named_targets`, measured once."""
+    return targets if isinstance(targets, Lookup) else Lookup.measure(named_targets(targets))
+
+
+def with_targets(rows: DataFrame, targets: Targets) -> DataFrame:
     """Each row once per target row of its department, or once with null targets."""
-    return lookup_join(rows, named_targets(targets), ["department"], "left").select(*rows.columns, *TARGET_COLUMNS)
+    return target_lookup(targets).join(rows, ["department"], "left").select(*rows.columns, *TARGET_COLUMNS)
 
 
 def audit_targets(targets: DataFrame, staged: DataFrame) -> DataFrame:

@@ -30,11 +30,14 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def measure(cls, rows: DataFrame) -> "Lookup":
-        """Compute the rows and find out whether they may be broadcast."""
+    def measure(cls, rows: DataFrame, sized_by: Sequence[str] | None = None) -> "Lookup":
+        """Compute the rows and find out whether they may be broadcast.
+
+        If they serve only in semi and anti joins, which need nothing but the keys, name those as ``sized_by``.
+        """
         limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-        observation = Observation()
-        stored = materialize(rows.observe(observation, F.count("*").alias("rows"), F.sum(_bytes(rows)).alias("bytes")))
+        observation, row_bytes = Observation(), _bytes(rows.select(*sized_by) if sized_by else rows)
+        stored = materialize(rows.observe(observation, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
         size = observation.get
         return cls(stored, size["rows"], is_small=(size["bytes"] or 0) <= limit)
 

@@ -1,11 +1,11 @@
 """Type-2 history of any keyed table: one row per version, valid from ``valid_from`` up to ``valid_to``."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlake.errors import DuplicateKeyError
@@ -13,11 +13,12 @@ from rosterlake.functions.times import time_literal
 from rosterlake.operators.joins import Lookup
 from rosterlake.operators.latest import latest_per_key
 from rosterlake.operators.sequences import following, in_sequence, position
-from rosterlake.storage.warehouse import Table
+from rosterlake.storage.warehouse import Notes, Table
 
 log = logging.getLogger(__name__)
 
 OPEN_PART = "state=open"
+ENDS_PART = "state=ends"
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,9 @@ def valid_at(history: DataFrame, keys: Sequence[str], moment: datetime, tiebreak
 class HistoryTable:
     """A stored history that is advanced one snapshot at a time.
 
-    The open versions are one part of the table and each run's closed versions another. A run rewrites only the
-    open part and adds one closed part, in one step; closed versions are never written again.
+    The open versions are one part of the table and each run's closed versions another. A private part notes the last
+    end of each key that has vanished. A run reads and rewrites only these ends and the open part, and adds one closed
+    part, in one step. Closed versions are never read or written again, so a run costs no more as the history grows.
     """
 
     def __init__(self, table: Table, spec: HistorySpec):
@@ -74,17 +76,22 @@ class HistoryTable:
         """Take over a history kept elsewhere, faults included."""
         if self.table.exists():
             raise ValueError(f"Table {self.table} already holds a history.")
-        self._store(versions.withColumn("merge_action", F.lit("kept")))
+        self._store(versions.withColumn("merge_action", F.lit("kept")), _last_ends(versions, self.spec))
 
     def read(self) -> DataFrame:
         """All versions. ``merge_action`` tells what the latest run did to each."""
         version = self.table.version()
-        latest = version.parts.keys() & {OPEN_PART, f"state=closed_{version.number}"}
-        earlier = self.table.read(version.parts_without(latest), version).withColumn("merge_action", F.lit("kept"))
-        return self.table.read(latest, version).unionByName(earlier)
+        latest = version.parts.keys() & set(version.notes.get("latest_parts", ()))
+        earlier = self.table.read(version.public_parts.keys() - latest, version)
+        return self.table.read(latest, version).unionByName(earlier.withColumn("merge_action", F.lit("kept")))
+
+    def version_counts(self) -> tuple[int, int]:
+        """The number of all versions and of the open ones, as counted when they were written."""
+        notes = self.table.version().notes
+        return notes["closed_versions"] + notes["open_versions"], notes["open_versions"]
 
     def snapshot(self, source: DataFrame, run_time: datetime, stamps: Mapping[str, Column] | None = None) -> int:
-        """Apply the full ``source`` as of ``run_time``. Repeating a run changes no version.
+        """Apply the full ``source`` as of ``run_time``. A run that changes no version writes no data.
 
         An open version is ``closed_changed`` at a strictly later change time, ``closed_deleted`` at ``run_time``
         if its key has vanished, and else ``kept``; it never ends before it starts. A source row is ``opened``, with
@@ -99,22 +106,28 @@ class HistoryTable:
         """
         candidates = self._as_new_versions(source, stamps or {})
         if not self.table.exists():
-            undated = self._check(_compare_keys(source, candidates.limit(0), self.spec))
-            self._store(candidates)
+            _, undated = self._events(source, candidates.limit(0))
+            self._store(candidates, candidates.limit(0))
             return undated
+        if "private_parts" not in self.table.version().notes:
+            self._adopt_stored_history()
 
-        # Few keys change in a run. If they fit a broadcast, whole rows of neither side are shuffled.
-        version = self.table.version()
-        events = Lookup.measure(_compare_keys(source, self.table.read(version=version), self.spec))
-        undated = self._check(events.rows)
+        version, keys = self.table.version(), self.spec.keys
         open_versions = self.table.read(version.parts.keys() & {OPEN_PART}, version)
+        ends = self.table.read(version.parts.keys() & {ENDS_PART}, version)
+        # Few keys change in a run. If they fit a broadcast, whole rows of neither side are shuffled.
+        events, undated = self._events(source, open_versions.unionByName(ends))
+        if events.row_count == undated:
+            self.table.annotate({"latest_parts": []})
+            return undated
         opened = (
-            events.join(candidates, self.spec.keys, "inner")
+            events.join(candidates, keys, "inner")
             .where("_newest_open IS NULL OR _changed_at > _newest_open")
             .withColumn("valid_from", F.greatest("valid_from", "_covered_until"))
             .select(*candidates.columns)
         )
-        self._store(self._close(open_versions, events, run_time).unionByName(opened, allowMissingColumns=True))
+        versions = self._close(open_versions, events, run_time).unionByName(opened, allowMissingColumns=True)
+        self._store(versions, self._next_ends(ends, events, run_time))
         return undated
 
     def _as_new_versions(self, source: DataFrame, stamps: Mapping[str, Column]) -> DataFrame:
@@ -135,20 +148,57 @@ class HistoryTable:
         }
         return events.join(open_versions, self.spec.keys, "left").withColumns(outcome).select(*open_versions.columns)
 
-    def _check(self, events: DataFrame) -> int:
-        """Refuse repeated and null keys, and count the source rows without a change time."""
+    def _next_ends(self, ends: DataFrame, events: Lookup, run_time: datetime) -> DataFrame:
+        """Forget the ends of keys that return, and note those of keys that vanish."""
+        keys = self.spec.keys
+        outdated = F.expr("_source_rows = 0 OR (_newest_open IS NULL AND _changed_at IS NOT NULL)")
+        end = F.greatest(time_literal(run_time), "_covered_until").cast(ends.schema["valid_to"].dataType)
+        kept = events.join(ends, keys, "left").where(~outdated.eqNullSafe(True)).select(*keys, "valid_to")
+        return kept.unionByName(events.rows.where("_source_rows = 0").select(*keys, end.alias("valid_to")))
+
+    def _events(self, source: DataFrame, history: DataFrame) -> tuple[Lookup, int]:
+        """Compare the keys, refuse repeated and null ones, and count the source rows without a change time."""
+        offered, observation = F.col("_source_rows") > 0, Observation()
         has_null_key = F.array_contains(F.array(*map(F.isnull, self.spec.keys)), True)
-        counts = F.count_if((F.col("_source_rows") > 1) | has_null_key), F.count_if(F.isnull("_changed_at"))
-        bad_keys, undated = events.where("_source_rows > 0").select(*counts).first()
-        if bad_keys:
-            raise DuplicateKeyError(f"The source of {self.table} has {bad_keys} repeated or null key(s).")
-        if undated:
-            log.warning("%s source row(s) of %s have no %s.", undated, self.table, self.spec.changed_at)
-        return undated
-
-    def _store(self, versions: DataFrame) -> None:
-        state = F.when(F.isnull("valid_to"), "open").otherwise(f"closed_{self.table.version().number + 1}")
-        self.table.replace_parts(versions.withColumn("state", state), ["state"], drop=[OPEN_PART])
+        bad_keys = F.count_if((F.col("_source_rows") > 1) | (offered & has_null_key)).alias("bad_keys")
+        undated = F.count_if(offered & F.isnull("_changed_at")).alias("undated")
+        events = Lookup.measure(_compare_keys(source, history, self.spec).observe(observation, bad_keys, undated))
+        counts = observation.get
+        if counts["bad_keys"]:
+            raise DuplicateKeyError(f"The source of {self.table} has {counts['bad_keys']} repeated or null key(s).")
+        if counts["undated"]:
+            log.warning("%s source row(s) of %s have no %s.", counts["undated"], self.table, self.spec.changed_at)
+        return events, counts["undated"]
+
+    def _adopt_stored_history(self) -> None:
+        """Work out, once, the ends of a history that was stored without them."""
+        versions = self.table.read()
+        self._store(versions, _last_ends(versions, self.spec), drop=self.table.version().parts)
+
+    def _store(self, versions: DataFrame, ends: DataFrame, drop: Iterable[str] = (OPEN_PART, ENDS_PART)) -> None:
+        closed, written = f"closed_{self.table.next_number()}", Observation()
+        closed_before = self.table.version().notes.get("closed_versions", 0)
+
+        def notes() -> Notes:
+            return {
+                "private_parts": [ENDS_PART],
+                "latest_parts": [OPEN_PART, f"state={closed}"],
+                "open_versions": written.get["open"],
+                "closed_versions": closed_before + written.get[closed],
+            }
+
+        versions = versions.withColumn("state", F.when(F.isnull("valid_to"), "open").otherwise(closed))
+        rows = versions.unionByName(ends.withColumn("state", F.lit("ends")), allowMissingColumns=True)
+        counts = (F.count_if(F.col("state") == state).alias(state) for state in ("open", closed))
+        self.table.replace_parts(rows.observe(written, *counts), ["state"], drop, notes)
+
+
+def _last_ends(versions: DataFrame, spec: HistorySpec) -> DataFrame:
+    """As ``valid_to``, the latest time that each key's versions cover, unless every open version starts then."""
+    covered_until = F.max(F.coalesce("valid_to", "valid_from")).alias("valid_to")
+    first_open = F.min(F.when(F.isnull("valid_to"), F.col("valid_from"))).alias("_first_open")
+    ends = versions.groupBy(*spec.keys).agg(covered_until, first_open)
+    return ends.where("_first_open IS NULL OR valid_to > _first_open").drop("_first_open")
 
 
 def _compare_keys(source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -20,7 +20,8 @@ def gate_marts(platform: Platform, run_id: str, as_of: datetime) -> Report:
     marts = {name: table.read() for name, table in platform.marts.items() if table.exists()}
     own_checks = read_sql_checks(platform.spark, settings.checks_json) if settings.checks_json else []
     max_age = timedelta(hours=settings.mart_max_age_hours)
-    report = run_gate(marts, platform.audit, run_id, as_of, max_age, own_checks, enforce=False)
+    retries = settings.retries_of_checks
+    report = run_gate(marts, platform.audit, run_id, as_of, max_age, own_checks, enforce=False, retries=retries)
     platform.audit.expose()
     return report
 

@@ -38,11 +38,13 @@ def maintain(
 
 
 def maintain_platform(platform: Platform, as_of: datetime) -> MaintenanceReport:
-    """Do the housekeeping of a platform. Tables and schemas that don't exist yet are skipped."""
-    existing = {str(table): table.read() for table in platform.tables if table.exists()}
-    return maintain(existing, platform.landing, as_of, platform.settings.retention_days)
+    """Do the housekeeping of a platform, and compact its logs. Tables and schemas that don't exist yet are skipped."""
+    appended = [table for table in (platform.test_results, platform.audit) if table.exists()]
+    run_together(platform.spark, [table.compact for table in appended])
+    platform.attach(appended)
+    return maintain(platform.relations(), platform.landing, as_of, platform.settings.retention_days)
 
 
 def retired_folders(platform: Platform) -> list[str]:
-    """The folders of pruned extracts and of old table versions, for the storage's own clean-up to delete."""
+    """The folders of pruned extracts and of old table versions, which earlier processes wrote and so none deletes."""
     return [folder for table in platform.tables for folder in table.retired_folders()]

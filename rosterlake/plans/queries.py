@@ -1,28 +1,35 @@
 """The platform's jobs, each run from the source tables of a data folder into a scratch warehouse of its own."""
 
 import logging
-from dataclasses import astuple, fields
-from datetime import datetime
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import astuple, fields, replace
+from datetime import datetime, timedelta
+from decimal import Decimal
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.errors import IngestionError
+from rosterlake.errors import TransformError
+from rosterlake.functions.text import normalized
 from rosterlake.functions.times import run_date_at
 from rosterlake.ingest.extracts import LINEAGE_COLUMNS
-from rosterlake.ingest.landing import Landing
+from rosterlake.ingest.landing import RETENTION_DAYS, Landing
 from rosterlake.marts.staging import raw_of_latest_run
-from rosterlake.plans.ingest import RAW_SCHEMA, land_runs, load_raw
+from rosterlake.plans import erasure
+from rosterlake.plans.catalog import write_catalog
+from rosterlake.plans.ingest import RAW_SCHEMA
+from rosterlake.plans.intake import Intake
 from rosterlake.plans.maintenance import maintain
 from rosterlake.plans.platform import STAGING_VIEW, Platform
 from rosterlake.plans.refresh import DailyChain, TableCounts
+from rosterlake.plans.replay import State, expired_states, finish_marts, free_space, replay_runs
 from rosterlake.plans.settings import Settings
-from rosterlake.plans.transform import Transform
-from rosterlake.session import local_frame
-from rosterlake.sources.deliveries import DeliveryTables
+from rosterlake.plans.transform import Transform, select_models
+from rosterlake.session import local_frame, run_together
+from rosterlake.sources.deliveries import Delivery, DeliveryTables
 from rosterlake.sources.tables import RECORD_FIELDS, REPORTING_TIME, has_table, read_table
-from rosterlake.storage.warehouse import scratch_table
+from rosterlake.storage.warehouse import Warehouse, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +41,22 @@ KNOWN_TABLES = (
     "check_runs",
     "stored_departments",
 )
+PERSONAL_TABLES = ("employee_changes", "landed_employees", "stored_fact", "stored_versions")
+
+ABOVE_EVERY_SALARY = Decimal(10) ** 22
+
+# The ranking sees one row per department.
+DEPARTMENT_OVERVIEW = """
+    SELECT department, loaded_at, zeroifnull(staged_rows) AS staged_rows, zeroifnull(fact_rows) AS fact_rows,
+        CAST(zeroifnull(salary_sum) AS decimal(38,6)) AS salary_sum, zeroifnull(heads) AS headcount,
+        CAST(row_number() OVER (ORDER BY zeroifnull(heads) DESC, department) AS bigint) AS size_rank
+    FROM (SELECT department, max(loaded_at) AS loaded_at FROM {marts}.dim_departments GROUP BY department)
+    LEFT JOIN (SELECT department, count(*) AS staged_rows FROM {staging}.stg_employees GROUP BY department)
+        USING (department)
+    LEFT JOIN (SELECT department, count(*) AS fact_rows, sum(salary) AS salary_sum
+               FROM {marts}.fct_employees_active GROUP BY department) USING (department)
+    LEFT JOIN (SELECT department, sum(headcount) AS heads
+               FROM {marts}.fct_employee_headcount_monthly GROUP BY department) USING (department)"""
 
 
 def ingest_regional_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +64,10 @@ def ingest_regional_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The CSV files are taken from the delivery tables here; ``ingest_folder`` is the same job on files in a folder.
     """
-    platform, deliveries = Platform(spark, Settings.scratch(spark)), DeliveryTables(spark, data_dir)
-    run_dates = list(deliveries.runs())
-    for run_date, landed in land_runs(platform, deliveries.open(run_dates), run_dates).items():
-        try:
-            load_raw(platform, landed)
-        except IngestionError as error:
-            log.warning("Run %s is refused: %s.", run_date, error)
+    platform = Platform(spark, Settings.scratch(spark))
+    for run_date, outcome in Intake(platform, DeliveryTables(Delivery.from_tables(spark, data_dir))).run().items():
+        if outcome.landed.refusal:
+            log.warning("Run %s is refused: %s.", run_date, outcome.landed.refusal)
     no_rows = local_frame(spark, [], RAW_SCHEMA)
     return platform.raw.read().select(*no_rows.columns) if platform.raw.exists() else no_rows
 
@@ -56,10 +76,7 @@ def build_marts(
     spark: SparkSession, data_dir: str, run_time: datetime = REPORTING_TIME, strict: bool = False
 ) -> DataFrame:
     """Run the transform on the latest landed run, and return the rows, keys and control total of what it published."""
-    platform = Platform(spark, Settings.scratch(spark, strict=strict))
-    raw = raw_of_latest_run(read_table(spark, data_dir, "landed_employees"))
-    platform.raw.replace(raw.select(*RECORD_FIELDS, *LINEAGE_COLUMNS))
-    Transform(platform, read_table(spark, data_dir, "department_targets"), run_date_at(run_time), run_time).run()
+    platform = _published_marts(spark, data_dir, run_time, Settings.scratch(spark, strict=strict))
     summaries = [
         _control_totals(STAGING_VIEW, platform.read_staging(), "employee_id", "salary"),
         _control_totals(platform.dimension.name, platform.dimension.read(), "department", "target_avg_salary"),
@@ -85,7 +102,7 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     settings = Settings.scratch(spark)
     first_start = _chain(spark, data_dir, settings)
-    acceptable = [run_date for run_date, landed in first_start.land().items() if not landed.refusal]
+    acceptable = [run_date for run_date, landed in first_start.intake.land().items() if not landed.refusal]
     first_start.run(stop_after=(acceptable[-1], "fact") if acceptable else None)
     _chain(spark, data_dir, settings).run()
     outcomes = _chain(spark, data_dir, settings).run()
@@ -105,9 +122,110 @@ def weekly_maintenance(spark: SparkSession, data_dir: str, as_of: datetime = REP
     return local_frame(spark, items, "item_kind string, item_name string, row_count bigint, removed boolean")
 
 
+def query_published_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A publishing drill: after a good run and a refused one, a new session sums up the departments in SQL."""
+    settings, next_day = Settings.scratch(spark), REPORTING_TIME + timedelta(days=1)
+    targets = _published_marts(spark, data_dir, REPORTING_TIME, settings).targets.read()
+    doomed = Platform(spark, replace(settings, full_refresh=True, salary_floor=ABOVE_EVERY_SALARY))
+    try:
+        Transform(doomed, targets, run_date_at(next_day), next_day).run()
+    except TransformError as refusal:
+        log.warning("The run of %s is refused. %s", next_day, refusal)
+    return Platform(spark.newSession(), settings).sql(DEPARTMENT_OVERVIEW.format_map(vars(settings.schemas)))
+
+
+def rebuild_selected_models(
+    spark: SparkSession,
+    data_dir: str,
+    models: Sequence[str] = ("fct_employees_active",),
+    with_dependants: bool = True,
+    full_refresh: bool = True,
+) -> DataFrame:
+    """Rebuild some models of the warehouse that the landed runs leave, and count what that changes in each table."""
+    selected, targets = select_models(models, with_dependants), read_table(spark, data_dir, "department_targets")
+    platform = Platform(spark, Settings.scratch(spark, full_refresh=full_refresh))
+    replay_runs(platform, read_table(spark, data_dir, "landed_employees"), targets)
+    finish_marts(platform, targets, REPORTING_TIME)
+    tables = {**platform.marts, "history": platform.history}
+    before = {model: table.read() for model, table in tables.items()}
+    Transform(platform, targets, run_date_at(REPORTING_TIME), REPORTING_TIME, selected=selected).run()
+    changes = (
+        _row_changes(before[model], table.read()).select(F.lit(table.name), F.lit(model in selected), "*")
+        for model, table in tables.items()
+    )
+    counts = ("rows_before", "rows_after", "rows_dropped", "rows_added")
+    return reduce(DataFrame.union, changes).toDF("table_name", "rebuilt", *counts)
+
+
+def reclaim_warehouse_space(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME, retention_days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Replay the landed runs, then delete the data that only states older than ``retention_days`` need."""
+    landed, targets = (read_table(spark, data_dir, name) for name in ("landed_employees", "department_targets"))
+    states = replay_runs(Platform(spark, Settings.scratch(spark)), landed, targets)
+    expired = expired_states(states, as_of, retention_days)
+
+    def described(some: Sequence[State]) -> list[tuple]:
+        counted = zip(some, run_together(spark, [state.row_count for state in some]), strict=True)
+        return [(each.table.name, each.run_date, each.published_at, rows, each in expired) for each, rows in counted]
+
+    removed = described(list(expired))
+    free_space(states, expired)
+    kept = described([state for state in states if state not in expired])
+    schema = "table_name string, run_date date, published_at timestamp_ntz, row_count bigint, removed boolean"
+    return local_frame(spark, removed + kept, schema)
+
+
+def erase_former_employees(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME, keeping_days: int = erasure.KEEPING_DAYS
+) -> DataFrame:
+    """Erase those who left long ago from the job's own copies of the personal tables, and account for every row."""
+    warehouse = Warehouse.scratch(spark, "erasure")
+    copies = [warehouse.table("personal", name) for name in PERSONAL_TABLES]
+    run_together(spark, [partial(copy.replace, read_table(spark, data_dir, copy.name)) for copy in copies])
+    due = erasure.due_for_erasure(warehouse.table("personal", "employee_changes").read(), as_of, keeping_days)
+    accounts = (
+        copy.read().select(
+            F.lit(copy.name).alias("table_name"),
+            F.lit(erased.rows).cast("bigint").alias("rows_erased"),
+            F.count("*").alias("rows_left"),
+            F.lit(erased.employees).cast("bigint").alias("employees_erased"),
+            F.count_distinct(normalized("employee_id")).alias("employees_left"),
+        )
+        for copy, erased in zip(copies, erasure.erase(due, warehouse.table("personal", "erased"), copies), strict=True)
+    )
+    return reduce(DataFrame.union, accounts)
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily chain, write the catalogue of its warehouse, and return each relation's size, tests and parents."""
+    chain = _chain(spark, data_dir, Settings.scratch(spark))
+    chain.run()
+    # The schemas of a scratch warehouse carry a random suffix, which says nothing to a reader.
+    names = {name: F.regexp_replace(name, r"_[0-9a-f]+\.", ".") for name in ("relation_name", "built_from")}
+    return write_catalog(chain.platform).drop("columns").withColumns(names)
+
+
+def _published_marts(spark: SparkSession, data_dir: str, run_time: datetime, settings: Settings) -> Platform:
+    platform, raw = Platform(spark, settings), raw_of_latest_run(read_table(spark, data_dir, "landed_employees"))
+    platform.raw.replace(raw.select(*RECORD_FIELDS, *LINEAGE_COLUMNS))
+    Transform(platform, read_table(spark, data_dir, "department_targets"), run_date_at(run_time), run_time).run()
+    return platform
+
+
+def _row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows before and after, and those of each that are left once equal ones, but for the load time, are paired."""
+    sides = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
+    copies = sides.groupBy(*before.drop("loaded_at").columns).agg(
+        F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
+    )
+    terms = ("old", "new", "greatest(old - new, 0)", "greatest(new - old, 0)")
+    return copies.select(*(F.zeroifnull(F.sum(F.expr(term))) for term in terms))
+
+
 def _chain(spark: SparkSession, data_dir: str, settings: Settings) -> DailyChain:
     targets = read_table(spark, data_dir, "department_targets")
-    return DailyChain(Platform(spark, settings), DeliveryTables(spark, data_dir), targets)
+    return DailyChain(Platform(spark, settings), DeliveryTables(Delivery.from_tables(spark, data_dir)), targets)
 
 
 def _control_totals(name: str, rows: DataFrame, key: str, amount: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The daily chain: ingest, transform and quality gate, resumable at any step."""
 
 import logging
+import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
@@ -11,20 +12,19 @@ from pyspark.sql import functions as F
 
 from rosterlake.errors import RosterlakeError
 from rosterlake.functions.times import end_of_day
+from rosterlake.history.feed import EMPLOYEE_HISTORY
+from rosterlake.operators.snapshot import HistoryTable
 from rosterlake.plans.gate import gate_marts
-from rosterlake.plans.ingest import LandedRun, land_runs, load_raw
+from rosterlake.plans.ingest import LandedRun
+from rosterlake.plans.intake import Intake
 from rosterlake.plans.platform import Platform
-from rosterlake.plans.progress import Progress, with_retries
 from rosterlake.plans.settings import Settings
 from rosterlake.plans.transform import STEPS, Transform
-from rosterlake.session import run_together
 from rosterlake.sources.deliveries import Deliveries, DeliveryFolders
 from rosterlake.sources.targets import read_targets_csv
 
 log = logging.getLogger(__name__)
 
-PROGRESS_FOLDER = "_progress"
-
 
 @dataclass(frozen=True)
 class TableCounts:
@@ -37,16 +37,11 @@ class TableCounts:
     audit_rows: int = 0
 
     @classmethod
-    def measure(cls, platform: Platform) -> "TableCounts":
-        """Count the tables as they stand."""
-        queries = [
-            platform.raw.read().select(F.count("*")),
-            platform.fact.read().select(F.count_distinct("employee_id")),
-            platform.history.read().select(F.count("*"), F.count_if(F.isnull("valid_to"))),
-            platform.audit.read().select(F.count("*")),
-        ]
-        results = run_together(platform.spark, [query.collect for query in queries])
-        return cls(*(count for [row] in results for count in row))
+    def measure(cls, platform: Platform, raw_rows: int) -> "TableCounts":
+        """Tell the sizes without scanning a large table. Each employee of the fact is in one group of the headcount."""
+        [employees] = platform.headcount.read().select(F.zeroifnull(F.sum("headcount"))).first()
+        versions = HistoryTable(platform.history, EMPLOYEE_HISTORY).version_counts()
+        return cls(raw_rows, employees, *versions, platform.audit.row_count())
 
 
 @dataclass(frozen=True)
@@ -79,9 +74,8 @@ class DailyChain:
 
     def __init__(self, platform: Platform, deliveries: Deliveries, targets: DataFrame):
         self.platform = platform
-        self.deliveries = deliveries
+        self.intake = Intake(platform, deliveries)
         self.targets = targets
-        self._progress_folder = platform.warehouse.folder / PROGRESS_FOLDER
 
     def run(self, stop_after: tuple[date, str] | None = None) -> list[RunOutcome]:
         """Catch up, and return how each run ended. ``stop_after`` names a run date and a step after which to stop.
@@ -90,14 +84,13 @@ class DailyChain:
             RosterlakeError: if a run fails its tests or the gate in strict mode. That is raised once. The next start
                 goes on to the later runs, which may well bring the corrected data.
         """
-        outcomes, counts, latest_accepted = [], TableCounts(), self._latest_accepted()
-        for run_date, landed in self.land().items():
-            progress = self._progress(run_date)
-            is_overtaken = run_date < latest_accepted and not progress.finished("accepted")
+        outcomes, counts = [], TableCounts()
+        for run_date, landed in self.intake.land().items():
+            progress, later_run = self.intake.progress(run_date), self.intake.later_run(run_date)
             if progress.finished("failure"):
                 outcomes.append(RunOutcome(run_date, "failed", counts, progress.outcome("failure")))
-            elif landed.refusal or is_overtaken:
-                reason = landed.refusal or f"the later run {latest_accepted} is already loaded"
+            elif landed.refusal or later_run:
+                reason = landed.refusal or f"the later run {later_run} is already loaded"
                 log.warning("Run %s is refused: %s.", run_date, reason)
                 outcomes.append(RunOutcome(run_date, "refused", counts, reason))
             elif progress.finished("counts") or self._finish(run_date, landed, stop_after):
@@ -107,43 +100,23 @@ class DailyChain:
                 break
         return outcomes
 
-    def land(self) -> dict[date, LandedRun]:
-        """Validate and land, in one go, the runs that are new or whose files have changed. Returns all runs."""
-        steps = {run_date: self._landing_step(run_date, files) for run_date, files in self.deliveries.runs().items()}
-        if due := [run_date for run_date, step in steps.items() if not self._progress(run_date).finished(step)]:
-            landed = with_retries("land", lambda: land_runs(self.platform, self.deliveries.open(due), due))
-            for run_date in due:
-                self._progress(run_date).record(steps[run_date], asdict(landed[run_date]))
-        return {run_date: LandedRun(**self._progress(run_date).outcome(step)) for run_date, step in steps.items()}
-
-    def _progress(self, run_date: date) -> Progress:
-        return Progress(self._progress_folder / str(run_date))
-
-    def _landing_step(self, run_date: date, fingerprint: str) -> str:
-        """Until a run is accepted, each state of its files is landed anew. After that, changes are ignored."""
-        return "accepted" if self._progress(run_date).finished("accepted") else f"land-{fingerprint}"
-
-    def _latest_accepted(self) -> date:
-        notes = self._progress_folder.matches("*/accepted.json")
-        return max((date.fromisoformat(note.partition("/")[0]) for note in notes), default=date.min)
-
     def _finish(self, run_date: date, landed: LandedRun, stop_after: tuple[date, str] | None) -> bool:
         """Take a run's remaining steps. Returns whether it got to the end."""
         try:
             return all((run_date, step) != stop_after for step in self._take_steps(run_date, landed))
         except RosterlakeError as error:
-            self._progress(run_date).record("failure", str(error))
+            self.intake.progress(run_date).record("failure", str(error))
             raise
 
     def _take_steps(self, run_date: date, landed: LandedRun) -> Iterator[str]:
         """Yield the name of each step of an acceptable run once that step is finished."""
-        platform, progress = self.platform, self._progress(run_date)
+        platform, progress = self.platform, self.intake.progress(run_date)
         run_time = platform.settings.run_time or end_of_day(run_date)
-        transform, outcomes = Transform(platform, self.targets, run_date, run_time), {}
 
-        progress.once("accepted", lambda: asdict(landed))
-        progress.once("raw", lambda: asdict(load_raw(platform, landed)))
+        ingested = self.intake.load(run_date, landed)
         yield "raw"
+        draft = progress.once("draft", lambda: uuid.uuid4().hex)
+        transform, outcomes = Transform(platform, self.targets, run_date, run_time, draft), {}
         for step in STEPS:
             outcomes = progress.once(step, partial(transform.build, step, outcomes))
             yield step
@@ -152,7 +125,7 @@ class DailyChain:
             # Outside strict mode an empty mart is for the gate to report, like any other failing check.
             "publish": partial(transform.publish, allow_empty=not platform.settings.strict),
             "gate": partial(self._gate, run_date, run_time),
-            "counts": lambda: asdict(TableCounts.measure(platform)),
+            "counts": lambda: asdict(TableCounts.measure(platform, ingested.rows_loaded)),
         }
         for step, action in closing_steps.items():
             progress.once(step, action)

@@ -1,5 +1,6 @@
 """The transform: from the raw table to staging, the marts and the history, and the tests of each."""
 
+import uuid
 from collections.abc import Collection, Mapping
 from datetime import date, datetime
 from functools import cached_property, partial
@@ -12,11 +13,15 @@ from rosterlake.functions.times import time_literal
 from rosterlake.history.snapshots import snapshot_employees
 from rosterlake.marts import models
 from rosterlake.marts.fact import fact_load
-from rosterlake.marts.staging import stage, staging_query
+from rosterlake.marts.staging import stage
+from rosterlake.marts.targets import target_lookup
+from rosterlake.operators.joins import Lookup
 from rosterlake.plans.platform import STAGING_VIEW, Platform
 from rosterlake.quality.checks import Check, Result, run_checks
 from rosterlake.quality.declared import model_tests, outcomes_frame
 from rosterlake.session import run_together
+from rosterlake.storage.scratch import write_scratch
+from rosterlake.storage.warehouse import Table
 
 # What each model is built from.
 INPUTS = {
@@ -30,6 +35,16 @@ INPUTS = {
     "history": ("staging",),
 }
 
+# The models that can be selected for a rebuild, by the name of their table or view.
+MODEL_OF = {
+    "department_targets": "targets",
+    STAGING_VIEW: "staging",
+    "dim_departments": "dim",
+    "fct_employees_active": "fact",
+    "fct_employee_headcount_monthly": "headcount",
+    "snp_employees": "history",
+}
+
 # The tables of one step don't depend on each other, and are written side by side.
 STEPS = {
     "staging": ("raw", "targets", "staging", "enriched"),
@@ -41,15 +56,40 @@ STEPS = {
 Outcomes = Mapping[str, int]
 
 
-class Transform:
-    """One run of the transform. Its steps can be taken one by one, and repeating a step changes no row."""
+def select_models(names: Collection[str], with_dependants: bool = False) -> set[str]:
+    """The models of some tables, and on request all that are built from them. Unknown names are refused."""
+    if unknown := sorted(set(names) - set(MODEL_OF)):
+        raise TransformError(f"There is no model {', '.join(unknown)}; choose among {', '.join(MODEL_OF)}.")
+    selected = {MODEL_OF[name] for name in names}
+    for model, sources in INPUTS.items():
+        if with_dependants and selected.intersection(sources):
+            selected.add(model)
+    return selected
 
-    def __init__(self, platform: Platform, targets: DataFrame, run_date: date, run_time: datetime):
-        self.platform = platform
+
+class Transform:
+    """One run of the transform. Its steps can be taken one by one, and repeating a step changes no row.
+
+    It builds the ``selected`` models and reads the others as they are stored. All tables are written under a ``draft``
+    and appear together, so a run that is refused or breaks off changes nothing for any reader or any later run.
+    """
+
+    def __init__(
+        self,
+        platform: Platform,
+        targets: DataFrame,
+        run_date: date,
+        run_time: datetime,
+        draft: str | None = None,
+        selected: Collection[str] = tuple(INPUTS),
+    ):
+        self.test_results = platform.test_results
+        self.platform = platform.drafting(draft or uuid.uuid4().hex)
         self.settings = platform.settings
         self.targets = targets
         self.run_date = run_date
         self.run_time = run_time
+        self.selected = selected
 
     def run(self) -> dict[str, int]:
         """Take all steps, test and publish. Returns each mart's row count."""
@@ -67,8 +107,10 @@ class Transform:
         """
         if "raw" in STEPS[step]:
             self._require_raw()
-        due = [model for model in STEPS[step] if not self._is_tainted(model, outcomes)]
-        run_together(self.platform.spark, [partial(self._write, model) for model in due])
+        due = [model for model in STEPS[step] if model in self.selected and not self._is_tainted(model, outcomes)]
+        stored = [model for model in due if model in self._tables]
+        writes = [partial(self._write, model, *map(self._read, INPUTS[model])) for model in stored]
+        run_together(self.platform.spark, writes)
         return {**outcomes, **self._run_tests(due)} if self.settings.strict else outcomes
 
     def test(self, outcomes: Outcomes) -> None:
@@ -77,75 +119,83 @@ class Transform:
         Raises:
             TransformError: if a test failed in strict mode.
         """
-        outcomes = outcomes if self.settings.strict else self._run_tests(INPUTS)
+        outcomes = outcomes if self.settings.strict else self._run_tests(self.selected)
         results = [Result(test, outcomes[test.name]) for test in self._tests if test.name in outcomes]
         run = F.lit(self.run_date).alias("run_date"), time_literal(self.run_time).alias("run_time")
         rows = outcomes_frame(self.platform.spark, results).select(*run, "*")
-        self.platform.test_results.append(rows.coalesce(1), load_id=f"{self.run_date} {self.run_time}")
+        self.test_results.append(rows.coalesce(1), load_id=f"{self.run_date} {self.run_time}")
         if self.settings.strict and (failed := [result.check.name for result in results if not result.passed]):
             raise TransformError(f"Tests failed: {', '.join(failed)}.")
 
     def publish(self, allow_empty: bool = False) -> dict[str, int]:
-        """Show the new versions of the tables, and the staging view, to SQL users. Returns each mart's row count.
+        """Show the new versions of all tables at once, to SQL users too. Returns each mart's row count.
 
         Raises:
-            TransformError: if a mart has no rows. The catalog's views then still show the previous run.
+            TransformError: if a mart has no rows. Everyone then still sees the previous run.
         """
-        platform, marts = self.platform, list(self.platform.marts.values())
+        platform, marts = self.platform, [mart for mart in self.platform.marts.values() if mart.exists()]
         row_counts = run_together(platform.spark, [mart.row_count for mart in marts])
         counts = {mart.name: count for mart, count in zip(marts, row_counts, strict=True)}
         if not allow_empty and (empty := [name for name, count in counts.items() if not count]):
             raise TransformError(f"Marts without rows: {', '.join(empty)}.")
-        tables = [platform.raw, platform.targets, *marts, platform.history]
-        for schema in {table.schema for table in tables}:
-            platform.warehouse.ensure_schema(schema)
-        run_together(platform.spark, [table.expose for table in tables])
-        platform.warehouse.create_view(self.settings.schemas.staging, STAGING_VIEW, staging_query(platform.raw))
+        platform.warehouse.publish_draft()
+        platform.attach([table for table in self._tables.values() if table.exists()])
         return counts
 
     @cached_property
     def _tests(self) -> list[Check]:
         return model_tests(self.run_time.date())
 
+    @cached_property
+    def _tables(self) -> dict[str, Table]:
+        platform = self.platform
+        return {"raw": platform.raw, "targets": platform.targets, "history": platform.history, **platform.marts}
+
     @cached_property
     def _staged(self) -> DataFrame:
-        return stage(self.platform.raw.read(), strict=self.settings.strict)
+        """Staging is a view for its users, but the models and tests of a run share one evaluation of it."""
+        return write_scratch(stage(self.platform.raw.read(), strict=self.settings.strict)).rows
+
+    @cached_property
+    def _target_lookup(self) -> Lookup:
+        return target_lookup(self._read("targets"))
 
     @cached_property
     def _enriched(self) -> DataFrame:
-        return models.enrich(self._staged, self._read("targets"))
+        return models.enrich(self._staged, self._target_lookup)
 
     def _require_raw(self) -> None:
         raw = self.platform.raw
         if not raw.exists() or raw.read().isEmpty():
             raise TransformError(f"Table {raw} is missing or empty; ingest a run first.")
 
-    def _write(self, model: str) -> None:
-        """Write a model's table. The source and the views have none to write."""
+    def _write(self, model: str, *inputs: DataFrame) -> None:
+        """Write a model's table from its ``INPUTS``. The raw table is the ingest's to write."""
         platform, settings, run_time = self.platform, self.settings, self.run_time
-        match model:
-            case "targets":
+        match model, inputs:
+            case "targets", _:
                 platform.targets.replace(self.targets)
-            case "dim":
-                platform.dimension.replace(models.department_dimension(self._staged, self._read("targets"), run_time))
-            case "fact":
+            case "dim", [staged, _]:
+                platform.dimension.replace(models.department_dimension(staged, self._target_lookup, run_time))
+            case "fact", [enriched]:
                 load = fact_load(platform.fact, settings.full_refresh, settings.partition_fact)
-                load.apply(models.active_fact(self._enriched, run_time, settings.salary_floor))
-            case "headcount":
-                platform.headcount.replace(models.monthly_headcount(self._read("fact"), run_time))
-            case "history":
-                snapshot_employees(platform.history, self._staged, self.run_date, run_time)
+                load.apply(models.active_fact(enriched, run_time, settings.salary_floor))
+            case "headcount", [fact]:
+                platform.headcount.replace(models.monthly_headcount(fact, run_time))
+            case "history", [staged]:
+                snapshot_employees(platform.history, staged, self.run_date, run_time)
 
     def _read(self, model: str) -> DataFrame:
         if model in ("staging", "enriched"):
             return self._staged if model == "staging" else self._enriched
-        platform = self.platform
-        tables = {"raw": platform.raw, "targets": platform.targets, "history": platform.history, **platform.marts}
-        return tables[model].read()
+        return self._tables[model].read()
 
     def _run_tests(self, built: Collection[str]) -> Outcomes:
         tests = [test for test in self._tests if test.table in built]
-        return run_checks(self.platform.spark, tests, {model: self._read(model) for model in built}).failing_rows()
+        # The fact's departments are tested against the dimension, whether or not that is rebuilt.
+        needed = {*built, "dim"} if "fact" in built and self.platform.dimension.exists() else built
+        tables = {model: self._read(model) for model in needed}
+        return run_checks(self.platform.spark, tests, tables, self.settings.retries_of_checks).failing_rows()
 
     def _is_tainted(self, model: str, outcomes: Outcomes) -> bool:
         failed = {test.table for test in self._tests if outcomes.get(test.name)}

@@ -3,27 +3,62 @@
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial, reduce
+from pathlib import PurePosixPath
 from typing import Protocol
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rosterlake.operators.joins import lookup_join
-from rosterlake.session import local_frame, run_together
+from rosterlake.errors import IngestionError
+from rosterlake.functions.csv_text import has_unclosed_quote
+from rosterlake.operators.joins import Lookup, lookup_join
+from rosterlake.session import local_frame
+from rosterlake.sources.multiline import join_quoted_lines
 from rosterlake.sources.tables import SCHEMAS, read_table
 from rosterlake.storage.folder import Entry, Folder
+from rosterlake.storage.scratch import write_scratch
 
 # An extract is named employees_<region>.csv, in exactly this case.
 EXTRACT_PREFIX = "employees_"
 EXTRACT_SUFFIX = ".csv"
 
-# With a separator that text doesn't contain and no quoting, the CSV reader yields whole lines.
-_WHOLE_LINES = {"sep": "\x1f\x1e\x1f", "quote": "", "escape": ""}
+# Spark adds this file to a folder of parts once all of them are there.
+COMPLETION_MARKER = "_SUCCESS"
+
+PART_SCHEMA = "part string, file_id bigint, first_id bigint, header_place bigint, has_open_quotes boolean"
+
+
+@dataclass(frozen=True)
+class ExtractFile:
+    """An extract in a run's folder. A large one may be a folder of part files that all start with the same header."""
+
+    run_date: date
+    name: str
+    location: Folder
+    arrived_at: datetime
+    is_complete: bool
+
+    @classmethod
+    def all_in(cls, folder: Folder, run_date: date) -> list["ExtractFile"]:
+        """The entries of a folder that are named like extracts."""
+        entries = (entry for entry in folder.entries() if entry.name.startswith(EXTRACT_PREFIX))
+        return [cls._of(entry, folder, run_date) for entry in entries if entry.name.endswith(EXTRACT_SUFFIX)]
+
+    @classmethod
+    def _of(cls, entry: Entry, folder: Folder, run_date: date) -> "ExtractFile":
+        location = folder / entry.name
+        parts = location.entries() if entry.is_folder else []
+        is_complete = not entry.is_folder or any(part.name == COMPLETION_MARKER for part in parts)
+        return cls(run_date, entry.name, location, max(each.modified_at for each in parts or [entry]), is_complete)
+
+    @property
+    def file_id(self) -> int:
+        """The same run and name always give the same id, so a file that is sent again replaces its earlier copy."""
+        return int.from_bytes(hashlib.blake2b(f"{self.run_date}/{self.name}".encode(), digest_size=7).digest())
 
 
 @dataclass(frozen=True)
@@ -31,7 +66,7 @@ class Delivery:
     """Delivered files of one or more runs, not yet parsed.
 
     ``files`` has ``file_id``, ``run_date``, ``file_name``, ``header_line`` and ``arrived_at``. ``lines`` has the
-    other lines as ``file_id``, ``record_text`` and a ``line_id`` that ascends within each file.
+    other records as ``file_id``, ``record_text`` and a ``line_id`` that ascends within each file.
     """
 
     files: DataFrame
@@ -43,36 +78,40 @@ class Delivery:
         return cls(read_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "extract_lines"))
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, path: str, run_date: date, names: Collection[str] | None = None
-    ) -> "Delivery":
-        """One run's extracts, found by name in a folder; all of them, or only ``names``.
+    def from_folder(cls, spark: SparkSession, path: str, run_date: date) -> "Delivery":
+        """One run's extracts, found by name in a folder."""
+        return cls.from_files(spark, ExtractFile.all_in(Folder(spark, path), run_date))
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, extracts: Sequence[ExtractFile]) -> "Delivery":
+        """Read any number of extracts in one scan. A quoted field may span lines.
 
-        A large extract may be a folder of part files that all start with the same header, as Spark writes them.
+        The lines are copied to the scratch space, so what is validated is what lands even if a file changes meanwhile.
+
+        Raises:
+            IngestionError: if the parts of one extract have different headers.
         """
-        folder = Folder(spark, path)
-        entries = [
-            entry
-            for entry in folder.entries()
-            if entry.name.startswith(EXTRACT_PREFIX) and entry.name.endswith(EXTRACT_SUFFIX)
-            if names is None or entry.name in names
-        ]
-        opened = run_together(spark, [partial(_open_extract, folder, entry, run_date) for entry in entries])
-        no_lines = local_frame(spark, [], SCHEMAS["extract_lines"])
-        return cls(
-            files=local_frame(spark, [file for file, _ in opened], SCHEMAS["extract_files"]),
-            lines=reduce(DataFrame.unionByName, [lines for _, lines in opened], no_lines),
-        )
+        if not extracts:
+            return cls(*(local_frame(spark, [], SCHEMAS[name]) for name in ("extract_files", "extract_lines")))
+        lines = write_scratch(_placed_lines(spark, extracts)).rows
+        parts_of, files, parts = _parts_by_extract(lines, extracts), [], []
+        for extract in extracts:
+            own_parts = parts_of[extract.file_id]
+            header, *others = {part.header for part in own_parts} or {None}
+            if others:
+                raise IngestionError(f"In {extract.location.path}, one part's header does not conform to another's.")
+            files.append((extract.file_id, extract.run_date, extract.name, header, extract.arrived_at))
+            for index, part in enumerate(own_parts):
+                first_id = index * ((2**63 - 1) // len(own_parts))
+                parts.append((part.part, extract.file_id, first_id, part.place, part.has_open_quotes))
+        records = _records(lines, local_frame(spark, parts, PART_SCHEMA), any(opens for *_, opens in parts))
+        return cls(local_frame(spark, files, SCHEMAS["extract_files"]), records)
 
     def only(self, file_ids: Iterable[int]) -> "Delivery":
         """Some of the files. The filter reaches the scan, so other files' lines are mostly not read."""
         chosen = F.col("file_id").isin(*file_ids)
         return Delivery(self.files.where(chosen), self.lines.where(chosen))
 
-    def union(self, other: "Delivery") -> "Delivery":
-        """The files of both deliveries."""
-        return Delivery(self.files.unionByName(other.files), self.lines.unionByName(other.lines))
-
 
 class Deliveries(Protocol):
     """A place where the files of the daily runs arrive."""
@@ -85,10 +124,10 @@ class Deliveries(Protocol):
 
 
 class DeliveryTables:
-    """Files that were collected into the tables of a data folder."""
+    """Files that were collected into tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._delivery = Delivery.from_tables(spark, data_dir)
+    def __init__(self, delivery: Delivery):
+        self._delivery = delivery
         self._listings = defaultdict(list)
         for run_date, file_id, arrived_at in self._delivery.files.select("run_date", "file_id", "arrived_at").collect():
             self._listings[run_date].append((file_id, arrived_at))
@@ -106,18 +145,23 @@ class DeliveryFolders:
     def __init__(self, spark: SparkSession, path: str):
         self._root = Folder(spark, path)
 
+    def extracts(self) -> dict[date, list[ExtractFile]]:
+        """The extracts of each run, oldest first."""
+        run_dates = (run_date_of(entry.name) for entry in self._root.entries() if entry.is_folder)
+        return {run_date: self._extracts_of(run_date) for run_date in run_dates if run_date}
+
     def runs(self) -> dict[date, str]:
-        names = [entry.name for entry in self._root.entries() if entry.is_folder]
         return {
-            run_date: _fingerprint((file.name, file.modified_at) for file in (self._root / name).entries())
-            for name in names
-            if (run_date := run_date_of(name))
+            run_date: _fingerprint((extract.name, extract.arrived_at) for extract in extracts)
+            for run_date, extracts in self.extracts().items()
         }
 
     def open(self, run_dates: Collection[date]) -> Delivery:
-        root = self._root
-        runs = (Delivery.from_folder(root.spark, (root / str(run_date)).path, run_date) for run_date in run_dates)
-        return reduce(Delivery.union, runs)
+        extracts = [extract for run_date in run_dates for extract in self._extracts_of(run_date)]
+        return Delivery.from_files(self._root.spark, extracts)
+
+    def _extracts_of(self, run_date: date) -> list[ExtractFile]:
+        return ExtractFile.all_in(self._root / str(run_date), run_date)
 
 
 def run_date_of(folder_name: str) -> date | None:
@@ -134,29 +178,43 @@ def _fingerprint(listing: Iterable[tuple[object, datetime]]) -> str:
     return hashlib.blake2b("\n".join(lines).encode(), digest_size=8).hexdigest()
 
 
-def _open_extract(folder: Folder, entry: Entry, run_date: date) -> tuple[tuple, DataFrame]:
-    """An extract's row for ``Delivery.files``, and its lines."""
-    path = (folder / re.sub(r"([\\*?\[\]{}])", r"\\\1", entry.name)).path
-    # The same run and name always give the same id, so a file that is sent again replaces its earlier copy.
-    file_id = int.from_bytes(hashlib.blake2b(f"{run_date}/{entry.name}".encode(), digest_size=7).digest())
-    first_lines = folder.spark.read.options(**_WHOLE_LINES).csv(path, "line string")
-    [header] = first_lines.where("_metadata.file_block_start = 0").first() or [None]
-    # With the header as the name of the only column, Spark fails the read if a part file starts with another.
-    schema = StructType().add(header or "line", "string")
-    lines = _numbered(folder.spark.read.options(**_WHOLE_LINES).csv(path, schema, header=True, enforceSchema=False))
-    file = (file_id, run_date, entry.name, header, entry.modified_at)
-    return file, lines.select("line_id", F.lit(file_id).cast("bigint").alias("file_id"), "record_text")
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Give lines ascending ids without a shuffle, from their part file, their block in it and their place in that."""
-    place_in_task = F.monotonically_increasing_id() % 2**33
-    line_id = F.shiftleft("_metadata.file_block_start", 10) + place_in_task
-    placed = lines.select("*", "_metadata.file_name", line_id).toDF("record_text", "part", "line_id")
-    parts = sorted(path.rsplit("/", 1)[1] for path in lines.inputFiles())
-    if len(parts) <= 1:
-        return placed
-    stride = (2**63 - 1) // len(parts)
-    first_ids = [(part, index * stride) for index, part in enumerate(parts)]
-    offsets = local_frame(lines.sparkSession, first_ids, "part string, first_id bigint")
-    return lookup_join(placed, offsets, ["part"], "left").withColumn("line_id", F.col("first_id") + F.col("line_id"))
+def _placed_lines(spark: SparkSession, extracts: Sequence[ExtractFile]) -> DataFrame:
+    """Each line with its ``part`` file and a ``place`` that ascends within it: its block and its number in the task."""
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", extract.location.path) for extract in extracts]
+    place = F.shiftleft("_metadata.file_block_start", 10) + F.monotonically_increasing_id() % 2**33
+    lines = spark.read.text(paths, lineSep="\n").select("_metadata.file_path", place, "value")
+    return lines.toDF("part", "place", "record_text")
+
+
+def _parts_by_extract(lines: DataFrame, extracts: Sequence[ExtractFile]) -> dict[int, list[Row]]:
+    """Each extract's part files in order, with their ``header``, its ``place`` and whether any line ends in quotes."""
+    has_open_quotes = F.bool_or(has_unclosed_quote(F.col("record_text"))).alias("has_open_quotes")
+    starts = lines.where(_without_return() != "").groupBy("part").agg(F.min("place").alias("place"), has_open_quotes)
+    parts = lookup_join(lines, starts, ["part", "place"], "inner").withColumn("header", _without_return())
+    file_ids = {_path_of(extract.location.uri()): extract.file_id for extract in extracts}
+    by_extract = defaultdict(list)
+    for part in sorted(parts.collect()):
+        path = _path_of(part.part)
+        by_extract[file_ids[path if path in file_ids else path.parent]].append(part)
+    return by_extract
+
+
+def _records(lines: DataFrame, parts: DataFrame, any_open_quotes: bool) -> DataFrame:
+    """The records below the headers. Only parts in which a line ends inside quotes are shuffled."""
+    parts = Lookup.measure(parts)
+    records = parts.join(lines, ["part"], "inner").where("place > header_place")
+    if any_open_quotes:
+        joined = join_quoted_lines(records.where("has_open_quotes").select(*lines.columns))
+        records = records.where("NOT has_open_quotes").unionByName(parts.join(joined, ["part"], "inner"))
+    line_id = F.col("first_id") + F.col("place")
+    return records.select(line_id.alias("line_id"), "file_id", _without_return().alias("record_text"))
+
+
+def _without_return() -> Column:
+    """A record without the carriage return of a Windows line end."""
+    text = F.col("record_text")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _path_of(uri: str) -> PurePosixPath:
+    return PurePosixPath(unquote(urlsplit(uri).path))

@@ -73,6 +73,11 @@ class Folder:
         found = file_system.globStatus(path)
         return found[-1].getPath().getName() if found else None
 
+    def remove(self) -> None:
+        """Delete the file or folder. This is only for what the caller itself has written."""
+        file_system, path = self._locate()
+        file_system.delete(path, True)
+
     def read_note(self, name: str) -> Any:
         """Read a small JSON file."""
         file_system, path = self._locate(name)

@@ -6,13 +6,16 @@ folder, and then one small note names the folders that make up the table from no
     <warehouse>/<schema>/<table>/data/<write id>/...
     <warehouse>/<schema>/<table>/versions/0000000007.json
 
-A job that dies before its note leaves the table as it was, and a reader keeps the version it started with.
-Nothing here deletes data; see :meth:`Table.retired_folders`. Each table has one writer at a time.
+A job that dies before its note leaves the table as it was, and a reader keeps the version it started with. Several
+tables change together through a draft; see :meth:`Warehouse.drafting`. Each table has one writer at a time.
 """
 
+import copy
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,9 @@ from rosterlake.storage.scratch import scratch_folder
 
 Notes = Mapping[str, object]
 
+# The part that a replaced table consists of.
+WHOLE = "all"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -41,13 +47,27 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table: its columns, its folders by part name, and its writer's notes."""
+    """One published state of a table: its columns, its folders or files by part name, and its writer's notes.
+
+    These notes mean something to the table itself: ``partition_by``; ``private_parts``, which only their writer reads;
+    and ``view``, a query over ``{rows}`` that gives what SQL users should see of them.
+    """
 
     number: int
     schema: StructType
     parts: Mapping[str, str]
     notes: Notes
 
+    @property
+    def public_parts(self) -> dict[str, str]:
+        """The parts that hold the table's rows."""
+        return self.parts_without(self.notes.get("private_parts", ()))
+
+    @property
+    def partition_by(self) -> tuple[str, ...]:
+        """The columns that are stored as folder names."""
+        return tuple(self.notes.get("partition_by", ()))
+
     def parts_without(self, names: Iterable[str]) -> dict[str, str]:
         """The folders of all other parts."""
         dropped = set(names)
@@ -64,6 +84,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.draft: str | None = None
+        self.own_folders: set[str] = set()
+        self._published_drafts = self.folder / "_published"
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -74,6 +97,30 @@ class Warehouse:
         """A table, whether or not it exists. Unsafe names are refused."""
         return Table(self, safe_name(schema), safe_name(name))
 
+    def tables(self) -> list["Table"]:
+        """All tables that exist."""
+        found = (self.table(*path.split("/")[:2]) for path in self.folder.matches("[^_]*/*/versions"))
+        return [table for table in found if table.exists()]
+
+    def drafting(self, draft: str) -> "Warehouse":
+        """The same warehouse for a job whose writes nobody else sees until it calls :meth:`publish_draft`.
+
+        A draft that is never published has no effect: later writers don't build on it either. A job that is started
+        again under the same name carries on with its draft.
+        """
+        drafting = copy.copy(self)
+        drafting.draft = draft
+        return drafting
+
+    def publish_draft(self) -> None:
+        """Show all writes of the draft at once."""
+        if not self.is_published(self.draft):
+            self._published_drafts.write_note(f"{self.draft}.json", {})
+
+    def is_published(self, draft: str | None) -> bool:
+        """Whether everyone sees what was written under a draft's name."""
+        return draft is None or self._published_drafts.holds(f"{draft}.json")
+
     def ensure_schema(self, schema: str) -> None:
         """Create a schema in Spark's catalog if it is missing there."""
         name, location = quoted(safe_name(schema)), (self.folder / schema).path
@@ -100,32 +147,38 @@ class Table:
         self.name = name
         self.folder = warehouse.folder / schema / name
         self._versions = self.folder / "versions"
+        self._last_seen = 0
 
     def __str__(self) -> str:
         return f"{self.schema}.{self.name}"
 
     def exists(self) -> bool:
         """Whether anything was published, be it without rows. A table in a missing schema doesn't exist."""
-        return self._versions.last_match("*.json") is not None
+        return self.version() is not UNPUBLISHED
 
     def version(self) -> Version:
-        """The latest version, or ``UNPUBLISHED``."""
-        name = self._versions.last_match("*.json")
-        if name is None:
-            return UNPUBLISHED
-        note = self._versions.read_note(name)
-        return Version(note["number"], StructType.fromJson(note["schema"]), note["parts"], note["notes"])
+        """The latest version, or ``UNPUBLISHED``. Other jobs' drafts don't count."""
+        for number in range(self.next_number() - 1, 0, -1):
+            version, draft = self._read_version(number)
+            if draft == self.warehouse.draft or self.warehouse.is_published(draft):
+                return version
+        return UNPUBLISHED
+
+    def next_number(self) -> int:
+        """The number that the next version will get. The notes are listed only if someone else has added one."""
+        if self._versions.holds(_note_name(self._last_seen + 1)):
+            self._last_seen = int(self._versions.last_match("*.json").removesuffix(".json"))
+        return self._last_seen + 1
 
     def read(self, parts: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of all or some parts. Later writes don't change the result."""
         version = version or self.version()
         if version is UNPUBLISHED:
             raise MissingTableError(f"Table {self} does not exist.")
-        names = list(version.parts if parts is None else parts)
+        names = list(version.public_parts if parts is None else parts)
         if missing := [name for name in names if name not in version.parts]:
             raise MissingTableError(f"Table {self} has no part(s) {missing}.")
-        paths = [(self.folder / version.parts[name]).path for name in names]
-        return self.spark.read.schema(version.schema).parquet(*paths)
+        return self._scan(version, [version.parts[name] for name in names])
 
     def row_count(self) -> int:
         """The number of rows, which Parquet knows without reading them."""
@@ -133,37 +186,66 @@ class Table:
 
     def replace(self, rows: DataFrame, layout: Layout = PLAIN, notes: Notes | None = None) -> int:
         """Make ``rows``, which may derive from this table, its only content. Returns their number."""
-        before, rows = self.version(), layout.derive(rows)
+        number, rows = self.next_number(), layout.derive(rows)
         folder, count = self._write(rows, layout)
-        parts = {"all": folder} if count else {}
-        self._publish(before, rows.schema, parts, {**(notes or {}), "partition_by": layout.partition_by})
+        parts = {WHOLE: folder} if count else {}
+        self._publish(number, rows.schema, parts, {**(notes or {}), "partition_by": layout.partition_by})
         return count
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
+    def append(self, rows: DataFrame, load_id: str | None = None, notes: Notes | None = None) -> int:
         """Add rows without touching the stored ones. A ``load_id`` seen before adds nothing, so retries are safe."""
-        before = self.version()
+        number, before = self.next_number(), self.version()
         part = f"load={load_id or uuid.uuid4().hex}"
-        if part in before.parts:
+        if part in before.parts or part in before.notes.get("compacted", ()):
             return 0
-        if before.notes.get("partition_by"):
-            raise ValueError(f"Table {self} is partitioned and can only be replaced.")
+        if before.partition_by:
+            raise ValueError(f"Table {self} is partitioned and can't be appended to.")
         rows = self._in_stored_layout(rows, before)
         folder, count = self._write(rows, PLAIN)
-        self._publish(before, rows.schema, {**before.parts, part: folder}, before.notes)
+        self._publish(number, rows.schema, {**before.parts, part: folder}, {**before.notes, **(notes or {})})
         return count
 
-    def replace_parts(self, rows: DataFrame, labels: Sequence[str], drop: Iterable[str] = ()) -> dict[str, str]:
+    def compact(self) -> None:
+        """Gather the small files of an appended table into few large ones. Its loads still count as seen."""
+        before = self.version()
+        if len(before.parts) > 1:
+            loads = sorted({*before.notes.get("compacted", ()), *before.parts} - {WHOLE})
+            self.replace(self.read(version=before).hint("rebalance"), notes={**before.notes, "compacted": loads})
+
+    def rewrite_files(
+        self,
+        find: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        cluster_by: tuple[str, ...] = (),
+    ) -> None:
+        """Replace the files in which ``find`` finds any row by what ``change`` makes of all their rows, in one step.
+
+        All other files stay as they are, and the table keeps its partition columns.
+        """
+        number, before = self.next_number(), self.version()
+        layout = Layout(before.partition_by, cluster_by)
+        located = self._scan(before, before.parts.values()).select("*", F.col("_metadata.file_path").alias("_file"))
+        in_table = F.regexp_extract("_file", r".*/(data/[0-9a-f]{32}/.*)", 1)
+        stale = {unquote(path) for [path] in find(located).select("_file").distinct().select(in_table).collect()}
+        folder, count = self._write(self._in_stored_layout(change(self._scan(before, stale)), before), layout)
+        places = [*self._apart_from(stale, before.parts.values())]
+        places += self.folder.matches(folder + "/*=*" * len(layout.partition_by)) if count else []
+        self._publish(number, before.schema, {place: place for place in places}, before.notes)
+
+    def replace_parts(
+        self, rows: DataFrame, labels: Sequence[str], drop: Iterable[str] = (), notes: Callable[[], Notes] = dict
+    ) -> dict[str, str]:
         """Replace the parts that ``rows`` fall into and drop those named, in one step.
 
-        The ``labels`` columns name a row's part, as in ``run=2026-01-07/region=lakes``, and aren't stored. Returns
-        the location of each part written.
+        The ``labels`` columns name a row's part, as in ``run=2026-01-07/region=lakes``, and aren't stored. ``notes``
+        is asked once the rows are written. Returns the location of each part written.
         """
-        before, folder = self.version(), _fresh_folder()
+        number, before, folder = self.next_number(), self.version(), self._fresh_folder()
         schema = self._in_stored_layout(rows.drop(*labels), before).schema
         rows.write.partitionBy(*labels).parquet((self.folder / folder).path)
         names = (self.folder / folder).matches("/".join(f"{label}=*" for label in labels))
         written = {name: f"{folder}/{name}" for name in names}
-        self._publish(before, schema, before.parts_without(drop) | written, before.notes)
+        self._publish(number, schema, before.parts_without(drop) | written, {**before.notes, **notes()})
         return {name: (self.folder / place).path for name, place in written.items()}
 
     def drop_parts(self, names: Iterable[str]) -> None:
@@ -171,29 +253,75 @@ class Table:
         before = self.version()
         parts = before.parts_without(names)
         if parts != before.parts:
-            self._publish(before, before.schema, parts, before.notes)
+            self._publish(self.next_number(), before.schema, parts, before.notes)
+
+    def annotate(self, notes: Notes) -> None:
+        """Change some notes, and no data."""
+        before = self.version()
+        if not notes.items() <= before.notes.items():
+            self._publish(self.next_number(), before.schema, before.parts, {**before.notes, **notes})
+
+    def retired_folders(self, keep: Iterable[Version] = ()) -> list[str]:
+        """Folders and files that can be deleted once no job is running on the table.
+
+        They are those that neither the published version, nor a newer draft, nor any version in ``keep`` needs.
+        """
+        last = self.next_number() - 1
+        versions = [*keep, self.version(), self._read_version(last)[0] if last else UNPUBLISHED]
+        needed = {place for version in versions for place in version.parts.values()}
+        return sorted((self.folder / place).path for place in self._apart_from(needed, self.folder.matches("data/*")))
 
-    def retired_folders(self) -> list[str]:
-        """Folders that the latest version doesn't use. They can be deleted once no job is running on the table."""
-        used = set(self.version().parts.values())
-        used_writes = {"/".join(folder.split("/")[:2]): folder.count("=") for folder in used}
-        retired = [folder for folder in self.folder.matches("data/*") if folder not in used_writes]
-        for write, label_count in used_writes.items():
-            retired += [folder for folder in self.folder.matches(write + "/*=*" * label_count) if folder not in used]
-        return sorted((self.folder / folder).path for folder in retired)
+    def reclaim(self, keep: Iterable[Version] = ()) -> list[str]:
+        """Delete and return those :meth:`retired_folders` that were written through this very warehouse object.
+
+        What an earlier process left is never deleted, since all that is known of it comes from settings and notes.
+        """
+        own = self.warehouse.own_folders
+        retired = self.retired_folders(keep)
+        deleted = [path for path in retired if any(f"{path}/".startswith(f"{folder}/") for folder in own)]
+        for path in deleted:
+            Folder(self.spark, path).remove()
+        return deleted
 
     def expose(self) -> None:
         """Point the catalog view ``schema.name`` at the latest version, for SQL users."""
         version = self.version()
-        types = {quoted(field.name): field.dataType.simpleString() for field in version.schema}
-        if folders := list(version.parts.values()):
-            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        values = {name: quoted(name) for name in version.schema.names}
+        if places := list(version.public_parts.values()):
+            pattern = places[0] if len(places) == 1 else "{" + ",".join(places) + "}"
             source = f"parquet.{quoted((self.folder / pattern).path)}"
+            values |= _partition_values(version, places)
         else:
-            source = f"(SELECT {', '.join(f'NULL AS {name}' for name in types)} WHERE false)"
+            source = f"(SELECT {', '.join(f'NULL AS {name}' for name in values.values())} WHERE false)"
         # Without the casts, a partition column would get whatever type its folder names suggest.
-        columns = ", ".join(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items())
-        self.warehouse.create_view(self.schema, self.name, f"SELECT {columns} FROM {source}")
+        rows = f"(SELECT {', '.join(_typed(values, version.schema))} FROM {source})"
+        query = version.notes.get("view", "SELECT * FROM {rows}").format(rows=rows)
+        self.warehouse.create_view(self.schema, self.name, query)
+
+    def _read_version(self, number: int) -> tuple[Version, str | None]:
+        note = self._versions.read_note(_note_name(number))
+        return Version(number, StructType.fromJson(note["schema"]), note["parts"], note["notes"]), note.get("draft")
+
+    def _scan(self, version: Version, places: Collection[str]) -> DataFrame:
+        rows = self.spark.read.schema(version.schema).parquet(*((self.folder / place).path for place in places))
+        if from_paths := _partition_values(version, places):
+            return rows.selectExpr(*_typed({name: quoted(name) for name in rows.columns} | from_paths, version.schema))
+        return rows
+
+    def _apart_from(self, excluded: Collection[str], places: Iterable[str]) -> Iterator[str]:
+        """The fewest folders and files that hold all data of ``places`` except that of ``excluded``."""
+        divided = {str(parent) for place in excluded for parent in PurePosixPath(place).parents}
+        pending = list(places)
+        for place in filter(lambda place: place not in excluded, pending):
+            if place in divided:
+                pending += [f"{place}/{name}" for name in (self.folder / place).matches("[^_.]*")]
+            else:
+                yield place
+
+    def _fresh_folder(self) -> str:
+        folder = f"data/{uuid.uuid4().hex}"
+        self.warehouse.own_folders.add((self.folder / folder).path)
+        return folder
 
     def _in_stored_layout(self, rows: DataFrame, stored: Version) -> DataFrame:
         if stored is UNPUBLISHED:
@@ -204,7 +332,7 @@ class Table:
         return rows.select(*map(quoted, layout))
 
     def _write(self, rows: DataFrame, layout: Layout) -> tuple[str, int]:
-        folder, written, order = _fresh_folder(), Observation(), [*layout.partition_by, *layout.cluster_by]
+        folder, written, order = self._fresh_folder(), Observation(), [*layout.partition_by, *layout.cluster_by]
         if layout.cluster_by:
             # Even ranges rather than one task per value, so that many tasks share a large partition or cluster.
             scattered = rows.withColumn("_scatter", scatter(rows))
@@ -215,10 +343,11 @@ class Table:
         rows.write.partitionBy(*layout.partition_by).parquet((self.folder / folder).path)
         return folder, written.get["rows"]
 
-    def _publish(self, before: Version, schema: StructType, parts: Mapping[str, str], notes: Notes) -> None:
-        number = before.number + 1
-        note = {"number": number, "schema": schema.jsonValue(), "parts": parts, "notes": notes}
-        self._versions.write_note(f"{number:010}.json", note)
+    def _publish(self, number: int, schema: StructType, parts: Mapping[str, str], notes: Notes) -> None:
+        """Write a version's note. That fails if another writer has taken the number meanwhile."""
+        note = {"schema": schema.jsonValue(), "parts": parts, "notes": notes, "draft": self.warehouse.draft}
+        self._versions.write_note(_note_name(number), note)
+        self._last_seen = number
 
 
 def publish(rows: DataFrame, table: Table, layout: Layout = PLAIN) -> DataFrame:
@@ -232,5 +361,18 @@ def scratch_table(spark: SparkSession, schema: str, name: str) -> Table:
     return Warehouse.scratch(spark, name).table(schema, name)
 
 
-def _fresh_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"
+def _note_name(number: int) -> str:
+    return f"{number:010}.json"
+
+
+def _partition_values(version: Version, places: Collection[str]) -> dict[str, str]:
+    """SQL for the partition columns, unless Spark finds them itself in one whole write. Filters on it skip files."""
+    if list(places) == [version.parts.get(WHOLE)]:
+        return {}
+    folder_name = "regexp_extract(_metadata.file_path, '.*/{}=([^/]*)/', 1)"
+    value = f"nullif(url_decode(url_decode(replace({folder_name}, '+', '%252B'))), '__HIVE_DEFAULT_PARTITION__')"
+    return {name: value.format(safe_name(name)) for name in version.partition_by}
+
+
+def _typed(values: Mapping[str, str], schema: StructType) -> list[str]:
+    return [f"CAST({values[field.name]} AS {field.dataType.simpleString()}) {quoted(field.name)}" for field in schema]

@@ -43,7 +43,7 @@ class LiveFact:
     def __init__(self, table: Table, salary_floor: int | Decimal = 0):
         self.table = table
         self.salary_floor = salary_floor
-        self._employees = UpsertTable(table, ["employee_id"], CHANGE_ORDER)
+        self._employees = UpsertTable(table, ["employee_id"], CHANGE_ORDER, deletion_marker="removed")
 
     def follow(self, changes: DataFrame) -> None:
         """Apply the stream of changes."""

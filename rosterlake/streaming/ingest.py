@@ -1,8 +1,5 @@
 """Landing extracts as they arrive, and keeping a raw table current as they land."""
 
-from collections import defaultdict
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +7,15 @@ from rosterlake.ingest.consolidation import set_aside, with_parsed_time
 from rosterlake.ingest.landing import Landing
 from rosterlake.ingest.validation import OK
 from rosterlake.operators.incremental import upsert
-from rosterlake.operators.latest import write_order
 from rosterlake.session import local_frame, run_together
-from rosterlake.sources.deliveries import EXTRACT_PREFIX, EXTRACT_SUFFIX, Delivery, run_date_of
-from rosterlake.sources.tables import FILES_OF_ANY_AGE
+from rosterlake.sources.deliveries import Delivery, DeliveryFolders
 from rosterlake.storage.warehouse import Table
 from rosterlake.streaming.runner import catch_up
 from rosterlake.streaming.sinks import UpsertTable, append_unseen
 
-VERDICT_SCHEMA = "file_id bigint, run_date date, file_name string, source_region string, verdict string, cause string"
-LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+VERDICT_SCHEMA = """
+    file_id bigint, run_date date, file_name string, source_region string, arrived_at timestamp_ntz, verdict string,
+    cause string"""
 
 
 class LiveLanding:
@@ -38,27 +34,27 @@ class LiveLanding:
         catch_up(files, self.verdicts, land_batch)
 
     def follow_folders(self, deliveries_dir: str) -> None:
-        """Land the CSV files that are moved, once complete, into ``<deliveries_dir>/<yyyy-MM-dd>/``."""
-        spark = self.verdicts.spark
-        pattern = f"{deliveries_dir}/*/{EXTRACT_PREFIX}*{EXTRACT_SUFFIX}"
-        # The stream only announces the files. Their content is read in splits, like that of any other delivery.
-        listing = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).options(**FILES_OF_ANY_AGE).load(pattern)
-
-        def land_batch(batch: DataFrame, _: int) -> None:
-            names_by_run = defaultdict(list)
-            for [path] in batch.collect():
-                *_, folder, name = path.split("/")
-                if run_date := run_date_of(folder):
-                    names_by_run[run_date].append(unquote(name))
-            for run_date, names in sorted(names_by_run.items()):
-                self.land(Delivery.from_folder(spark, f"{deliveries_dir}/{run_date}", run_date, names))
-
-        catch_up(listing.select("_metadata.file_path"), self.verdicts, land_batch)
+        """Land the extracts in ``<deliveries_dir>/<yyyy-MM-dd>/`` that have no verdict yet, or have changed since.
+
+        Files must be moved in whole, and a folder of parts waits for its completion marker. The verdicts serve as the
+        checkpoint, because Spark's file stream would never look again at a name that it has seen.
+        """
+        spark, verdicts = self.verdicts.spark, self.verdicts
+        judged = verdicts.read().collect() if verdicts.exists() else []
+        arrivals = {file.file_id: file.asDict().get("arrived_at") for file in judged}
+        due = [
+            extract
+            for extracts in DeliveryFolders(spark, deliveries_dir).extracts().values()
+            for extract in extracts
+            if extract.is_complete and arrivals.get(extract.file_id) != extract.arrived_at
+        ]
+        if due:
+            self.land(Delivery.from_files(spark, due))
 
     def land(self, delivery: Delivery) -> None:
         """Land some extracts and record their verdicts. Doing it again replaces both."""
         verdicts = [
-            (file.file_id, file.run_date, file.file_name, file.source_region, file.verdict, file.cause)
+            (file.file_id, file.run_date, file.file_name, file.source_region, file.arrived_at, file.verdict, file.cause)
             for file in (arrival.file for arrival in self.landing.land(delivery))
         ]
         upsert(self.verdicts, local_frame(self.verdicts.spark, verdicts, VERDICT_SCHEMA).coalesce(1), ["file_id"])
@@ -84,7 +80,8 @@ class LiveRaw:
     def __init__(self, table: Table, quarantine: Table):
         self.table = table
         self.quarantine = quarantine
-        self._employees = UpsertTable(table, ["employee_id"], ["run_date", *write_order("updated_at", "record_id")])
+        order = ["run_date", "updated_at IS NULL", "updated_at", "record_id"]
+        self._employees = UpsertTable(table, ["employee_id"], order)
 
     def follow(self, landed: DataFrame) -> None:
         """Apply the stream of landed records."""

@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import ColumnOrName
-from rosterlake.operators.joins import lookup_join
+from rosterlake.operators.joins import Lookup
 from rosterlake.operators.latest import latest_per_key
 from rosterlake.storage.scratch import materialize
-from rosterlake.storage.warehouse import Table
+from rosterlake.storage.warehouse import Layout, Table
 
 # A table of upserts is compacted once later batches have added this share to its rows, or this many have come.
 COMPACT_AT_GROWTH = 0.25
 COMPACT_AT_BATCHES = 50
 
+# Up to this many keys are pushed into a scan one by one; of more, only their range is.
+MAX_LISTED_KEYS = 1000
+
 
 def append_unseen(table: Table, batch: DataFrame, row_id: str) -> None:
     """Append the rows whose ``row_id`` the table doesn't hold yet. The batch holds each id once.
@@ -36,22 +38,28 @@ class UpsertTable:
     Changes fall all over a table, so rewriting the files that a batch touches would rewrite them all, every time.
     Instead a batch is appended, and readers pick the winners until the next compaction drops the losers. Neither the
     order of batches nor a repeated one can change the winners.
+
+    ``order`` holds SQL expressions. The table's catalog view shows only the winners, without those whose
+    ``deletion_marker`` column is true.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], order: Sequence[ColumnOrName]):
+    def __init__(self, table: Table, keys: Sequence[str], order: Sequence[str], deletion_marker: str | None = None):
         self.table = table
         self.keys = keys
         self.order = order
+        self.deletion_marker = deletion_marker
+        self.private_columns = [deletion_marker] if deletion_marker else []
 
     def upsert(self, batch: DataFrame) -> None:
-        """Apply a batch, whole or not at all."""
-        self.table.append(self.winners(batch))
+        """Apply a batch, whole or not at all. Rows are stored in the order of their keys."""
+        notes = {"view": self._view()}
+        self.table.append(self.winners(batch).sortWithinPartitions(*self.keys), notes=notes)
         if self._needs_compaction():
-            self.table.replace(self.read())
+            self.table.replace(self.read(), Layout(cluster_by=tuple(self.keys)), notes)
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The row that counts for each key."""
-        return latest_per_key(rows, self.keys, self.order)
+        return latest_per_key(rows, self.keys, [F.expr(term) for term in self.order])
 
     def read(self) -> DataFrame:
         """One row per key."""
@@ -60,8 +68,20 @@ class UpsertTable:
         return rows if len(version.parts) == 1 else self.winners(rows)
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows that join with ``wanted``, which has each value of the key columns ``on`` once."""
-        return self.winners(lookup_join(self.table.read(), wanted, on, "inner"))
+        """The rows that join with ``wanted``, which has each value of the key columns ``on`` once.
+
+        The first key's values reach the scan, so a small batch reads only the pages that can hold them.
+        """
+        wanted = Lookup.measure(wanted)
+        return self.winners(wanted.join(self.table.read().where(_may_match(wanted, on[0])), on, "inner"))
+
+    def _view(self) -> str:
+        order = ", ".join(f"{term} DESC" for term in self.order)
+        rank = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {order})"
+        return f"""
+            SELECT * EXCEPT ({", ".join(["_rank", *self.private_columns])})
+            FROM (SELECT *, {rank} AS _rank FROM {{rows}})
+            WHERE _rank = 1 AND NOT {self.deletion_marker or "false"}"""
 
     def _needs_compaction(self) -> bool:
         first, *later = self.table.version().parts
@@ -75,6 +95,13 @@ class RevisedTable(UpsertTable):
 
     def __init__(self, table: Table, keys: Sequence[str]):
         super().__init__(table, keys, order=["revision"])
+        self.private_columns = ["revision"]
 
     def upsert(self, batch: DataFrame) -> None:
         super().upsert(batch.withColumn("revision", F.lit(self.table.version().number)))
+
+
+def _may_match(wanted: Lookup, key: str) -> Column:
+    if wanted.row_count <= MAX_LISTED_KEYS:
+        return F.col(key).isin([value for [value] in wanted.rows.select(key).collect()])
+    return F.col(key).between(*wanted.rows.select(F.min(key), F.max(key)).first())

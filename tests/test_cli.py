@@ -6,7 +6,7 @@ from dataclasses import asdict
 import pytest
 
 from rosterlake.cli import main
-from tests.deployment import record
+from tests.deployment import HEADER, record
 
 
 @pytest.fixture
@@ -35,6 +35,9 @@ def test_the_jobs_can_be_called_one_by_one(deployment, call):
     status, gate = call("gate", "--run-time", "2026-03-05")
     assert (status, gate["passed"], gate["warnings"]) == (0, 9, 1)
 
+    latest = f"SELECT employee_id FROM {deployment.platform.fact} ORDER BY hire_date DESC LIMIT 1"
+    assert call("sql", latest) == (0, {"employee_id": "E2"})
+    assert call("transform", "--models", "no_such_model", *on_the_day) == (1, None)
     assert call("freshness")[0] == 0
     assert call("freshness", "--run-time", "2999-01-01")[0] == 1
     status, housekeeping = call("maintain")
@@ -57,6 +60,19 @@ def test_watch_lands_each_file_once(deployment, call):
     assert deployment.platform.landing.table.version().parts == landed
 
 
+def test_watch_lands_a_corrected_file_and_a_folder_of_parts_once_it_is_complete(deployment, call):
+    deployment.deliver(1, "north", record(""))
+    parts = deployment.folder(1) / "employees_big.csv"
+    parts.mkdir()
+    (parts / "part-0.csv").write_text(f"{HEADER}\n{record('E1')}")
+    assert call("watch") == (0, {"null_id": 1})
+    deployment.deliver(1, "north", record("E3"))
+    (parts / "part-1.csv").write_text(f"{HEADER}\n{record('E2')}")
+    (parts / "_SUCCESS").touch()
+    assert call("watch") == (0, {"ok": 2})
+    assert deployment.platform.landing.table.row_count() == 3
+
+
 def test_a_named_query_is_written_out(spark, data_root, tmp_path):
     assert main(["query", "source_freshness", str(data_root / "sf0.001"), "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).where("source_region IS NULL").count() == 1

@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 
 from rosterlake.marts.fact import apply_changes, fact_load
+from rosterlake.operators.joins import MAX_BROADCAST_BYTES_SETTING, Lookup
 from rosterlake.sources.tables import SCHEMAS
 from tests.compare import assert_rows
+from tests.scale import configured
 
 COLUMNS = "employee_id string, updated_at timestamp_ntz, note string"
 MON, TUE, WED = (datetime(2026, 3, day) for day in (2, 3, 4))
@@ -60,6 +62,25 @@ def test_rows_stored_before_partitioning_was_turned_on_move_to_their_month(fact,
     assert_rows(fact.read().select("employee_id", "hired_month"), ("a", date(2020, 5, 1)), ("b", date(2021, 1, 1)))
 
 
+def test_a_changed_employee_leaves_other_months_files_alone_and_no_stale_row(spark, fact, frame, either_scale):
+    columns = "employee_id string, updated_at timestamp_ntz, hire_date date, department string"
+    months = {"moves": date(2020, 1, 1), "stays": date(2020, 1, 1), "other": date(2020, 2, 1), "undated": None}
+    fact_load(fact, by_hire_month=True).apply(frame(columns, *((who, MON, day, "it") for who, day in months.items())))
+    for changed_at, months["moves"] in [(TUE, date(2020, 3, 1)), (WED, date(2020, 2, 1))]:
+        others = {file for file in fact.read().inputFiles() if "=2020-02" in file or "DEFAULT" in file}
+        fact_load(fact, by_hire_month=True).apply(frame(columns, ("moves", changed_at, months["moves"], "it")))
+        assert len(others) == 2 and others < set(fact.read().inputFiles())
+        fact.expose()
+        for rows in (fact.read(), spark.table(str(fact))):
+            assert_rows(rows.select("employee_id", "hired_month"), *months.items())
+
+
+def test_only_the_keys_of_a_batch_count_towards_its_broadcast(spark, frame):
+    batch = frame(COLUMNS, ("a", MON, "long note " * 1000))
+    with configured(spark, {MAX_BROADCAST_BYTES_SETTING: 100}):
+        assert Lookup.measure(batch, sized_by=["employee_id"]).is_small and not Lookup.measure(batch).is_small
+
+
 def test_the_merge_applies_late_changes_removes_leavers_and_can_be_repeated(fact, frame, either_scale):
     stored = [(name, None, None, MON, "it", Decimal(1), None, TUE) for name in ("moved", "left", "quiet", None)]
     fact.replace(frame(SCHEMAS["stored_fact"], *stored))

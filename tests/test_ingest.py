@@ -1,6 +1,8 @@
 """The daily ingest on real CSV files. The broken lines are made up for the tests."""
 
+import csv
 import os
+import random
 from datetime import datetime
 
 import pytest
@@ -135,6 +137,51 @@ def test_lenient_landing_loses_no_record(spark, deployment):
     )
 
 
+def test_the_quarantine_keeps_each_files_records_until_that_file_is_sent_again(spark, deployment):
+    landing, quarantine = deployment.platform.landing, deployment.platform.warehouse.table("quarantine", "records")
+
+    def deliver(day: int, *lines: str) -> tuple[list, list]:
+        deployment.deliver(day, "north", *lines)
+        landing.land_leniently(Delivery.from_folder(spark, str(deployment.folder(day)), march(day)), quarantine)
+        tables = landing.read().select("employee_id"), quarantine.read().select("record_text")
+        return tuple(sorted(value for [value] in table.collect()) for table in tables)
+
+    assert deliver(1, record("E1"), "NA") == (["E1"], ["NA"])
+    assert deliver(2, record("E2"), "null") == (["E1", "E2"], ["NA", "null"])
+    assert deliver(1, record("E3")) == (["E2", "E3"], ["null"])
+    assert deliver(2, "None") == (["E3"], ["None"])
+
+
+def test_quoted_fields_keep_their_line_breaks_wherever_the_file_is_split(spark, deployment, either_scale):
+    draw = random.Random(1)
+    remarks = {f"E{n}": "r" + "".join(draw.choices(['"', ",", "\n", "\r\n", "x", HEADER], k=n % 9)) for n in range(200)}
+    with open(deployment.folder(1) / "employees_north.csv", "w", newline="") as file:
+        rows = ([*record(name).split(","), remark, remark[::-1]] for name, remark in remarks.items())
+        csv.writer(file).writerows([[*HEADER.split(","), "remark", "reversed"], *rows])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        assert deployment.ingest(1).rows_collapsed == 0
+    expected = ((name, remark, remark[::-1]) for name, remark in remarks.items())
+    assert_rows(raw_columns(deployment, "employee_id", "remark", "reversed"), *expected)
+
+
+@pytest.mark.parametrize("later", [record("E2"), record("E2", department='"Legal, Risk"')], ids=["never", "midway"])
+def test_a_quote_that_does_not_close_at_the_end_of_a_field_is_malformed(deployment, later):
+    deployment.deliver(1, "north", 'E1,"unclosed', later)
+    with pytest.raises(IngestionError, match="has 1 malformed"):
+        deployment.ingest(1)
+
+
+def test_more_files_take_no_more_jobs(spark, deployment):
+    def job_count(day: int, file_count: int) -> int:
+        for region in range(file_count):
+            deployment.deliver(day, f"region{region}", record(f"E{region}"))
+        spark.sparkContext.setJobGroup(f"ingest of day {day}", "")
+        deployment.ingest(day)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"ingest of day {day}"))
+
+    assert job_count(2, file_count=20) <= job_count(1, file_count=2) + 1
+
+
 def test_an_unreadable_time_fails_consolidation_only_in_strict_mode(frame):
     landed = frame("employee_id string, record_id int, updated_at string", ("E1", 1, "yesterday"), ("E2", 2, None))
     assert_rows(consolidate(landed, ["employee_id"]), ("E2", 2, None))
@@ -157,11 +204,11 @@ def test_maintenance_prunes_what_is_more_than_a_week_old_and_only_once(deploymen
 
     report = maintain_platform(platform, as_of)
 
-    assert report.inventory == {str(platform.landing.table): 2, str(platform.raw): 2}
+    assert report.inventory == {str(platform.landing.table): 2, str(platform.raw): 2, platform.staging_name: 2}
     assert report.pruned == ["2026-03-01/employees_old.csv"]
     assert_rows(platform.landing.read().select("employee_id"), ("recent",))
     [retired] = retired_folders(platform)
-    assert "/region=old/" in retired
+    assert retired.endswith("/region=old")
     assert maintain_platform(platform, as_of).pruned == []
 
 

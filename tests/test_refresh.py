@@ -23,7 +23,8 @@ def test_dying_between_any_step_and_its_note_loses_and_doubles_nothing(deploymen
     deployment.deliver(2, "north", record("stays"), record("moves", 2, department="IT"), record("joins", 2))
     assert statuses(deployment.chain().run(stop_after=(march(1), "fact"))) == {}
     platform = deployment.platform
-    assert platform.fact.exists() and not platform.history.exists()
+    under_way = platform.drafting(deployment.chain().intake.progress(march(1)).outcome("draft"))
+    assert under_way.fact.exists() and not under_way.history.exists() and not platform.fact.exists()
 
     crashed, record_step = [], Progress.record
 
@@ -67,6 +68,26 @@ def test_a_refused_run_is_taken_once_it_is_corrected_unless_a_later_one_is_loade
     assert_rows(deployment.platform.raw.read().select("employee_id"), ("E2",))
 
 
+def test_corrections_recover_a_run_without_doubling_rows_or_going_back_in_time(deployment):
+    for day, line in {1: record(""), 2: record("E2"), 3: record("")}.items():
+        deployment.deliver(day, "north", line)
+        deployment.deliver(day, "lakes", record("L"))
+    deployment.chain().intake.run()
+    for day in (1, 3):
+        deployment.deliver(day, "north", record(f"E{day}"), record("L"))
+    intake = deployment.chain().intake
+    assert_rows(
+        intake.account_for(intake.run()),
+        (march(1), "outdated", False, 3, 2),
+        (march(2), "accepted", False, 2, 2),
+        (march(3), "recovered", True, 3, 2),
+    )
+    assert_rows(deployment.platform.raw.read().select("employee_id"), ("E3",), ("L",))
+    versions = deployment.versions()
+    deployment.chain().intake.run()
+    assert deployment.versions() == versions
+
+
 def test_in_strict_mode_a_closed_gate_is_audited_raised_once_and_does_not_block_later_runs(deployment):
     checks = deployment.root / "checks.json"
     checks.write_text('[{"name": "two_people", "table": "fact", "sql": "SELECT 2 - count(*) FROM fact"}]')

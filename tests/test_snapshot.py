@@ -44,7 +44,9 @@ def test_only_a_later_change_time_or_an_absence_closes_a_version(history, snapsh
     actions = history.read().groupBy("merge_action").count()
     assert_rows(actions, ("kept", 3), ("closed_changed", 1), ("closed_deleted", 1), ("opened", 2))
 
+    folders = history.table.folder.matches("data/*")
     snapshot(6, *second)
+    assert history.table.folder.matches("data/*") == folders and history.version_counts() == (7, 5)
     assert_versions(history, *expected)
     assert_rows(history.read().select("merge_action").distinct(), ("kept",))
 
@@ -53,7 +55,7 @@ def test_intervals_never_overlap_when_keys_return_or_clocks_run_ahead(history, s
     items = [("returns", 1, 1), ("ahead", 1, 20)]
     snapshot(5, *items)
     snapshot(6)
-    closed_parts = dict(history.table.version().parts)
+    closed_parts = history.table.version().public_parts
     snapshot(7, *items)
     returned, ahead = [("returns", 1, 1, 6), ("returns", 1, 6, None)], [("ahead", 1, 20, 20), ("ahead", 1, 20, None)]
     assert_versions(history, *returned, *ahead)
@@ -61,6 +63,30 @@ def test_intervals_never_overlap_when_keys_return_or_clocks_run_ahead(history, s
     assert_rows(valid_at(history.read(), SPEC.keys, day(6)).select("item", "valid_from"), ("returns", day(6)))
 
 
+def test_a_run_reads_no_closed_version_yet_a_key_returns_after_its_last_end(history, snapshot, monkeypatch):
+    snapshot(5, ("returns", 1, 1), ("changes", 1, 1))
+    snapshot(6, ("changes", 2, 2))
+    read, files = history.table.read, []
+
+    def noting_files(*arguments, **options):
+        files.extend(read(*arguments, **options).inputFiles())
+        return read(*arguments, **options)
+
+    monkeypatch.setattr(history.table, "read", noting_files)
+    snapshot(7, ("returns", 1, None), ("changes", 3, 3))
+    snapshot(8, ("returns", 1, 1), ("changes", 3, 3))
+    assert files and not any("state=closed" in file for file in files)
+    changed = [("changes", 1, 1, 2), ("changes", 2, 2, 3), ("changes", 3, 3, None)]
+    assert_versions(history, ("returns", 1, 1, 6), ("returns", 1, 6, None), *changed)
+
+
+def test_a_history_stored_without_its_ends_is_taken_over(history, snapshot, frame):
+    columns = f"{SOURCE}, valid_from timestamp_ntz, valid_to timestamp_ntz, merge_action string, state string"
+    history.table.replace_parts(frame(columns, (1, "a", 1, day(1), day(1), day(4), "kept", "closed_1")), ["state"])
+    snapshot(5, ("a", 2, 2))
+    assert_versions(history, ("a", 1, 1, 4), ("a", 2, 4, None))
+
+
 @pytest.mark.parametrize("faulty", [[("a", 1, 3), ("a", 1, 3)], [(None, 1, 3)]], ids=["repeated", "null"])
 def test_a_source_with_a_bad_key_is_refused(history, snapshot, faulty):
     with pytest.raises(DuplicateKeyError):

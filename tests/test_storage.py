@@ -48,6 +48,23 @@ def test_appending_matches_columns_by_name_and_takes_each_load_once(table, frame
         table.append(frame("a int, b string", (7, "8")))
     assert_rows(table.read(), (1, 2), (3, 4))
     assert table.row_count() == 2
+    table.compact()
+    assert table.append(frame("a int, b int", (5, 6)), load_id="monday") == 0
+    assert len(table.read().inputFiles()) == 1 and table.row_count() == 2
+
+
+def test_a_draft_shows_all_its_tables_at_once_and_an_abandoned_one_never(warehouse, frame):
+    def write(draft: str, number: int):
+        drafting = warehouse.drafting(draft)
+        for name in "ab":
+            drafting.table("s", name).append(frame("n int", (number,)))
+        return drafting
+
+    write("abandoned", 1)
+    finished = write("finished", 2)
+    assert warehouse.tables() == []
+    finished.publish_draft()
+    assert [table.read().collect() for table in warehouse.tables()] == [[(2,)], [(2,)]]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):

@@ -15,6 +15,7 @@ from rosterlake.streaming import queries, sinks
 from rosterlake.streaming.changes import LiveFact, LiveHeadcount, LiveHistory
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_data import OddData, write_table, write_tables
+from tests.scale import plan_of
 
 STREAMED_TABLES = {
     "stream_land_extracts": "extract_files",
@@ -93,10 +94,33 @@ def test_a_late_change_splits_its_interval_and_a_correction_replaces_its_version
     assert_rows(versions, ("A", 1, 5), ("b", 5, 9), ("c", 9, None))
 
 
-def test_small_batches_are_appended_and_compacted_only_once_they_add_up(warehouse, frame):
+def test_small_batches_are_appended_and_compacted_only_once_they_add_up(spark, warehouse, frame):
     table = warehouse.table("live", "prices")
     prices = sinks.UpsertTable(table, ["item"], ["time"])
     for time, count, stored_rows in [(1, 100, 100), (2, 10, 110), (0, 10, 120), (3, 5, 100)]:
         prices.upsert(frame("item int, time int", *((item, time) for item in range(count))))
         assert table.row_count() == stored_rows
+        table.expose()
+        assert_rows(spark.table(str(table)), *prices.read().collect())
     assert_rows(prices.read().groupBy("time").count(), (3, 5), (2, 5), (1, 90))
+
+
+def test_views_show_neither_superseded_rows_nor_markers(spark, warehouse, frame, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_AT_GROWTH", 10)
+    fact, history = LiveFact(warehouse.table("viewed", "fact")), LiveHistory(warehouse.table("viewed", "history"))
+    for job in (fact, history):
+        for row in (change(1, 1), change(2, 2, is_active=False)):
+            job.apply(frame(SCHEMAS["employee_changes"], row))
+        job.table.expose()
+    assert spark.table("viewed.fact").collect() == [] and "removed" not in spark.table("viewed.fact").columns
+    assert_rows(spark.table("viewed.history").selectExpr("day(valid_from)", "day(valid_to)"), (1, 2), (2, None))
+
+
+def test_the_keys_of_a_small_batch_reach_the_scan(warehouse, frame, monkeypatch):
+    prices = sinks.UpsertTable(warehouse.table("live", "prices"), ["item"], ["time"])
+    prices.upsert(frame("item int, time int", *((item, 1) for item in range(100))))
+    for listed_keys, pushed in [(2, "In(item, [3,7])"), (1, "GreaterThanOrEqual(item,3), LessThanOrEqual(item,7)")]:
+        monkeypatch.setattr(sinks, "MAX_LISTED_KEYS", listed_keys)
+        found = prices.read_matching(frame("item int", (3,), (7,)), ["item"])
+        assert pushed in plan_of(found)
+        assert_rows(found, (3, 1), (7, 1))
