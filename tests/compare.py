@@ -1,11 +1,15 @@
 """Comparing Spark results with given rows, or with what DuckDB computes from the same files."""
 
 import math
+import tomllib
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text(encoding="utf-8"))
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -17,15 +21,23 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, shape: str | None = None) -> int:
     """Require the statement's columns and rows, in any row order. Returns the number of rows."""
     expected = connect(data_dir).sql(sql)
     assert result.columns == list(expected.columns)
-    rows = expected.fetchall()
-    assert_same_rows(result.collect(), rows)
+    rows = collect_in_shape(result, shape) if shape in SHAPES else result.collect()
+    assert_same_rows(rows, expected.fetchall())
     return len(rows)
 
 
+def collect_in_shape(result: DataFrame, query: str) -> list:
+    """Require the column types and the unique key that are declared for a query. Returns the rows."""
+    shape, rows = SHAPES[query], result.collect()
+    assert result.schema.simpleString() == StructType.fromDDL(shape["columns"]).simpleString()
+    assert not shape["key"] or len({tuple(row[name] for name in shape["key"]) for row in rows}) == len(rows)
+    return rows
+
+
 def assert_rows(result: DataFrame, *expected: Sequence) -> None:
     """Require exactly these rows, in any order."""
     assert_same_rows(result.collect(), expected)
