@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.batches import offsets_of, pack, ranges, slabs
 from rosterlake.llm.bins import best_fit_decreasing, lower_bound, renumbered, repack
 from rosterlake.llm.columns import long_id, or_empty
-from rosterlake.llm.tokenizing import Encoder, ship_tokenizer
+from rosterlake.llm.tokenizing import ship_encoder
 from rosterlake.storage.scratch import write_scratch
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -34,13 +34,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     (little-endian unsigned 32-bit integers). A null text is empty and gives just the end id. Every row is cut on its
     own, whether its id is null or repeated. Other columns are ignored.
     """
-    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
+    encoder = ship_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for slab in slabs(batches, "text"):
-            encoder = encoder or Encoder(tokenizer.value, end_id)
-            yield _pieces(slab["doc_id"], *encoder.encode(slab["text"]), capacity)
+            yield _pieces(slab["doc_id"], *encoder().encode(slab["text"]), capacity)
 
     return docs.select(long_id(), or_empty("text")).mapInArrow(cut, PIECES)
 

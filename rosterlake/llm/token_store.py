@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.batches import even_spans, offsets_of, pack, slabs
 from rosterlake.llm.columns import long_id, or_empty
 from rosterlake.llm.plane_files import PlaneLayout, ShardReader, ShardWriter
-from rosterlake.llm.tokenizing import Encoder, ship_tokenizer
+from rosterlake.llm.tokenizing import ship_encoder
 from rosterlake.session import task_count
 from rosterlake.storage.folder import Folder
 
@@ -53,17 +53,16 @@ def write_token_store(
     folder = Folder(spark, path)
     if folder.holds("manifest"):
         raise FileExistsError(f"{path} already holds a token store.")
-    shard_folder, tokenizer = (folder / "shards").uri(), ship_tokenizer(spark, tokenizer_path)
+    shard_folder, encoder = (folder / "shards").uri(), ship_encoder(spark, tokenizer_path, end_id)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remaining, encoder = slabs(batches, "text"), None
+        remaining = slabs(batches, "text")
         for number, first in enumerate(remaining):
-            encoder = encoder or Encoder(tokenizer.value, end_id)
             name = f"{first['range'][0].as_py():08}-{number:06}-{uuid.uuid4().hex}.planes"
             with _create(shard_folder, name) as sink:
-                shard = ShardWriter(sink, PlaneLayout(block_ids, encoder.id_bits, plane_bits), level)
+                shard = ShardWriter(sink, PlaneLayout(block_ids, encoder().id_bits, plane_bits), level)
                 for slab in chain([first], remaining):
-                    ids, offsets = encoder.encode(slab["text"])
+                    ids, offsets = encoder().encode(slab["text"])
                     shard.add(slab["doc_id"], np.diff(offsets), ids)
                     if shard.id_count >= shard_ids:
                         break

@@ -1,17 +1,16 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library.
 
 Most of a corpus is the same words over and over. So texts are cut where the tokenizer would cut them anyway, and a
-task asks the tokenizer about each distinct segment only once.
+worker remembers the ids of the segments that it has met.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,7 +18,7 @@ from rosterlake.llm.batches import offsets_of, pack, unpack
 
 ID_TYPE = np.dtype("<u4")
 
-REMEMBERED_SEGMENTS = 400_000
+REMEMBERED_SEGMENTS = 1_000_000
 SEGMENTS_PER_CALL = 256
 
 # Bytes that are white space, or may begin a white space character in UTF-8.
@@ -31,11 +30,6 @@ ENDS_WORD = np.isin(np.arange(256), list(b".,\n"))
 PROBE = "It's a test.txt, of the 12,5 kinds.\nOne  more\n\n  line\u00a0  here.) e\u0301té \u0301x 'll 中 a,b "
 
 
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer file, whose size its vocabulary fixes, to the executors. They need not see the path."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-
-
 class Encoder:
     """Gives texts the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, followed by ``end_id``."""
 
@@ -93,6 +87,22 @@ class Encoder:
             yield from map(ids.__getitem__, map(slice, bounds, bounds[1:]))
 
 
+def ship_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Encoder]:
+    """Send a tokenizer file, whose size its vocabulary fixes, to the executors, which need not see the path.
+
+    Returns the function by which a task gets its encoder.
+    """
+    shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        # A Python worker keeps a broadcast value for as long as its tasks use it, and with it the segments it knows.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(shipped.value["definition"], end_id)
+        return shipped.value["encoder"]
+
+    return encoder
+
+
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, before the space that leads a word, and between a word and the stop or break after it."""
     is_cut = np.zeros(len(data) + 1, bool)
