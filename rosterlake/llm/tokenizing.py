@@ -108,7 +108,8 @@ def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_offsets] = True
     spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces[~MAY_BE_SPACE[data[spaces + 1]]]] = True
+    # The byte after a text's last space belongs to the next text.
+    is_cut[spaces[~MAY_BE_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
     before_stops = np.flatnonzero(ENDS_WORD[data[1:]])
     is_cut[before_stops[IS_LETTER[data[before_stops]]] + 1] = True
     return np.flatnonzero(is_cut)

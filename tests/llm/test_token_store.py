@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -42,6 +42,7 @@ def test_segments_give_the_ids_of_whole_texts(tokenizer_dir, name):
     encoder = Encoder(tokenizer.to_str(), end_id=7)
 
     @settings(max_examples=400, deadline=None, database=None)
+    @example(["ends in white space\n\n ", "and goes on"])
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5))
     def check(texts):
         assert encoded(encoder, texts) == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
