@@ -3,6 +3,8 @@
 Every repeat in these patterns is possessive or bounded, so matching takes linear time and little stack on any text.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,11 @@ NUMBERS = {
 }
 
 # A name is a title and one or two capitalised words, or one of these given names and a capitalised word.
-TITLES = {"female": "Mrs Ms Miss Mme Mlle Frau Sra Srta".split(), "male": "Mr Herr Sr Sir Dr Prof".split()}
+TITLES = {
+    "female": "Mrs Ms Miss Mme Mlle Frau Sra Srta".split(),
+    "male": "Mr Herr Sr Sir".split(),
+    "neutral": "Mx Dr Prof".split(),
+}
 GIVEN_NAMES = {
     "female": """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Isabel Jane Jennifer Julia Laura
         Linda Lucía Maria María Marie Mary Monika Patricia Petra Sabine Sarah Sofia Sophie Susan Ursula
@@ -33,8 +39,8 @@ GIVEN_NAMES = {
 FEMALE_FAMILY_ENDING = r"(?:ва|на|ая|ου|ού|η)\z"
 
 NAME_WORD = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?+(?![\p{L}\p{N}])"
-TITLE = rf"(?:{'|'.join(TITLES['female'] + TITLES['male'])})\.? "
-GIVEN_NAME = rf"(?:{'|'.join(GIVEN_NAMES['female'] + GIVEN_NAMES['male'])})"
+TITLE = rf"(?:{'|'.join(chain(*TITLES.values()))})\.? "
+GIVEN_NAME = rf"(?:{'|'.join(chain(*GIVEN_NAMES.values()))})"
 FULL_NAME = rf"(?:{TITLE}(?:{NAME_WORD} )?|{GIVEN_NAME} (?:{GIVEN_NAME} )?){NAME_WORD}(?:-{NAME_WORD})?"
 
 _IDENTIFIER = rf"(?<![._%+-]){EMAIL}|(?=[\d+(])(?<!\d\.)(?:{'|'.join(NUMBERS.values())})(?![\p{{L}}\p{{N}}]|\.\d)"
@@ -73,14 +79,15 @@ def _entities_of(found: Column) -> Column:
 
 
 def _name_words(found: Column, words: Column) -> Column:
-    has_female_title = F.regexp_extract(found, r"\A\p{L}+", 0).isin(TITLES["female"])
+    title = F.regexp_extract(found, r"\A\p{L}+", 0)
+    by_title = F.coalesce(*(F.when(title.isin(titles), f"{gender} given") for gender, titles in TITLES.items()))
 
     def describe(word: Column, at: Column) -> Column:
         # A family name keeps the gender that its own ending shows, since relatives of either gender may share it.
         form = (
             F.when(word.isin(GIVEN_NAMES["female"]), "female given")
             .when(word.isin(GIVEN_NAMES["male"]), "male given")
-            .when((at == 0) & (F.size(words) > 1), F.when(has_female_title, "female given").otherwise("male given"))
+            .when((at == 0) & (F.size(words) > 1), by_title)
             .when(word.rlike(FEMALE_FAMILY_ENDING), "female family")
             .otherwise("male family")
         )

@@ -17,33 +17,29 @@ class Script(NamedTuple):
     vowels: str
     consonants: str
     stems: str
-    endings: dict[str, str]
+    endings: tuple[str, ...]
 
 
-LATIN_FAMILY_ENDINGS = "son ez berg ton ard ini mann ley"
+# Each script lists its endings in the order of these forms.
+FORMS = ("female given", "male given", "neutral given", "female family", "male family")
 SCRIPTS = {
     "Cyrillic": Script(
         "аеиоу",
         "бвгдзклмнпрстф",
         "Бор Вел Гал Дар Зор Кир Люб Мил Рад Свет Стан Яр",
-        {"female given": "ина ана ена", "male given": "ослав ий", "female family": "ова ева", "male family": "ов ев"},
+        ("ина ана ена", "ослав омир ий", "уша еня", "ова ева", "ов ев"),
     ),
     "Greek": Script(
         "αειου",
         "βγδθκλμνπρτφχ",
         "Αλκ Ανδρ Δημ Ευγ Θεοδ Καλλ Λεων Μελ Νικ Παυλ Στεφ Φιλ",
-        {"female given": "ία ίνα", "male given": "ος ίας", "female family": "ίδου άκη", "male family": "ίδης άκης"},
+        ("ία ίνα", "ος ίας", "ι ιο", "ίδου άκη", "ίδης άκης"),
     ),
     "Latin": Script(
         "aeiou",
         "bcdfghklmnprstvz",
         "Ad Alb Bern Cor Dor Em Fab Gerh Hel Jul Leon Luc Marc Nor Ros Val",
-        {
-            "female given": "ina ella iana ette ika ine",
-            "male given": "io ian ius ert ando ik",
-            "female family": LATIN_FAMILY_ENDINGS,
-            "male family": LATIN_FAMILY_ENDINGS,
-        },
+        ("ina ella iana ette ika ine", "io ian ius ert ando ik", "y en is", *["son ez berg ton ard ini mann ley"] * 2),
     ),
 }
 
@@ -124,8 +120,9 @@ def _name(script: Script, form: Column, seed: Column, attempt: Column) -> Column
         return F.concat(_pick(script.vowels, seed, 2 * at), _pick(script.consonants, seed, 2 * at + 1))
 
     middle = F.array_join(F.transform(F.array_repeat(F.lit(0), attempt), syllable), "")
-    endings = (F.when(form == name, _pick(choices.split(), seed, -1)) for name, choices in script.endings.items())
-    return F.concat(_pick(script.stems.split(), seed, -2), middle, F.coalesce(*endings))
+    endings = (_pick(choices.split(), seed, -1) for choices in script.endings)
+    ending = F.coalesce(*(F.when(form == name, ending) for name, ending in zip(FORMS, endings, strict=True)))
+    return F.concat(_pick(script.stems.split(), seed, -2), middle, ending)
 
 
 def _with_luhn_digit(digits: Column) -> Column:

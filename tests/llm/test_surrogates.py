@@ -22,11 +22,12 @@ CASES = [
     ("number 900-12-3456", r"number \d{3}-\d\d-\d{4}"),
     ("Then Laura Quill left. Ms. Quill, or Laura", r"Then ([A-Z][a-z]+[ae]) ([A-Z][a-z]+) left\. Ms\. \2, or \1"),
     ("Mr Zed Quill met Peter Quill", r"Mr [A-Z][a-z]+[^ae] (\w+) met [A-Z][a-z]+[^ae] \1"),
-    ("Ольга Выдумова и Иван Выдумов", r"[А-Я][а-я]+на [А-Я][а-я]+ва и [А-Я][а-я]+[вй] [А-Я][а-я]+в"),
+    ("Ольга Выдумова и Иван Выдумов", r"[А-Я][а-я]+на [А-Я][а-я]+ва и [А-Я][а-я]+[вйр] [А-Я][а-я]+в"),
+    ("ask Dr. Kit McQuill-Nib", r"ask Dr\. [A-Z][a-z]+(y|en|is) [A-Z][a-z]+-[A-Z][a-z]+"),
     ("Νίκος Πλαστός", r"[Α-Ω]\w+ς [Α-Ω]\w+ς"),
     ("Word " * 20_000 + "203.0.113.9", r"(Word ){20000}[\d.]+"),
 ]
-ORIGINALS = r"(?i)ann\.42|иван|555.0143|7946|1234|203\.0\.113|3456|Laura|Quill|Zed|Peter|Ольга|Выдумов|Νίκος|Πλαστός"
+ORIGINALS = r"(?i)ann\.42|иван|555.0143|7946|1234|203\.0\.113|3456|Laura|Quill|Zed|Nib|Peter|Ольга|Выдум|Νίκος|Πλαστός"
 HARMLESS = "Apache License, Version 2.0. Build 1.2.3.4.5 of 2024-01-15, 999.1.1.1, ab1234123412341234cd. Laura sings."
 
 
