@@ -112,7 +112,8 @@ class Page:
         elif tag not in EMPTY_TAGS and not attributes.endswith((" /", '"/')):
             if tag in self._skipped[-1:]:
                 self._skipped.append(tag)
-            elif not self._skipped and _read_markup(tag, attributes)[1]:
+            # In a code listing, class names such as "comment" only choose a colour.
+            elif not (self._skipped or self._open["pre"]) and _read_markup(tag, attributes)[1]:
                 self._skipped, self._skipped_within = [tag], self._current
             self._in_link |= tag == "a"
 

@@ -40,10 +40,11 @@ def unmarked_page(page_id: int, lines: list[str]) -> str:
         ("<p>a</div></p>b<table><tr><td>c<td>d<tr><td>e</table><p>cut <a href='", "a\nb\nc\nd\ne\ncut"),
         ("<div><a href='/'>Home</a> <a href='/a'>About</a></div><div><p>Body &lt;p&gt;</div>", "Body <p>"),
         ("<form><h1>Title</h1><p>All in one form</p><button>Go</button></form>", "Title\nAll in one form"),
+        ("<pre>x = 1 <span class='comment'># one</span></pre>", "x = 1 # one"),
         ("<nav>only a menu</nav><script>never closed", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=["marked", "plain", "broken", "menu", "wrapped", "nothing", "deep"],
+    ids=["marked", "plain", "broken", "menu", "wrapped", "listing", "nothing", "deep"],
 )
 def test_a_page_on_its_own(html, text):
     assert main_text(Page(html), set()) == text
