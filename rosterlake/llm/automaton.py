@@ -167,7 +167,8 @@ def _minimise(byte_classes: bytes, transitions: np.ndarray, accepts: np.ndarray)
     """Start from groups of states that accept alike, and split them until their members also move alike."""
     signatures, group_count = accepts, 0
     while True:
-        _, leaders, groups = np.unique(signatures, axis=0, return_index=True, return_inverse=True)
+        whole_rows = signatures.view(f"V{signatures.strides[0]}").ravel()
+        _, leaders, groups = np.unique(whole_rows, return_index=True, return_inverse=True)
         if len(leaders) == group_count:
             moves = groups[transitions[leaders]].astype(np.int32)
             return Automaton(byte_classes, moves, accepts[leaders], int(groups[0]))
