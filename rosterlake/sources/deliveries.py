@@ -1,6 +1,7 @@
 """What the regional systems delivered: CSV files, either lying in folders or already collected into tables."""
 
 import hashlib
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
@@ -13,7 +14,6 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.errors import IngestionError
 from rosterlake.functions.csv_text import has_unclosed_quote
 from rosterlake.operators.joins import Lookup, lookup_join
 from rosterlake.session import local_frame
@@ -22,6 +22,8 @@ from rosterlake.sources.tables import SCHEMAS, read_table
 from rosterlake.storage.folder import Entry, Folder
 from rosterlake.storage.scratch import write_scratch
 
+log = logging.getLogger(__name__)
+
 # An extract is named employees_<region>.csv, in exactly this case.
 EXTRACT_PREFIX = "employees_"
 EXTRACT_SUFFIX = ".csv"
@@ -87,9 +89,7 @@ class Delivery:
         """Read any number of extracts in one scan. A quoted field may span lines.
 
         The lines are copied to the scratch space, so what is validated is what lands even if a file changes meanwhile.
-
-        Raises:
-            IngestionError: if the parts of one extract have different headers.
+        An extract whose parts have different headers has none, so that it is rejected and the others are not held up.
         """
         if not extracts:
             return cls(*(local_frame(spark, [], SCHEMAS[name]) for name in ("extract_files", "extract_lines")))
@@ -99,7 +99,8 @@ class Delivery:
             own_parts = parts_of[extract.file_id]
             header, *others = {part.header for part in own_parts} or {None}
             if others:
-                raise IngestionError(f"In {extract.location.path}, one part's header does not conform to another's.")
+                log.error("In %s, one part's header does not conform to another's.", extract.location.path)
+                header = None
             files.append((extract.file_id, extract.run_date, extract.name, header, extract.arrived_at))
             for index, part in enumerate(own_parts):
                 first_id = index * ((2**63 - 1) // len(own_parts))

@@ -69,13 +69,14 @@ def test_the_last_line_wins_a_tie_however_the_file_is_split(spark, deployment):
     assert_rows(raw_columns(deployment, "employee_id", "salary"), ("E1", "499"), ("E2", "2.9"))
 
 
-def test_parts_of_one_extract_must_share_their_header(deployment):
+def test_parts_of_one_extract_must_share_their_header(deployment, caplog):
     parts = deployment.folder(1) / "employees_north.csv"
     parts.mkdir()
     for number, header in enumerate([HEADER, HEADER.replace("department,salary", "salary,department")]):
         (parts / f"part-{number}.csv").write_text(f"{header}\n{record('E1')}")
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(IngestionError, match="employees_north.csv"):
         deployment.ingest(1)
+    assert "header does not conform" in caplog.text
     assert not deployment.platform.raw.exists()
 
 
