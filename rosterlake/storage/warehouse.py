@@ -228,8 +228,11 @@ class Table:
         in_table = F.regexp_extract("_file", r".*/(data/[0-9a-f]{32}/.*)", 1)
         stale = {unquote(path) for [path] in find(located).select("_file").distinct().select(in_table).collect()}
         folder, count = self._write(self._in_stored_layout(change(self._scan(before, stale)), before), layout)
-        places = [*self._apart_from(stale, before.parts.values())]
-        places += self.folder.matches(folder + "/*=*" * len(layout.partition_by)) if count else []
+        # Spark can't read several partitioned writes at once, so from now on the table names their innermost folders.
+        innermost = "/*=*" * len(layout.partition_by)
+        stored = self.folder.matches(before.parts[WHOLE] + innermost) if WHOLE in before.parts else []
+        places = [*self._apart_from(stale, [*stored, *before.parts_without([WHOLE]).values()])]
+        places += self.folder.matches(folder + innermost) if count else []
         self._publish(number, before.schema, {place: place for place in places}, before.notes)
 
     def replace_parts(

@@ -75,6 +75,15 @@ def test_a_changed_employee_leaves_other_months_files_alone_and_no_stale_row(spa
             assert_rows(rows.select("employee_id", "hired_month"), *months.items())
 
 
+def test_a_newcomer_is_added_to_a_partitioned_fact_without_rewriting_any_file(fact, frame):
+    columns = "employee_id string, updated_at timestamp_ntz, hire_date date, department string"
+    fact_load(fact, by_hire_month=True).apply(frame(columns, ("a", MON, date(2020, 5, 17), "it")))
+    files = set(fact.read().inputFiles())
+    fact_load(fact, by_hire_month=True).apply(frame(columns, ("b", TUE, date(2020, 5, 2), "it")))
+    assert files < set(fact.read().inputFiles())
+    assert_rows(fact.read().groupBy("hired_month").count(), (date(2020, 5, 1), 2))
+
+
 def test_only_the_keys_of_a_batch_count_towards_its_broadcast(spark, frame):
     batch = frame(COLUMNS, ("a", MON, "long note " * 1000))
     with configured(spark, {MAX_BROADCAST_BYTES_SETTING: 100}):
