@@ -1,20 +1,39 @@
 """Helpers for the Arrow batches that a task works on."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLAB_BYTES = 4 * 1024**2
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 1024**2
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    A batch lies in several buffers at once, all outside the JVM's heap. So unless the session has chosen a batch size,
+    this gives it one of an eighth of Spark's default.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+    return rows.mapInArrow(work, schema)
+
 
 def slabs(batches: Iterable[pa.RecordBatch], column: str, size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slabs of about ``size`` bytes of a column, to bound a task's working memory."""
     for batch in batches:
         for start, stop in even_spans(pc.binary_length(batch[column]).fill_null(0).to_numpy(), size):
             yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 def even_spans(weights: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.batches import offsets_of, pack, slabs, unpack
+from rosterlake.llm.batches import map_texts, offsets_of, pack, slabs, unpack
 from rosterlake.llm.columns import long_id, or_empty
 from rosterlake.llm.word_classes import (
     MAX_LISTED_WORD_BYTES,
@@ -123,7 +123,7 @@ def _tag(rows: DataFrame, vocabulary: Vocabulary, clustering: Clustering, broadc
             yield pa.record_batch([slab["doc_id"], slab["held_out"], *found, *sums], names)
 
     # Written down, the row numbers stay with their rows whichever tasks are redone later.
-    tagged = write_scratch(rows.mapInArrow(tag, TAGGED).withColumn("row", F.monotonically_increasing_id())).rows
+    tagged = write_scratch(map_texts(rows, tag, TAGGED).withColumn("row", F.monotonically_increasing_id())).rows
     mentions = tagged.select("row", F.inline("rare"))
     mentions = salted_join(mentions, vocabulary.words.where(~is_frequent), ["word"], "inner")
     terms = F.lit(1.0), *(F.log10(F.col("count") + more) for more in (BASE_PSEUDO_COUNT, -DISCOUNT))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.batches import offsets_of, pack, ranges, slabs
+from rosterlake.llm.batches import map_texts, offsets_of, pack, ranges, slabs
 from rosterlake.llm.bins import best_fit_decreasing, lower_bound, renumbered, repack
 from rosterlake.llm.columns import long_id, or_empty
 from rosterlake.llm.tokenizing import ship_encoder
@@ -40,7 +40,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         for slab in slabs(batches, "text"):
             yield _pieces(slab["doc_id"], *encoder().encode(slab["text"]), capacity)
 
-    return docs.select(long_id(), or_empty("text")).mapInArrow(cut, PIECES)
+    return map_texts(docs.select(long_id(), or_empty("text")), cut, PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, *, partition_size: int = 8192, exchanges: int = 3) -> DataFrame:

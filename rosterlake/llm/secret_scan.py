@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.automaton import SEPARATOR, compile_anchored, compile_start_finder
-from rosterlake.llm.batches import slabs, unpack
+from rosterlake.llm.batches import map_texts, slabs, unpack
 from rosterlake.llm.columns import long_id
 
 
@@ -119,7 +119,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -
             yield pa.record_batch({"doc_id": slab["doc_id"], "secrets": secrets})
 
     schema = "doc_id long, secrets array<struct<kind: string, start: long, end: long>>"
-    return docs.select(long_id(), "text").mapInArrow(scan, schema)
+    return map_texts(docs.select(long_id(), "text"), scan, schema)
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, mark: str = "[SECRET]") -> DataFrame:
@@ -139,7 +139,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES,
             yield pa.record_batch({name: changed.get(name, slab[name]) for name in slab.column_names})
 
     rows = docs.withColumn("n_secrets", F.lit(0).cast("long"))
-    return rows.mapInArrow(redact, rows.schema)
+    return map_texts(rows, redact, rows.schema)
 
 
 def _redacted(text: str, spans: list[Span], mark: str) -> str:

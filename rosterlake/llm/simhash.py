@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.batches import lower_words, offsets_of, ranges, run_starts, slabs, unpack
+from rosterlake.llm.batches import lower_words, map_texts, offsets_of, ranges, run_starts, slabs, unpack
 from rosterlake.llm.bit_slices import link_within_groups
 from rosterlake.llm.columns import LAST_ID, ROW_KEY, long_id, or_empty, row_key
 from rosterlake.operators.components import connected_components
@@ -50,7 +50,7 @@ def fingerprint(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             yield slab.drop_columns("text").append_column("fingerprint", pa.array(prints))
 
     rows = docs.select(long_id(), *row_key(), or_empty("text"))
-    return rows.mapInArrow(add_fingerprints, "doc_id long, id_key long, content_key long, fingerprint long")
+    return map_texts(rows, add_fingerprints, "doc_id long, id_key long, content_key long, fingerprint long")
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from rosterlake.llm.batches import slabs
+from rosterlake.llm.batches import map_texts, slabs
 from rosterlake.llm.columns import ROW_KEY, long_id, or_empty, row_key
 from rosterlake.llm.dom import RUNNING_TEXT_TAGS, Element, Page
 from rosterlake.llm.pruning import main_text
@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3, min_pages: int =
             yield slab.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     marked = lookup_join(pages, cuts, ROW_KEY, "left").drop(*ROW_KEY)
-    texts = marked.mapInArrow(prune, "page_id long, url string, text string")
+    texts = map_texts(marked, prune, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -76,7 +76,7 @@ def node_occurrences(pages: DataFrame) -> DataFrame:
             rows = [(*key, *node) for *key, host, html in zip(*columns, strict=True) for node in _nodes(host, html)]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
-    described = _keyed(pages).select(*ROW_KEY, "host", "html").mapInArrow(describe, OCCURRENCES)
+    described = map_texts(_keyed(pages).select(*ROW_KEY, "host", "html"), describe, OCCURRENCES)
     return described.withColumn("node", F.element_at("path", -1))
 
 

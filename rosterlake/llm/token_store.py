@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterlake.llm.batches import even_spans, offsets_of, pack, slabs
+from rosterlake.llm.batches import even_spans, map_texts, offsets_of, pack, slabs
 from rosterlake.llm.columns import long_id, or_empty
 from rosterlake.llm.plane_files import PlaneLayout, ShardReader, ShardWriter
 from rosterlake.llm.tokenizing import ship_encoder
@@ -69,7 +69,7 @@ def write_token_store(
                 documents, size = shard.finish(), sink.tell()
             yield _manifest_row(name, documents, size)
 
-    _in_id_order(docs).mapInArrow(write_shards, MANIFEST).write.parquet((folder / "manifest").path)
+    map_texts(_in_id_order(docs), write_shards, MANIFEST).write.parquet((folder / "manifest").path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

@@ -5,12 +5,13 @@ worker remembers the ids of the segments that it has met.
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -18,7 +19,8 @@ from rosterlake.llm.batches import offsets_of, pack, unpack
 
 ID_TYPE = np.dtype("<u4")
 
-REMEMBERED_SEGMENTS = 1_000_000
+REMEMBERED_BYTES = 32 * 1024**2
+MAX_CHUNKS = 256
 SEGMENTS_PER_CALL = 256
 
 # Bytes that are white space, or may begin a white space character in UTF-8.
@@ -40,7 +42,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"segment": pa.binary(), "ids": pa.binary()}).empty_table()
         probe = pa.array([PROBE])
         cuts_cleanly = np.array_equal(self._by_segments(probe)[0], self._whole(probe)[0])
         self._encode = self._by_segments if cuts_cleanly else self._whole
@@ -64,27 +66,41 @@ class Encoder:
         data, text_offsets = unpack(texts)
         cuts = _cuts(data, text_offsets)
         segments = pack(data, cuts).dictionary_encode()
-        distinct_ids = self._recall(segments.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = unpack(distinct_ids.take(segments.indices), ID_TYPE)
+        ids, offsets = unpack(self._recall(segments.dictionary).take(segments.indices), ID_TYPE)
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _recall(self, segments: list[str]) -> pa.Array:
-        answers = list(map(self._known.get, segments))
-        unknown = [place for place, ids in enumerate(answers) if ids is None]
-        has_room = len(self._known) < REMEMBERED_SEGMENTS
-        for place, ids in zip(unknown, self._ask([segments[place] for place in unknown]), strict=True):
-            answers[place] = ids
-            if has_room and len(ids) <= 64:
-                self._known[segments[place]] = ids
-        return pa.array(answers, pa.large_binary())
-
-    def _ask(self, segments: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(segments), SEGMENTS_PER_CALL):
-            some = segments[start : start + SEGMENTS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize).tolist()
-            yield from map(ids.__getitem__, map(slice, bounds, bounds[1:]))
+    def _recall(self, segments: pa.Array) -> pa.Array:
+        """The ids of distinct segments: from memory, or else from the tokenizer."""
+        if self._known["segment"].num_chunks > MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+        wanted = pc.index_in(self._known["segment"], segments)
+        places, answers = [wanted.drop_null().to_numpy()], self._known["ids"].filter(wanted.is_valid()).chunks
+        is_new = np.bincount(places[0], minlength=len(segments)) == 0
+        data, offsets = unpack(segments)
+        is_word = _leads_word(data, offsets[:-1]) & (np.diff(offsets) > 1)
+        for chosen, can_join in ((is_new & is_word, True), (is_new & ~is_word, False)):
+            places.append(np.flatnonzero(chosen))
+            answers.append(self._ask(segments.filter(chosen), can_join))
+            if self._known.get_total_buffer_size() < REMEMBERED_BYTES and chosen.any():
+                learned = pa.table({"segment": segments.filter(chosen), "ids": answers[-1]})
+                self._known = pa.concat_tables([self._known, learned])
+        return pa.concat_arrays(answers).take(np.argsort(np.concatenate(places)))
+
+    def _ask(self, segments: pa.Array, can_join: bool) -> pa.Array:
+        """Tokenise many segments per call. Words with their space ``can_join`` into one text, which is quicker."""
+        texts, ids, counts = segments.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), [], []
+        for first in range(0, len(texts), SEGMENTS_PER_CALL):
+            some = texts[first : first + SEGMENTS_PER_CALL]
+            if can_join:
+                encoding = self._tokenizer.encode("".join(some), add_special_tokens=False)
+                starts = [start for start, _ in encoding.offsets]
+                owners = np.searchsorted(np.cumsum(list(map(len, some))), starts, side="right")
+            else:
+                encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+                owners = encoding.word_ids
+            ids += encoding.ids
+            counts += np.bincount(owners, minlength=len(some)).tolist()
+        return pack(np.array(ids, ID_TYPE), offsets_of(counts))
 
 
 def ship_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Encoder]:
@@ -107,9 +123,14 @@ def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, before the space that leads a word, and between a word and the stop or break after it."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_offsets] = True
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    spaces = np.flatnonzero(data == ord(" "))
     # The byte after a text's last space belongs to the next text.
-    is_cut[spaces[~MAY_BE_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    is_cut[spaces[_leads_word(data, spaces) & ~is_cut[spaces + 1]]] = True
     before_stops = np.flatnonzero(ENDS_WORD[data[1:]])
     is_cut[before_stops[IS_LETTER[data[before_stops]]] + 1] = True
     return np.flatnonzero(is_cut)
+
+
+def _leads_word(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Whether there is a space at each position, and then something that is surely no white space."""
+    return (data[positions] == ord(" ")) & ~MAY_BE_SPACE[data.take(positions + 1, mode="clip")]

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.batches import lower_words, offsets_of, run_starts, slabs
+from rosterlake.llm.batches import lower_words, map_texts, offsets_of, run_starts, slabs
 from rosterlake.llm.exchange import class_bigrams, exchange, neighbour_gains
 
 # Longer words never enter a list that is held in memory; they are handled like rare ones.
@@ -100,7 +100,7 @@ def cluster_words(texts: DataFrame, clustering: Clustering) -> DataFrame:
             chosen = np.where(settled == clustering.unknown, (neighbours @ gains).argmax(axis=1), settled)
             yield pa.record_batch({"word": words, "count": counts, "word_class": chosen.astype(np.int32)})
 
-    tallies = texts.mapInArrow(tally, "word string, count long, neighbours array<long>")
+    tallies = map_texts(texts, tally, "word string, count long, neighbours array<long>")
     by_word = tallies.repartition("word").sortWithinPartitions("word")
     return by_word.mapInArrow(assign, "word string, count long, word_class int")
 
@@ -131,7 +131,7 @@ def _core_words(texts: DataFrame, how_many: int) -> pa.Array:
             if len(counted := pa.record_batch({"word": words.distinct, "count": np.bincount(words.ids)})):
                 yield counted.take(pc.select_k_unstable(counted, candidate_count, order))
 
-    candidates = _most_frequent(texts.mapInArrow(leaders, "word string, count long"), candidate_count)
+    candidates = _most_frequent(map_texts(texts, leaders, "word string, count long"), candidate_count)
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(candidates), np.int64)
@@ -140,7 +140,7 @@ def _core_words(texts: DataFrame, how_many: int) -> pa.Array:
             counts += np.bincount(places.to_numpy(), minlength=len(counts))
         yield pa.record_batch({"word": candidates, "count": counts}).filter(counts > 0)
 
-    return _most_frequent(texts.mapInArrow(recount, "word string, count long"), how_many)
+    return _most_frequent(map_texts(texts, recount, "word string, count long"), how_many)
 
 
 def _most_frequent(counts: DataFrame, how_many: int) -> pa.Array:
@@ -159,7 +159,7 @@ def _core_bigrams(texts: DataFrame, core: pa.Array) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield count_pairs(map(symbols, slabs(batches, "text")), size)
 
-    return collect_matrix(texts.mapInArrow(count, "cell long, count long"), size)
+    return collect_matrix(map_texts(texts, count, "cell long, count long"), size)
 
 
 def _neighbour_tallies(words: Words, classes: np.ndarray, clustering: Clustering) -> pa.RecordBatch:
