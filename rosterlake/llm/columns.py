@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, white space is just the space and the ASCII controls from tab to carriage return.
+WORD = r"\S+"
 
 # What is found out about a row is joined back to it by these columns. They also work for null and repeated ids.
 ROW_KEY = ("id_key", "content_key")

@@ -1,42 +1,45 @@
 """Counts over a whole text, as Spark expressions. None of them shuffles, and none takes a null text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rosterlake.llm.columns import WORD, let, total
 
-# The contents of regular-expression character classes. Letters without case, and accents, count as lower case.
-LOWER = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-DIGIT = r"\p{N}"
-MARKS = {
-    "upper": r"\p{Lu}\p{Lt}",
-    "line_break": r"\x09-\x0D",
-    "punctuation": r""".,;:!?'"()¡¿。、，\p{Pd}\p{Pi}\p{Pf}""",
-    "symbol": r"#*$%&|<>",
+NUMBER = r"\p{N}+"
+
+# A character belongs to the first of these classes that matches it.
+CLASS_PATTERNS = {
+    "lower": r"\p{Ll}+",
+    "upper": r"\p{Lu}+",
+    "symbol": r"[#*$%&|<>]+",
+    "line_break": r"\s+",
+    "punctuation": r"\p{P}+",
+    "caseless": r"[\p{L}\p{M}]+",
+    "number": NUMBER,
 }
-CHARACTER_CLASSES = ("lower", "space", "number", *MARKS, "other")
+CHARACTER_CLASSES = ("space", *CLASS_PATTERNS, "other")
 
 
 def character_classes(text: Column) -> Column:
     """A struct with the number of code points in each of the ``CHARACTER_CLASSES``.
 
     A run of digits counts once, so that an account or telephone number doesn't make a letter look like a table.
+    Each class is counted by removing it. The largest go first, so the later patterns have little left to read.
     """
 
-    def count(spaced_marks: Column, marks: Column) -> Column:
-        return F.struct(
-            (F.length(text) - F.length(spaced_marks)).alias("lower"),
-            (F.octet_length(spaced_marks) - F.octet_length(marks)).alias("space"),
-            F.regexp_count(spaced_marks, F.lit(f"{DIGIT}+")).alias("number"),
-            *(F.length(_without(marks, f"^{members}")).alias(name) for name, members in MARKS.items()),
-            F.length(_without(marks, DIGIT + "".join(MARKS.values()))).alias("other"),
-        )
-
-    def without_spaces(spaced_marks: Column) -> Column:
-        return let(F.replace(spaced_marks, F.lit(" "), F.lit("")), lambda marks: count(spaced_marks, marks))
+    def count(rest: Column, counts: dict[str, Column]) -> Column:
+        name = CHARACTER_CLASSES[len(counts)]
+        if name in CLASS_PATTERNS:
+            without = F.regexp_replace(rest, CLASS_PATTERNS[name], "")
+            return let(without, lambda left: count(left, counts | {name: F.length(rest) - F.length(left)}))
+        numbers = F.when(counts["number"] > 0, F.regexp_count(text, F.lit(NUMBER))).otherwise(0)
+        counts = counts | {"number": numbers, name: F.length(rest)}
+        return F.struct(*(counts[each].alias(each) for each in CHARACTER_CLASSES))
 
-    # Lower case and spaces make up nearly all of a text, so the other classes are counted in what little is left.
-    return let(_without(text, LOWER), without_spaces)
+    unspaced = F.replace(text, F.lit(" "), F.lit(""))
+    return let(unspaced, lambda rest: count(rest, {"space": F.octet_length(text) - F.octet_length(rest)}))
 
 
 def repeated_lines(text: Column) -> Column:
@@ -48,27 +51,41 @@ def repeated_lines(text: Column) -> Column:
 def repeated_words(words: Column, width: int) -> Column:
     """The number of words within any window of ``width`` words that occurs more than once, the first time included.
 
-    Hashes settle that most texts have no such window. The windows of the others are compared as text.
+    Each word is reduced to one byte, so that a window is hashed in one step. The hash and the window's start share a
+    long, which sorts quickly. Only the few windows whose hash recurs are then compared as text.
     """
 
-    def windows(describe) -> Column:
-        first_words = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
-        return F.transform(first_words, lambda word, at: describe(at, word, *(words[at + n] for n in range(1, width))))
+    def hashed_windows(codes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - width + 1)
+        return F.transform(starts, lambda at: F.shiftleft(F.xxhash64(F.substring(codes, at, width)), 32).bitwiseOR(at))
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        text = F.concat_ws(" ", *(F.element_at(words, start + step) for step in range(width)))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def covered(starts: Column) -> Column:
+        return total(_with_next(starts, lambda start, following: F.least(following - start, F.lit(width))), "int")
+
+    codes = F.encode(F.array_join(F.transform(words, lambda word: F.char(F.crc32(word))), ""), "ISO-8859-1")
+    suspects = _recurring(let(codes, hashed_windows), lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    repeated = _recurring(F.transform(suspects, spelled), lambda one, other: one["text"] == other["text"])
+    return F.when(F.size(words) <= width, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
+
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+def _recurring(entries: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
+    """The entries that are like some other. Like entries must sort next to each other."""
 
-        return let(F.sort_array(F.filter(ordered, has_twin)["start"]), union_length)
+    def select(ordered: Column, like_next: Column) -> Column:
+        chosen = F.filter(ordered, lambda _, at: like_next[at] | F.get(like_next, at - 1))
+        return F.when(F.array_contains(like_next, True), chosen).otherwise(F.array())
 
-    def union_length(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(width))), "int")
+    def compare(ordered: Column) -> Column:
+        return let(_with_next(ordered, are_alike), lambda like_next: select(ordered, like_next))
 
-    hashes = windows(lambda _, *window: F.xxhash64(*window))
-    spelled = windows(lambda at, *window: F.struct(F.concat_ws(" ", *window).alias("text"), at.alias("start")))
-    all_differ = F.size(F.array_distinct(hashes)) >= F.size(words) - width + 1
-    return F.when(all_differ, 0).otherwise(let(F.sort_array(spelled), covered))
+    return let(F.sort_array(entries), compare)
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.regexp_replace(text, f"[{characters}]+", "")
+def _with_next(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with the one after it, and the last with null."""
+    return F.zip_with(values, F.slice(values, 2, F.size(values)), combine)
