@@ -2,7 +2,7 @@
 
 A spaced seed hashes the tokens under the ones of a mask and ignores those under its zeros. Seeds from every position
 of every text are joined with the benchmark's. A hit only proposes an alignment of a text with an item; the tokens
-around it are then compared one by one. The texts themselves are shuffled only if the hits are too many to broadcast.
+around it are then compared one by one. If the seeds of the benchmark fit a broadcast, all this takes one scan.
 """
 
 from dataclasses import dataclass
@@ -52,19 +52,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     item_key = (part.alias(name) for part, name in zip(row_key("item_id"), ITEM_KEY, strict=True))
     items = Lookup.measure(benchmark.select(*item_key, long_id("item_id"), _tokens().alias("item_tokens")).distinct())
     item_seeds = _seeds(items.rows.withColumn("length", F.size("item_tokens")), F.col("item_tokens"), rule.masks)
-    item_seeds = item_seeds.select("seed", *ITEM_KEY, "length", F.col("position").alias("item_position"))
-
-    texts = docs.select(*row_key(), "text")
-    seeds = _seeds(texts, _tokens(), rule.masks).select(*ROW_KEY, "position", "seed")
-    alignments = (
-        lookup_join(seeds, item_seeds, ["seed"], "inner")
-        .select(*ROW_KEY, *ITEM_KEY, "length", (F.col("position") - F.col("item_position")).alias("shift"))
-        .distinct()
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_list(F.struct(*ITEM_KEY, "length", "shift")).alias("alignments"))
-    )
-    suspects = computed_once(lookup_join(texts, alignments, ROW_KEY, "inner"), tokens=_tokens())
-    passages = suspects.select(*ROW_KEY, F.inline(F.transform("alignments", _with_passage)))
+    places = (F.col(name).alias(f"item_{name}") for name in ("position", "previous_seed"))
+    item_seeds = item_seeds.select("seed", *ITEM_KEY, "length", *places)
+
+    passages = _passages(docs.select(*row_key(), "text"), Lookup.measure(item_seeds), rule.masks)
     verified = computed_once(items.join(passages, ITEM_KEY, "inner"), overlap=_verify(rule))
     return verified.where("overlap IS NOT NULL").select(*ROW_KEY, "item_id", "overlap.*").distinct()
 
@@ -98,20 +89,39 @@ def _tokens() -> Column:
 
 
 def _seeds(rows: DataFrame, tokens: Column, masks: tuple[str, ...]) -> DataFrame:
-    """Repeat each row for every ``position`` and mask that fits there, with the hash under the mask as ``seed``."""
+    """Repeat each row for every ``position`` and mask that fits there, with its ``seed`` and ``previous_seed``."""
     hashes, position = F.col("hashes"), F.col("position")
 
-    def seed(mask: str) -> Column:
-        chosen = (hashes[position + offset] for offset, flag in enumerate(mask) if flag == "1")
-        return F.when(position + len(mask) <= F.size(hashes), F.xxhash64(F.lit(int(mask, 2)), *chosen))
+    def seed(mask: str, start: Column) -> Column:
+        chosen = (hashes[start + offset] for offset, flag in enumerate(mask) if flag == "1")
+        return F.when(start.between(0, F.size(hashes) - len(mask)), F.xxhash64(F.lit(int(mask, 2)), *chosen))
+
+    previous = (F.when(F.col("mask") == number, seed(mask, position - 1)) for number, mask in enumerate(masks))
+    return (
+        computed_once(rows, hashes=F.transform(tokens, lambda token: F.xxhash64(token)))
+        .select("*", F.posexplode(hashes).alias("position", "token_hash"))
+        .select("*", F.posexplode(F.array(*(seed(mask, position) for mask in masks))).alias("mask", "seed"))
+        .where("seed IS NOT NULL")
+        .withColumn("previous_seed", F.coalesce(*previous))
+    )
+
 
-    hashed = computed_once(rows, hashes=F.transform(tokens, lambda token: F.xxhash64(token)))
-    positions = hashed.select("*", F.posexplode(hashes).alias("position", "token_hash"))
-    return positions.withColumn("seed", F.explode(F.array(*map(seed, masks)))).where("seed IS NOT NULL")
+def _passages(texts: DataFrame, item_seeds: Lookup, masks: tuple[str, ...]) -> DataFrame:
+    """Each alignment that a seed hits, with the ``passage`` of the text that lies opposite the item."""
+    hits = item_seeds.join(_seeds(computed_once(texts, tokens=_tokens()), F.col("tokens"), masks), ["seed"], "inner")
+    # A copied passage is hit at every position, and the first hit of such a run says it all.
+    hits = hits.where("(previous_seed = item_previous_seed) IS NOT TRUE")
+    alignment = F.struct(*ITEM_KEY, "length", (F.col("position") - F.col("item_position")).alias("shift"))
+    if item_seeds.is_small:
+        return hits.select(*ROW_KEY, F.inline(F.array(_with_passage(alignment)))).distinct()
+    # A shuffle would copy a text's tokens with each of its seeds, so the texts that have hits are fetched afterwards.
+    alignments = hits.groupBy(*ROW_KEY).agg(F.collect_set(alignment).alias("alignments"))
+    suspects = computed_once(lookup_join(texts, alignments, ROW_KEY, "inner"), tokens=_tokens())
+    return suspects.select(*ROW_KEY, F.inline(F.transform("alignments", _with_passage)))
 
 
 def _with_passage(alignment: Column) -> Column:
-    """Add the row's ``tokens`` that lie opposite the item. An item may begin before the text or end after it."""
+    """Add the row's ``tokens`` from the ``first`` one on. An item may begin before the text or end after it."""
     first = F.greatest(alignment["shift"], F.lit(0))
     passage = F.slice("tokens", first + 1, alignment["shift"] + alignment["length"] - first)
     return alignment.withField("first", first).withField("passage", passage)

@@ -60,6 +60,12 @@ def test_only_contaminated_rows_are_dropped(frame, documents, items, odd_rows):
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(odd_rows)
 
 
+def test_a_very_long_item_is_one_overlap(frame, documents):
+    book = prose(random.Random(20), 30_000)
+    [row] = flag_contaminated(documents([(1, f"Preface. {book}")]), frame(BENCHMARK, (7, book))).collect()
+    assert row.overlaps == [(1, 30_001, 7, 30_000)]
+
+
 def test_empty_tables(frame, documents, items):
     assert flag_contaminated(documents([]), frame(BENCHMARK, *items)).collect() == []
     assert flag_contaminated(documents(items[:1]), frame(BENCHMARK)).collect() == [(0, False, [], [])]
