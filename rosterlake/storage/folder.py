@@ -4,6 +4,7 @@ import json
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,9 +29,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @cached_property
+    def _hadoop(self):
+        path_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        return path_class(f"{self.path}/.").getFileSystem(self.spark._jsc.hadoopConfiguration()), path_class
+
     def _locate(self, name: str = "."):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        file_system, path_class = self._hadoop
+        return file_system, path_class(f"{self.path}/{name}")
 
     def uri(self) -> str:
         """The path with its scheme and authority, for libraries that don't know Spark's default file system."""

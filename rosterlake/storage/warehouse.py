@@ -14,6 +14,8 @@ import copy
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import accumulate
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
@@ -148,6 +150,8 @@ class Table:
         self.folder = warehouse.folder / schema / name
         self._versions = self.folder / "versions"
         self._last_seen = 0
+        # A note never changes once it is written.
+        self._read_version = lru_cache(maxsize=2)(self._read_version)
 
     def __str__(self) -> str:
         return f"{self.schema}.{self.name}"
@@ -184,6 +188,11 @@ class Table:
         """The number of rows, which Parquet knows without reading them."""
         return self.read().count()
 
+    def is_smaller_than(self, size: int) -> bool:
+        """Whether the table's files take fewer bytes. It stops looking as soon as they don't."""
+        sizes = ((self.folder / place).size() for place in self.version().parts.values())
+        return all(so_far < size for so_far in accumulate(sizes))
+
     def replace(self, rows: DataFrame, layout: Layout = PLAIN, notes: Notes | None = None) -> int:
         """Make ``rows``, which may derive from this table, its only content. Returns their number."""
         number, rows = self.next_number(), layout.derive(rows)

@@ -84,6 +84,15 @@ def test_a_newcomer_is_added_to_a_partitioned_fact_without_rewriting_any_file(fa
     assert_rows(fact.read().groupBy("hired_month").count(), (date(2020, 5, 1), 2))
 
 
+def test_a_large_unpartitioned_fact_keeps_the_files_without_a_changed_key(fact, frame, monkeypatch):
+    monkeypatch.setattr("rosterlake.operators.incremental.ONE_FILE_BYTES", 0)
+    fact_load(fact).apply(frame(COLUMNS, *((f"E{n}", MON, "old") for n in range(40))).repartition(4))
+    files = set(fact.read().inputFiles())
+    fact_load(fact).apply(frame(COLUMNS, ("E7", TUE, "new")))
+    assert len(files & set(fact.read().inputFiles())) == 3
+    assert_rows(fact.read().groupBy("note").count(), ("old", 39), ("new", 1))
+
+
 def test_only_the_keys_of_a_batch_count_towards_its_broadcast(spark, frame):
     batch = frame(COLUMNS, ("a", MON, "long note " * 1000))
     with configured(spark, {MAX_BROADCAST_BYTES_SETTING: 100}):
