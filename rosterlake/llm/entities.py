@@ -13,8 +13,26 @@ from rosterlake.llm.columns import let, matches_of
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 COUNTRY_CODE = r"\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
 
-# The formats of identifiers, in the order in which they are tried.
+# The length of an international bank account number, and the countries that have it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    27: "FR|GR|IT",
+    28: "CY|HU|PL",
+    31: "MT",
+}
+
+# The formats of identifiers, in the order in which they are tried. A mistyped one is personal too, so check digits
+# aren't tested.
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){0,8}\.\p{L}{2,24}+"
+IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
 NUMBERS = {
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ip_address": rf"{OCTET}(?:\.{OCTET}){{3}}",
@@ -38,16 +56,22 @@ GIVEN_NAMES = {
 }
 FEMALE_FAMILY_ENDING = r"(?:ва|на|ая|ου|ού|η)\z"
 
+# After these phrases, in either case, any one or two capitalised words are a name.
+INTRODUCTIONS = ("my name is", "ich heiße", "mein name ist", "je m['’]appelle", "me llamo", "меня зовут", "με λένε")
+
 NAME_WORD = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?+(?![\p{L}\p{N}])"
 TITLE = rf"(?:{'|'.join(chain(*TITLES.values()))})\.? "
 GIVEN_NAME = rf"(?:{'|'.join(chain(*GIVEN_NAMES.values()))})"
 FULL_NAME = rf"(?:{TITLE}(?:{NAME_WORD} )?|{GIVEN_NAME} (?:{GIVEN_NAME} )?){NAME_WORD}(?:-{NAME_WORD})?"
+INTRODUCED_NAME = rf"(?<=\b(?iu:{'|'.join(INTRODUCTIONS)}) ){NAME_WORD}(?: {NAME_WORD})?(?:-{NAME_WORD})?"
 
-_IDENTIFIER = rf"(?<![._%+-]){EMAIL}|(?=[\d+(])(?<!\d\.)(?:{'|'.join(NUMBERS.values())})(?![\p{{L}}\p{{N}}]|\.\d)"
+_NUMBER = rf"(?=[\d+(])(?<!\d\.)(?:{'|'.join(NUMBERS.values())})|(?=[A-Z]{{2}}\d)(?:{IBAN})"
+_IDENTIFIER = rf"(?<![._%+-]){EMAIL}|(?:{_NUMBER})(?![\p{{L}}\p{{N}}]|\.\d)"
+_NAME = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){FULL_NAME}|(?=\p{{Lu}}){INTRODUCED_NAME}"
 _AT_WORD_START = r"(?<![a-z\p{L}\p{N}])"
 
 # What reveals personal data, and what may then have to be replaced: a name also where one of its words stands alone.
-EVIDENCE = rf"{_AT_WORD_START}(?:{_IDENTIFIER}|(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){FULL_NAME})"
+EVIDENCE = rf"{_AT_WORD_START}(?:{_IDENTIFIER}|{_NAME})"
 REPLACEABLE = rf"{_AT_WORD_START}(?:{_IDENTIFIER}|{NAME_WORD})"
 
 
@@ -71,6 +95,7 @@ def _entities_of(found: Column) -> Column:
 
     values = {"ip_address": found, "phone": digits_of(F.regexp_replace(found, COUNTRY_CODE, ""))}
     entities = F.when(found.contains("@"), identifier("email", F.lower(found)))
+    entities = entities.when(found.rlike(rf"\A(?:{IBAN})\z"), identifier("iban", F.replace(found, F.lit(" "))))
     for kind, pattern in NUMBERS.items():
         is_of_kind = found.rlike(rf"\A(?:{pattern})\z")
         entities = entities.when(is_of_kind, identifier(kind, values.get(kind, digits_of(found))))
@@ -87,6 +112,7 @@ def _name_words(found: Column, words: Column) -> Column:
         form = (
             F.when(word.isin(GIVEN_NAMES["female"]), "female given")
             .when(word.isin(GIVEN_NAMES["male"]), "male given")
+            .when((at == 0) & by_title.isNull(), "neutral given")
             .when((at == 0) & (F.size(words) > 1), by_title)
             .when(word.rlike(FEMALE_FAMILY_ENDING), "female family")
             .otherwise("male family")

@@ -48,17 +48,20 @@ ATTEMPTS_PER_EXTRA_DIGIT = 6
 
 
 def lookalike(kind: Column, value: Column, form: Column, seed: Column, attempt: Column) -> Column:
-    """A value of the same kind: of the same script and length, with a valid check digit, or of the same gender.
+    """A value of the same kind: of the same script and length, with valid check digits, or of the same gender.
 
-    Mailboxes lie under the reserved domain ``example.org``. Names grow with each attempt, so they never run out.
+    Mailboxes lie under the reserved domain ``example.org``, and a bank account stays in its country. Names grow with
+    each attempt, so they never run out.
     """
     padding = F.repeat(F.lit("0"), F.floor(attempt / ATTEMPTS_PER_EXTRA_DIGIT).cast("int"))
     mailbox = F.concat(F.substring_index(value, "@", 1), padding, F.regexp_extract(value, "@[^.]+", 0))
     card = F.concat(F.left(value, F.lit(1)), _scrambled(F.substring(value, 3, 32), seed))
+    account = F.upper(_scrambled(F.substring(value, 5, 32), seed))
     octets = 1 + _draw(seed, 0, 223), _draw(seed, 1, 256), _draw(seed, 2, 256), 1 + _draw(seed, 3, 254)
     area_group_serial = 1 + _draw(seed, 0, 665), 1 + _draw(seed, 1, 99), 1 + _draw(seed, 2, 9999)
     return (
         F.when(kind == "email", F.concat(_scrambled(mailbox, seed), F.lit(".example.org")))
+        .when(kind == "iban", let(account, lambda drawn: _iban(F.left(value, F.lit(2)), drawn)))
         .when(kind == "card", let(card, _with_luhn_digit))
         .when(kind == "ip_address", F.concat_ws(".", *octets))
         .when(kind == "social_security", F.format_string("%03d%02d%04d", *area_group_serial))
@@ -71,16 +74,16 @@ def in_format_of(surface: Column, kind: Column, surrogate: Column) -> Column:
     """A surrogate written as the mention was: with its separators and country code, or in its case."""
     country_code = F.regexp_extract(surface, COUNTRY_CODE, 0)
     national = F.regexp_replace(surface, COUNTRY_CODE, "")
-    template = F.regexp_replace(national, r"\d", "0")
+    template = F.regexp_replace(national, r"[A-Z\d]", "0")
 
     def refill(character: Column, at: Column) -> Column:
         number = F.length(digits_of(F.left(template, at + 1)))
         return F.when(character == "0", F.substring(surrogate, number, 1)).otherwise(character)
 
-    extra_digits = F.substr(surrogate, F.length(digits_of(national)) + 1)
+    extra_digits = F.substr(surrogate, F.length(digits_of(template)) + 1)
     regrouped = F.concat(country_code, F.array_join(F.transform(_characters(template), refill), ""), extra_digits)
     in_case = F.when(surface == F.upper(surface), F.upper(surrogate)).otherwise(surrogate)
-    return F.when(kind.isin("card", "social_security", "phone"), regrouped).otherwise(in_case)
+    return F.when(kind.isin("iban", "card", "social_security", "phone"), regrouped).otherwise(in_case)
 
 
 def _draw(seed: Column, number: Column | int, below: int) -> Column:
@@ -125,6 +128,15 @@ def _name(script: Script, form: Column, seed: Column, attempt: Column) -> Column
     return F.concat(_pick(script.stems.split(), seed, -2), middle, ending)
 
 
+def _iban(country: Column, account: Column) -> Column:
+    def appended(remainder: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), appended)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 def _with_luhn_digit(digits: Column) -> Column:
     def weighted(digit: Column, from_right: Column) -> Column:
         return F.when(from_right % 2 == 0, F.translate(digit, string.digits, "0246813579")).otherwise(digit).cast("int")

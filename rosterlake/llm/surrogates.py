@@ -23,7 +23,7 @@ MAX_ATTEMPTS = 64
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """For every row: ``doc_id``, the whole ``text`` with surrogates, and the ``n_entities`` and ``kinds`` replaced.
 
-    Covers email addresses, telephone, card and social security numbers, IPv4 addresses and names; see
+    Covers email addresses, telephone, card and social security numbers, IBANs, IPv4 addresses and names; see
     :mod:`rosterlake.llm.entities`. Once a text has given a name in full, its words are also replaced where they stand
     alone. Whoever knows the ``secret`` can test guesses at the originals, and it shows in Spark's query plans.
 

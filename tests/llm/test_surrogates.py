@@ -26,9 +26,19 @@ CASES = [
     ("ask Dr. Kit McQuill-Nib", r"ask Dr\. [A-Z][a-z]+(y|en|is) [A-Z][a-z]+-[A-Z][a-z]+"),
     ("Νίκος Πλαστός", r"[Α-Ω]\w+ς [Α-Ω]\w+ς"),
     ("Word " * 20_000 + "203.0.113.9", r"(Word ){20000}[\d.]+"),
+    ("NL00 TEST 1234 1234 12 or NL00TEST1234123412", r"(NL\d\d) ([A-Z]{4}) (\d{4}) (\d{4}) (\d\d) or \1\2\3\4\5"),
+    ("DE00 1234 1234 1234 1234 00 IBAN DE00123412341234123401", r"DE\d\d( \d{4}){4} \d\d IBAN DE\d{20}"),
+    ("My name is Tavi Nib. Ask Tavi", r"My name is ([A-Z][a-z]+(?:y|en|is)) [A-Z][a-z]+\. Ask \1"),
+    ("je m'appelle Tavi, me llamo Sr. Nib", r"je m'appelle [A-Z][a-z]+(y|en|is), me llamo Sr\. [A-Z][a-z]+"),
+    ("Меня зовут Выдумка", r"Меня зовут [А-Я][а-я]+"),
 ]
-ORIGINALS = r"(?i)ann\.42|иван|555.0143|7946|1234|203\.0\.113|3456|Laura|Quill|Zed|Nib|Peter|Ольга|Выдум|Νίκος|Πλαστός"
-HARMLESS = "Apache License, Version 2.0. Build 1.2.3.4.5 of 2024-01-15, 999.1.1.1, ab1234123412341234cd. Laura sings."
+ORIGINALS = (
+    r"(?i)ann\.42|иван|555.0143|7946|1234|203\.0\.113|3456|Laura|Quill|Zed|Nib|Peter|Ольга|Выдум|Νίκος|Πλαστός|Tavi"
+)
+HARMLESS = (
+    "Apache License, Version 2.0. Build 1.2.3.4.5 of 2024-01-15, 999.1.1.1, ab1234123412341234cd. Laura sings. "
+    "Part DE12345 and XX00123412341234123400. The enemy name is Secret, and my name is unknown."
+)
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +73,12 @@ def test_a_card_number_has_a_valid_check_digit(texts):
     assert sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits)) % 10 == 0
 
 
+@pytest.mark.parametrize("number", [14, 15])
+def test_a_bank_account_has_valid_check_digits(texts, number):
+    iban = texts[number].split()[-1]
+    assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
+
+
 def test_other_texts_stay_as_they_are(replaced, odd_rows):
     untouched = Counter((row.doc_id, row.text) for row in replaced if not row.n_entities)
     assert untouched == Counter([(100, HARMLESS), *odd_rows])
