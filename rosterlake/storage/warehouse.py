@@ -226,6 +226,7 @@ class Table:
         find: Callable[[DataFrame], DataFrame],
         change: Callable[[DataFrame], DataFrame],
         cluster_by: tuple[str, ...] = (),
+        notes: Notes | None = None,
     ) -> None:
         """Replace the files in which ``find`` finds any row by what ``change`` makes of all their rows, in one step.
 
@@ -242,7 +243,7 @@ class Table:
         stored = self.folder.matches(before.parts[WHOLE] + innermost) if WHOLE in before.parts else []
         places = [*self._apart_from(stale, [*stored, *before.parts_without([WHOLE]).values()])]
         places += self.folder.matches(folder + innermost) if count else []
-        self._publish(number, before.schema, {place: place for place in places}, before.notes)
+        self._publish(number, before.schema, {place: place for place in places}, {**before.notes, **(notes or {})})
 
     def replace_parts(
         self, rows: DataFrame, labels: Sequence[str], drop: Iterable[str] = (), notes: Callable[[], Notes] = dict

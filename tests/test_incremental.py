@@ -35,6 +35,30 @@ def test_repeating_a_run_publishes_nothing(fact, frame):
     assert fact.version().number == 1
 
 
+def test_a_run_notes_the_mark_so_that_the_next_reads_no_row_for_it(fact, frame, either_scale, monkeypatch):
+    fact_load(fact).apply(frame(COLUMNS, ("a", MON, "")))
+    fact_load(fact).apply(frame(COLUMNS, ("b", TUE, "")))
+    with monkeypatch.context() as patch:
+        patch.setattr(fact, "read", lambda **_: pytest.fail("The fact was scanned."))
+        load = fact_load(fact)
+    assert load.apply(frame(COLUMNS, ("tied", TUE, ""), ("newer", WED, ""))) == 1
+
+
+def test_another_writer_outdates_the_noted_mark(fact, frame):
+    fact_load(fact).apply(frame(COLUMNS, ("a", MON, "")))
+    fact_load(fact).apply(frame(COLUMNS, ("b", TUE, "")))
+    fact.append(frame(COLUMNS, ("c", WED, "")))
+    assert fact_load(fact).apply(frame(COLUMNS, ("tied", WED, ""))) == 0
+
+
+def test_the_noted_mark_is_the_same_instant_in_another_time_zone(spark, fact, frame):
+    runs = [frame("employee_id string, updated_at timestamp", row) for row in [("a", MON), ("b", TUE), ("tied", TUE)]]
+    for candidates in runs[:2]:
+        fact_load(fact).apply(candidates)
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert fact_load(fact).apply(runs[2]) == 0
+
+
 def test_a_table_without_dated_rows_has_its_mark_in_1900(fact, frame):
     fact_load(fact).apply(frame(COLUMNS))
     fact_load(fact).apply(frame(COLUMNS, ("a", datetime(1900, 1, 1), ""), ("b", datetime(1900, 1, 2), "")))
