@@ -76,7 +76,7 @@ class HistoryTable:
         """Take over a history kept elsewhere, faults included."""
         if self.table.exists():
             raise ValueError(f"Table {self.table} already holds a history.")
-        self._store(versions.withColumn("merge_action", F.lit("kept")), _last_ends(versions, self.spec))
+        self._store(_with_ends(versions.withColumn("merge_action", F.lit("kept")), _last_ends(versions, self.spec)))
 
     def read(self) -> DataFrame:
         """All versions. ``merge_action`` tells what the latest run did to each."""
@@ -107,7 +107,7 @@ class HistoryTable:
         candidates = self._as_new_versions(source, stamps or {})
         if not self.table.exists():
             _, undated = self._events(source, candidates.limit(0))
-            self._store(candidates, candidates.limit(0))
+            self._store(_with_ends(candidates, candidates.limit(0)))
             return undated
         if "private_parts" not in self.table.version().notes:
             self._adopt_stored_history()
@@ -120,14 +120,7 @@ class HistoryTable:
         if events.row_count == undated:
             self.table.annotate({"latest_parts": []})
             return undated
-        opened = (
-            events.join(candidates, keys, "inner")
-            .where("_newest_open IS NULL OR _changed_at > _newest_open")
-            .withColumn("valid_from", F.greatest("valid_from", "_covered_until"))
-            .select(*candidates.columns)
-        )
-        versions = self._close(open_versions, events, run_time).unionByName(opened, allowMissingColumns=True)
-        self._store(versions, self._next_ends(ends, events, run_time))
+        self._store(self._apply(events, _with_ends(open_versions, ends), candidates, run_time))
         return undated
 
     def _as_new_versions(self, source: DataFrame, stamps: Mapping[str, Column]) -> DataFrame:
@@ -139,22 +132,26 @@ class HistoryTable:
             .withColumns({**stamps, "valid_from": changed_at, "valid_to": no_end, "merge_action": F.lit("opened")})
         )
 
-    def _close(self, open_versions: DataFrame, events: Lookup, run_time: datetime) -> DataFrame:
+    def _apply(self, events: Lookup, stored: DataFrame, candidates: DataFrame, run_time: datetime) -> DataFrame:
+        """The versions and ends after a run. Open versions, ends and candidates meet the events in one join."""
+        keys, now = self.spec.keys, time_literal(run_time)
+        rows = stored.unionByName(candidates.withColumn("_role", F.lit("candidate")), allowMissingColumns=True)
         vanished, changed = F.col("_source_rows") == 0, F.col("_changed_at") > F.col(self.spec.changed_at)
-        end = F.when(vanished, time_literal(run_time)).otherwise(F.col("_changed_at"))
+        appeared = F.expr("_newest_open IS NULL AND _changed_at IS NOT NULL")
+        is_version, is_candidate = F.col("_role") == "version", F.col("_role") == "candidate"
+        opens, is_outdated = appeared | F.expr("_changed_at > _newest_open"), (vanished | appeared).eqNullSafe(True)
+        stays = F.when(is_candidate, opens).otherwise(is_version | ~is_outdated)
+        closed_at = F.greatest(F.when(vanished, now).otherwise(F.col("_changed_at")), "valid_from")
+        action = F.when(vanished, "closed_deleted").when(changed, "closed_changed").otherwise("kept")
         outcome = {
-            "valid_to": F.when(vanished | changed, F.greatest(end, "valid_from")),
-            "merge_action": F.when(vanished, "closed_deleted").when(changed, "closed_changed").otherwise("kept"),
+            "valid_from": F.greatest("valid_from", F.when(is_candidate, F.col("_covered_until"))),
+            "valid_to": F.when(is_version & (vanished | changed), closed_at).otherwise(F.col("valid_to")),
+            "merge_action": F.when(is_version, action).otherwise(F.col("merge_action")),
         }
-        return events.join(open_versions, self.spec.keys, "left").withColumns(outcome).select(*open_versions.columns)
-
-    def _next_ends(self, ends: DataFrame, events: Lookup, run_time: datetime) -> DataFrame:
-        """Forget the ends of keys that return, and note those of keys that vanish."""
-        keys = self.spec.keys
-        outdated = F.expr("_source_rows = 0 OR (_newest_open IS NULL AND _changed_at IS NOT NULL)")
-        end = F.greatest(time_literal(run_time), "_covered_until").cast(ends.schema["valid_to"].dataType)
-        kept = events.join(ends, keys, "left").where(~outdated.eqNullSafe(True)).select(*keys, "valid_to")
-        return kept.unionByName(events.rows.where("_source_rows = 0").select(*keys, end.alias("valid_to")))
+        advanced = events.join(rows, keys, "left").where(stays).withColumns(outcome).select(*rows.columns)
+        end = F.greatest(now, "_covered_until").cast(stored.schema["valid_to"].dataType)
+        new_ends = events.rows.where(vanished).select(*keys, end.alias("valid_to"), F.lit("end").alias("_role"))
+        return advanced.unionByName(new_ends, allowMissingColumns=True)
 
     def _events(self, source: DataFrame, history: DataFrame) -> tuple[Lookup, int]:
         """Compare the keys, refuse repeated and null ones, and count the source rows without a change time."""
@@ -173,9 +170,9 @@ class HistoryTable:
     def _adopt_stored_history(self) -> None:
         """Work out, once, the ends of a history that was stored without them."""
         versions = self.table.read()
-        self._store(versions, _last_ends(versions, self.spec), drop=self.table.version().parts)
+        self._store(_with_ends(versions, _last_ends(versions, self.spec)), drop=self.table.version().parts)
 
-    def _store(self, versions: DataFrame, ends: DataFrame, drop: Iterable[str] = (OPEN_PART, ENDS_PART)) -> None:
+    def _store(self, rows: DataFrame, drop: Iterable[str] = (OPEN_PART, ENDS_PART)) -> None:
         closed, written = f"closed_{self.table.next_number()}", Observation()
         closed_before = self.table.version().notes.get("closed_versions", 0)
 
@@ -187,12 +184,18 @@ class HistoryTable:
                 "closed_versions": closed_before + written.get[closed],
             }
 
-        versions = versions.withColumn("state", F.when(F.isnull("valid_to"), "open").otherwise(closed))
-        rows = versions.unionByName(ends.withColumn("state", F.lit("ends")), allowMissingColumns=True)
+        part = F.when(F.col("_role") == "end", "ends").when(F.isnull("valid_to"), "open").otherwise(closed)
+        rows = rows.withColumn("state", part).drop("_role")
         counts = (F.count_if(F.col("state") == state).alias(state) for state in ("open", closed))
         self.table.replace_parts(rows.observe(written, *counts), ["state"], drop, notes)
 
 
+def _with_ends(versions: DataFrame, ends: DataFrame) -> DataFrame:
+    """Both in one table, told apart by their ``_role``."""
+    ends = ends.withColumn("_role", F.lit("end"))
+    return versions.withColumn("_role", F.lit("version")).unionByName(ends, allowMissingColumns=True)
+
+
 def _last_ends(versions: DataFrame, spec: HistorySpec) -> DataFrame:
     """As ``valid_to``, the latest time that each key's versions cover, unless every open version starts then."""
     covered_until = F.max(F.coalesce("valid_to", "valid_from")).alias("valid_to")
