@@ -3,13 +3,15 @@
 Trust flows along links from trusted hosts, as in TrustRank (Gyöngyi et al., 2004). Distrust flows against links from
 blocked hosts, since linking to one is a choice and being linked from one isn't (Krishnan and Raj, 2006). Both are
 personalised PageRank over the host graph, computed together by joins. Pages are reduced to host edges in their scan.
+The edges are partitioned once and stay where they are, so a step shuffles only scores.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,17 @@ from rosterlake.functions.columns import stacked
 from rosterlake.llm.columns import long_id
 from rosterlake.llm.urls import ascii_lower, url_host, url_path
 from rosterlake.operators.joins import Lookup, lookup_join
+from rosterlake.session import task_count
 from rosterlake.storage.scratch import write_scratch
 
 ALLOW, BLOCK = "allow", "block"
 
+# Trust and distrust flow through one table of edges, told apart by the verdict of their seeds.
+FLOW = ("verdict", "host")
+
+# The edges of a host with more than this are divided among several tasks. That never changes a score.
+EDGES_PER_SLICE = 2**16
+
 # The host of an absolute link. Comments and scripts are matched too, so that the links in them are passed over.
 LINKED_HOST = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
@@ -100,24 +109,41 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = DEFAULT_PROPAGATION) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that any reaches. What reaches a dead end goes no further."""
-    flow = ("verdict", "host")
     forwards, backwards = (F.lit(ALLOW), "source", "target"), (F.lit(BLOCK), "target", "source")
-    edges, edge_count = write_scratch(links.select(stacked([*flow, "next_host"], forwards, backwards)))
-    arrivals = [write_scratch(seeds.select(*flow).distinct().withColumn("mass", F.lit(1.0)))]
-    if edge_count:
-        edges = write_scratch(lookup_join(edges, edges.groupBy(*flow).count(), flow, "inner")).rows
-    while edge_count and arrivals[-1].row_count and len(arrivals) <= propagation.steps:
-        passed_on = Lookup.measure(arrivals[-1].rows).join(edges, flow, "inner")
-        mass = propagation.damping * F.sum(F.col("mass") / F.col("count"))
-        arrivals.append(write_scratch(passed_on.groupBy("verdict", "next_host").agg(mass).toDF(*flow, "mass")))
+    edges, edge_count = write_scratch(links.select(stacked([*FLOW, "next_host"], forwards, backwards)))
+    start = write_scratch(seeds.select(*FLOW).distinct().withColumn("mass", F.lit(1.0))).rows
 
     def kept(verdict: str) -> Column:
         return (1 - propagation.damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0))
 
-    arrived = reduce(DataFrame.unionByName, (step.rows for step in arrivals))
+    arrived = reduce(DataFrame.unionByName, _arrivals(edges, start, propagation) if edge_count else [], start)
     return arrived.groupBy("host").agg(kept(ALLOW).alias("trust"), kept(BLOCK).alias("distrust"))
 
 
+def _arrivals(edges: DataFrame, arrived: DataFrame, propagation: Propagation) -> Iterator[DataFrame]:
+    """The ``mass`` that reaches each host in each step. A hub's mass is sent to every slice of its edges."""
+    degrees = Lookup.measure(edges.groupBy(*FLOW).agg(F.count("*").alias("degree")))
+    hubs = Lookup.measure(degrees.rows.where(F.col("degree") > EDGES_PER_SLICE))
+    slices, place = F.coalesce(F.ceil(F.col("degree") / EDGES_PER_SLICE), F.lit(1)), [*FLOW, "slice"]
+    sliced = degrees.join(edges, FLOW, "inner").withColumn("slice", F.pmod(F.xxhash64("next_host"), slices))
+    # What a lost executor held of this cache is rebuilt from the written edges and degrees.
+    placed = sliced.repartition(task_count(edges.sparkSession), *place).sortWithinPartitions(*place)
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        placed.persist(StorageLevel.DISK_ONLY).count()
+        for _ in range(propagation.steps):
+            every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+            sent = hubs.join(arrived, FLOW, "left").select(*FLOW, "mass", every_slice)
+            mass = propagation.damping * F.sum(F.col("mass") / F.col("degree"))
+            passed_on = placed.join(sent, place).groupBy("verdict", "next_host").agg(mass)
+            arrived, host_count = write_scratch(passed_on.toDF(*FLOW, "mass"))
+            if not host_count:
+                return
+            yield arrived
+    finally:
+        placed.unpersist()
+
+
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     """The ``rule`` that wins for a row's ``host`` and ``path``, and its ``verdict``; or null."""
 

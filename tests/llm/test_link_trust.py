@@ -5,7 +5,16 @@ import random
 import numpy as np
 import pytest
 
-from rosterlake.llm.link_trust import ALLOW, BLOCK, Propagation, UrlRule, filter_urls, host_links, host_scores
+from rosterlake.llm.link_trust import (
+    ALLOW,
+    BLOCK,
+    EDGES_PER_SLICE,
+    Propagation,
+    UrlRule,
+    filter_urls,
+    host_links,
+    host_scores,
+)
 from rosterlake.llm.queries import URL_RULES
 from tests.compare import assert_rows
 
@@ -41,7 +50,9 @@ def test_only_real_links_to_other_hosts_are_edges(frame):
     assert_rows(host_links(pages), ("a.example", "b.example"), ("a.example", "g.example"))
 
 
-def test_scores_match_the_power_series(frame, either_scale):
+@pytest.mark.parametrize("edges_per_slice", [EDGES_PER_SLICE, 2])
+def test_scores_match_the_power_series(frame, either_scale, monkeypatch, edges_per_slice):
+    monkeypatch.setattr("rosterlake.llm.link_trust.EDGES_PER_SLICE", edges_per_slice)
     draw, steps = random.Random(17), 3
     edges = {(draw.randrange(30), draw.choice([0, draw.randrange(30)])) for _ in range(90)}
     links = frame("source string, target string", *(tuple(map(str, edge)) for edge in edges))
