@@ -8,16 +8,19 @@ import numpy as np
 MIN_GAIN = 1e-6
 
 
-def exchange(bigrams: np.ndarray, word_count: int, class_count: int, sweeps: int) -> np.ndarray:
+def exchange(
+    bigrams: np.ndarray, word_count: int, class_count: int, sweeps: int, start: np.ndarray | None = None
+) -> np.ndarray:
     """The class of each symbol of a square matrix of bigram counts.
 
     The first ``word_count`` symbols are words, by falling frequency. Each is moved to its best class, until a sweep
     moves none. Further symbols, such as the end of a text, stay in classes of their own from ``class_count`` on.
+    If ``start`` gives the class of every symbol, the words begin there and the further symbols stay there.
     """
     fixed = class_count + np.arange(len(bigrams) - word_count)
     # The leading words found a class each. From mixed classes, a whole minority language would gather in a single one.
-    classes = np.r_[np.minimum(np.arange(word_count), class_count - 1), fixed]
-    size = class_count + len(fixed)
+    classes = np.r_[np.minimum(np.arange(word_count), class_count - 1), fixed] if start is None else start.copy()
+    size = max(class_count, classes.max(initial=0) + 1)
     pairs = class_bigrams(bigrams, classes, size)
     for _ in range(sweeps):
         before = classes.copy()
@@ -41,6 +44,12 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, size: int) -> np.nda
     return membership.T @ bigrams @ membership
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of a corpus's log-likelihood that depends on the classes, from its :func:`class_bigrams`."""
+    joint, first, second = (_growth(0, counts).sum() for counts in (pairs, pairs.sum(axis=1), pairs.sum(axis=0)))
+    return joint - first - second
+
+
 def neighbour_gains(pairs: np.ndarray, class_count: int) -> np.ndarray:
     """What one neighbour adds to the log-likelihood of placing a word in each class, if the word is rare within it.
 

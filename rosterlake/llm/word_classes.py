@@ -1,8 +1,9 @@
 """Counting every word of a corpus and assigning it to a class.
 
 The most frequent words form the core. Spark counts their bigrams over all texts, and that matrix, whose size is
-fixed, is clustered by full exchange sweeps. Then Spark gathers for every other word the classes of its neighbours,
-and all of them take one exchange step in parallel. No word is left out, however rare.
+fixed, is clustered by full exchange sweeps. Every other word starts in the class that the nearest core words suggest.
+Then all words are exchanged again and again, on the evidence of every bigram, until the likelihood settles: those
+outside the core in parallel on Spark, and the core one by one. Their classes, a byte each, are broadcast for each step.
 """
 
 from collections.abc import Iterator
@@ -14,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.batches import lower_words, map_texts, offsets_of, run_starts, slabs
-from rosterlake.llm.exchange import class_bigrams, exchange, neighbour_gains
+from rosterlake.llm.batches import lower_words, map_texts, offsets_of, slabs
+from rosterlake.llm.exchange import class_bigrams, exchange, log_likelihood, neighbour_gains
+from rosterlake.llm.word_graph import AFTER, BEFORE, Block, WordGraph
 
 # Longer words never enter a list that is held in memory; they are handled like rare ones.
 MAX_LISTED_WORD_BYTES = 64
@@ -23,17 +25,18 @@ MAX_LISTED_WORD_BYTES = 64
 COUNTING_BYTES = 8 * 1024**2
 CANDIDATES_PER_CORE_WORD = 8
 
-# A tally of neighbours holds their number above these bits, and their side and class below.
-CONTEXT_BITS = 9
-
 
 @dataclass(frozen=True)
 class Clustering:
-    """The number of word ``classes``, the ``core_words`` that are exchanged in full, and the most ``sweeps``."""
+    """The number of word ``classes``, the ``core_words`` that are clustered first, and the most ``sweeps`` for that.
+
+    The classes have settled once a step of all words adds no more than ``tolerance`` to the log-likelihood per token.
+    """
 
     classes: int = 32
     core_words: int = 1024
     sweeps: int = 8
+    tolerance: float = 1e-3
 
     def __post_init__(self) -> None:
         if not 1 <= self.classes <= 254:
@@ -81,28 +84,24 @@ class Words:
 
 def cluster_words(texts: DataFrame, clustering: Clustering) -> DataFrame:
     """Each distinct ``word`` of a ``text`` column without nulls, with its exact ``count`` and its ``word_class``."""
-    texts = texts.select("text")
+    texts, spark = texts.select("text"), texts.sparkSession
     core = _core_words(texts, clustering.core_words)
     # The two symbols after the core words are the end of a text and any word outside the core.
     bigrams = _core_bigrams(texts, core)
-    classes = exchange(bigrams, len(core), clustering.classes, clustering.sweeps)
+    classes = exchange(bigrams, len(core), clustering.classes, clustering.sweeps).astype(np.uint8)
     gains = neighbour_gains(class_bigrams(bigrams, classes, clustering.size), clustering.classes)
-    core_classes = np.r_[classes[: len(core)], clustering.unknown].astype(np.uint8)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, "text", COUNTING_BYTES):
-            words = Words.of(slab["text"])
-            yield _neighbour_tallies(words, core_classes[words.places_in(core)], clustering)
+    graph = WordGraph.build(texts, core, classes[:-1], gains)
+    classes = _settle(graph, bigrams[:-1, :-1], np.r_[classes[:-1], _collect_classes(graph.blocks)], clustering)
+    settled = spark.sparkContext.broadcast(classes)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, counts, neighbours in _summed_by_word(batches, len(gains)):
-            settled = core_classes[pc.index_in(words, core).fill_null(len(core)).to_numpy()]
-            chosen = np.where(settled == clustering.unknown, (neighbours @ gains).argmax(axis=1), settled)
-            yield pa.record_batch({"word": words, "count": counts, "word_class": chosen.astype(np.int32)})
+        for batch in batches:
+            chosen = pa.array(settled.value[batch["id"].to_numpy()], pa.int32())
+            yield batch.select(["word", "count"]).append_column("word_class", chosen)
 
-    tallies = map_texts(texts, tally, "word string, count long, neighbours array<long>")
-    by_word = tallies.repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(assign, "word string, count long, word_class int")
+    counts = bigrams[: len(core)].sum(axis=1).astype(np.int64)
+    core_words = spark.createDataFrame(pa.table({"word": core, "count": counts, "id": np.arange(len(core))}))
+    return graph.words.unionByName(core_words).mapInArrow(assign, "word string, count long, word_class int")
 
 
 def count_pairs(sequences: Iterator[np.ndarray], size: int) -> pa.RecordBatch:
@@ -162,37 +161,78 @@ def _core_bigrams(texts: DataFrame, core: pa.Array) -> np.ndarray:
     return collect_matrix(map_texts(texts, count, "cell long, count long"), size)
 
 
-def _neighbour_tallies(words: Words, classes: np.ndarray, clustering: Clustering) -> pa.RecordBatch:
-    """Each distinct word with its count and, if it has no class yet, the tallies of its neighbours that have one."""
-    sequence = words.between_ends(classes, clustering.end)
-    places, owners = np.flatnonzero(sequence == clustering.unknown), words.ids[classes == clustering.unknown]
-    sightings = []
-    for side, step in enumerate((-1, 1)):
-        neighbours = sequence[places + step]
-        seen = neighbours != clustering.unknown
-        sightings.append((owners[seen].astype(np.int64) << CONTEXT_BITS) + side * clustering.size + neighbours[seen])
-    keys, counts = np.unique(np.concatenate(sightings), return_counts=True)
-    offsets = offsets_of(np.bincount(keys >> CONTEXT_BITS, minlength=len(words.distinct)))
-    tallies = pa.ListArray.from_arrays(offsets, (counts << CONTEXT_BITS) + keys % 2**CONTEXT_BITS)
-    return pa.record_batch({"word": words.distinct, "count": np.bincount(words.ids), "neighbours": tallies})
-
-
-def _summed_by_word(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """From rows sorted by word: the words, their counts, and a matrix of their neighbours by side and class.
+def _settle(graph: WordGraph, core_bigrams: np.ndarray, classes: np.ndarray, clustering: Clustering) -> np.ndarray:
+    """Exchange all words, whose ``classes`` are given by id, until the likelihood settles.
 
-    The last word of a batch may go on in the next, so its sums are carried over as one row.
+    Neighbours that move at once can undo each other's gain. A step that lowers the likelihood is therefore taken
+    back, and the words then move in twice as many turns.
     """
-    carried, last = [], None
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*carried, batch])
-        coded = rows["word"].dictionary_encode()
-        word_of_row, tallies = coded.indices.to_numpy().astype(np.int64), rows["neighbours"].flatten().to_numpy()
-        cells = word_of_row[pc.list_parent_indices(rows["neighbours"])] * width + tallies % 2**CONTEXT_BITS
-        matrix = np.bincount(cells, tallies >> CONTEXT_BITS, len(coded.dictionary) * width).reshape(-1, width)
-        sums = coded.dictionary, np.add.reduceat(rows["count"].to_numpy(), run_starts(word_of_row)), matrix
-        yield tuple(part[:-1] for part in sums)
-        last = tuple(part[-1:] for part in sums)
-        open_tallies = (matrix[-1].astype(np.int64) << CONTEXT_BITS) + np.arange(width)
-        carried = [pa.record_batch([last[0], last[1], [open_tallies]], schema=batch.schema)]
-    if last:
-        yield last
+    core_count = len(core_bigrams) - 1
+
+    def symbol_classes() -> np.ndarray:
+        return np.r_[classes[: core_count + 1], np.arange(clustering.classes)]
+
+    def pairs(counts: np.ndarray) -> np.ndarray:
+        return class_bigrams(counts, symbol_classes(), clustering.size)
+
+    bigrams, turns = _all_bigrams(graph, core_bigrams, classes, clustering), 1
+    least_change = clustering.tolerance * bigrams.sum()
+    while True:
+        start, lost = log_likelihood(pairs(bigrams)), 0.0
+        for turn in range(turns):
+            moved, gains = classes.copy(), neighbour_gains(pairs(bigrams), clustering.classes)
+            moved[core_count + 1 + turn :: turns] = _best_classes(graph, classes, gains)[turn::turns]
+            recounted = _all_bigrams(graph, core_bigrams, moved, clustering)
+            if (gain := log_likelihood(pairs(recounted)) - log_likelihood(pairs(bigrams))) > 0:
+                classes, bigrams = moved, recounted
+            else:
+                lost -= gain
+        classes[:core_count] = exchange(bigrams, core_count, clustering.classes, 1, symbol_classes())[:core_count]
+        if lost > least_change and turns < len(classes):
+            turns *= 2
+        elif log_likelihood(pairs(bigrams)) - start <= least_change:
+            return classes
+
+
+def _best_classes(graph: WordGraph, classes: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """The best class of each word outside the core, given the current classes of all its neighbours."""
+    current = graph.blocks.sparkSession.sparkContext.broadcast(classes)
+
+    def choose(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            chosen = block.best_classes(current.value, gains)
+            yield pa.record_batch({"first": block.ids[:1], "classes": [chosen.tobytes()]})
+
+    try:
+        return _collect_classes(graph.scan(choose, "first long, classes binary"))
+    finally:
+        current.destroy()
+
+
+def _all_bigrams(graph: WordGraph, core_bigrams: np.ndarray, classes: np.ndarray, clustering: Clustering) -> np.ndarray:
+    """The bigrams of the whole corpus, among the core words, the end, and the classes of all other words."""
+    first_id, size = len(core_bigrams), len(core_bigrams) + clustering.classes
+    current = graph.blocks.sparkSession.sparkContext.broadcast(classes)
+
+    def count(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        tallies = np.zeros((clustering.classes, 2, size), np.int64)
+        for block in blocks:
+            others = current.value[block.neighbours] + np.uint32(first_id)
+            cells = (current.value[block.ids].astype(np.int64) * 2 * size)[block.owners]
+            cells += block.sides * size + np.where(block.neighbours < first_id, block.neighbours, others)
+            tallies += np.bincount(cells, block.counts, tallies.size).astype(np.int64).reshape(tallies.shape)
+        counts = np.zeros((size, size), np.int64)
+        counts[:, first_id:], counts[first_id:, :first_id] = tallies[:, BEFORE].T, tallies[:, AFTER, :first_id]
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    try:
+        bigrams = collect_matrix(graph.scan(count, "cell long, count long"), size)
+    finally:
+        current.destroy()
+    bigrams[:first_id, :first_id] = core_bigrams
+    return bigrams
+
+
+def _collect_classes(blocks: DataFrame) -> np.ndarray:
+    in_order = blocks.select("first", "classes").toArrow().sort_by("first")
+    return np.frombuffer(b"".join(in_order["classes"].to_pylist()), np.uint8)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.class_lm import score_documents
 from rosterlake.llm.columns import or_empty
-from rosterlake.llm.exchange import class_bigrams, exchange
+from rosterlake.llm.exchange import class_bigrams, exchange, neighbour_gains
 from rosterlake.llm.word_classes import Clustering, cluster_words
 from tests.compare import assert_same_rows
 from tests.llm.prose import lower_words_of, prose
@@ -100,6 +100,34 @@ def test_the_model_beats_unigrams_and_notices_word_order(documents, two_language
     assert np.mean([row.score > scores[1000 + row.doc_id].score + 1 for row in held_out]) > 0.9
 
 
+def test_words_without_core_neighbours_join_a_class_of_their_language(frame, two_languages):
+    languages, texts = {"en": two_languages[::3], "de": two_languages[1::3]}, [text for _, text in two_languages]
+    counts = {lang: Counter(lower_words_of(" ".join(text for _, text in rows))) for lang, rows in languages.items()}
+    for lang, words in counts.items():
+        rare = [word for word, _ in words.most_common()[100:121]]
+        texts += [f"{one} {lang}{number} {other}" for number, (one, other) in enumerate(pairwise(rare))]
+    found = cluster_words(frame("text string", *zip(texts)), SMALL).collect()
+    class_of = {row.word: row.word_class for row in found}
+    en, de = ({class_of[f"{lang}{number}"] for number in range(20)} for lang in languages)
+    assert en.isdisjoint(class_of[word] for word, _ in counts["de"].most_common(200))
+    assert de.isdisjoint(class_of[word] for word, _ in counts["en"].most_common(200))
+
+
+def test_the_classes_settle_on_the_bigrams_of_all_words(frame, two_languages, monkeypatch):
+    monkeypatch.setattr("rosterlake.llm.word_graph.BLOCK_TOKENS", 1000)
+    texts = [text for _, text in two_languages[:40]]
+    found = cluster_words(frame("text string", *zip(texts)), SMALL).collect()
+    id_of = {word: number for number, word in enumerate([*(row.word for row in found), END])}
+    ids = [id_of[END], *(id_of[token] for text in texts for token in [*lower_words_of(text), END])]
+    bigrams, classes = np.zeros((len(id_of), len(id_of))), np.array([*(row.word_class for row in found), SMALL.end])
+    np.add.at(bigrams, (ids[:-1], ids[1:]), 1)
+    assert [row["count"] for row in found] == bigrams.sum(axis=1)[:-1].tolist()
+    members = np.eye(SMALL.size)[classes]
+    gains = neighbour_gains(class_bigrams(bigrams, classes, SMALL.size), SMALL.classes)
+    stepped = np.r_[(np.hstack([bigrams.T @ members, bigrams @ members]) @ gains).argmax(axis=1)[:-1], SMALL.end]
+    assert log_likelihood(bigrams, stepped) - log_likelihood(bigrams, classes) < 1e-3 * len(ids)
+
+
 def test_nothing_to_learn_from(documents):
     assert score_documents(documents([]), every_tenth()).collect() == []
     (row,) = score_documents(documents([(10, "two words")]), every_tenth()).collect()
