@@ -1,21 +1,26 @@
 """Cutting branches out of one page, without cutting into its article."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Collection
+from itertools import takewhile
 
-from rosterlake.llm.dom import LANDMARK_TAGS, RUNNING_TEXT_TAGS, Block, Element, Page
+from rosterlake.llm.dom import HEADING_TAGS, LANDMARK_TAGS, RUNNING_TEXT_TAGS, Block, Element, Page
 
 # In the search for the article, text in an unimportant branch counts this much.
 UNIMPORTANT_WEIGHT = 0.01
 MENU_LINK_SHARE = 2 / 3
 
+DIGITS = re.compile("[0-9]+")
 
-def main_text(page: Page, unimportant: Collection[Element]) -> str:
+
+def main_text(page: Page, unimportant: Collection[Element], important: Collection[Element] = ()) -> str:
     """The page's blocks, one per line, without the ``unimportant`` branches and without what is marked as furniture.
 
-    The element with the most important text is the article's body. It and its ancestors always stay, even on a site
-    that repeats one article, and so does text in the article that has no class or id. If it lies in an ``article`` or
-    ``main`` element, nothing outside that stays. Lists of links outside the article are menus.
+    The element with the most important text is the article's body. It and its ancestors always stay. Unimportant text
+    in the article goes, unless the site repeats the whole article. Outside an ``article`` or ``main`` element, the
+    ``important`` branches stay; of those that are in neither collection, sibling articles and a headline before the
+    article with its lead. Lists of links outside the article are menus.
     """
     root = page.elements[0]
     chars, link_chars = _sums(page, lambda block: len(block.text)), _sums(page, lambda block: block.link_chars)
@@ -36,8 +41,40 @@ def main_text(page: Page, unimportant: Collection[Element]) -> str:
             return element in unimportant and (is_menu or bool(element.names))
         return element in unimportant or is_menu
 
-    kept = _branches(page, lambda element: element is scope) - _branches(page, is_cut)
-    return "\n".join(block.text for block in blocks if block.element in kept)
+    varying = (block.element for block in blocks if block.element in article and block.element not in unimportant)
+    has_own_text = any(element.tag not in HEADING_TAGS and _lies_in(element, body) for element in varying)
+
+    def is_notice(block: Block) -> bool:
+        # Without an article or main element the tree ignores numbers, so figures only seem to be repeated.
+        may_differ = scope is root and DIGITS.search(block.text) is not None
+        return has_own_text and block.element in unimportant and block.element not in protected and not may_differ
+
+    kept = _content(page, blocks, scope, important) - _branches(page, is_cut)
+    return "\n".join(block.text for block in blocks if block.element in kept and not is_notice(block))
+
+
+def marked_content(page: Page) -> set[Element]:
+    """The ``article`` and ``main`` elements, with all their descendants."""
+    return _branches(page, lambda element: element.tag in ("article", "main"))
+
+
+def _content(page: Page, blocks: list[Block], scope: Element, important: Collection[Element]) -> set[Element]:
+    """The branch of ``scope`` and what belongs with it. Its ancestors owe it their importance, so they pass none on."""
+    spine, inside = set(scope.and_ancestors()), _branches(page, lambda element: element is scope)
+
+    def belongs(element: Element) -> bool:
+        is_sibling = element.tag == "article" and element.parent is scope.parent
+        return is_sibling or (element in important and element not in spine)
+
+    before = list(takewhile(lambda element: element not in inside, (block.element for block in blocks)))
+    headline = max((place for place, element in enumerate(before) if element.tag == "h1"), default=len(before))
+    opening = () if any(element.tag == "h1" for element in inside) else before[headline:]
+    return inside.union(_branches(page, belongs), opening, filter(important.__contains__, spine))
+
+
+def _lies_in(element: Element, container: Element) -> bool:
+    """Whether an element is a container itself or part of its running text."""
+    return next(each for each in element.and_ancestors() if each.tag not in RUNNING_TEXT_TAGS) is container
 
 
 def _furniture(page: Page, chars: Counter) -> set[Element]:

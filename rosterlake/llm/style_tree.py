@@ -9,7 +9,6 @@ Entropy can't tell reader comments or rotating adverts from an article, and says
 elements that their own markup declares to be furniture are removed as well; see :mod:`rosterlake.llm.pruning`.
 """
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -23,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 from rosterlake.llm.batches import map_texts, slabs
 from rosterlake.llm.columns import ROW_KEY, long_id, or_empty, row_key
 from rosterlake.llm.dom import RUNNING_TEXT_TAGS, Element, Page
-from rosterlake.llm.pruning import main_text
+from rosterlake.llm.pruning import DIGITS, main_text, marked_content
 from rosterlake.llm.urls import url_host
 from rosterlake.operators.joins import lookup_join
 from rosterlake.storage.scratch import write_scratch
@@ -35,7 +34,6 @@ ATTENUATION = 0.9
 TREE_DEPTH = 48
 
 PARSING_BYTES = 1024**2
-DIGITS = re.compile("[0-9]+")
 OCCURRENCES = """id_key long, content_key long, path array<long>, layout long,
     features array<struct<feature: long, chars: long>>"""
 
@@ -43,7 +41,7 @@ OCCURRENCES = """id_key long, content_key long, path array<long>, layout long,
 def extract_main_text(pages: DataFrame, threshold: float = 0.3, min_pages: int = 3) -> DataFrame:
     """For every row its ``page_id``, ``url``, main ``text`` and ``n_chars``, from the whole ``html``.
 
-    A branch is unimportant if at least ``min_pages`` pages have it and its importance is below ``threshold``.
+    A branch that at least ``min_pages`` pages have is important from ``threshold`` on, and unimportant below it.
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line breaks.
 
     A null or empty html gives the empty text. Pages without a host form one site. Repeated rows count and are
@@ -52,16 +50,17 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3, min_pages: int =
     pages = _keyed(pages)
     occurrences = write_scratch(node_occurrences(pages)).rows
     tree = node_importance(occurrences)
-    unimportant = tree.where((F.col("pages") >= min_pages) & (F.col("importance") < threshold)).select("node")
-    cuts = lookup_join(occurrences.select(*ROW_KEY, "node"), unimportant, ["node"], "left_semi")
-    cuts = cuts.groupBy(*ROW_KEY).agg(F.collect_set("node").alias("cuts"))
+    judged = tree.where(F.col("pages") >= min_pages).select("node", (F.col("importance") < threshold).alias("is_cut"))
+    verdicts = lookup_join(occurrences.select(*ROW_KEY, "node"), judged, ["node"], "inner")
+    cuts, keeps = (F.collect_set(F.when(F.col("is_cut") == is_cut, F.col("node"))) for is_cut in (True, False))
+    verdicts = verdicts.groupBy(*ROW_KEY).agg(cuts.alias("cuts"), keeps.alias("keeps"))
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "html", PARSING_BYTES):
-            texts = map(_pruned, *(slab[name].to_pylist() for name in ("host", "html", "cuts")))
+            texts = map(_pruned, *(slab[name].to_pylist() for name in ("host", "html", "cuts", "keeps")))
             yield slab.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    marked = lookup_join(pages, cuts, ROW_KEY, "left").drop(*ROW_KEY)
+    marked = lookup_join(pages, verdicts, ROW_KEY, "left").drop(*ROW_KEY)
     texts = map_texts(marked, prune, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -137,16 +136,26 @@ def _paths(host: str, page: Page) -> dict[Element, tuple[int, ...]]:
 
 
 def _nodes(host: str, html: str) -> Iterator[tuple[tuple[int, ...], int, list[tuple[int, int]]]]:
-    """A node's layout is the sequence of its children; its features are its blocks, whatever numbers they show."""
+    """A node's layout is the sequence of its children; its features are its blocks.
+
+    Numbers tell blocks apart only in an article's elements without class or id. Elsewhere they are dates and counters.
+    """
     page = Page(html)
+    content = marked_content(page)
     paths, layouts, features = _paths(host, page), defaultdict(list), defaultdict(dict)
     for element in page.elements:
         layouts[paths[element]] += [f"{child.tag} {child.names}" for child in element.children]
     for block in page.blocks:
-        features[paths[block.element]][_hash(DIGITS.sub("0", block.text))] = len(block.text)
+        text = block.text if block.element in content and not block.element.names else DIGITS.sub("0", block.text)
+        features[paths[block.element]][_hash(text)] = len(block.text)
     return ((path, _hash(",".join(layout)), list(features[path].items())) for path, layout in layouts.items())
 
 
-def _pruned(host: str, html: str, cuts: list[int] | None) -> str:
-    page, nodes = Page(html), set(cuts or ())
-    return main_text(page, {element for element, path in _paths(host, page).items() if path[-1] in nodes})
+def _pruned(host: str, html: str, cuts: list[int] | None, keeps: list[int] | None) -> str:
+    page = Page(html)
+    paths = _paths(host, page)
+
+    def elements_at(nodes: set[int]) -> set[Element]:
+        return {element for element, path in paths.items() if path[-1] in nodes}
+
+    return main_text(page, elements_at(set(cuts or ())), elements_at(set(keeps or ())))

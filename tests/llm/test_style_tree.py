@@ -78,5 +78,23 @@ def test_templates_go_and_articles_stay_whole(frame, with_clashes, either_scale)
     assert Counter(found) == Counter((page_id, url, text, len(text)) for page_id, url, _, text in cases)
 
 
+def test_importance_decides_inside_and_outside_the_article(frame):
+    draw, cases = random.Random(21), []
+    for n in range(6):
+        title, lead, story, sequel = (" ".join(prose(draw, length).split()) for length in (4, 12, 60, 30))
+        html = (
+            f"<div>Our site</div><h1>{title}</h1><p>{lead}</p><article><p>{story}</p><table><tr><td>{n}7</table>"
+            f"<div>All rights reserved 2020</div></article><article><p>{sequel}</p></article><div>Imprint</div>"
+        )
+        cases.append((n, f"http://a.example/{n}", html, "\n".join([title, lead, story, f"{n}7", sequel])))
+    found = extract_main_text(frame(PAGES, *(case[:3] for case in cases)))
+    assert_rows(found.select("page_id", "text"), *((case[0], case[3]) for case in cases))
+
+
+def test_a_lone_page_keeps_its_headline_lead_and_sibling_articles():
+    html = "<div>Site</div><h1>Title</h1><p>Lead</p><article>First part</article><article>Second</article><p>Imprint"
+    assert main_text(Page(html), set()) == "Title\nLead\nFirst part\nSecond"
+
+
 def test_no_pages_give_no_texts(frame):
     assert extract_main_text(frame(PAGES)).collect() == []
