@@ -53,7 +53,8 @@ class Propagation:
     """How scores spread, and when they block a host: from ``min_distrust`` on, if distrust also exceeds trust.
 
     Each seed starts with one unit, so scores don't shrink as the graph grows. A host keeps ``1 - damping`` of what
-    reaches it and passes the rest on in equal parts, for up to ``steps`` links.
+    reaches it and passes the rest on in equal parts, for up to ``steps`` links. A blocked hub's unit is divided among
+    all that link to it, so a host may also reach ``min_distrust`` by its :func:`host_exposure`, which isn't.
     """
 
     damping: float = 0.85
@@ -81,9 +82,12 @@ def filter_urls(
     """
     urls = pages.select(long_id("page_id"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = urls.withColumn("fit", _longest_rule(rules)).select(*urls.columns, "fit.*")
-    scores = host_scores(host_links(pages), seeds_from_rules(urls) if seeds is None else seeds, propagation)
+    links = write_scratch(host_links(pages)).rows
+    seeds = write_scratch((seeds_from_rules(urls) if seeds is None else seeds).select(*FLOW).distinct()).rows
+    scores = host_scores(links, seeds, propagation).join(host_exposure(links, seeds, propagation), "host", "left")
     judged = lookup_join(urls, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
-    is_distrusted = (F.col("distrust") >= propagation.min_distrust) & (F.col("distrust") > F.col("trust"))
+    is_suspect = F.greatest("distrust", "exposure") >= propagation.min_distrust
+    is_distrusted = is_suspect & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(is_distrusted, BLOCK).otherwise(ALLOW))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 
@@ -120,7 +124,25 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = D
     return arrived.groupBy("host").agg(kept(ALLOW).alias("trust"), kept(BLOCK).alias("distrust"))
 
 
-def _arrivals(edges: DataFrame, arrived: DataFrame, propagation: Propagation) -> Iterator[DataFrame]:
+def host_exposure(links: DataFrame, seeds: DataFrame, propagation: Propagation = DEFAULT_PROPAGATION) -> DataFrame:
+    """The ``exposure`` of each ``host`` from which a random walk along links can end at a blocked seed.
+
+    It is distrust that is divided by the number of a host's own links, and not by the number of hosts that link to
+    the same place. A walk ends at the first seed, so linking to a trusted one exposes nobody.
+    """
+    onward = lookup_join(links, seeds.select(F.col("host").alias("source")), ["source"], "left_anti")
+    onward = lookup_join(onward, links.groupBy("source").agg(F.count("*").alias("own_links")), ["source"], "inner")
+    backwards = onward.select(F.lit(BLOCK), "target", "source", "own_links").toDF(*FLOW, "next_host", "own_links")
+    edges, edge_count = write_scratch(backwards)
+    start = seeds.where(F.col("verdict") == BLOCK).select(*FLOW).distinct().withColumn("mass", F.lit(1.0))
+    steps = _arrivals(edges, start, propagation, divisor="own_links") if edge_count else []
+    kept = (1 - propagation.damping) * F.sum("mass")
+    return reduce(DataFrame.unionByName, steps, start).groupBy("host").agg(kept.alias("exposure"))
+
+
+def _arrivals(
+    edges: DataFrame, arrived: DataFrame, propagation: Propagation, divisor: str = "degree"
+) -> Iterator[DataFrame]:
     """The ``mass`` that reaches each host in each step. A hub's mass is sent to every slice of its edges."""
     degrees = Lookup.measure(edges.groupBy(*FLOW).agg(F.count("*").alias("degree")))
     hubs = Lookup.measure(degrees.rows.where(F.col("degree") > EDGES_PER_SLICE))
@@ -134,7 +156,7 @@ def _arrivals(edges: DataFrame, arrived: DataFrame, propagation: Propagation) ->
         for _ in range(propagation.steps):
             every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
             sent = hubs.join(arrived, FLOW, "left").select(*FLOW, "mass", every_slice)
-            mass = propagation.damping * F.sum(F.col("mass") / F.col("degree"))
+            mass = propagation.damping * F.sum(F.col("mass") / F.col(divisor))
             passed_on = placed.join(sent, place).groupBy("verdict", "next_host").agg(mass)
             arrived, host_count = write_scratch(passed_on.toDF(*FLOW, "mass"))
             if not host_count:

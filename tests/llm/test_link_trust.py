@@ -74,5 +74,13 @@ def test_linking_to_a_blocked_host_costs_and_being_linked_from_one_does_not(fram
     assert {row.host for row in judged.collect() if row.verdict == BLOCK} == {"bad", "feeder", "far"}
 
 
+def test_a_blocked_hub_blocks_its_feeders_however_many(frame):
+    feeders = {f"feeder{number}" for number in range(3000)}
+    links = [("good", "vouched"), ("vouched", "bad"), ("bad", "victim"), ("victim",), ("stranger", "good")]
+    pages = frame(PAGES, *(linking(host, "bad") for host in feeders), *(linking(*link) for link in links))
+    judged = filter_urls(pages, [UrlRule(ALLOW, "good"), UrlRule(BLOCK, "bad")])
+    assert {row.host for row in judged.collect() if row.verdict == BLOCK} == {"bad", *feeders}
+
+
 def test_no_pages_and_no_rules(frame):
     assert filter_urls(frame(PAGES), []).collect() == []
