@@ -6,6 +6,7 @@ Jensen-Shannon distance. Shouting and symbol noise show in the first; menus and
 counts are shuffled, never texts.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,7 +38,10 @@ class Limit:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of :func:`assess_quality`, and what goes into the references."""
+    """The limits of :func:`assess_quality`, and what goes into the references.
+
+    A lack of common words is put down to chance unless prose of that length shows it less often than ``lack_chance``.
+    """
 
     min_words: int = 10
     repeat_window: int = 5
@@ -47,6 +51,7 @@ class QualityRules:
     common_words: int = 16
     min_reference_documents: int = 10
     main_languages: int = 8
+    lack_chance: float = 1e-3
 
 
 DEFAULT_RULES = QualityRules()
@@ -77,9 +82,9 @@ def assess_quality(
     """Judge the whole ``text`` of each row. Returns the untouched ``row`` as a struct, its figures, and ``kept``.
 
     A text with too few words, or too many in repeated windows, has ``base_failed``. Any other is kept unless its
-    ``char_distance`` or ``word_distance`` from the reference of its ``lang`` is too great. Since labels can be wrong,
-    it is also kept if it fits one of the ``main_languages``, those with the most documents. The references are
-    learned from ``docs`` unless they are given.
+    ``char_distance`` or ``word_distance`` from the reference of its ``lang`` is too great, or it lacks that
+    language's common words. Since labels can be wrong, it is also kept if it fits one of the ``main_languages``,
+    those with the most documents. The references are learned from ``docs`` unless they are given.
 
     A null text is empty, and fails. A null ``lang`` must fit a main language; a language without a reference is held
     to the base rules alone. In both cases the distances are null. Every row is judged on its own, whatever its id
@@ -98,7 +103,9 @@ def assess_quality(
 
     def diverges(distances: Column) -> Column:
         in_characters = rules.characters.is_exceeded(distances["char_distance"], F.col("length"))
-        return in_characters | rules.words.is_exceeded(distances["word_distance"], F.col("n_words"))
+        in_words = rules.words.is_exceeded(distances["word_distance"], F.col("n_words"))
+        lacking = _lacks_common_words(distances["other_share"], distances["usual_share"], rules)
+        return in_characters | in_words | lacking
 
     main = _main_references(references.rows, rules.main_languages)
     fits_own = (F.col("lang").isNotNull() | (F.size(main) == 0)) & ~diverges(F.col("distances"))
@@ -114,7 +121,8 @@ def assess_quality(
         "n_repeat_words",
         base_failed.alias("base_failed"),
         (~base_failed & (fits_own | fits_main)).alias("kept"),
-        "distances.*",
+        "distances.char_distance",
+        "distances.word_distance",
     )
 
 
@@ -162,7 +170,7 @@ def _main_references(references: DataFrame, how_many: int) -> Column:
 
 
 def _distances(reference: Column) -> Column:
-    """The distances of a row's ``classes`` and ``words`` from a reference."""
+    """The distances of a row's ``classes`` and ``words`` from a reference, and both shares of uncommon words."""
 
     def histogram(ranks: Column) -> Column:
         def count(_: Column, rank: Column) -> Column:
@@ -173,7 +181,26 @@ def _distances(reference: Column) -> Column:
 
     ranks = F.array_remove(F.transform("words", lambda word: F.find_in_set(word, reference["common_words"])), 0)
     characters = F.array(*(F.col("classes")[name] for name in CHARACTER_CLASSES))
-    return F.struct(
-        jensen_shannon_distance(characters, reference["char_shares"]).alias("char_distance"),
-        jensen_shannon_distance(let(ranks, histogram), reference["word_shares"]).alias("word_distance"),
-    )
+
+    def figures(counts: Column) -> Column:
+        return F.struct(
+            jensen_shannon_distance(characters, reference["char_shares"]).alias("char_distance"),
+            jensen_shannon_distance(counts, reference["word_shares"]).alias("word_distance"),
+            F.try_divide(F.get(counts, 0), F.size("words")).alias("other_share"),
+            F.get(_shares(reference["word_shares"]), 0).alias("usual_share"),
+        )
+
+    return let(let(ranks, histogram), figures)
+
+
+def _lacks_common_words(other_share: Column, usual_share: Column, rules: QualityRules) -> Column:
+    """True if the common words, taken together, are too far below their usual share to be so by chance.
+
+    In a short text, the noise of the single words' counts is as great as the distance of a text without any of them.
+    Their sum is much steadier, and Chernoff's bound says how seldom prose of ``n_words`` has so low a sum.
+    """
+    found, usual, count = (other_share, 1 - other_share), (usual_share, 1 - usual_share), F.col("n_words")
+    surprise = count * sum(F.when(p > 0, p * F.log(F.try_divide(p, q))).otherwise(0) for p, q in zip(found, usual))
+    is_unlikely = (other_share > usual_share) & (surprise > -math.log(rules.lack_chance))
+    is_far = jensen_shannon_distance(F.array(*found), F.array(*usual)) > rules.words.distance
+    return F.coalesce((count >= rules.words.min_count) & is_unlikely & is_far, F.lit(False))

@@ -83,6 +83,20 @@ def test_junk_goes_and_prose_stays_whatever_its_label(frame, with_clashes, clean
     assert kept.columns == docs.columns and "Python" not in plan_of(kept) and "Arrow" not in plan_of(kept)
 
 
+def test_short_keyword_lists_go_and_equally_short_prose_stays(frame):
+    draw = random.Random(22)
+    # Keyword lists, and prose in which under a fifth of the words are common, made up for the test.
+    keywords = [word for word in prose(draw, 20_000).split() if word.lower().rstrip(".") not in COMMON_WORDS["en"]]
+    common = [*COMMON_WORDS["en"], "on", "as", "at", "by", "be", "or"]
+
+    def text(length: int, share: float) -> str:
+        return " ".join(draw.choice(common if draw.random() < share else keywords) for _ in range(length))
+
+    clean = [(doc_id, text(draw.choice([50, 60, 100, 400]), 0.18), "en") for doc_id in range(200)]
+    lists = [(1000 + length, text(length, 0), lang) for length in (50, 60, 100) for lang in ("en", None)]
+    assert sorted(row.doc_id for row in drop_low_quality(frame(SCHEMA, *clean, *lists)).collect()) == [*range(200)]
+
+
 def test_without_references_only_the_base_rules_apply(frame):
     assert assess_quality(frame(SCHEMA)).collect() == []
     rows = [(1, "A B C D E F G H I J", None), (2, "A B C D E F G H I J", "en"), (3, "too short", "en")]
