@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from rosterlake.llm.columns import ROW_KEY, computed_once, let, long_id, matches_of, or_empty, row_key
 from rosterlake.operators.joins import Lookup, lookup_join
 
-TOKEN = r"[a-z\p{L}\p{M}\p{N}]+"
+# In scripts that put no spaces between words, each character is a token, together with its marks.
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar")
+# Unicode gives the Japanese signs for long vowels no script. The range spares most text the lookup of scripts.
+UNSPACED = r"[^\x00-෿]&&[ーｰ" + "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS) + "]"
+TOKEN = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^[{UNSPACED}]]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 ITEM_KEY = ("item_key", "item_hash")
 OVERLAPS = "array<struct<start: int, end: int, item_id: long, n_matches: int>>"
 
@@ -45,9 +49,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     """One row per verified alignment of a document, named by its ``ROW_KEY``, with a benchmark ``item_id``.
 
     ``start`` and ``end`` (exclusive) count the document's tokens, and ``n_matches`` of those between equal the item's.
-    Tokens are lower-cased runs of letters and digits, so case, punctuation and line breaks don't matter. An item of
-    fewer than ``min_matches`` tokens must occur whole. One shorter than every mask would occur by chance, and matches
-    nothing; nor does a null or empty text on either side. Repeated rows count once.
+    Tokens are lower-cased runs of letters and digits, so case, punctuation and line breaks don't matter; in the
+    ``UNSPACED_SCRIPTS`` they are single characters. An item of fewer than ``min_matches`` tokens must occur whole.
+    One shorter than every mask would occur by chance, and matches nothing; nor does a null or empty text on either
+    side. Repeated rows count once.
     """
     item_key = (part.alias(name) for part, name in zip(row_key("item_id"), ITEM_KEY, strict=True))
     items = Lookup.measure(benchmark.select(*item_key, long_id("item_id"), _tokens().alias("item_tokens")).distinct())

@@ -66,6 +66,21 @@ def test_a_very_long_item_is_one_overlap(frame, documents):
     assert row.overlaps == [(1, 30_001, 7, 30_000)]
 
 
+def test_scripts_without_spaces_are_matched_by_character(frame, documents):
+    # Benchmark questions, made up for the test.
+    items = ["小明有三个苹果又买了五个现在一共有几个", "このコーヒーはいくらですか", "แมวมีกี่ขาและกี่หาง"]
+    rows = [
+        (0, f"Größe 42题目{items[0]}请回答"),
+        (1, f"質問{items[1]}答え"),
+        (2, f"ถาม{items[2]}"),
+        (3, items[0].replace("五", "六")),
+        (4, "小红今天去公园散步看见了很多漂亮的花"),
+    ]
+    found = flag_contaminated(documents(rows), frame(BENCHMARK, *enumerate(items))).collect()
+    expected = {0: [(4, 23, 0, 19)], 1: [(2, 15, 1, 13)], 2: [(3, 17, 2, 14)], 3: [(0, 19, 0, 18)], 4: []}
+    assert {row.doc_id: row.overlaps for row in found} == expected
+
+
 def test_empty_tables(frame, documents, items):
     assert flag_contaminated(documents([]), frame(BENCHMARK, *items)).collect() == []
     assert flag_contaminated(documents(items[:1]), frame(BENCHMARK)).collect() == [(0, False, [], [])]
