@@ -10,7 +10,7 @@ from rosterlake.llm.decontamination import flag_contaminated
 from rosterlake.llm.divergence import assess_quality
 from rosterlake.llm.link_trust import ALLOW, BLOCK, UrlRule, filter_urls
 from rosterlake.llm.packing import cut_into_pieces, pack_pieces
-from rosterlake.llm.secret_scan import GENERIC_RULES, scan_secrets
+from rosterlake.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, scan_secrets
 from rosterlake.llm.simhash import near_duplicate_components
 from rosterlake.llm.style_tree import extract_main_text
 from rosterlake.llm.surrogates import replace_personal_data
@@ -91,7 +91,10 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: the number and a digest of those of the generic kinds, and the spans of all."""
+    """Each document's secrets: the number and a digest of those of the generic kinds, and the spans of all.
+
+    A generic span is its rule's whole match, so that of an assignment begins at the keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -100,7 +103,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     generic = [rule.kind for rule in GENERIC_RULES]
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    rules = [*(rule._replace(whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),

@@ -24,12 +24,14 @@ class SecretRule(NamedTuple):
 
     A rule's matches are leftmost, as long as possible, and don't overlap. Those whose secret is shorter than
     ``min_length`` bytes are then dropped; counting in the pattern instead would multiply the automaton's states.
+    A span is just the secret, or with ``whole_match`` its context too.
     """
 
     kind: str
     secret: str
     min_length: int = 1
     context: str = ""
+    whole_match: bool = False
 
 
 class Span(NamedTuple):
@@ -88,19 +90,19 @@ class Scanner:
         return dict(spans)
 
     def _secrets(self, data: bytes) -> Iterator[tuple[int, int, int]]:
-        """The first byte, rule number and end of every secret."""
+        """The first byte, rule number and end of every span."""
         states = self._combined.states_after(data[::-1])[::-1]
         marked = np.flatnonzero(self._combined.accepts.any(axis=1).take(states))
         for number, (context, secret) in enumerate(self._parts):
-            end = 0
+            rule, end = self._rules[number], 0
             for begin in marked[self._combined.accepts[states[marked], number]].tolist():
                 if begin < end:
                     continue
                 for start in reversed(list(context.match_ends(data, begin))):
                     if (end := max(secret.match_ends(data, start), default=-1)) >= 0:
                         break
-                if end - start >= self._rules[number].min_length:
-                    yield start, number, end
+                if end - start >= rule.min_length:
+                    yield begin if rule.whole_match else start, number, end
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:

@@ -60,13 +60,33 @@ def test_fingerprints_are_written_as_sixteen_hex_digits(spark, data_dir, column)
 
 def test_secrets_are_counted_listed_and_digested(spark, data_dir, column):
     def summary(text: str) -> tuple:
-        listed = ",".join(":".join(map(str, span)) for span in plain_spans(text))
+        listed = ",".join(":".join(map(str, span)) for span in plain_spans(text, whole_kinds=("assign",)))
         return *map(listed.count, ("assign", "access", "hex")), hashlib.sha256(listed.encode()).hexdigest(), listed
 
     expected = ((doc_id, *summary(text)) for doc_id, text in column("documents", "text").items())
     assert_rows(queries.secret_spans(spark, data_dir), *expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, frame, tmp_path):
+    # These credentials are made up for the test. Each comes with its counts, its generic spans and its further spans.
+    cases = [
+        ("é😀 PassWord = 'made-up-value'", (1, 0, 0), "assign:3:28", ""),
+        (f'token = "{"ab" * 16}"', (1, 0, 1), "assign:0:41,hex:9:41", ""),
+        (f"AKIA{'X' * 12}SECRET=made-up-value", (1, 1, 0), "access:0:22,assign:16:36", ""),
+        ("apikey:12345678 db://someone:made-up@db.example", (1, 0, 0), "assign:0:15", ",url_login:21:37"),
+        ("password = 1234567", (0, 0, 0), "", ""),
+        ("token=secret = swallowed-by-the-short-match", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = frame("doc_id long, text string", *enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = (
+        (doc_id, *counts, hashlib.sha256(generic.encode()).hexdigest(), generic + further)
+        for doc_id, (_, counts, generic, further) in enumerate(cases)
+    )
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), *expected)
+
+
 def test_the_round_trip_reports_each_documents_place_and_checksum(spark, data_dir, column):
     tokenizer, start, expected = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json")), 0, []
     for doc_id, text in column("documents", "text").items():

@@ -35,9 +35,9 @@ def scanner():
     return Scanner(DEFAULT_RULES)
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, whole_kinds: tuple[str, ...] = ()) -> list[tuple]:
     spans = [
-        (rule.kind, *match.span("secret"))
+        (rule.kind, *match.span(0 if rule.kind in whole_kinds else "secret"))
         for rule in DEFAULT_RULES
         for match in re.finditer(f"{rule.context}(?P<secret>{rule.secret})", text or "", re.ASCII)
         if len(match["secret"].encode()) >= rule.min_length
