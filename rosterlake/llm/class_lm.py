@@ -19,14 +19,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.batches import map_texts, offsets_of, pack, slabs, unpack
 from rosterlake.llm.columns import long_id, or_empty
-from rosterlake.llm.word_classes import (
-    MAX_LISTED_WORD_BYTES,
-    Clustering,
-    Words,
-    cluster_words,
-    collect_matrix,
-    count_pairs,
-)
+from rosterlake.llm.word_classes import Clustering, Words, cluster_words, collect_matrix, count_pairs
+from rosterlake.llm.word_counts import BROADCAST_WORDS, among_most_frequent, frequency_bands
 from rosterlake.operators.joins import salted_join
 from rosterlake.storage.scratch import write_scratch
 
@@ -49,11 +43,10 @@ class Vocabulary:
     summary: pa.Table
 
     @classmethod
-    def learn(cls, texts: DataFrame, clustering: Clustering) -> "Vocabulary":
+    def learn(cls, texts: DataFrame, clustering: Clustering, broadcast_words: int = BROADCAST_WORDS) -> "Vocabulary":
         """Count and cluster all words of the texts."""
-        words = write_scratch(cluster_words(texts, clustering)).rows
-        bands = words.groupBy("word_class", (F.length(F.bin("count")) - 1).alias("power"))
-        return cls(words, bands.agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).toArrow())
+        words = write_scratch(cluster_words(texts, clustering, broadcast_words)).rows
+        return cls(words, frequency_bands(words, "word_class"))
 
     def total(self, measure: str, by: str, size: int) -> np.ndarray:
         """The ``words`` or ``tokens`` of each ``word_class`` or ``power``."""
@@ -61,13 +54,14 @@ class Vocabulary:
 
     def is_frequent(self, at_most: int) -> Column:
         """A condition that holds for the most frequent short words, and for no more than ``at_most`` of them."""
-        from_power_on = np.cumsum(self.total("words", "power", 62)[::-1])[::-1]
-        least_count = 2 ** int(np.argmax(from_power_on <= at_most))
-        return (F.col("count") >= least_count) & (F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
+        return among_most_frequent(self.summary, at_most)
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, clustering: Clustering = DEFAULT_CLUSTERING, broadcast_words: int = 2**19
+    docs: DataFrame,
+    held_out: Column,
+    clustering: Clustering = DEFAULT_CLUSTERING,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
     """Learn a model from the rows that aren't ``held_out``, and score the whole ``text`` of every row with it.
 
@@ -81,7 +75,7 @@ def score_documents(
     and other columns are ignored.
     """
     rows = docs.select(long_id(), F.coalesce(held_out, F.lit(False)).alias("held_out"), or_empty("text"))
-    vocabulary = Vocabulary.learn(rows.where("NOT held_out"), clustering)
+    vocabulary = Vocabulary.learn(rows.where("NOT held_out"), clustering, broadcast_words)
     tagged = write_scratch(_tag(rows, vocabulary, clustering, broadcast_words)).rows
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

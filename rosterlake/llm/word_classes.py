@@ -17,13 +17,9 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.batches import lower_words, map_texts, offsets_of, slabs
 from rosterlake.llm.exchange import class_bigrams, exchange, log_likelihood, neighbour_gains
+from rosterlake.llm.word_counts import BROADCAST_WORDS, count_words, find_words, most_frequent
 from rosterlake.llm.word_graph import AFTER, BEFORE, Block, WordGraph
-
-# Longer words never enter a list that is held in memory; they are handled like rare ones.
-MAX_LISTED_WORD_BYTES = 64
-
-COUNTING_BYTES = 8 * 1024**2
-CANDIDATES_PER_CORE_WORD = 8
+from rosterlake.storage.scratch import temporary_scratch
 
 
 @dataclass(frozen=True)
@@ -75,22 +71,26 @@ class Words:
 
     def places_in(self, listed: pa.Array) -> np.ndarray:
         """The index of each running word in a list, or the list's length if it isn't there."""
-        return pc.index_in(self.distinct, listed).fill_null(len(listed)).to_numpy()[self.ids]
+        return find_words(self.distinct, listed)[self.ids]
 
     def between_ends(self, values: np.ndarray, end: int) -> np.ndarray:
         """The values of the running words, with ``end`` before, between and after the texts."""
         return np.insert(values, offsets_of(self.counts), end)
 
 
-def cluster_words(texts: DataFrame, clustering: Clustering) -> DataFrame:
-    """Each distinct ``word`` of a ``text`` column without nulls, with its exact ``count`` and its ``word_class``."""
+def cluster_words(texts: DataFrame, clustering: Clustering, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+    """Each distinct ``word`` of a ``text`` column without nulls, with its exact ``count`` and its ``word_class``.
+
+    ``broadcast_words`` changes only the plan.
+    """
     texts, spark = texts.select("text"), texts.sparkSession
-    core = _core_words(texts, clustering.core_words)
-    # The two symbols after the core words are the end of a text and any word outside the core.
-    bigrams = _core_bigrams(texts, core)
-    classes = exchange(bigrams, len(core), clustering.classes, clustering.sweeps).astype(np.uint8)
-    gains = neighbour_gains(class_bigrams(bigrams, classes, clustering.size), clustering.classes)
-    graph = WordGraph.build(texts, core, classes[:-1], gains)
+    with temporary_scratch(count_words(texts)) as totals:
+        core = most_frequent(totals, clustering.core_words)
+        # The two symbols after the core words are the end of a text and any word outside the core.
+        bigrams = _core_bigrams(texts, core)
+        classes = exchange(bigrams, len(core), clustering.classes, clustering.sweeps).astype(np.uint8)
+        gains = neighbour_gains(class_bigrams(bigrams, classes, clustering.size), clustering.classes)
+        graph = WordGraph.build(texts, totals, core, classes[:-1], gains, broadcast_words)
     classes = _settle(graph, bigrams[:-1, :-1], np.r_[classes[:-1], _collect_classes(graph.blocks)], clustering)
     settled = spark.sparkContext.broadcast(classes)
 
@@ -119,35 +119,6 @@ def collect_matrix(cells: DataFrame, size: int) -> np.ndarray:
     return matrix.reshape(size, size)
 
 
-def _core_words(texts: DataFrame, how_many: int) -> pa.Array:
-    """The most frequent words. The leaders of each slab are counted again exactly, so rare words aren't shuffled."""
-    candidate_count = CANDIDATES_PER_CORE_WORD * how_many
-
-    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = [("count", "descending"), ("word", "ascending")]
-        for slab in slabs(batches, "text", COUNTING_BYTES):
-            words = Words.of(slab["text"])
-            if len(counted := pa.record_batch({"word": words.distinct, "count": np.bincount(words.ids)})):
-                yield counted.take(pc.select_k_unstable(counted, candidate_count, order))
-
-    candidates = _most_frequent(map_texts(texts, leaders, "word string, count long"), candidate_count)
-
-    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(candidates), np.int64)
-        for slab in slabs(batches, "text"):
-            places = pc.index_in(lower_words(slab["text"])[0], candidates).drop_null()
-            counts += np.bincount(places.to_numpy(), minlength=len(counts))
-        yield pa.record_batch({"word": candidates, "count": counts}).filter(counts > 0)
-
-    return _most_frequent(map_texts(texts, recount, "word string, count long"), how_many)
-
-
-def _most_frequent(counts: DataFrame, how_many: int) -> pa.Array:
-    short_words = counts.where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
-    totals = short_words.groupBy("word").agg(F.sum("count").alias("count"))
-    return pa.array([row.word for row in totals.orderBy(F.desc("count"), "word").take(how_many)], pa.string())
-
-
 def _core_bigrams(texts: DataFrame, core: pa.Array) -> np.ndarray:
     end, size = len(core), len(core) + 2
 

@@ -2,6 +2,9 @@
 
 Words have ids: first the core words, then the end of a text, then all others, block by block. A block holds the
 neighbours of its words on both sides. Core words own no block, so the hottest words burden no single task.
+
+The ids of frequent words are broadcast, so their bigrams go straight to the blocks. Only the bigrams of rare words
+wait for a join to find their ids.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,14 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.llm.batches import Batches, lower_words, map_texts, offsets_of, run_starts, slabs
+from rosterlake.llm.word_counts import among_most_frequent, find_words, frequency_bands
 from rosterlake.session import task_count
-from rosterlake.storage.scratch import write_scratch
+from rosterlake.storage.scratch import temporary_scratch, write_scratch
 
 # The running words of a block, which bound a task's working memory.
 BLOCK_TOKENS = 2**19
@@ -66,38 +69,50 @@ class WordGraph:
     blocks: DataFrame
 
     @classmethod
-    def build(cls, texts: DataFrame, core: pa.Array, core_classes: np.ndarray, gains: np.ndarray) -> "WordGraph":
-        """Count the bigrams, and give each block its words' first ``classes`` from the nearest core words and ends."""
-        first_id, tasks = len(core) + 1, task_count(texts.sparkSession)
+    def build(
+        cls,
+        texts: DataFrame,
+        totals: DataFrame,
+        core: pa.Array,
+        core_classes: np.ndarray,
+        gains: np.ndarray,
+        broadcast_words: int,
+    ) -> "WordGraph":
+        """Count the bigrams, and give each block its words' first ``classes`` from the nearest core words and ends.
+
+        ``totals`` has each ``word`` of the texts with its ``count``.
+        """
+        spark, first_id = texts.sparkSession, len(core) + 1
+        core_ids = pa.table({"word": core, "id": np.arange(len(core))})
+        others = totals.join(F.broadcast(spark.createDataFrame(core_ids)), "word", "left_anti")
+        bands = frequency_bands(others)
+        words, block_starts = _numbered(others, sum(bands["tokens"].to_pylist()), first_id)
+        is_frequent = among_most_frequent(bands, broadcast_words)
+        frequent = words.where(is_frequent).select("word", "id").toArrow().cast(core_ids.schema)
+        listed = spark.sparkContext.broadcast(pa.concat_tables([core_ids, frequent]).combine_chunks())
 
         def count(batches: Batches) -> Batches:
-            return (_count_slab(slab["text"], core, core_classes) for slab in slabs(batches, "text"))
-
-        counted = map_texts(texts, count, "words array<string>, counts array<long>, edges binary")
-        # Written down, the slab numbers stay with their rows whichever tasks are redone later.
-        counted = write_scratch(counted.withColumn("slab", F.monotonically_increasing_id())).rows
-        words, block_starts = _numbered(counted.select(F.inline(F.arrays_zip("words", "counts"))), first_id)
-        mentions = counted.select("slab", F.posexplode("words").alias("place", "word"))
-        mentions = mentions.join(words.hint("shuffle_hash"), "word")
-        entry = F.shiftleft(F.col("place").cast("long"), ID_BITS) + F.col("id")
-        ids = mentions.groupBy("slab").agg(F.collect_list(entry).alias("ids"))
-
-        def deal(batches: Batches) -> Batches:
-            for entries, packed in _rows(batches):
-                id_of = np.r_[np.arange(first_id), np.sort(entries.values.to_numpy()) & ID_MASK]
-                yield _deal_edges(*_unpacked(packed), id_of, block_starts)
+            for slab in slabs(batches, "text"):
+                sequence, rare = _id_sequence(slab["text"], listed.value, len(core), block_starts[-1])
+                yield from _deal_or_hold(*_count_edges(sequence, core_classes), rare, block_starts)
 
         def merge(pieces: pa.Table) -> pa.Table:
-            edges, counts = _summed(*map(np.concatenate, zip(*map(_unpacked, pieces["edges"]), strict=True)))
+            edges, counts = _summed(map(_unpacked, pieces["edges"]))
             from_core, adjacent = (edges & ID_MASK) < first_id, (edges & (DISTANT << ID_BITS)) == 0
             block = Block.of(edges[from_core], counts[from_core])
             classes, packed = block.best_classes(core_classes, gains), _packed(edges[adjacent], counts[adjacent])
             return pa.table({"first": block.ids[:1], "classes": [classes.tobytes()], "edges": [packed]})
 
-        numbered = counted.select("slab", "edges").repartition(tasks, "slab").join(ids.hint("merge"), "slab")
-        pieces = map_texts(numbered.select("ids", "edges"), deal, "block long, edges binary")
-        by_block = pieces.repartition(tasks, "block").groupBy("block")
-        blocks = write_scratch(by_block.applyInArrow(merge, "first long, classes binary, edges binary")).rows
+        counted = map_texts(texts, count, "block long, edges binary, rare array<string>")
+        try:
+            # Written down, the slab numbers stay with their rows whichever tasks are redone later.
+            with temporary_scratch(counted.withColumn("slab", F.monotonically_increasing_id())) as stored:
+                dealt = stored.where("block IS NOT NULL").select("block", "edges")
+                held = _deal_held(stored.where("block IS NULL"), words.where(~is_frequent), block_starts)
+                by_block = dealt.unionByName(held).repartition(task_count(spark), "block").groupBy("block")
+                blocks = write_scratch(by_block.applyInArrow(merge, "first long, classes binary, edges binary")).rows
+        finally:
+            listed.destroy()
         return cls(words, blocks)
 
     def scan(self, work: Callable[[Iterator[Block]], Batches], schema: str) -> DataFrame:
@@ -109,51 +124,87 @@ class WordGraph:
         return map_texts(self.blocks.select("edges"), read, schema)
 
 
-def _count_slab(texts: pa.Array, core: pa.Array, core_classes: np.ndarray) -> pa.RecordBatch:
-    """One row with the words outside the core, their counts, and their edges under ids that hold only in this row."""
+def _numbered(totals: DataFrame, token_count: int, first_id: int) -> tuple[DataFrame, np.ndarray]:
+    """Each ``word`` with its ``count`` and its ``id``; and where each block's ids begin, and the last end."""
+    dealt = totals.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(token_count // BLOCK_TOKENS + 1)))
+    sizes = dealt.groupBy("block").count().toArrow().sort_by("block")
+    starts = first_id + offsets_of(sizes["count"].to_numpy())
+    _require_ids(starts[-1])
+    firsts = totals.sparkSession.createDataFrame(pa.table({"block": sizes["block"], "first": starts[:-1]}))
+    word_id = F.col("first") + F.row_number().over(Window.partitionBy("block").orderBy("word")) - 1
+    numbered = dealt.join(F.broadcast(firsts), "block").select("word", "count", word_id.alias("id"))
+    return write_scratch(numbered).rows, starts
+
+
+def _require_ids(how_many: int) -> None:
+    if how_many > ID_MASK:
+        raise ValueError(f"Word ids have {ID_BITS} bits, too few for {how_many} distinct words.")
+
+
+def _id_sequence(texts: pa.Array, listed: pa.Table, end: int, first_free: int) -> tuple[np.ndarray, pa.Array]:
+    """The ids of the running words with ends around each text, and the rare words, which aren't ``listed``.
+
+    These get provisional ids from ``first_free`` on, which hold only for these texts.
+    """
     words, lengths = lower_words(texts)
-    coded, end = words.dictionary_encode(), len(core)
+    coded = words.dictionary_encode()
     distinct = coded.dictionary.cast(pa.string())
-    places = pc.index_in(distinct, core).fill_null(-1).to_numpy()
-    ids = np.where(places < 0, end + np.cumsum(places < 0), places)
-    sequence = np.insert(ids[coded.indices.to_numpy()], offsets_of(lengths), end)
+    ids = np.r_[listed["id"].to_numpy(), -1][find_words(distinct, listed["word"])]
+    rare = np.flatnonzero(ids < 0)
+    _require_ids(first_free + len(rare))
+    ids[rare] = first_free + np.arange(len(rare))
+    return np.insert(ids[coded.indices.to_numpy()], offsets_of(lengths), end), distinct.take(rare)
+
+
+def _count_edges(sequence: np.ndarray, core_classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted edges of the words outside the core, and how often each occurs."""
+    end = len(core_classes) - 1
     outside, anchors = np.flatnonzero(sequence > end), np.flatnonzero(sequence <= end)
     before, owners, after = (sequence[outside + step] for step in (-1, 0, 1))
-    # A bigram of two words outside the core is noted once here, and mirrored when it is dealt to the blocks.
-    edges = [_edges(owners, BEFORE, before), _edges(owners, AFTER, after)[after <= end]]
+    edges = [_edges(owners, BEFORE, before), _edges(owners, AFTER, after)]
     enclosed = outside[(before > end) & (after > end)]
     # Only the class of a distant word matters, so the first word of each class stands for all.
     leaders, following = (core_classes[:, None] == core_classes).argmax(axis=1), anchors.searchsorted(enclosed)
     for side, nearest in ((BEFORE, following - 1), (AFTER, following)):
         edges.append(_edges(sequence[enclosed], DISTANT + side, leaders[sequence[anchors[nearest]]]))
-    columns = distinct.filter(places < 0), np.bincount(sequence)[end + 1 :]
-    lists = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
-    packed = _packed(*np.unique(np.concatenate(edges), return_counts=True))
-    return pa.record_batch([*lists, [packed]], ["words", "counts", "edges"])
-
-
-def _numbered(mentions: DataFrame, first_id: int) -> tuple[DataFrame, np.ndarray]:
-    """Each ``word`` with its total ``count`` and its ``id``; and where each block's ids begin, and the last end."""
-    totals = mentions.toDF("word", "count").repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
-    totals = write_scratch(totals).rows
-    block_count = (totals.agg(F.sum("count")).first()[0] or 0) // BLOCK_TOKENS + 1
-    dealt = totals.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(block_count)))
-    sizes = dealt.groupBy("block").count().toArrow().sort_by("block")
-    starts = first_id + offsets_of(sizes["count"].to_numpy())
-    firsts = mentions.sparkSession.createDataFrame(pa.table({"block": sizes["block"], "first": starts[:-1]}))
-    word_id = F.col("first") + F.row_number().over(Window.partitionBy("block").orderBy("word")) - 1
-    numbered = dealt.join(F.broadcast(firsts), "block").select("word", "count", word_id.alias("id"))
-    if starts[-1] > ID_MASK:
-        raise ValueError(f"Word ids have {ID_BITS} bits, too few for {starts[-1]} distinct words.")
-    return write_scratch(numbered).rows, starts
+    return np.unique(np.concatenate(edges), return_counts=True)
+
+
+def _deal_or_hold(edges: np.ndarray, counts: np.ndarray, rare: pa.Array, block_starts: np.ndarray) -> Batches:
+    """Deal a slab's edges to the blocks, but hold those of its ``rare`` words back in one row without a block."""
+    is_held = np.maximum(edges >> OWNER_SHIFT, edges & ID_MASK) >= block_starts[-1]
+    dealt = _deal_edges(edges[~is_held], counts[~is_held], block_starts)
+    yield dealt.append_column("rare", pa.nulls(len(dealt), pa.list_(rare.type)))
+    if len(rare):
+        held, words = _packed(edges[is_held], counts[is_held]), pa.ListArray.from_arrays([0, len(rare)], rare)
+        yield pa.record_batch({"block": pa.nulls(1, pa.int64()), "edges": [held], "rare": words})
+
+
+def _deal_held(held: DataFrame, rare_words: DataFrame, block_starts: np.ndarray) -> DataFrame:
+    """Find the ids of each slab's rare words by a join, and deal the edges that were held back for them."""
+    mentions = held.select("slab", F.posexplode("rare").alias("place", "word"))
+    mentions = mentions.join(rare_words.hint("shuffle_hash"), "word")
+    entry = F.shiftleft(F.col("place").cast("long"), ID_BITS) + F.col("id")
+    ids = mentions.groupBy("slab").agg(F.collect_list(entry).alias("ids"))
+
+    def renumber(entries: pa.Scalar, packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        rare_ids, (edges, counts) = np.sort(entries.values.to_numpy()) & ID_MASK, _unpacked(packed)
+        owners, neighbours = edges >> OWNER_SHIFT, edges & ID_MASK
+        for words in (owners, neighbours):
+            provisional = words >= block_starts[-1]
+            words[provisional] = rare_ids[words[provisional] - block_starts[-1]]
+        return _edges(owners, (edges >> ID_BITS) & (DISTANT | AFTER), neighbours), counts
+
+    def deal(batches: Batches) -> Batches:
+        for batch in batches:
+            yield _deal_edges(*_summed(map(renumber, batch["ids"], batch["edges"])), block_starts)
+
+    by_slab = held.select("slab", "edges").repartition(task_count(held.sparkSession), "slab")
+    return map_texts(by_slab.join(ids.hint("merge"), "slab").select("ids", "edges"), deal, "block long, edges binary")
 
 
-def _deal_edges(edges: np.ndarray, counts: np.ndarray, id_of: np.ndarray, block_starts: np.ndarray) -> pa.RecordBatch:
-    """A slab's edges under the ids of the whole corpus, in one row for each block that has any."""
-    owners, neighbours = id_of[edges >> OWNER_SHIFT], id_of[edges & ID_MASK]
-    mutual = neighbours >= block_starts[0]
-    edges = _edges(owners, (edges >> ID_BITS) & (DISTANT | AFTER), neighbours)
-    edges, counts = _summed(np.r_[edges, _edges(neighbours, AFTER, owners)[mutual]], np.r_[counts, counts[mutual]])
+def _deal_edges(edges: np.ndarray, counts: np.ndarray, block_starts: np.ndarray) -> pa.RecordBatch:
+    """Sorted edges, in one row for each block that has any."""
     bounds = edges.searchsorted(block_starts << OWNER_SHIFT)
     blocks = np.flatnonzero(np.diff(bounds))
     pieces = [_packed(edges[span], counts[span]) for span in map(slice, bounds[blocks], bounds[blocks + 1])]
@@ -168,7 +219,8 @@ def _edges(owners: np.ndarray, kinds: np.ndarray | int, neighbours: np.ndarray)
     return (owners << OWNER_SHIFT) | (kinds << ID_BITS) | neighbours
 
 
-def _summed(edges: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    edges, counts = map(np.concatenate, zip(*parts, strict=True))
     order = edges.argsort()
     edges = edges[order]
     starts = run_starts(edges)
@@ -177,7 +229,7 @@ def _summed(edges: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _packed(edges: np.ndarray, counts: np.ndarray) -> bytes:
     """Sorted edges and their counts as compressed byte planes, most of which hardly vary."""
-    return zstandard.compress(np.stack([edges, counts], axis=1).view(np.uint8).T.tobytes(), 1)
+    return zstandard.compress(np.stack([edges, counts], axis=1).view(np.uint8).T.ravel(), 1)
 
 
 def _unpacked(packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:

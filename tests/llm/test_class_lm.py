@@ -4,8 +4,10 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from rosterlake.llm.class_lm import score_documents
 from rosterlake.llm.columns import or_empty
 from rosterlake.llm.exchange import class_bigrams, exchange, neighbour_gains
 from rosterlake.llm.word_classes import Clustering, cluster_words
+from rosterlake.storage.scratch import SHARED_FOLDER_SETTING
 from tests.compare import assert_same_rows
 from tests.llm.prose import lower_words_of, prose
 from tests.scale import configured
@@ -128,6 +131,22 @@ def test_the_classes_settle_on_the_bigrams_of_all_words(frame, two_languages, mo
     assert log_likelihood(bigrams, stepped) - log_likelihood(bigrams, classes) < 1e-3 * len(ids)
 
 
+def test_the_classes_are_the_same_whichever_words_are_broadcast(documents, two_languages, odd_rows, monkeypatch):
+    monkeypatch.setattr("rosterlake.llm.word_graph.BLOCK_TOKENS", 5000)
+    texts = documents(two_languages[:40] + odd_rows).select(or_empty("text"))
+    joined, mixed, broadcast = (sorted(cluster_words(texts, SMALL, words).collect()) for words in (0, 200, 10**6))
+    assert joined == mixed == broadcast
+
+
+def test_clustering_keeps_one_copy_of_the_bigrams(spark, frame, two_languages):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    cluster_words(frame("doc_id long, text string", *two_languages[:40]), SMALL)
+    after = set(shared.iterdir())
+    assert before <= after
+    assert sum("edges" in pq.read_table(folder).column_names for folder in after - before) == 1
+
+
 def test_nothing_to_learn_from(documents):
     assert score_documents(documents([]), every_tenth()).collect() == []
     (row,) = score_documents(documents([(10, "two words")]), every_tenth()).collect()

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from rosterlake.errors import MissingTableError
 from rosterlake.marts.fact import BY_HIRE_MONTH
 from rosterlake.storage.folder import Folder
-from rosterlake.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, write_scratch
+from rosterlake.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    shared_folder,
+    temporary_scratch,
+    write_scratch,
+)
 from tests.compare import assert_rows
 from tests.scale import plan_of
 
@@ -141,6 +147,17 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, frame):
     assert all(str(shared) in path for path in written.rows.inputFiles())
 
 
+def test_temporary_scratch_deletes_its_own_folder_and_no_other(spark, frame):
+    shared, kept = Path(spark.conf.get(SHARED_FOLDER_SETTING)), write_scratch(frame("n int", (1,))).rows
+    before = set(shared.iterdir())
+    with pytest.raises(InterruptedError), temporary_scratch(kept) as rows:
+        assert_rows(rows, (1,))
+        assert len(set(shared.iterdir()) - before) == 1
+        raise InterruptedError
+    assert set(shared.iterdir()) == before
+    assert_rows(kept, (1,))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
