op2_divergence_quality: keep rare words out of the shuffle

Symptom: Learning each language's common words shuffled the count of every distinct word, and read that shuffle twice.
Evidence: On 0.51 GB one stage wrote 17.3 million word counts; the query shuffled 330 MB and read 659 MB back, with 0.33 GB of disk and 84 MB in the largest task.
Fix: Count words by hash bucket in the scan for the character classes, then count only the words of buckets that can hold a common word. The references stay exact, and the bucket list is broadcast only if measured small.
Effect: at 0.6 GB of input CPU 869 -> 746 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 134 -> 69 MB; at 6 GB of input CPU 5330 -> 4927 s, shuffle 1.83 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 76 -> 65 s, peak JVM execution memory of a task 235 -> 69 MB; with hot keys, at 0.6 GB of input CPU 461 -> 447 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -2,8 +2,8 @@
 
 Each language's reference is learned from all its documents: the median share of each character class, which junk
 can't move, and the shares of its most common words. A document's two histograms are compared with these by
-Jensen-Shannon distance. Shouting and symbol noise show in the first; menus and keyword lists in the second. Only word
-counts are shuffled, never texts.
+Jensen-Shannon distance. Shouting and symbol noise show in the first; menus and keyword lists in the second. Only
+histograms and the counts of words that may be common are shuffled, never texts.
 """
 
 import math
@@ -12,12 +12,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.columns import stacked
 from rosterlake.llm.columns import WORD, computed_once, let, matches_of, or_empty, total
 from rosterlake.llm.text_statistics import CHARACTER_CLASSES, character_classes, repeated_lines, repeated_words
-from rosterlake.operators.joins import Lookup
+from rosterlake.operators.joins import Lookup, lookup_join
+from rosterlake.storage.scratch import materialize
 
 REFERENCE_FIELDS = ("char_shares", "common_words", "word_shares")
 
+# Each language's words are hashed into so many buckets. In the search for its n most common words, a bucket is heavy
+# if it has this share of the words of the nth largest. Both figures decide only the cost, never a result.
+WORD_BUCKETS = 4096
+HEAVY_BUCKET_SHARE = 0.25
+
+# The kinds of histogram that a language has: one for each character class, and one for its words.
+*CLASS_KINDS, WORD_KIND = range(len(CHARACTER_CLASSES) + 1)
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -65,15 +75,26 @@ def learn_references(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Da
     """
     texts = docs.select("lang", "text").where(F.col("lang").isNotNull())
     texts = texts.where(F.length("text") >= max(rules.characters.min_count, 1))
-    # Rounded, a class has at most 1001 different shares, so the exact median takes little memory.
-    medians = (F.median(F.round(F.col("classes")[name] / F.col("length"), 3)) for name in CHARACTER_CLASSES)
-    characters = (
-        computed_once(texts, classes=character_classes(F.col("text")), length=F.length("text"))
-        .groupBy("lang")
-        .agg(F.count("*").alias("n_documents"), F.array(*medians).alias("char_shares"))
-        .where(F.col("n_documents") >= rules.min_reference_documents)
+    histograms, kind, value = materialize(_histograms(texts)), F.col("kind"), F.col("value")
+    medians = (F.percentile(F.when(kind == each, value / 1000), 0.5, F.col("count")) for each in CLASS_KINDS)
+    languages = histograms.groupBy("lang").agg(
+        F.sum(F.when(kind == CLASS_KINDS[0], F.col("count"))).alias("n_documents"),
+        F.array(*medians).alias("char_shares"),
+        F.sum(F.when(kind == WORD_KIND, F.col("count"))).alias("all_words"),
+    )
+    buckets = histograms.where(kind == WORD_KIND).select("lang", _bucket_key(value), "count")
+    other_words = F.col("all_words") - total(F.col("top.count"), "long")
+    return (
+        languages.where(F.col("n_documents") >= rules.min_reference_documents)
+        .join(_common_words(texts, buckets, rules.common_words), "lang")
+        .select(
+            "lang",
+            "n_documents",
+            "char_shares",
+            F.array_join("top.word", ",").alias("common_words"),
+            _shares(F.array_prepend("top.count", other_words)).alias("word_shares"),
+        )
     )
-    return characters.join(_common_words(texts, rules.common_words), "lang")
 
 
 def assess_quality(
@@ -148,19 +169,71 @@ def _shares(weights: Column) -> Column:
     return let(weights, divided)
 
 
-def _common_words(texts: DataFrame, how_many: int) -> DataFrame:
-    counts = texts.select("lang", F.explode(matches_of("text", WORD)).alias("word")).groupBy("lang", "word").count()
+def _histograms(texts: DataFrame) -> DataFrame:
+    """In one scan, the ``count`` of each ``lang``, ``kind`` and ``value``.
+
+    The ``CLASS_KINDS`` count documents by the class's share in thousandths, and ``WORD_KIND`` counts words by bucket.
+    """
+    # Rounded, a class has at most 1001 different shares, so the exact median takes little memory.
+    shares = (F.round(F.col("classes")[name] / F.col("length"), 3) for name in CHARACTER_CLASSES)
+    thousandths = (F.round(1000 * share).cast("long") for share in shares)
+    of_classes = ((F.lit(kind), share, F.lit(None)) for kind, share in zip(CLASS_KINDS, thousandths, strict=True))
+    of_words = F.lit(WORD_KIND), F.lit(None), matches_of("text", WORD)
+    return (
+        computed_once(texts, classes=character_classes(F.col("text")), length=F.length("text"))
+        .select("lang", stacked(["kind", "share", "words"], *of_classes, of_words))
+        .select("lang", "kind", "share", F.explode_outer("words").alias("word"))
+        .where("share IS NOT NULL OR word IS NOT NULL")
+        .groupBy("lang", "kind", F.coalesce("share", _bucket_of_word()).alias("value"))
+        .count()
+    )
+
+
+def _bucket_of_word() -> Column:
+    return F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS))
+
+
+def _bucket_key(bucket: Column) -> Column:
+    """One number to join by for a language's bucket. Should two share it, that only gets more words counted."""
+    return F.xxhash64("lang", bucket).alias("bucket_key")
+
+
+def _common_words(texts: DataFrame, buckets: DataFrame, how_many: int) -> DataFrame:
+    """Per ``lang``, its ``top`` words made of letters with their exact counts, the most frequent first.
+
+    No word is more frequent than its bucket. So the words of the heavy buckets are counted first, and those of another
+    bucket only if it is no smaller than the count of the last leader. In prose none is, and rare words stay unshuffled.
+    """
+    by_size = Window.partitionBy("lang").orderBy(F.desc("count"))
+    nth_largest = F.zeroifnull(F.nth_value("count", max(how_many, 1)).over(by_size))
+    buckets = materialize(buckets.withColumn("is_heavy", F.col("count") >= HEAVY_BUCKET_SHARE * nth_largest))
+    leaders = materialize(_leaders(_word_counts(texts, Lookup.measure(buckets.where("is_heavy"))), how_many))
+
+    last = leaders.where(F.col("rank") == how_many).select("lang", F.col("count").alias("to_reach"))
+    others = lookup_join(buckets.where("NOT is_heavy"), last, ["lang"], "left")
+    in_doubt = Lookup.measure(others.where(F.col("count") >= F.zeroifnull("to_reach")))
+    if in_doubt.row_count:
+        rivals = _leaders(_word_counts(texts, in_doubt), how_many)
+        leaders = _leaders(leaders.union(rivals).drop("rank").distinct(), how_many)
+    return leaders.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
+
+
+def _word_counts(texts: DataFrame, buckets: Lookup) -> DataFrame:
+    """The ``count`` of each ``lang`` and ``word`` in the buckets; of all words if those can't be broadcast."""
+    word = F.explode(matches_of("text", WORD)).alias("word")
+    if buckets.is_small:
+        words = buckets.join(texts, ["lang"], "left_semi").select("lang", word)
+        words = buckets.join(words.select("*", _bucket_key(_bucket_of_word())), ["bucket_key"], "left_semi")
+    else:
+        words = texts.select("lang", word)
+    return words.groupBy("lang", "word").count()
+
+
+def _leaders(counts: DataFrame, how_many: int) -> DataFrame:
     is_letters = F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")
     # Spark takes each task's leaders before it shuffles for this window, so a large language is no burden.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc(is_letters), F.desc("count"), "word"))
-    leaders = counts.withColumn("rank", rank).where(F.col("rank") <= how_many).where(is_letters)
-    leaders = leaders.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
-    other_words = F.col("all_words") - total(F.col("top.count"), "long")
-    return leaders.join(counts.groupBy("lang").agg(F.sum("count").alias("all_words")), "lang").select(
-        "lang",
-        F.array_join("top.word", ",").alias("common_words"),
-        _shares(F.array_prepend("top.count", other_words)).alias("word_shares"),
-    )
+    return counts.withColumn("rank", rank).where(F.col("rank") <= how_many).where(is_letters)
 
 
 def _main_references(references: DataFrame, how_many: int) -> Column:

@@ -2,18 +2,24 @@
 
 import math
 import random
+import statistics
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.llm.divergence import assess_quality, drop_low_quality, jensen_shannon_distance, learn_references
 from tests.llm.prose import COMMON_WORDS, prose, words_of
-from tests.scale import plan_of
+from tests.scale import counted_rows, plan_of
 
 SCHEMA = "doc_id long, text string, lang string"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
+# Words made up for the tests.
+RARE_WORDS = ["".join(letters) for letters in product("wxyz", *[ascii_lowercase] * 3)]
+
 
 def plain_counts(text: str | None) -> tuple:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
@@ -59,6 +65,41 @@ def test_references_hold_the_common_words_of_each_language(frame, clean_rows):
         assert reference.word_shares[1:] == pytest.approx([counts[word] / counts.total() for word in common])
 
 
+def test_references_match_brute_force_however_the_words_are_spread(frame, odd_rows, either_scale):
+    draw = random.Random(11)
+    vocabularies = {
+        "flat": RARE_WORDS,
+        "mostly numbers": [*map(str, range(40))] * 200 + RARE_WORDS[:300],
+        "few words": ["one"] * 50 + ["two", "3"],
+        "no letters": ["1", "2.", "|"],
+        None: ["unlabelled"],
+    }
+    rows = [(1, " ".join(draw.choices(words, k=200)), lang) for lang, words in vocabularies.items() for _ in range(21)]
+    rows += [(2, " ".join([*map(str, range(20))] * 9 + RARE_WORDS[:400]), "tied")] * 10
+    rows += [(doc_id, text, "few words") for doc_id, text in odd_rows if len(text or "") < 80]
+    rows += [(3, " " * 90, lang) for lang in ("blank", "few words")] * 11 + [(4, prose(draw, 50), "too small")]
+    references = learn_references(frame(SCHEMA, *rows).repartition(3)).collect()
+    assert sorted(reference.lang for reference in references) == ["few words", "flat", "mostly numbers", "tied"]
+    for reference in references:
+        texts = [text for _, text, lang in rows if lang == reference.lang and len(text or "") >= 80]
+        counts = Counter(words_of(" ".join(texts)))
+        common = sorted(filter(str.isalpha, counts), key=lambda word: (-counts[word], word))[:16]
+        shares = [counts[word] / counts.total() for word in common]
+        assert (reference.n_documents, reference.common_words) == (len(texts), ",".join(common))
+        assert reference.word_shares == pytest.approx([1 - sum(shares), *shares])
+        spaces = statistics.median(math.floor(1000 * text.count(" ") / len(text) + 0.5) / 1000 for text in texts)
+        assert reference.char_shares[0] == pytest.approx(spaces)
+
+
+def test_rare_words_are_not_shuffled(spark, frame):
+    common = RARE_WORDS[:20] * 10
+    rows = [(start, " ".join(common + RARE_WORDS[start::100]), "en") for start in range(100)]
+    with counted_rows(spark) as counted:
+        [reference] = learn_references(frame(SCHEMA, *rows).coalesce(2)).collect()
+    assert reference.common_words == ",".join(RARE_WORDS[:16])
+    assert 0 < counted["shuffled"] < len(RARE_WORDS) / 5
+
+
 def test_junk_goes_and_prose_stays_whatever_its_label(frame, with_clashes, clean_rows):
     draw = random.Random(10)
     words = prose(draw, 400).split()

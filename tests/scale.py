@@ -1,6 +1,8 @@
-"""Making a few rows take the paths that only large data would take, and looking at plans."""
+"""Making a few rows take the paths that only large data would take, and looking at plans and their cost."""
 
 import io
+import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 
@@ -36,3 +38,19 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+@contextmanager
+def counted_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Gives a counter that, after the block, holds the rows that its jobs have ``read`` and ``shuffled``."""
+    context, group, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "")
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = engine.statusStore().lastStageAttempt(stage_id)
+        rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
