land_multiline_records: join quoted lines into records only once

Symptom: Validating and landing each rebuilt the multi-line records, with three scans of all lines and a shuffle every time.
Evidence: For 1.1 million records the query read 36,584,979 rows in 39 stages and shuffled 381 MB; the same join ran twice, at 125 and 128 MB.
Fix: Join sound records and pass on broken lines in one grouping, keyed by a part number instead of the file path, and checkpoint the result. A stored flag lets the scan for single lines skip stretches that have none.
Effect: at 1 GB of input CPU 2037 -> 1710 s, shuffle 4.74 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 12.27 -> 8.24 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 8097 -> 6422 s, shuffle 24.61 -> 15.56 GB, spill 14.08 -> 0.00 GB, read 75.05 -> 50.82 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 1443 -> 671 MB; with hot keys, at 1 GB of input CPU 2042 -> 1835 s, shuffle 4.83 -> 3.24 GB, spill 0.09 -> 0.00 GB, read 11.94 -> 8.03 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -31,7 +31,7 @@ EXTRACT_SUFFIX = ".csv"
 # Spark adds this file to a folder of parts once all of them are there.
 COMPLETION_MARKER = "_SUCCESS"
 
-PART_SCHEMA = "part string, file_id bigint, first_id bigint, header_place bigint, has_open_quotes boolean"
+PART_SCHEMA = "part string, part_no int, file_id bigint, first_id bigint, header_place bigint, has_open_quotes boolean"
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class Delivery:
             files.append((extract.file_id, extract.run_date, extract.name, header, extract.arrived_at))
             for index, part in enumerate(own_parts):
                 first_id = index * ((2**63 - 1) // len(own_parts))
-                parts.append((part.part, extract.file_id, first_id, part.place, part.has_open_quotes))
+                parts.append((part.part, len(parts), extract.file_id, first_id, part.place, part.has_open_quotes))
         records = _records(lines, local_frame(spark, parts, PART_SCHEMA), any(opens for *_, opens in parts))
         return cls(local_frame(spark, files, SCHEMAS["extract_files"]), records)
 
@@ -205,8 +205,10 @@ def _records(lines: DataFrame, parts: DataFrame, any_open_quotes: bool) -> DataF
     parts = Lookup.measure(parts)
     records = parts.join(lines, ["part"], "inner").where("place > header_place")
     if any_open_quotes:
-        joined = join_quoted_lines(records.where("has_open_quotes").select(*lines.columns))
-        records = records.where("NOT has_open_quotes").unionByName(parts.join(joined, ["part"], "inner"))
+        # A part's path can be longer than its lines, so its number stands in for it while they are sorted and stored.
+        numbered = records.where("has_open_quotes").select(F.col("part_no").alias("part"), "place", "record_text")
+        joined = join_quoted_lines(numbered).withColumnRenamed("part", "part_no")
+        records = records.where("NOT has_open_quotes").unionByName(parts.join(joined, ["part_no"], "inner"))
     line_id = F.col("first_id") + F.col("place")
     return records.select(line_id.alias("line_id"), "file_id", _without_return().alias("record_text"))
 

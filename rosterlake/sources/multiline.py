@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.csv_text import continues_quoted_field, has_unclosed_quote
 from rosterlake.operators.joins import lookup_join
 from rosterlake.operators.sequences import in_sequence, last_known, last_known_before, previous, running_sum
-from rosterlake.storage.scratch import write_scratch
+from rosterlake.storage.scratch import materialize, write_scratch
 
 # Two stray quotes can enclose most of a file. Beyond this size, that is what they are taken for.
 MAX_RECORD_BYTES = 64 * 1024**2
@@ -21,7 +21,7 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Turn the ``record_text`` of each ``part`` file's lines into that of its records, each at its first ``place``.
 
     Lines are joined only if the quote closes, and does so at the end of a field. Otherwise they stay apart, and the
-    first of them is a malformed record.
+    first of them is a malformed record. They are joined once, however often the result is read.
     """
     text, record = F.col("record_text"), ["part", "previous_end"]
     opens, stays_open = has_unclosed_quote(text), has_unclosed_quote(F.concat(F.lit('"'), text))
@@ -38,14 +38,18 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
         )
         .select(*lines.columns, "continues", "previous_end", ends_inside.alias("ends_inside"))
         .fillna({"continues": False, "previous_end": -1})
+        .withColumn("is_spread", F.col("continues") | F.col("ends_inside"))
     ).rows
 
-    spread = placed.where("continues OR ends_inside")
+    # A filter on one stored flag lets each scan skip the stretches that have no line of its kind.
+    spread, single = placed.where("is_spread"), placed.where("NOT is_spread")
     closes_cleanly = ~F.bool_and("ends_inside") & F.bool_and(~F.col("continues") | continues_quoted_field(text))
     is_sound = closes_cleanly & (F.sum(F.octet_length(text) + 1) <= MAX_RECORD_BYTES)
     broken = spread.groupBy(*record).agg(is_sound.alias("is_sound")).where("NOT is_sound")
     spread = lookup_join(spread, broken, record, "left")
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("place", text)))["record_text"], "\n")
-    joined = spread.where("is_sound IS NULL").groupBy(*record).agg(F.min("place"), whole).drop("previous_end")
-    single = placed.where("NOT (continues OR ends_inside)").unionByName(spread.where("NOT is_sound").drop("is_sound"))
-    return single.select("part", "place", "record_text").union(joined)
+    apart = F.when(~F.col("is_sound"), F.col("place")).alias("apart")
+    joined = spread.groupBy(*record, apart).agg(F.min("place").alias("place"), whole.alias("record_text"))
+    columns = ["part", "place", "record_text"]
+    # A checkpoint keeps the tasks as small as the shuffle made them; a scan of Parquet would merge them.
+    return single.select(columns).union(materialize(joined.select(columns)))

@@ -13,7 +13,7 @@ from rosterlake.plans.maintenance import maintain_platform, retired_folders
 from rosterlake.sources.deliveries import Delivery
 from tests.compare import assert_rows
 from tests.deployment import HEADER, TARGETS, march, record
-from tests.scale import configured
+from tests.scale import configured, counted_rows
 
 
 def raw_columns(deployment, *columns):
@@ -172,6 +172,26 @@ def test_a_quote_that_does_not_close_at_the_end_of_a_field_is_malformed(deployme
         deployment.ingest(1)
 
 
+def test_lines_are_joined_once_however_often_the_records_are_read(spark, deployment):
+    deployment.deliver(1, "north", *(record(f"E{n}", department='"Legal\n\nRisk"') for n in range(200)))
+    delivery = Delivery.from_folder(spark, str(deployment.folder(1)), march(1))
+    with counted_rows(spark) as reading:
+        assert len(delivery.lines.collect()) == 200
+    assert reading["shuffled"] == 0 and reading["read"] <= 200
+
+
+def test_blank_repeated_and_broken_lines_keep_their_order_among_joined_ones(spark, deployment, either_scale):
+    # Damaged records, made up for the test.
+    broken, unclosed = ['E2,"stray', "", 'quote"d'], ['E4,"never', "", "closed"]
+    records = ["E0", *['E1,"a\r\n\nb"'] * 2, *broken, ',"\n"', "", "E3", "E3", *unclosed]
+    contents = {"north": "\n".join(["", "\r", f"{HEADER}\r", *records]), "blank": "\n\r\n", "empty": ""}
+    for region, content in contents.items():
+        (deployment.folder(1) / f"employees_{region}.csv").write_bytes(content.encode())
+    delivery = Delivery.from_folder(spark, str(deployment.folder(1)), march(1))
+    assert_rows(delivery.files.select("header_line"), (HEADER,), (None,), (None,))
+    assert [line.record_text for line in sorted(delivery.lines.collect())] == records
+
+
 def test_more_files_take_no_more_jobs(spark, deployment):
     def job_count(day: int, file_count: int) -> int:
         for region in range(file_count):
