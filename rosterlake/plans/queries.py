@@ -148,11 +148,14 @@ def rebuild_selected_models(
     finish_marts(platform, targets, REPORTING_TIME)
     tables = {**platform.marts, "history": platform.history}
     before = {model: table.read() for model, table in tables.items()}
+    parts_before = {model: table.version().parts for model, table in tables.items()}
     Transform(platform, targets, run_date_at(REPORTING_TIME), REPORTING_TIME, selected=selected).run()
-    changes = (
-        _row_changes(before[model], table.read()).select(F.lit(table.name), F.lit(model in selected), "*")
-        for model, table in tables.items()
-    )
+    changes = []
+    for model, table in tables.items():
+        # Stored files never change, so a table that still consists of the same ones has the same rows.
+        is_untouched = table.version().parts == parts_before[model]
+        change = _no_changes(before[model]) if is_untouched else _row_changes(before[model], table.read())
+        changes.append(change.select(F.lit(table.name), F.lit(model in selected), "*"))
     counts = ("rows_before", "rows_after", "rows_dropped", "rows_added")
     return reduce(DataFrame.union, changes).toDF("table_name", "rebuilt", *counts)
 
@@ -223,6 +226,12 @@ def _row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return copies.select(*(F.zeroifnull(F.sum(F.expr(term))) for term in terms))
 
 
+def _no_changes(rows: DataFrame) -> DataFrame:
+    """What :func:`_row_changes` gives for a table and itself. That takes only a count, for which no column is read."""
+    none = F.lit(0).cast("bigint")
+    return rows.select(F.count("*"), F.count("*"), none, none)
+
+
 def _chain(spark: SparkSession, data_dir: str, settings: Settings) -> DailyChain:
     targets = read_table(spark, data_dir, "department_targets")
     return DailyChain(Platform(spark, settings), DeliveryTables(Delivery.from_tables(spark, data_dir)), targets)
